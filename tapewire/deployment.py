@@ -12,7 +12,12 @@ from tapewire.folders import Folder, scratch_folder
 from tapewire.operators.grouping import union_all
 from tapewire.operators.responses import REJECTS
 from tapewire.schemas import MESSAGES, PRICE_TABLE, SENTIMENT_STORE
-from tapewire.sentiment.classifiers import Classifier, LexiconClassifier
+from tapewire.sentiment.classifiers import (
+    AnyClassifier,
+    Classifier,
+    LexiconClassifier,
+    as_classifier,
+)
 from tapewire.sentiment.pretrained import pretrained_classifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
@@ -132,8 +137,10 @@ class Deployment:
         store.seed(self.landed("stored_sentiments"))
         return store
 
-    def classifier(self) -> Classifier:
-        """The configured pretrained model, or else the landed word weights."""
+    def classifier(self, given: AnyClassifier | None = None) -> Classifier:
+        """The given one, else the configured pretrained model, else the landed word weights."""
+        if given is not None:
+            return as_classifier(given)
         if self.settings.model_dir:
             return pretrained_classifier(Folder(self.spark, self.settings.model_dir))
         return LexiconClassifier(self.landed("sentiment_terms"))

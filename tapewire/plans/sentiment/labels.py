@@ -5,39 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire.deployment import Deployment
 from tapewire.operators.grouping import latest_per_key
 from tapewire.sentiment import training
-from tapewire.sentiment.classifiers import Classifier
+from tapewire.sentiment.classifiers import AnyClassifier
 
 
 def headline_sentiment(
-    spark: SparkSession, data_dir: str, classifier: Classifier | None = None
+    spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:
     """The label of every archived record's title."""
     site = Deployment(spark, data_dir)
     titles = site.landed("news_records").select("record_id", "title").distinct()
-    return (classifier or site.classifier()).label(titles, "title")
+    return site.classifier(classifier).label(titles, "title")
 
 
 def last_write_wins(
-    spark: SparkSession, data_dir: str, classifier: Classifier | None = None
+    spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:
     """One label per archived title, with the sighting that an upsert by title would keep."""
     site = Deployment(spark, data_dir)
     sightings = site.landed("news_records").where("title IS NOT NULL").drop("url", "published_at")
     last = latest_per_key(sightings, ["title"], ["fetched_at", "record_id"])
-    return (classifier or site.classifier()).label(last, "title")
+    return site.classifier(classifier).label(last, "title")
 
 
 def keyed_upsert(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    classifier: Classifier | None = None,
+    classifier: AnyClassifier | None = None,
 ) -> DataFrame:
     """Label every archived title and write it over whatever a copy of the store holds for it."""
     site = Deployment(spark, data_dir, work_dir)
     store = site.seeded_sentiment_store()
     sightings = site.landed("news_records").withColumnRenamed("title", "headline")
-    store.label_and_upsert(sightings, "fetched_at", classifier or site.classifier())
+    store.label_and_upsert(sightings, "fetched_at", site.classifier(classifier))
     return store.read()
 
 
@@ -45,7 +45,7 @@ def sentiment_store_backfill(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    classifier: Classifier | None = None,
+    classifier: AnyClassifier | None = None,
 ) -> DataFrame:
     """Label only the archived titles that a copy of the store has no label for.
 
@@ -53,7 +53,7 @@ def sentiment_store_backfill(
     """
     site = Deployment(spark, data_dir, work_dir)
     store = site.seeded_sentiment_store()
-    outcomes = store.backfill(site.landed("news_records"), classifier or site.classifier())
+    outcomes = store.backfill(site.landed("news_records"), site.classifier(classifier))
     return store.read().join(outcomes, "headline", "left").fillna("kept", "outcome")
 
 
@@ -61,11 +61,11 @@ def sentiment_store_rescore(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    classifier: Classifier | None = None,
+    classifier: AnyClassifier | None = None,
 ) -> DataFrame:
     """Label a copy of the store anew after a change of classifier, and list what changed."""
     site = Deployment(spark, data_dir, work_dir)
-    return site.seeded_sentiment_store().rescore(classifier or site.classifier())
+    return site.seeded_sentiment_store().rescore(site.classifier(classifier))
 
 
 def retitled_headline_cleanup(
@@ -77,9 +77,9 @@ def retitled_headline_cleanup(
 
 
 def sentiment_classifier_evaluation(
-    spark: SparkSession, data_dir: str, classifier: Classifier | None = None
+    spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:
     """Precision, recall and F1 of the classifier against human judgements."""
     site = Deployment(spark, data_dir)
     judgements = training.usable_judgements(site.landed("headline_labels"))
-    return training.evaluate(judgements, classifier or site.classifier())
+    return training.evaluate(judgements, site.classifier(classifier))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.deployment import PRICE_ROWS, Deployment
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
-from tapewire.sentiment.classifiers import Classifier
+from tapewire.sentiment.classifiers import AnyClassifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
 from tapewire.sinks.database import DatabaseTable
@@ -28,10 +28,10 @@ def start_price_stream(site: Deployment, table: AppendTable | DatabaseTable) ->
 
 
 def start_sentiment_stream(
-    site: Deployment, store: SentimentStore, classifier: Classifier | None = None
+    site: Deployment, store: SentimentStore, classifier: AnyClassifier | None = None
 ) -> StreamingQuery:
     stream = site.message_stream(SENTIMENT_STORE)
-    write = ingest.sentiment_writer(store, classifier or site.classifier())
+    write = ingest.sentiment_writer(store, site.classifier(classifier))
     return stream.start(site.subscribe(stream, NEWS_TOPIC), write)
 
 
@@ -73,7 +73,7 @@ def sentiment_stream_upsert(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    classifier: Classifier | None = None,
+    classifier: AnyClassifier | None = None,
 ) -> DataFrame:
     """Label every streamed headline and upsert it into a copy of the landed store."""
     site = Deployment(spark, data_dir, work_dir)
@@ -86,7 +86,7 @@ def sentiment_stream(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    classifier: Classifier | None = None,
+    classifier: AnyClassifier | None = None,
 ) -> DataFrame:
     """Build a sentiment store from the news topic alone, with each headline's last time."""
     site = Deployment(spark, data_dir, work_dir)

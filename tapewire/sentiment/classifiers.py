@@ -25,6 +25,14 @@ class Classifier(Protocol):
         """Add the column ``sentiment``: the label of the text column, null for a null text."""
 
 
+# What a job accepts in place of its default classifier.
+AnyClassifier = Classifier | LabelTexts
+
+
+def as_classifier(given: AnyClassifier) -> Classifier:
+    return given if hasattr(given, "label") else PythonClassifier.of(given)
+
+
 def is_positive() -> Column:
     return F.col("sentiment") == POSITIVE
 

@@ -2,29 +2,28 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-DEFAULTS = {
+_AT_START = {
     "spark.app.name": "tapewire",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, these timestamps carry statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Overrides win over what spark-submit was given, which wins over the defaults."""
-    conf = SparkConf().setAll(list((overrides or {}).items()))
-    # The JVM knows what spark-submit was given, so it has to run before the defaults go in.
-    SparkContext._ensure_initialized(conf=conf)
-    conf = SparkConf().setAll(conf.getAll())
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. No job depends on these defaults for its result."""
+    spark = SparkSession.builder.config(map={**_AT_START, **(overrides or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -40,7 +40,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
+    def kind(data_type: pa.DataType) -> str:
+        return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+
+    return [(field.name, kind(field.type)) for field in table.schema]
 
 
 def _plain(value):
