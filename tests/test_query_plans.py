@@ -36,8 +36,10 @@ def test_json_is_parsed_once_per_scan_despite_filters(planned, name):
     assert plan.count("parseJson") == plan.count("FileScan")
 
 
-def test_the_default_classifier_stays_in_the_jvm_and_runs_once(planned):
-    plan = planned("source_sentiment_summary")
+def test_the_default_classifier_stays_in_the_jvm_and_runs_once(spark, data_root):
+    summary = JOBS["source_sentiment_summary"](spark, str(data_root / "sf0.001"))
+    # The physical plan does not print the expressions that follow an aggregate.
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan
     assert plan.count("regexp_replace") == 1
 
