@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.tables import AppendTable, VersionedTable
-from tapewire.sources.landed import read_table, stream_table
+from tapewire.sources.landed import read_table, spread_for_parsing, stream_table, table_path
 from tapewire.sources.topics import FolderTopic, KafkaTopic, Topic, captured_topic
 from tapewire.streaming.runner import Stream
 
@@ -60,6 +60,12 @@ class Deployment:
         """A landed table as a stream."""
         return stream_table(self.spark, self.data_dir, name, self.settings.files_per_batch)
 
+    def replies(self, name: str, streaming: bool = False) -> DataFrame:
+        """A provider's landed replies, ready to be parsed."""
+        rows = self.arriving(name) if streaming else self.landed(name)
+        files = Folder(self.spark, table_path(self.data_dir, name))
+        return spread_for_parsing(rows, files, "response_id")
+
     def input_topic(self, name: str) -> Topic:
         """A topic that others publish to: on Kafka, or as captured in the data folder."""
         if self.settings.kafka_servers:
@@ -74,14 +80,14 @@ class Deployment:
         folder.create()
         return FolderTopic(name, folder, self.settings.files_per_batch)
 
-    def replay(self, *topics: str) -> DataFrame:
+    def replay(self, *topics: str, to_parse: bool = True) -> DataFrame:
         """All messages of the input topics, as a batch."""
-        return union_all([self.input_topic(name).read() for name in topics])
+        return self._merged(topics, lambda topic: topic.read(), to_parse)
 
-    def subscribe(self, stream: Stream, *topics: str) -> DataFrame:
+    def subscribe(self, stream: Stream, *topics: str, to_parse: bool = True) -> DataFrame:
         """The input topics as one stream, from the configured start."""
         start = self.settings.start
-        return union_all([self.input_topic(name).stream(start, stream.progress) for name in topics])
+        return self._merged(topics, lambda topic: topic.stream(start, stream.progress), to_parse)
 
     def stream(self, name: str) -> Stream:
         return Stream(self.work / "progress" / name, self.settings.every)
@@ -145,6 +151,14 @@ class Deployment:
             return pretrained_classifier(Folder(self.spark, self.settings.model_dir))
         return LexiconClassifier(self.landed("sentiment_terms"))
 
+    def _merged(
+        self, names: Sequence[str], read: Callable[[Topic], DataFrame], to_parse: bool
+    ) -> DataFrame:
+        topics = [self.input_topic(name) for name in names]
+        if not to_parse:
+            return union_all([read(topic) for topic in topics])
+        return union_all([topic.spread(read(topic)) for topic in topics])
+
     def _kafka_topic(self, name: str) -> KafkaTopic:
         settings = self.settings
         return KafkaTopic(name, self.spark, settings.kafka_servers, settings.messages_per_batch)

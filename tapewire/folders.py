@@ -9,12 +9,18 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class Contents(NamedTuple):
+    files: int
+    bytes: int
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on a Hadoop file system. It can be added to, but offers no way to delete."""
@@ -42,8 +48,9 @@ class Folder:
     def uri(self) -> str:
         return self._file_system.makeQualified(self._location).toString()
 
-    def size_in_bytes(self) -> int:
-        return self._file_system.getContentSummary(self._location).getLength()
+    def contents(self) -> Contents:
+        summary = self._file_system.getContentSummary(self._location)
+        return Contents(summary.getFileCount(), summary.getLength())
 
     def matching(self, pattern: str) -> list[str]:
         """Paths below this folder that match a glob, relative to the folder and sorted."""

@@ -5,7 +5,7 @@ is kept as groups of symbols, and a symbol's sum over its neighbours is each of
 less its own share.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapewire.folders import materialize
@@ -78,7 +78,9 @@ def _page_rank(
     below ``tolerance * base`` bounds every centrality's relative error by ``tolerance``.
     """
     symbol_count = symbols.count()
-    base = (1 - damping) / max(symbol_count, 1)
+    if not symbol_count:
+        return symbols.select("id", F.lit(0.0).alias("centrality"))
+    base = (1 - damping) / symbol_count
     weight, residual, scaled, image = (
         F.col(name) for name in ("edge_weight", "residual", "scaled", "image")
     )
@@ -86,16 +88,20 @@ def _page_rank(
     state = symbols.withColumns({**zeros, "residual": F.lit(base)})
     previous_gamma = step = None
     for _ in range(_MAX_STEPS):
-        state = state.withColumn("scaled", residual / weight)
+        state, totals = state.withColumn("scaled", residual / weight), Observation()
         state = materialize(
             _with_neighbour_sums(state, members, "scaled")
             .withColumn("image", residual - damping * F.col("neighbour_sum"))
             .drop("neighbour_sum")
+            .observe(
+                totals,
+                F.sum(residual * scaled).alias("gamma"),
+                F.sum(image * scaled).alias("delta"),
+                F.max(F.abs(residual)).alias("worst"),
+            )
         )
-        gamma, delta, worst = state.agg(
-            F.sum(residual * scaled), F.sum(image * scaled), F.max(F.abs(residual))
-        ).first()
-        if not symbol_count or worst <= tolerance * base:
+        gamma, delta, worst = (totals.get[name] for name in ("gamma", "delta", "worst"))
+        if worst <= tolerance * base:
             return state.select("id", (F.col("x") * weight).alias("centrality"))
         momentum = gamma / previous_gamma if step else 0.0
         step = gamma / (delta - momentum * gamma / step if step else delta)
@@ -121,8 +127,8 @@ def _with_neighbour_sums(symbols: DataFrame, members: DataFrame, value: str) ->
         .groupBy("group", "titles")
         .agg(F.sum(value).alias("total"), F.collect_list(F.struct("id", value)).alias("members"))
     )
-    share = F.col("titles") * (F.col("total") - F.col(value))
-    shares = groups.select("titles", "total", F.inline("members")).select("id", share.alias("share"))
+    share = (F.col("titles") * (F.col("total") - F.col(value))).alias("share")
+    shares = groups.select("titles", "total", F.inline("members")).select("id", share)
     carried = (F.max(name).alias(name) for name in symbols.columns if name != "id")
     return (
         union_all([symbols, shares])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.numbers import finite
-from tapewire.operators.grouping import top_per_group
+from tapewire.operators.grouping import top_per_group, union_all
 
 # The watched communities, and how many of each one's hot posts a poll publishes.
 COMMUNITIES = ("stocks", "wallstreetbets")
@@ -37,6 +37,16 @@ def posts_to_publish(
     return hottest(normalize(in_communities(listings, communities)), post_count).drop("place")
 
 
+def still_to_publish(
+    leaders: DataFrame, earlier: DataFrame, post_count: int = POST_COUNT
+) -> DataFrame:
+    """The leaders that are not among the earlier ones, and still lead when ranked with them."""
+    known = earlier.select(*POST_KEY).distinct()
+    new = leaders.join(known, list(POST_KEY), "left_anti").withColumn("is_new", F.lit(True))
+    ranked = top_per_group(union_all([new, known]), LIST_KEY, ["hot_rank"], post_count)
+    return ranked.where("is_new").select(*leaders.columns)
+
+
 def in_sending_order(
     listings: DataFrame, communities: Sequence[str] = COMMUNITIES, post_count: int = POST_COUNT
 ) -> DataFrame:

@@ -12,19 +12,19 @@ def quote_history_backfill(
 ) -> DataFrame:
     """Rebuild the daily bar table from every sound bar of every quote reply."""
     site = Deployment(spark, data_dir, work_dir)
-    return site.save("daily_bars", quotes.daily_history(site.landed("quote_responses")))
+    return site.save("daily_bars", quotes.daily_history(site.replies("quote_responses")))
 
 
 def article_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the table of all articles that any news reply has listed, one row per url."""
     site = Deployment(spark, data_dir, work_dir)
-    return site.save("articles", articles.archive(site.landed("news_responses")))
+    return site.save("articles", articles.archive(site.replies("news_responses")))
 
 
 def unpublished_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound quote replies whose symbol and day never reached the price topic."""
     site = Deployment(spark, data_dir)
-    accepted = quotes.accepted_quotes(quotes.judge_responses(site.landed("quote_responses")))
+    accepted = quotes.accepted_quotes(quotes.judge_responses(site.replies("quote_responses")))
     sent = messages.as_published(site.replay(PRICE_TOPIC), "symbol STRING, date STRING")
     missing = quotes.missing_from_topic(accepted, sent)
     return missing.select("response_id", "symbol", "trade_date", "fetched_at")
@@ -33,4 +33,4 @@ def unpublished_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and day, the replies that held data, an error or nothing readable."""
     site = Deployment(spark, data_dir)
-    return monitoring.feed_health(site.landed("quote_responses"), site.landed("news_responses"))
+    return monitoring.feed_health(site.replies("quote_responses"), site.replies("news_responses"))

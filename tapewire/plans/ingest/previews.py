@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewire.deployment import Deployment
 from tapewire.functions import strict_json
 from tapewire.operators import articles, bars, messages, monitoring, posts, quotes
 from tapewire.operators.grouping import union_all
@@ -29,7 +30,8 @@ def post_listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each quote and news reply holds its feed's data key."""
-    replies = (read_table(spark, data_dir, name) for name in ("quote_responses", "news_responses"))
+    site = Deployment(spark, data_dir)
+    replies = site.replies("quote_responses"), site.replies("news_responses")
     has_data = F.col("envelope_fault").isNull().alias("has_data")
     return monitoring.envelopes(*replies).select("feed", "response_id", has_data)
 
@@ -42,7 +44,7 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that each quote reply's series ends on, and the JSON type of that day's bar."""
-    picked = quotes.with_latest_bar(read_table(spark, data_dir, "quote_responses"))
+    picked = quotes.with_latest_bar(Deployment(spark, data_dir).replies("quote_responses"))
     return picked.select(
         "response_id",
         "trade_date",
@@ -58,8 +60,8 @@ def quote_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading elements of every article list, before any of them is checked."""
-    responses = read_table(spark, data_dir, "news_responses")
-    leading = articles.listed_articles(responses, Settings.of(spark).article_count)
+    site = Deployment(spark, data_dir)
+    leading = articles.listed_articles(site.replies("news_responses"), site.settings.article_count)
     return leading.select("response_id", "article_number", "title", "url")
 
 
@@ -104,9 +106,9 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quotes.judge_responses(read_table(spark, data_dir, "quote_responses"))
+    return quotes.judge_responses(Deployment(spark, data_dir).replies("quote_responses"))
 
 
 def _news_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "news_responses")
-    return articles.judge_responses(responses, Settings.of(spark).article_count)
+    site = Deployment(spark, data_dir)
+    return articles.judge_responses(site.replies("news_responses"), site.settings.article_count)

@@ -50,7 +50,7 @@ def news_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each poll's hottest posts of the watched communities, and return them as read back."""
+    """Publish each poll's hottest posts in the watched communities, and return them read back."""
     site = Deployment(spark, data_dir, work_dir)
     wait_for(_publish_posts(site))
     sent = messages.as_published(site.output_topic(POST_TOPIC).read(), POST_MESSAGE)
@@ -91,14 +91,14 @@ def news_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def quote_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record why each unpublishable quote reply is turned down, without publishing anything."""
     site = Deployment(spark, data_dir, work_dir)
-    verdicts = quotes.judge_responses(site.arriving("quote_responses"))
-    return _record_rejects(site, "quote_review", verdicts).select("response_id", "reason", "details")
+    verdicts = quotes.judge_responses(site.replies("quote_responses", streaming=True))
+    return _record_rejects(site, "quote_review", verdicts).drop("feed", "bad_article")
 
 
 def news_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record why each unpublishable news reply is turned down, without publishing anything."""
     site = Deployment(spark, data_dir, work_dir)
-    responses = site.arriving("news_responses")
+    responses = site.replies("news_responses", streaming=True)
     verdicts = articles.judge_responses(responses, site.settings.article_count)
     return _record_rejects(site, "news_review", verdicts).drop("feed")
 
@@ -118,19 +118,22 @@ def news_records_publish(
 
 def _publish_quotes(site: Deployment) -> StreamingQuery:
     write = ingest.quote_publisher(site.output_topic(PRICE_TOPIC), site.rejects("quote"))
-    return site.stream("publish_quotes").start(site.arriving("quote_responses"), write)
+    replies = site.replies("quote_responses", streaming=True)
+    return site.stream("publish_quotes").start(replies, write)
 
 
 def _publish_news(site: Deployment) -> StreamingQuery:
     topic, rejects = site.output_topic(NEWS_TOPIC), site.rejects("news")
     write = ingest.news_publisher(topic, rejects, site.settings.article_count)
-    return site.stream("publish_news").start(site.arriving("news_responses"), write)
+    replies = site.replies("news_responses", streaming=True)
+    return site.stream("publish_news").start(replies, write)
 
 
 def _publish_posts(site: Deployment) -> StreamingQuery:
     settings = site.settings
     topic = site.output_topic(POST_TOPIC)
-    write = ingest.post_publisher(topic, settings.communities, settings.post_count)
+    memory = site.table_folder("leading_posts")
+    write = ingest.post_publisher(topic, memory, settings.communities, settings.post_count)
     return site.stream("publish_posts").start(site.arriving("post_listings"), write)
 
 

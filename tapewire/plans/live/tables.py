@@ -97,7 +97,10 @@ def topic_silence_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """The stretches of more than two hours in which a topic received nothing."""
-    return _follow(Deployment(spark, data_dir, work_dir), "topic_silences", TopicSilences, *TOPICS)
+    site, name = Deployment(spark, data_dir, work_dir), "topic_silences"
+    table, stream = TopicSilences(site.table_folder(name)), site.stream(name)
+    wait_for(table.start(site.subscribe(stream, *TOPICS, to_parse=False), stream))
+    return table.read()
 
 
 def latest_quote_response_stream(
@@ -106,14 +109,15 @@ def latest_quote_response_stream(
     """Each symbol's newest bar, straight from the landed replies; bad ones are set aside."""
     site, name = Deployment(spark, data_dir, work_dir), "latest_quotes"
     table = prices.LatestQuotes(site.table_folder(name), site.rejects(name))
-    wait_for(table.start(site.arriving("quote_responses"), site.stream(name)))
+    wait_for(table.start(site.replies("quote_responses", streaming=True), site.stream(name)))
     return table.read()
 
 
 def hot_posts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The leading posts of each watched community at the last poll of each day."""
     site, name = Deployment(spark, data_dir, work_dir), "closing_tops"
-    table = ClosingTops(site.table_folder(name), site.settings.communities, site.settings.post_count)
+    settings = site.settings
+    table = ClosingTops(site.table_folder(name), settings.communities, settings.post_count)
     wait_for(table.start(site.arriving("post_listings"), site.stream(name)))
     return table.read()
 

@@ -13,7 +13,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many messages a reader of only ``price`` and ``headline`` would get nulls for."""
+    """Per day, the messages that give nulls to a reader of only ``price`` and ``headline``."""
     site = Deployment(spark, data_dir)
     prices = monitoring.field_coverage(site.replay(PRICE_TOPIC), "price", "close", "DOUBLE")
     news = monitoring.field_coverage(site.replay(NEWS_TOPIC), "headline", "title", "STRING")
@@ -22,7 +22,7 @@ def schema_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each partition, its missing offsets and how far out of time order its messages are."""
-    return monitoring.partition_health(Deployment(spark, data_dir).replay(*TOPICS))
+    return monitoring.partition_health(Deployment(spark, data_dir).replay(*TOPICS, to_parse=False))
 
 
 def distinct_headlines_approx(spark: SparkSession, data_dir: str) -> DataFrame:

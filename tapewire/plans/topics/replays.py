@@ -24,14 +24,14 @@ from tapewire.streaming.runner import wait_for
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the forum topic with its value as text, or null if it is not UTF-8."""
     text = strict_json.utf8_text(F.col("msg_value")).alias("text")
-    replayed = Deployment(spark, data_dir).replay(POST_TOPIC)
+    replayed = Deployment(spark, data_dir).replay(POST_TOPIC, to_parse=False)
     return replayed.select(*MESSAGE_POSITION, "msg_time", text)
 
 
 def topic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all three topics as one table, each with its topic and size."""
     size = F.octet_length("msg_value").alias("value_bytes")
-    merged = Deployment(spark, data_dir).replay(*TOPICS)
+    merged = Deployment(spark, data_dir).replay(*TOPICS, to_parse=False)
     return merged.select("topic", *MESSAGE_POSITION, "msg_time", size)
 
 
@@ -107,7 +107,7 @@ def topic_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Copy the topics byte for byte into folders by topic and day, and list what those hold."""
     site = Deployment(spark, data_dir, work_dir)
     archive = TopicArchive(site.work / "archive")
-    archive.store(site.replay(*TOPICS))
+    archive.store(site.replay(*TOPICS, to_parse=False))
     return monitoring.archive_contents(archive.read())
 
 

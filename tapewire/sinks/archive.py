@@ -13,7 +13,8 @@ class TopicArchive:
     """Each run replaces the days it has messages for and leaves all other days as they were."""
 
     def __init__(self, folder: Folder):
-        self._runs = AppendTable(folder, f"{MESSAGES}, msg_date DATE", ["topic", "msg_date"])
+        schema = f"{MESSAGES}, msg_date DATE"
+        self._runs = AppendTable(folder, schema, ["topic", "msg_date"], sort_by=["msg_time"])
 
     def store(self, messages: DataFrame) -> None:
         number = max((int(run) for run in self._runs.load_ids()), default=0) + 1

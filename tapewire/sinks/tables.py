@@ -3,8 +3,8 @@
 A write is called a load. It goes to a staging folder and is then renamed to ``load_id=<id>``,
 so readers never see half of it and a load that is repeated after a crash is recognised by its
 id. This needs what Spark's own streaming checkpoints need: a file system with atomic renames,
-and one writer per table at a time. Nothing is ever deleted or overwritten; superseded versions
-stay until the owner's retention policy removes them.
+and one writer per table at a time. Nothing is ever deleted or overwritten. A table never goes
+back to a superseded version, so its owner can remove those once no reader is using them.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ def checked_load_id(load_id: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = _as_struct(schema).fields
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def _as_struct(schema: StructType | str) -> StructType:
@@ -47,12 +48,22 @@ def _load_folder(load_id: str) -> str:
 
 
 class AppendTable:
-    """A table that only grows. Any Parquet reader can read its folder."""
+    """A table that only grows. Any Parquet reader can read its folder.
 
-    def __init__(self, folder: Folder, schema: StructType | str, split_by: Sequence[str] = ()):
+    ``split_by`` names the columns that become subfolders. With ``sort_by``, each subfolder's rows
+    are gathered into few files and sorted, so that Parquet statistics can skip most of them.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        split_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.folder = folder
         self.schema = _as_struct(schema)
-        self.split_by = tuple(split_by)
+        self.split_by, self.sort_by = tuple(split_by), tuple(sort_by)
 
     def load_ids(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.matching(f"{LOAD_ID}=*")]
@@ -66,9 +77,10 @@ class AppendTable:
         if self.has(load_id):
             return
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields))
-        if self.split_by:
+        if self.sort_by:
             # Unlike repartition, this spreads a crowded subfolder over several tasks.
-            rows = rows.hint("rebalance", *self.split_by)
+            gathered = rows.hint("rebalance", *self.split_by)
+            rows = gathered.sortWithinPartitions(*self.split_by, *self.sort_by)
         writer = rows.write.partitionBy(*self.split_by)
         (self.folder / _load_folder(load_id)).publish(lambda staged: writer.parquet(staged.path))
 
@@ -98,13 +110,19 @@ class VersionedTable:
     compact_after_growth = 0.25
     _COMPACTED = "compacted"
 
-    def __init__(self, folder: Folder, schema: StructType | str, split_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        split_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.folder = folder
         self.schema = _as_struct(schema)
-        self.split_by = tuple(split_by)
+        self.split_by, self.sort_by = tuple(split_by), tuple(sort_by)
 
     def has(self, load_id: str) -> bool:
-        return bool(self.folder.matching(f"version=*/{_load_folder(load_id)}"))
+        return self.current().has(load_id) or self._receipt(load_id).exists()
 
     def current(self) -> AppendTable:
         return self._table_in(self.folder / f"version={self._version()}")
@@ -137,17 +155,23 @@ class VersionedTable:
     def _has_grown(self, table: AppendTable) -> bool:
         if not table.has(self._COMPACTED):
             return True
-        compacted = (table.folder / _load_folder(self._COMPACTED)).size_in_bytes()
-        return table.folder.size_in_bytes() >= compacted * (1 + self.compact_after_growth)
+        compacted = (table.folder / _load_folder(self._COMPACTED)).contents()
+        return table.folder.contents().bytes >= compacted.bytes * (1 + self.compact_after_growth)
 
     def _version(self) -> int:
         names = self.folder.matching("version=*")
         return max((int(name.partition("=")[2]) for name in names), default=0)
 
     def _table_in(self, folder: Folder) -> AppendTable:
-        return AppendTable(folder, self.schema, self.split_by)
+        return AppendTable(folder, self.schema, self.split_by, self.sort_by)
+
+    def _receipt(self, load_id: str) -> Folder:
+        """An empty folder that remembers a load after its version has been superseded."""
+        return self.folder / "_earlier_loads" / checked_load_id(load_id)
 
     def _publish_version(self, rows: DataFrame, load_id: str) -> None:
+        for earlier in self.current().load_ids():
+            self._receipt(earlier).create()
         version = self.folder / f"version={self._version() + 1}"
         version.publish(lambda staged: self._table_in(staged).append(rows, load_id))
 
@@ -228,8 +252,8 @@ class _Changes(VersionedTable):
     def __init__(
         self, folder: Folder, schema: StructType, keys: Sequence[str], newest_by: Sequence[str]
     ):
-        marked = StructType(list(schema.fields)).add("_number", "integer").add("_deleted", "boolean")
-        super().__init__(folder, marked)
+        marks = StructType.fromDDL("_number INT, _deleted BOOLEAN")
+        super().__init__(folder, StructType([*schema.fields, *marks.fields]))
         self.keys = tuple(keys)
         self.order = (*newest_by, "_number")
 

@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewire.folders import Folder
 from tapewire.schemas import LANDED_TABLES
 
+# The compressed JSON that is worth a task of its own, and the usual size of a Parquet row group.
+_BYTES_PER_PARSER = 2**17
+_BYTES_PER_ROW_GROUP = 2**27
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A landed table is one Parquet file, or a folder of them, called ``<name>.parquet``."""
@@ -36,3 +41,16 @@ def stream_parquet(
     # Spark insists on a folder unless the path is a glob, so write it as one.
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
+
+
+def spread_for_parsing(rows: DataFrame, files: Folder, *unique_key: str) -> DataFrame:
+    """Shuffle rows of JSON over more tasks if their files are too few to occupy the cores.
+
+    One task reads a whole row group, and parsing its JSON takes far longer than moving it. Input
+    with a file or row group for every other core, as any large input has, is not shuffled.
+    """
+    contents = files.contents()
+    readers = max(1, contents.files, contents.bytes // _BYTES_PER_ROW_GROUP)
+    cores = files.spark.sparkContext.defaultParallelism
+    parsers = min(cores, contents.bytes // _BYTES_PER_PARSER)
+    return rows.repartition(parsers, *unique_key) if parsers > 2 * readers else rows

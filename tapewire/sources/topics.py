@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tapewire.folders import Folder
 from tapewire.functions.times import instant
-from tapewire.schemas import MESSAGES, TOPIC_CAPTURES
+from tapewire.schemas import MESSAGE_POSITION, MESSAGES, TOPIC_CAPTURES
 from tapewire.sinks.tables import AppendTable
-from tapewire.sources.landed import read_parquet, stream_parquet, table_path
+from tapewire.sources.landed import read_parquet, spread_for_parsing, stream_parquet, table_path
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -37,6 +37,9 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Send rows of ``msg_value`` and ``msg_headers``. A failed send raises."""
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Messages of this topic, in enough tasks that parsing them occupies the cores."""
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -82,6 +85,9 @@ class FolderTopic:
         }
         table.append(messages.withColumns(stamps), load_id)
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        return spread_for_parsing(messages, self.folder, *MESSAGE_POSITION)
+
     def mirror(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Add messages from another topic with their positions and times unchanged."""
         AppendTable(self.folder, MESSAGES).append(messages, load_id)
@@ -121,6 +127,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
@@ -144,6 +151,10 @@ class KafkaTopic:
         writer = to_kafka(messages, self.name).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
+    def spread(self, messages: DataFrame) -> DataFrame:
+        # The option minPartitions has already cut few partitions into many ranges of offsets.
+        return messages
+
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """The connector's columns under the names used everywhere else."""

@@ -21,7 +21,8 @@ class History:
     """
 
     def __init__(self, folder: Folder, schema: str):
-        self._facts = VersionedTable(folder, f"{schema}, day INT, week INT", split_by=["week"])
+        dated = f"{schema}, day INT, week INT"
+        self._facts = VersionedTable(folder, dated, split_by=["week"], sort_by=["day"])
 
     def record(self, facts: DataFrame, load_id: str) -> DataFrame:
         """Add a batch's facts and return them as stored, so they are not computed again."""

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import cached
+from tapewire.folders import Folder, cached
 from tapewire.operators import articles, messages, posts, quotes
 from tapewire.operators.responses import rejected
 from tapewire.schemas import NEWS_MESSAGE, POST_MESSAGE, QUOTE_MESSAGE
 from tapewire.sentiment.classifiers import Classifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.sinks.database import DatabaseTable
-from tapewire.sinks.tables import AppendTable
+from tapewire.sinks.tables import LOAD_ID, AppendTable, VersionedTable
 from tapewire.sources.topics import Topic
 from tapewire.streaming.runner import BatchWriter
 
@@ -51,13 +51,29 @@ def news_publisher(
 
 
 def post_publisher(
-    topic: Topic, communities: Sequence[str] = posts.COMMUNITIES, post_count: int = posts.POST_COUNT
+    topic: Topic,
+    memory: Folder,
+    communities: Sequence[str] = posts.COMMUNITIES,
+    post_count: int = posts.POST_COUNT,
 ) -> BatchWriter:
-    """Publishes the hottest posts of each poll. A poll's rows must arrive in one batch."""
+    """Publishes the hottest posts of each poll, and remembers them in the folder ``memory``.
+
+    A row that lands after the rest of its poll is published only if it is no repeat and ranks
+    among the poll's leaders. The post that it pushes out has been sent by then and stays sent.
+    """
+    leaders = VersionedTable(memory, f"listing_id BIGINT, hot_rank BIGINT, {POST_MESSAGE}")
 
     def write(listings: DataFrame, load_id: str) -> None:
-        hottest = posts.posts_to_publish(listings, communities, post_count)
-        topic.publish(messages.encode(hottest, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id)
+        leaders.append(posts.posts_to_publish(listings, communities, post_count), load_id)
+        loads = leaders.current()
+        fresh = loads.read_load(load_id)
+        if loads.load_ids() != [load_id]:
+            # Polls are numbered as they happen, so this range skips most of the earlier files.
+            first, last = fresh.agg(F.min("listing_id"), F.max("listing_id")).first()
+            nearby = loads.read_with_load_ids().where(F.col("listing_id").between(first, last))
+            earlier = nearby.where(F.col(LOAD_ID) != load_id)
+            fresh = posts.still_to_publish(fresh, earlier, post_count)
+        topic.publish(messages.encode(fresh, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id)
 
     return write
 

@@ -1,12 +1,14 @@
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tapewire.folders import materialize, scratch_folder
+from tapewire.folders import Folder, materialize, scratch_folder
 from tapewire.sinks.tables import AppendTable, KeyedTable, SummaryTable, VersionedTable
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -85,6 +87,25 @@ def test_a_summary_counts_each_load_once_through_compactions(spark, folder, earl
     assert len(folder.matching("version=*")) > 1
 
 
+def test_a_load_stays_known_without_the_superseded_versions(spark, folder, tmp_path):
+    table = VersionedTable(folder, PAIRS)
+    table.append(frame(spark, PAIRS, [("a", 1)]), "seed")
+    table.replace(frame(spark, PAIRS, [("a", 2)]))
+    kept = tmp_path / "kept"
+    shutil.copytree(folder.path, kept, ignore=shutil.ignore_patterns("version=0"))
+    trimmed = VersionedTable(Folder(spark, str(kept)), PAIRS)
+    trimmed.append(frame(spark, PAIRS, [("a", 1)]), "seed")
+    assert_rows(trimmed.read(), [("a", 2)])
+
+
+def test_a_sorted_table_has_one_sorted_file_for_each_small_subfolder(spark, folder):
+    rows = spark.range(0, 200, 1, 4).select((F.col("id") % 2).alias("key"), -F.col("id"))
+    AppendTable(folder, PAIRS, ["key"], sort_by=["value"]).append(rows.toDF("key", "value"))
+    files = [pq.ParquetFile(file).read() for file in Path(folder.path).rglob("*.parquet")]
+    values = sorted(file["value"].to_pylist() for file in files)
+    assert values == [list(range(-199, 1, 2)), list(range(-198, 1, 2))]
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     (file, *_) = materialize(spark.range(3)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -13,6 +13,7 @@ from tapewire.sources.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, f
 from tapewire.streaming.runner import Stream, wait_for
 from tests.builders import START, at, bar, data_folder, frame, land, message, naive, quote_body
 from tests.compare import assert_rows, rows_of
+from tests.faults import lose_last_commit
 
 OUTGOING = "msg_value BINARY, msg_headers MAP<STRING, STRING>"
 HARD_TEXTS = ['say "hi"\\', "line\nbreak \x00", "😀 é é", "", None, "x" * 50_000]
@@ -76,6 +77,24 @@ def test_a_second_ingest_publishes_only_new_replies(spark, tmp_path):
     assert_rows(rejects, [(2, "bad_field")])
 
 
+def test_a_late_row_of_a_poll_is_published_only_if_it_is_new_and_leads(spark, tmp_path):
+    data, work = tmp_path / "data", tmp_path / "work"
+    data_dir = data_folder(data)
+
+    def published_after(*places: tuple[int, int]) -> list[tuple]:
+        rows = [(poll, "stocks", rank, "t", 0, "u", 0.0, START) for poll, rank in places]
+        land(data, "post_listings", rows)
+        sent = publish.post_ingest(spark, data_dir, str(work))
+        return rows_of(sent.select("listing_id", "hot_rank"))
+
+    on_time = [(1, 2), (1, 3), (1, 4), (1, 5), (1, 6), (2, 9)]
+    assert published_after(*on_time, (1, 7)) == on_time
+    lose_last_commit(work)
+    assert published_after((1, 8), (1, 3), (2, 9)) == on_time
+    assert published_after() == on_time
+    assert published_after((1, 1), (2, 8), (3, 7)) == sorted([*on_time, (1, 1), (2, 8), (3, 7)])
+
+
 def test_positions_are_unique_and_rise_from_load_to_load(spark, folder):
     topic = FolderTopic(NEWS_TOPIC, folder)
     for load in ("a", "b", "b"):
@@ -126,6 +145,7 @@ def test_kafka_options(spark):
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": PRICE_TOPIC,
         "includeHeaders": "true",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "maxOffsetsPerTrigger": "500",
         "startingOffsets": "latest",
     }
