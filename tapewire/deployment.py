@@ -22,6 +22,7 @@ from tapewire.sentiment.pretrained import pretrained_classifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
+from tapewire.sinks.documents import DocumentStore, FolderDocumentStore
 from tapewire.sinks.tables import AppendTable, VersionedTable
 from tapewire.sources.landed import read_table, spread_for_parsing, stream_table, table_path
 from tapewire.sources.topics import FolderTopic, KafkaTopic, Topic, captured_topic
@@ -143,6 +144,10 @@ class Deployment:
         store.seed(self.landed("stored_sentiments"))
         return store
 
+    def document_store(self, given: DocumentStore | None = None) -> DocumentStore:
+        """The given one, else a folder that stands in for it."""
+        return given or FolderDocumentStore(self.work / "documents" / SENTIMENT_STORE)
+
     def classifier(self, given: AnyClassifier | None = None) -> Classifier:
         """The given one, else the configured pretrained model, else the landed word weights."""
         if given is not None:

@@ -16,6 +16,11 @@ def mentioned_symbols(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\$([A-Z]+)"), 1))
 
 
+def folded(text: Column | str) -> Column:
+    """The text in lower case, trimmed, with each run of ASCII white space as one space."""
+    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+
+
 def digest(value: Column | str) -> Column:
     """A 32-byte stand-in for a value that only has to be told apart from other values."""
     return F.unhex(F.sha2(value, 256))

@@ -1,5 +1,7 @@
 """Keeping the quote archive trustworthy: faults, revisions, gaps and newer closes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tapewire.folders import materialize
 from tapewire.functions.numbers import finite, is_usable_price
 from tapewire.functions.times import HOUR, is_weekday, parse_date, slot, utc_day
 from tapewire.operators.bars import BAR_KEY, FETCH_ORDER, by_date
-from tapewire.operators.grouping import latest_per_key, lookup
+from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.messages import as_published
 from tapewire.operators.sequences import max_before, min_after, sum_before, with_running
 from tapewire.schemas import BAR_COLUMNS, MESSAGE_ORDER, PRICE_COLUMNS
@@ -91,23 +93,48 @@ def missing_days(records: DataFrame) -> DataFrame:
     )
 
 
-def newer_closes(stored: DataFrame, price_messages: DataFrame) -> DataFrame:
-    """The topic's last close per symbol and day, where it is news to the stored closes.
-
-    ``outcome`` says whether it is to be inserted or to update a stored row.
-    """
+def sent_closes(price_messages: DataFrame) -> DataFrame:
+    """The price topic's last positive close for each symbol and day."""
     quotes = (
         as_published(price_messages, "symbol STRING, date STRING, close DOUBLE")
         .withColumn("trade_date", parse_date(F.col("trade_date")))
         .where("symbol IS NOT NULL AND trade_date IS NOT NULL AND close_price > 0")
         .select(*BAR_KEY, *MESSAGE_ORDER, "close_price")
     )
+    return latest_per_key(quotes, BAR_KEY, MESSAGE_ORDER)
+
+
+def newer_closes(stored: DataFrame, price_messages: DataFrame) -> DataFrame:
+    """The topic's closes that are news to the stored ones.
+
+    ``outcome`` says whether each is to be inserted or to update a stored row.
+    """
     outcome = F.when(F.col("as_of").isNull(), "inserted").when(
         F.col("msg_time") > F.col("as_of"), "updated"
     )
     return (
-        latest_per_key(quotes, BAR_KEY, MESSAGE_ORDER)
+        sent_closes(price_messages)
         .join(stored.select(*BAR_KEY, "as_of"), list(BAR_KEY), "left")
         .select(*BAR_KEY, "close_price", F.col("msg_time").alias("as_of"), outcome.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
+
+
+def disagreements(closes: Mapping[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
+    """The bars for which the highest of several sources' closes is too far above the lowest.
+
+    Each source has one row per symbol and day, and gives its name to a column of the result.
+    """
+    labelled = [
+        bars.where(is_usable_price(F.col("close_price"))).select(
+            *BAR_KEY, F.col("close_price").alias(name)
+        )
+        for name, bars in closes.items()
+    ]
+    return (
+        union_all(labelled)
+        .groupBy(*BAR_KEY)
+        .agg(*(F.max(name).alias(name) for name in closes))
+        .withColumn("spread", F.greatest(*closes) / F.least(*closes) - 1)
+        .where(F.col("spread") > tolerance)
+    )

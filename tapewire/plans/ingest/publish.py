@@ -4,6 +4,9 @@ The landed tables are read as streams, so a second run in the same ``work_dir``
 the files that have landed since the first.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,9 +28,8 @@ from tapewire.schemas import (
     SENTIMENT_STORE,
     TOPICS,
 )
-from tapewire.sources.topics import EARLIEST
 from tapewire.streaming import ingest
-from tapewire.streaming.runner import BatchWriter, run_together, wait_for
+from tapewire.streaming.runner import run_together, wait_for
 
 _ARTICLE_COLUMNS = ("title", "source_name", "published_at", "url")
 
@@ -61,9 +63,7 @@ def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish all three feeds side by side, and count each topic's messages by their fields."""
     site = Deployment(spark, data_dir, work_dir)
-    run_together(
-        lambda: _publish_quotes(site), lambda: _publish_news(site), lambda: _publish_posts(site)
-    )
+    _run(site, [_publish_quotes, _publish_news, _publish_posts])
     sent = messages.decode_any(union_all([site.output_topic(name).read() for name in TOPICS]))
     names = F.sort_array(F.map_keys(strict_json.members(F.col("document"))))
     return sent.groupBy("topic", F.array_join(names, ",").alias("field_names")).agg(
@@ -74,18 +74,38 @@ def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def quotes_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry quotes from landed replies through the price topic into the price table."""
     site = Deployment(spark, data_dir, work_dir)
-    table = site.price_table()
-    _relay(site, _publish_quotes, PRICE_TOPIC, PRICE_TABLE, ingest.price_writer(table))
-    return table.read()
+    _run(site, [_publish_quotes], [_store_prices])
+    return site.price_table().read()
 
 
 def news_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Carry headlines from landed replies through the news topic into the sentiment store."""
     site = Deployment(spark, data_dir, work_dir)
-    store = site.sentiment_store()
-    write = ingest.sentiment_writer(store, site.classifier())
-    _relay(site, _publish_news, NEWS_TOPIC, SENTIMENT_STORE, write)
-    return store.read()
+    _run(site, [_publish_news], [_store_sentiments])
+    return site.sentiment_store().read()
+
+
+def feeds_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run all three feeds into their topics and stores, and count the rows at every stage."""
+    site = Deployment(spark, data_dir, work_dir)
+    _run(site, [_publish_quotes, _publish_news, _publish_posts], [_store_prices, _store_sentiments])
+    stages = {
+        ("quotes", "landed"): site.landed("quote_responses"),
+        ("quotes", "rejected"): site.rejects("quote").read(),
+        ("quotes", "published"): site.output_topic(PRICE_TOPIC).read(),
+        ("quotes", "stored"): site.price_table().read(),
+        ("news", "landed"): site.landed("news_responses"),
+        ("news", "rejected"): site.rejects("news").read(),
+        ("news", "published"): site.output_topic(NEWS_TOPIC).read(),
+        ("news", "stored"): site.sentiment_store().read(),
+        ("posts", "landed"): site.landed("post_listings"),
+        ("posts", "published"): site.output_topic(POST_TOPIC).read(),
+    }
+    labelled = [
+        rows.select(F.lit(feed).alias("feed"), F.lit(stage).alias("stage"))
+        for (feed, stage), rows in stages.items()
+    ]
+    return union_all(labelled).groupBy("feed", "stage").agg(F.count("*").alias("row_count"))
 
 
 def quote_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -137,17 +157,24 @@ def _publish_posts(site: Deployment) -> StreamingQuery:
     return site.stream("publish_posts").start(site.arriving("post_listings"), write)
 
 
-def _relay(site: Deployment, publish, topic: str, store: str, write: BatchWriter) -> None:
-    """Publish and store: side by side if the streams keep running, else one after the other."""
+def _store_prices(site: Deployment) -> StreamingQuery:
+    published = site.output_topic(PRICE_TOPIC).stream()
+    write = ingest.price_writer(site.price_table())
+    return site.message_stream(PRICE_TABLE).start(published, write)
+
+
+def _store_sentiments(site: Deployment) -> StreamingQuery:
+    published = site.output_topic(NEWS_TOPIC).stream()
+    write = ingest.sentiment_writer(site.sentiment_store(), site.classifier())
+    return site.message_stream(SENTIMENT_STORE).start(published, write)
 
-    def consume() -> StreamingQuery:
-        return site.message_stream(store).start(site.output_topic(topic).stream(EARLIEST), write)
 
+def _run(site: Deployment, *stages: list[Callable[[Deployment], StreamingQuery]]) -> None:
+    """Run the streams all at once if they keep running, else one stage after the other."""
     if site.settings.every:
-        run_together(lambda: publish(site), consume)
-    else:
-        wait_for(publish(site))
-        wait_for(consume())
+        stages = ([start for stage in stages for start in stage],)
+    for stage in stages:
+        run_together(*(partial(start, site) for start in stage))
 
 
 def _record_rejects(site: Deployment, name: str, verdicts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.deployment import Deployment
-from tapewire.operators import bars, comentions, coverage, monitoring, stories
+from tapewire.operators import bars, comentions, coverage, monitoring, spellings, stories
 from tapewire.sources.landed import read_table
 
 
@@ -12,6 +12,11 @@ def headline_syndication(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.syndication(read_table(spark, data_dir, "news_records"))
 
 
+def outlet_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded or wrongly cased outlet names in the archive, each with its usual spelling."""
+    return spellings.rare_spellings(read_table(spark, data_dir, "news_records"), "source_name")
+
+
 def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story of each title, following reprints and retitlings through chains of any length."""
     return stories.story_groups(read_table(spark, data_dir, "news_records"))

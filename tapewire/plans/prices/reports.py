@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewire.operators import bars
+from tapewire.operators import adjustments, bars
 from tapewire.sources.landed import read_table
 
 
@@ -17,6 +17,11 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.select(*bars.BAR_KEY, "close_price", "previous_date", "daily_return")
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes that can be compared over time: misprints left out, presumed splits undone."""
+    return adjustments.split_adjusted(_daily_bars(spark, data_dir))
+
+
 def price_trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5- and 20-bar means, 20-bar exponential average and volatility of the closes."""
     return bars.trend_stats(_daily_bars(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewire.deployment import Deployment
 from tapewire.folders import materialize
-from tapewire.operators import bars, quote_upkeep
+from tapewire.operators import adjustments, bars, quote_upkeep, quotes, spellings
 from tapewire.schemas import PRICE_TOPIC
 from tapewire.sinks.tables import KeyedTable
 
@@ -37,6 +37,30 @@ def missing_market_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_upkeep.missing_days(Deployment(spark, data_dir).landed("quote_records"))
 
 
+def misprinted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily closes that are ten times higher or lower than those of the days around them."""
+    closes = bars.daily_bars(Deployment(spark, data_dir).landed("quote_records"))
+    misprints = adjustments.with_misprints(closes).where("is_misprint")
+    return misprints.select(*bars.BAR_KEY, "record_id", "close_price", "usual_close")
+
+
+def close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the archive, the replies and the topic differ by over one percent."""
+    site = Deployment(spark, data_dir)
+    return quote_upkeep.disagreements(
+        {
+            "archive_close": bars.daily_bars(site.landed("quote_records")),
+            "reply_close": quotes.daily_history(site.replies("quote_responses")),
+            "topic_close": quote_upkeep.sent_closes(site.replay(PRICE_TOPIC)),
+        }
+    )
+
+
+def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded or wrongly cased symbols in the archive, each with its usual spelling."""
+    return spellings.rare_spellings(Deployment(spark, data_dir).landed("quote_records"), "symbol")
+
+
 def daily_bars_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the price topic into the archive's daily closes, where its quotes are newer.
 

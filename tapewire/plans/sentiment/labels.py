@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.deployment import Deployment
 from tapewire.operators.grouping import latest_per_key
+from tapewire.operators.spellings import store_variants
 from tapewire.sentiment import training
 from tapewire.sentiment.classifiers import AnyClassifier
 
@@ -76,6 +77,11 @@ def retitled_headline_cleanup(
     return site.seeded_sentiment_store().remove_retitled(site.landed("news_records"))
 
 
+def headline_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored headlines that differ only in case or white space, and if their labels clash."""
+    return store_variants(Deployment(spark, data_dir).landed("stored_sentiments"))
+
+
 def sentiment_classifier_evaluation(
     spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:

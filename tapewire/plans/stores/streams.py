@@ -13,6 +13,7 @@ from tapewire.sentiment.classifiers import AnyClassifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
 from tapewire.sinks.database import DatabaseTable
+from tapewire.sinks.documents import DocumentStore
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources.topics import Start
 from tapewire.streaming import ingest
@@ -35,7 +36,9 @@ def start_sentiment_stream(
     return stream.start(site.subscribe(stream, NEWS_TOPIC), write)
 
 
-def price_stream_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def price_stream_store(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Append the symbol and price of every price message to the price table."""
     site = Deployment(spark, data_dir, work_dir)
     table = site.price_table()
@@ -95,7 +98,24 @@ def sentiment_stream(
     return store.table.read()
 
 
-def market_streams_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sentiment_document_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    classifier: AnyClassifier | None = None,
+    store: DocumentStore | None = None,
+) -> DataFrame:
+    """Keep one document per streamed headline in a document store, and read the store back."""
+    site = Deployment(spark, data_dir, work_dir)
+    store, stream = site.document_store(store), site.stream("sentiment_documents")
+    write = ingest.document_writer(store, site.classifier(classifier))
+    wait_for(stream.start(site.subscribe(stream, NEWS_TOPIC), write))
+    return store.read()
+
+
+def market_streams_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Run the price and sentiment streams together, and count what both stores then hold."""
     site = Deployment(spark, data_dir, work_dir)
     table, store = site.price_table(), site.seeded_sentiment_store()

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +25,14 @@ OpenWriter = Callable[[], AbstractContextManager[PutDocuments]]
 DOCUMENTS_PER_CALL = 500
 
 
+class DocumentStore(Protocol):
+    def writer(self) -> OpenWriter:
+        """A writer for one export or batch."""
+
+    def read(self) -> DataFrame:
+        """Every document's ``document_id``, ``headline`` and ``sentiment``."""
+
+
 def export_sentiments(
     labels: DataFrame, open_writer: OpenWriter, documents_per_call: int = DOCUMENTS_PER_CALL
 ) -> int:
@@ -56,7 +65,6 @@ class FolderDocumentStore:
     folder: Folder
 
     def writer(self) -> OpenWriter:
-        """A writer for one export."""
         export = self.folder / f"export={len(self.folder.matching('export=*'))}"
         export.create()
         uri = export.uri()
@@ -74,6 +82,7 @@ class FolderDocumentStore:
 
     def read(self) -> DataFrame:
         schema = "id STRING, document STRUCT<headline: STRING, sentiment: STRING>, export INT"
+        self.folder.create()
         written = self.folder.spark.read.schema(schema).json(self.folder.path)
         current = latest_per_key(written, ["id"], ["export"])
         return current.select(F.col("id").alias("document_id"), "document.*")

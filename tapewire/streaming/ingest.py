@@ -16,6 +16,7 @@ from tapewire.schemas import NEWS_MESSAGE, POST_MESSAGE, QUOTE_MESSAGE
 from tapewire.sentiment.classifiers import Classifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.sinks.database import DatabaseTable
+from tapewire.sinks.documents import DocumentStore, export_sentiments
 from tapewire.sinks.tables import LOAD_ID, AppendTable, VersionedTable
 from tapewire.sources.topics import Topic
 from tapewire.streaming.runner import BatchWriter
@@ -92,6 +93,16 @@ def sentiment_writer(store: SentimentStore, classifier: Classifier) -> BatchWrit
     return write
 
 
+def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter:
+    """Labels the headlines of news messages and sets their documents in an external store."""
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        headlines = messages.headlined(batch).select("headline").distinct()
+        export_sentiments(classifier.label(headlines, "headline"), store.writer())
+
+    return write
+
+
 def typed_writer(table: AppendTable, quarantine: AppendTable) -> BatchWriter:
     """Appends decoded messages to a typed table, or to a quarantine if they are not readable."""
 
