@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapewire.functions.numbers import floor_div
 
-MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 

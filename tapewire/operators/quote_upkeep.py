@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from tapewire.folders import materialize
 from tapewire.functions.numbers import finite, is_usable_price
-from tapewire.functions.times import HOUR, is_weekday, parse_date, slot, utc_day
+from tapewire.functions.times import is_weekday, parse_date, utc_day
 from tapewire.operators.bars import BAR_KEY, FETCH_ORDER, by_date
 from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.messages import as_published
-from tapewire.operators.sequences import max_before, min_after, sum_before, with_running
+from tapewire.operators.sequences import (
+    max_before,
+    min_after,
+    sum_before,
+    with_even_blocks,
+    with_running,
+)
 from tapewire.schemas import BAR_COLUMNS, MESSAGE_ORDER, PRICE_COLUMNS
 
 
@@ -38,10 +44,10 @@ def revisions(records: DataFrame) -> DataFrame:
         .select(*BAR_KEY, *FETCH_ORDER, "close_price", "volume")
         .distinct()
     )
-    hour = slot("fetched_at", HOUR)
+    blocked, block = materialize(with_even_blocks(fetches, BAR_KEY, FETCH_ORDER)), F.col("block")
     fetch = F.struct(*FETCH_ORDER, "close_price", "volume")
     changes = (
-        with_running(fetches, BAR_KEY, FETCH_ORDER, hour, previous=max_before(fetch))
+        with_running(blocked, BAR_KEY, FETCH_ORDER, block, previous=max_before(fetch))
         .where("NOT (close_price <=> previous.close_price AND volume <=> previous.volume)")
         .drop("previous")
     )
@@ -49,7 +55,7 @@ def revisions(records: DataFrame) -> DataFrame:
         materialize(changes),
         BAR_KEY,
         FETCH_ORDER,
-        hour,
+        block,
         earlier=sum_before(F.lit(1)),
         valid_to=min_after(F.col("fetched_at")),
     ).select(

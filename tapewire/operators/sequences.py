@@ -1,8 +1,9 @@
 """Running values along ordered groups that are too large for one task.
 
 A window partitioned by symbol sends all of a busy symbol's rows to one task. Here each group is
-cut into blocks, such as hours. One window runs inside each block, a second runs over one
-summary row per block, and the two results are combined.
+cut into blocks. One window runs inside each block, a second runs over one summary row per block,
+and the two results are combined. Hours will do as blocks where a group has one row per instant;
+where any number of rows can share an instant, ``with_even_blocks`` takes them from the data.
 """
 
 from collections.abc import Callable, Sequence
@@ -55,6 +56,15 @@ def rows_beyond(keys: Sequence[str], order: Sequence[str], ahead: bool = False)
     return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which cuts the sorted rows into ranges of about equal size.
+
+    Spark samples the ranges anew for every plan, so cache or materialize the result before it is
+    read twice. Either way, a lost executor's rows are recomputed with the same ranges.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
 ) -> DataFrame:

@@ -32,7 +32,9 @@ def latest_price_stream(
     return _follow(site, "latest_prices", prices.LatestPrices, PRICE_TOPIC)
 
 
-def price_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def price_dedup_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each quote once a day, with the number of times that it was sent."""
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "distinct_quotes", prices.DistinctQuotes, PRICE_TOPIC)
@@ -79,7 +81,9 @@ def news_price_reaction_stream(
     return _follow(site, "price_reactions", news.PriceReactions, NEWS_TOPIC, PRICE_TOPIC)
 
 
-def news_bursts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def news_bursts_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each symbol's bursts of headlines, which end after more than six quiet hours."""
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "news_bursts", news.NewsBursts, NEWS_TOPIC)

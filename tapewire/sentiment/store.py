@@ -40,7 +40,8 @@ class SentimentStore:
         relabelled = classifier.label(stored, "headline")
         changes = materialize(relabelled.where("NOT sentiment <=> old_sentiment"))
         self.table.upsert(changes)
-        return changes.select("headline", "old_sentiment", F.col("sentiment").alias("new_sentiment"))
+        new_sentiment = F.col("sentiment").alias("new_sentiment")
+        return changes.select("headline", "old_sentiment", new_sentiment)
 
     def backfill(self, titles: DataFrame, classifier: Classifier) -> DataFrame:
         """Label only the titles that have no label yet, and return each one's ``outcome``."""

@@ -18,7 +18,9 @@ _FEATURES = 2**16
 
 
 def usable_judgements(labels: DataFrame) -> DataFrame:
-    return labels.where(F.col("headline").isNotNull() & F.col("human_label").isin(POSITIVE, NEGATIVE))
+    """The judgements that have a headline and come down on one side."""
+    is_decided = F.col("human_label").isin(POSITIVE, NEGATIVE)
+    return labels.where(F.col("headline").isNotNull() & is_decided)
 
 
 def evaluate(judgements: DataFrame, classifier: Classifier) -> DataFrame:

@@ -19,6 +19,16 @@ _UNLESS_SET = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Overrides for runs on one machine. Without its native library, Hadoop starts a process for each
+# checksum file it writes and each link it checks, which takes longer than a small batch does.
+PLAIN_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job depends on these defaults for its result."""

@@ -35,10 +35,15 @@ class SlidingSentiment:
     """
 
     def __init__(
-        self, folder: Folder, classifier: Classifier, length: str = "24 hours", step: str = "6 hours"
+        self,
+        folder: Folder,
+        classifier: Classifier,
+        length: str = "24 hours",
+        step: str = "6 hours",
     ):
         schema = (
-            "window_start TIMESTAMP, source_name STRING, message_count BIGINT, positive_count BIGINT"
+            "window_start TIMESTAMP, source_name STRING, "
+            "message_count BIGINT, positive_count BIGINT"
         )
         self._windows = KeyedTable(folder, schema, keys=["window_start", "source_name"])
         self._classifier = classifier
@@ -194,7 +199,8 @@ class TrendingSymbols:
 
     def __init__(self, folder: Folder, length: int = 10):
         self._length = length
-        self._texts = History(folder / "texts", "symbol STRING, is_news BOOLEAN, text_digest BINARY")
+        mention = "symbol STRING, is_news BOOLEAN, text_digest BINARY"
+        self._texts = History(folder / "texts", mention)
         schema = "msg_date DATE, place INT, symbol STRING, news_texts BIGINT, post_texts BIGINT"
         self._places = KeyedTable(folder / "places", schema, keys=["msg_date", "place"])
 

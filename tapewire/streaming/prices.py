@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.folders import Folder, cached
 from tapewire.functions.text import digest
-from tapewire.functions.times import HOUR, MINUTE, day_number, slot, slot_start
+from tapewire.functions.times import HOUR, day_number, slot_start
 from tapewire.operators import quotes
 from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.messages import priced, with_payload
 from tapewire.operators.responses import rejected
-from tapewire.operators.sequences import max_before, with_running
+from tapewire.operators.sequences import max_before, with_even_blocks, with_running
 from tapewire.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from tapewire.sinks.tables import LOAD_ID, AppendTable, KeyedTable, SummaryTable, VersionedTable
 from tapewire.streaming.history import History, days_of
@@ -181,21 +181,21 @@ class JumpAlerts:
     def _update(self, batch: DataFrame, load_id: str) -> None:
         arrived = self._ticks.record(batch, load_id)
         self._day_ends.append(arrived.withColumns({"first": tick(), "last": tick()}), load_id)
-        paired = with_running(
-            self._with_neighbours(arrived, load_id),
-            ["symbol"],
-            MESSAGE_ORDER,
-            slot("msg_time", MINUTE),
-            previous=max_before(F.struct(*MESSAGE_ORDER, "price", "is_new")),
-        )
-        ratio = F.col("price") / F.col("previous.price")
-        is_alert = (F.col("price_ratio") >= self._rise) | (F.col("price_ratio") <= self._fall)
-        verdicts = (
-            paired.withColumns({"previous_price": F.col("previous.price"), "price_ratio": ratio})
-            # A new message matters if it alerts; an older one if it has a new predecessor.
-            .where(F.when(F.col("is_new"), is_alert).otherwise(F.col("previous.is_new")))
+        ticks = self._with_neighbours(arrived, load_id)
+        with cached(with_even_blocks(ticks, ["symbol"], MESSAGE_ORDER)) as blocked:
+            self._alerts.upsert(self._verdicts(blocked), load_id, delete_if=~F.col("is_alert"))
+
+    def _verdicts(self, blocked: DataFrame) -> DataFrame:
+        """The new messages that alert, and the older ones that have a new predecessor."""
+        previous = max_before(F.struct(*MESSAGE_ORDER, "price", "is_new"))
+        ratio = F.col("price_ratio")
+        return (
+            with_running(blocked, ["symbol"], MESSAGE_ORDER, F.col("block"), previous=previous)
+            .withColumn("previous_price", F.col("previous.price"))
+            .withColumn("price_ratio", F.col("price") / F.col("previous_price"))
+            .withColumn("is_alert", (ratio >= self._rise) | (ratio <= self._fall))
+            .where(F.when(F.col("is_new"), F.col("is_alert")).otherwise(F.col("previous.is_new")))
         )
-        self._alerts.upsert(verdicts, load_id, delete_if=~is_alert)
 
     def _with_neighbours(self, arrived: DataFrame, load_id: str) -> DataFrame:
         days = days_of(arrived)
@@ -207,8 +207,8 @@ class JumpAlerts:
         )
         symbols = arrived.select("symbol").distinct()
         earlier = lookup(union_all([same_days, other_days]), symbols, ["symbol"], "left_semi")
-        flagged = [arrived.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
-        return union_all(flagged).select("symbol", *MESSAGE_ORDER, "price", "is_new")
+        ticks = union_all([arrived.withColumn("is_new", F.lit(True)), earlier])
+        return ticks.fillna(False, "is_new").select("symbol", *MESSAGE_ORDER, "price", "is_new")
 
 
 class BusiestSymbols:

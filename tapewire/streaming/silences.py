@@ -21,7 +21,9 @@ class TopicSilences:
     """
 
     def __init__(self, folder: Folder, allowed: timedelta = timedelta(hours=2)):
-        schema = "topic STRING, silent_from TIMESTAMP, silent_until TIMESTAMP, silent_seconds BIGINT"
+        schema = (
+            "topic STRING, silent_from TIMESTAMP, silent_until TIMESTAMP, silent_seconds BIGINT"
+        )
         self._silences = VersionedTable(folder, schema)
         self._allowed = allowed
 

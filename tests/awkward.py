@@ -14,7 +14,17 @@ from tests.builders import article, at, bar, message, news_body, quote_body
 SYMBOLS = ["HOT", "HOT", "HOT", "A", "B", "C", "hot", " A", ""]
 WORDS = ["surge", "STRONG", "loss", "plunge's", "fraud2", "records", "K", "é", "/", "\n", "😀"]
 MENTIONS = ["$HOT", "$HOT", "$A", "$B,", "$$Cx", "$hot", "$12", "$ZZ"]
-UNREADABLE = [None, b"", b"ping", b'{"symbol": "A"', b'{"a": "\xff"}', b"[1]", b"7", b"null", b"{} x"]
+UNREADABLE = [
+    None,
+    b"",
+    b"ping",
+    b'{"symbol": "A"',
+    b'{"a": "\xff"}',
+    b"[1]",
+    b"7",
+    b"null",
+    b"{} x",
+]
 BAD_BODIES = [None, "", "[]", "<html>", '{"Note": "wait"}', '{"x": {"articles": []}}', '{"a": 1']
 COMMUNITIES = ["stocks", "stocks", "wallstreetbets", "Stocks"]
 

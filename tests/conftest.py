@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tapewire.folders import Folder
-from tapewire.session import build_session
+from tapewire.session import PLAIN_LOCAL_FILES, build_session
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to expose any dependence on the time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            **PLAIN_LOCAL_FILES,
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -61,7 +61,8 @@ def test_the_price_stream_writes_to_the_configured_database(spark, tmp_path, dat
     # The login is made up for this test.
     login = {"database_url": database.url, "database_user": "feeds", "database_password": "made-up"}
     configured({f"spark.tapewire.{name}": value for name, value in login.items()})
-    data_dir = data_folder(tmp_path / "data", price_messages=[message(1, {"symbol": "A", "close": 2})])
+    quote = message(1, {"symbol": "A", "close": 2})
+    data_dir = data_folder(tmp_path / "data", price_messages=[quote])
     streams.price_stream_store(spark, data_dir)
     as_user = replace(database, user="feeds", password="made-up")
     assert_rows(as_user.read("stock_prices"), [("A", 2.0)])
@@ -78,7 +79,8 @@ def test_a_document_is_replaced_under_its_id(spark, folder):
 
 
 def test_exporting_twice_leaves_the_same_documents(spark, tmp_path):
-    records = [(n, title, None, None, None, START) for n, title in enumerate(["loss", "loss", "up"])]
+    titles = ["loss", "loss", "up"]
+    records = [(n, title, None, None, None, START) for n, title in enumerate(titles)]
     folders = data_folder(tmp_path / "data", news_records=records), str(tmp_path / "work")
     first = rows_of(loads.sentiment_document_export(spark, *folders))
     assert len(first) == 2

@@ -98,7 +98,8 @@ def test_a_shorter_closing_list_replaces_a_longer_one(run_after):
     early = [(1, "stocks", rank, "t", 0, "u", 0.0, at(hours=1)) for rank in range(1, 8)]
     assert run_after("hot_posts_stream", post_listings=early).count() == 5
     late = [(2, "stocks", 9, "t", 0, "u", 0.0, at(hours=2))]
-    assert_rows(run_after("hot_posts_stream", post_listings=late).select("place", "listing_id"), [(1, 2)])
+    closing = run_after("hot_posts_stream", post_listings=late)
+    assert_rows(closing.select("place", "listing_id"), [(1, 2)])
 
 
 def test_busiest_symbols_keep_their_bounds_in_a_few_counters(spark, tmp_path, folder):
@@ -106,7 +107,8 @@ def test_busiest_symbols_keep_their_bounds_in_a_few_counters(spark, tmp_path, fo
     busiest = BusiestSymbols(folder / "summary", share, counters)
     for batch in range(4):
         # STEADY leads no batch but is the busiest overall; each batch has its own crowd.
-        symbols = ["STEADY"] * 30 + [f"SPIKE{batch}"] * 40 + [f"{batch}-{n % 60}" for n in range(180)]
+        crowd = [f"{batch}-{n % 60}" for n in range(180)]
+        symbols = ["STEADY"] * 30 + [f"SPIKE{batch}"] * 40 + crowd
         truth.update(symbols)
         land(tmp_path, "price_messages", [message(0, {"symbol": symbol}) for symbol in symbols])
     messages = captured_topic(spark, str(tmp_path), PRICE_TOPIC, files_per_batch=1).stream()

@@ -29,7 +29,9 @@ def judgements(pairs, time, first_id=0) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("scale", "least"), [("sf0.01", 0.78), ("sf0.1", 0.85)])
-def test_the_headline_model_is_accurate_on_later_judgements(spark, data_root, tmp_path, scale, least):
+def test_the_headline_model_is_accurate_on_later_judgements(
+    spark, data_root, tmp_path, scale, least
+):
     rows = models.sentiment_model_train(spark, str(data_root / scale), str(tmp_path)).collect()
     accuracy = np.mean([row.predicted == row.human_label for row in rows])
     assert accuracy >= least
@@ -97,7 +99,9 @@ def test_direction_features_do_not_look_ahead(spark):
             (n, "A", first_day + timedelta(n), None, None, None, close, None, START)
             for n, close in enumerate(closes)
         ]
-        news = [(n, title, None, at(days=n, hours=23), None, START) for n, title in enumerate(titles)]
+        news = [
+            (n, title, None, at(days=n, hours=23), None, START) for n, title in enumerate(titles)
+        ]
         bars = daily_bars(frame(spark, "quote_records", quotes))
         return direction.examples(frame(spark, "news_records", news), bars, lexicon)
 

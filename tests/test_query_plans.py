@@ -19,7 +19,9 @@ def plan_of(rows) -> str:
 
 @pytest.fixture
 def planned(spark, data_root, configured):
-    configured({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "99"})
+    configured(
+        {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "99"}
+    )
     return lambda name: plan_of(JOBS[name](spark, str(data_root / "sf0.001")))
 
 

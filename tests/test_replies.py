@@ -60,7 +60,9 @@ def test_only_the_leading_articles_are_checked_and_published(spark):
     seven = [article(str(number)) for number in range(5)] + ["broken", None]
     verdicts = news_verdicts(spark, [news_body([]), news_body(seven[:3]), news_body(seven)])
     assert rows_of(verdicts.select("reason")) == [(None,)] * 3
-    published = articles.accepted_articles(verdicts).select("response_id", "article_number", "title")
+    published = articles.accepted_articles(verdicts).select(
+        "response_id", "article_number", "title"
+    )
     expected = [(1, n + 1, str(n)) for n in range(3)] + [(2, n + 1, str(n)) for n in range(5)]
     assert_rows(published, expected)
 
@@ -69,7 +71,8 @@ def test_a_null_value_passes_but_a_missing_key_suppresses_the_whole_reply(spark)
     nulls = article(None, source={"name": None}, url=7, publishedAt=None)
     without_url = {key: value for key, value in article().items() if key != "url"}
     lists = [[nulls], [article(), without_url], [article(source=None)], [article(source="Wire")]]
-    verdicts = news_verdicts(spark, [*map(news_body, lists), news_body(None), '{"status": "error"}'])
+    bodies = [*map(news_body, lists), news_body(None), '{"status": "error"}']
+    verdicts = news_verdicts(spark, bodies)
     assert_rows(articles.accepted_articles(verdicts), [(0, 1, None, None, None, None)])
     assert_rows(
         verdicts.select("response_id", "reason", "bad_article"),

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from tapewire.folders import cached
 from tapewire.functions.numbers import floor_div
 from tapewire.operators import bars, sequences
 from tests.builders import at, frame
@@ -39,6 +40,24 @@ def test_running_values_cross_blocks_and_skip_nulls(spark):
     assert_rows(result, [expected(*row) for row in rows])
 
 
+def test_even_blocks_split_a_crowd_that_shares_one_key_and_instant(spark, configured):
+    configured({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
+    crowd = [("hot", 5, number) for number in range(1000)]
+    others = [(["hot", "a", None][n % 3], n % 11, n) for n in range(1000, 3000)]
+    rows = frame(spark, "key STRING, instant INT, id INT", crowd + others)
+    keys, order = ["key"], ["instant", "id"]
+    with cached(sequences.with_even_blocks(rows, keys, order)) as blocked:
+        assert blocked.groupBy("block").count().agg(F.max("count")).first()[0] < 300
+        earlier = sequences.sum_before(F.lit(1))
+        placed = sequences.with_running(blocked, keys, order, F.col("block"), place=earlier)
+        expected = [
+            (*row, place)
+            for key in ("hot", "a", None)
+            for place, row in enumerate(sorted(r for r in crowd + others if r[0] == key))
+        ]
+        assert_rows(placed.drop("block"), expected)
+
+
 def test_nearest_events_at_any_distance(spark):
     chance = random.Random(2)
 
@@ -83,7 +102,8 @@ def test_the_exponential_average_holds_over_decades_and_outliers(spark):
     for _, day, close in rows:
         average += (close - average) * 2 / 21
         expected.append((day, average))
-    stats = bars.trend_stats(frame(spark, "symbol STRING, trade_date DATE, close_price DOUBLE", rows))
+    schema = "symbol STRING, trade_date DATE, close_price DOUBLE"
+    stats = bars.trend_stats(frame(spark, schema, rows))
     assert_rows(stats.select("trade_date", "ema_20"), expected)
 
 

@@ -26,7 +26,10 @@ def test_torn_lines_are_set_aside_and_a_restart_takes_only_new_files(folder):
     title = 'a "quoted"\nline 😀'
     # Deliberately torn and glued lines, made up for this test.
     torn = [line(3)[:-1], line(4) + line(5), '{"title": "no position"}']
-    files = {"a.json": [line(1, title), line(1, title), *torn], "b.json": [line(1, title), line(2, None)]}
+    files = {
+        "a.json": [line(1, title), line(1, title), *torn],
+        "b.json": [line(1, title), line(2, None)],
+    }
     for name, lines in files.items():
         landing.write_file(name, "\n".join(lines).encode())
         wait_for(job.start(landing, Stream(folder / "progress")))

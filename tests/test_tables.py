@@ -64,7 +64,8 @@ def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, folder, ea
         changes = [(key, chance.choice([None, -1, -1, 5, number])) for key in keys]
         table.upsert(frame(spark, PAIRS, changes), f"load-{number}", delete_if=F.col("value") < 0)
         table.upsert(frame(spark, PAIRS, [("replayed", 0)]), "load-0")
-        expected = {key: value for key, value in {**expected, **dict(changes)}.items() if value != -1}
+        written = {**expected, **dict(changes)}
+        expected = {key: value for key, value in written.items() if value != -1}
         assert_rows(table.read(), list(expected.items()))
     assert len(table.load_ids()) <= 3
 

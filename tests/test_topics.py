@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import timedelta
 
 import pytest
@@ -20,7 +21,8 @@ HARD_TEXTS = ['say "hi"\\', "line\nbreak \x00", "😀 é é", "", None, "x" *
 
 
 def sent_to(topic: str, work_dir, spark) -> list[dict]:
-    values = spark.read.parquet(f"{work_dir}/topics/{topic}").select("msg_key", "msg_value").collect()
+    sent = spark.read.parquet(f"{work_dir}/topics/{topic}")
+    values = sent.select("msg_key", "msg_value").collect()
     assert all(key is None for key, _ in values)
     return [json.loads(value) for _, value in values]
 
@@ -51,7 +53,7 @@ def test_encoded_quotes_hold_exactly_the_archived_numbers(spark, data_root):
         assert payloads[record.record_id] == {
             "symbol": record.symbol,
             "date": record.trade_date and str(record.trade_date),
-            **{n: p if p is not None and abs(p) < float("inf") else None for n, p in prices.items()},
+            **{n: p if p is not None and math.isfinite(p) else None for n, p in prices.items()},
             "volume": record.volume,
         }
 
