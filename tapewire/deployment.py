@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tapewire.folders import Folder, scratch_folder
 from tapewire.operators.grouping import union_all
 from tapewire.operators.responses import REJECTS
-from tapewire.schemas import MESSAGES, PRICE_TABLE, SENTIMENT_STORE
+from tapewire.schemas import LANDED_TABLES, MESSAGES, PRICE_TABLE, SENTIMENT_STORE
 from tapewire.sentiment.classifiers import (
     AnyClassifier,
     Classifier,
@@ -24,7 +24,13 @@ from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import DocumentStore, FolderDocumentStore
 from tapewire.sinks.tables import AppendTable, VersionedTable
-from tapewire.sources.landed import read_table, spread_for_parsing, stream_table, table_path
+from tapewire.sources.landed import (
+    BYTES_PER_BATCH,
+    read_table,
+    spread_for_parsing,
+    stream_parquet,
+    table_path,
+)
 from tapewire.sources.topics import FolderTopic, KafkaTopic, Topic, captured_topic
 from tapewire.streaming.runner import Stream
 
@@ -57,9 +63,15 @@ class Deployment:
     def landed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def arriving(self, name: str) -> DataFrame:
+    def arriving(self, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
         """A landed table as a stream."""
-        return stream_table(self.spark, self.data_dir, name, self.settings.files_per_batch)
+        return stream_parquet(
+            self.spark,
+            table_path(self.data_dir, name),
+            LANDED_TABLES[name],
+            self.settings.files_per_batch,
+            bytes_per_batch,
+        )
 
     def replies(self, name: str, streaming: bool = False) -> DataFrame:
         """A provider's landed replies, ready to be parsed."""

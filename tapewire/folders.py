@@ -81,15 +81,11 @@ class Folder:
         self.write_file(f"{name}.json", f"{json.dumps(record)}\n".encode())
 
 
-def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not on_one_machine(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="tapewire-")
         spark.sparkContext.setCheckpointDir(root)

@@ -21,18 +21,15 @@ def comention_rank(
 ) -> DataFrame:
     """Each symbol's neighbours, edge weight and centrality, to within a relative tolerance."""
     named = materialize(_memberships(news_records))
-    edge_weight = F.sum(F.col("titles") * (F.col("size") - 1)).alias("edge_weight")
-    symbols = materialize(
-        named.groupBy("symbol").agg(edge_weight).withColumn("id", F.monotonically_increasing_id())
-    )
-    members = materialize(
-        lookup(named, symbols.select("symbol", "id"), ["symbol"]).select("group", "titles", "id")
-    )
+    symbols = materialize(_numbered_symbols(named))
+    ids = symbols.select("symbol", "id", "home")
+    members = materialize(lookup(named, ids, ["symbol"]).select("group", "titles", "id", "home"))
     ranks = _page_rank(symbols.select("id", "edge_weight"), members, damping, tolerance)
+    neighbours = F.col("home_size") - 1 + F.coalesce("beyond_home", F.lit(0))
     return (
-        symbols.join(_neighbour_counts(members), "id")
+        symbols.join(_neighbours_beyond_home(members), "id", "left")
         .join(ranks, "id")
-        .select("symbol", "neighbour_count", "edge_weight", "centrality")
+        .select("symbol", neighbours.alias("neighbour_count"), "edge_weight", "centrality")
     )
 
 
@@ -51,18 +48,41 @@ def _memberships(news_records: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """The size of the union of each symbol's groups, taken 64 symbols at a time as bitmaps."""
+def _numbered_symbols(memberships: DataFrame) -> DataFrame:
+    """Each symbol's edge weight and ``home``, its largest group. One home's ids are adjacent."""
+    return (
+        memberships.groupBy("symbol")
+        .agg(
+            F.sum(F.col("titles") * (F.col("size") - 1)).alias("edge_weight"),
+            F.max("size").cast("bigint").alias("home_size"),
+            F.max_by("group", F.struct("size", "group")).alias("home"),
+        )
+        .orderBy("home", "symbol")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+
+
+def _neighbours_beyond_home(members: DataFrame) -> DataFrame:
+    """How many symbols each one meets in its other groups but not in its home.
+
+    A home counts by its size alone, so a title that lists the whole market is never walked for
+    each of its symbols. The other groups are united as bitmaps, 64 symbols to a row.
+    """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("id") % 64).cast("int"))
     words = members.groupBy("group", F.shiftright("id", 6).alias("word")).agg(
         F.bit_or(bit).alias("bits")
     )
+    met = (
+        members.where(F.col("group") != F.col("home"))
+        .join(words, "group")
+        .groupBy("id", "home", "word")
+        .agg(F.bit_or("bits").alias("met"))
+    )
+    strangers = F.col("met").bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
     return (
-        members.join(words, "group")
-        .groupBy("id", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("symbols"))
+        lookup(met, words.withColumnRenamed("group", "home"), ["home", "word"])
         .groupBy("id")
-        .agg((F.sum("symbols") - 1).alias("neighbour_count"))
+        .agg(F.sum(F.bit_count(strangers)).alias("beyond_home"))
     )
 
 

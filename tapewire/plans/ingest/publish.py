@@ -154,7 +154,9 @@ def _publish_posts(site: Deployment) -> StreamingQuery:
     topic = site.output_topic(POST_TOPIC)
     memory = site.table_folder("leading_posts")
     write = ingest.post_publisher(topic, memory, settings.communities, settings.post_count)
-    return site.stream("publish_posts").start(site.arriving("post_listings"), write)
+    # A backlog is taken whole, so that no poll in it is cut in two.
+    listings = site.arriving("post_listings", bytes_per_batch=None)
+    return site.stream("publish_posts").start(listings, write)
 
 
 def _store_prices(site: Deployment) -> StreamingQuery:

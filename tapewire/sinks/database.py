@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder, cached, on_one_machine
+from tapewire.folders import Folder, cached
 from tapewire.sinks.tables import checked_load_id, new_load_id, no_rows
 
 
@@ -37,7 +37,8 @@ class Database:
         """A Derby database inside this process, for trying things out in local mode."""
         spark = folder.spark
         location = urlparse(folder.uri())
-        if not on_one_machine(spark) or location.scheme != "file":
+        in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+        if not in_one_process or location.scheme != "file":
             raise ValueError("Executors cannot reach an embedded database; give a database_url.")
         folder.create()
         path = unquote(location.path)

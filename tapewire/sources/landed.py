@@ -9,6 +9,10 @@ from tapewire.schemas import LANDED_TABLES
 _BYTES_PER_PARSER = 2**17
 _BYTES_PER_ROW_GROUP = 2**27
 
+# A backlog is worked off in batches of this size. That bounds what a batch caches, and what has
+# to be done again after a failure.
+BYTES_PER_BATCH = 2**40
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A landed table is one Parquet file, or a folder of them, called ``<name>.parquet``."""
@@ -19,25 +23,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), LANDED_TABLES[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), LANDED_TABLES[name], files_per_batch)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the files at or below a path, including those that arrive later."""
+    """Stream the files at or below a path, including those that arrive later.
+
+    A limit on files takes the place of the limit on bytes.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default, a file that is a week older than the newest one seen is silently skipped.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # Spark insists on a folder unless the path is a glob, so write it as one.
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

@@ -59,6 +59,15 @@ def test_centrality_with_a_huge_title_a_path_and_separate_parts(spark):
     assert_matches_linear_solution(ranks, titles)
 
 
+def test_neighbours_of_overlapping_titles_of_all_sizes(spark):
+    chance = random.Random(4)
+    market = ["$" + "".join(letters) for letters in product("ABCDEFG", repeat=3)]
+    sizes = [200, 200, 130, 70, *(chance.randint(2, 6) for _ in range(60))]
+    titles = [" ".join(chance.sample(market, size)) for size in sizes]
+    ranks = comention_rank(records(spark, [(title, None) for title in titles]))
+    assert_matches_linear_solution(ranks, titles)
+
+
 def test_centrality_of_a_single_pair(spark):
     ranks = comention_rank(records(spark, [("$A $B", None)]))
     assert_rows(ranks, [("A", 1, 1, 0.5), ("B", 1, 1, 0.5)])

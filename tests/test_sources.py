@@ -7,12 +7,13 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
 from tapewire.operators import quotes
-from tapewire.schemas import LANDED_TABLES
+from tapewire.schemas import LANDED_TABLES, MESSAGES
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources import provider
+from tapewire.sources.landed import stream_parquet, table_path
 from tapewire.sources.listing_files import ListingImport
 from tapewire.streaming.runner import Stream, wait_for
-from tests.builders import at, bar, frame, naive, quote_body
+from tests.builders import at, bar, frame, land, message, naive, quote_body
 from tests.compare import assert_rows, rows_of
 
 
@@ -67,6 +68,15 @@ def test_every_call_is_landed_paced_and_retried(spark, folder):
     assert min((b - a).total_seconds() for a, b in zip(times, times[1:])) >= 60 / 1200
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path, folder):
+    for offset in range(3):
+        land(tmp_path, "price_messages", [message(offset, b"")])
+    path = table_path(str(tmp_path), "price_messages")
+    messages, sizes = stream_parquet(spark, path, MESSAGES, bytes_per_batch=1), []
+    wait_for(Stream(folder).start(messages, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [1, 1, 1]
+
+
 def test_more_connections_share_the_same_limit():
     assert provider.RateLimit(calls_per_minute=120, connections=4).seconds_between_calls == 2
 
