@@ -31,6 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         return _list_jobs()
+    if options.command == "describe":
+        return print(inspect.getdoc(all_jobs()[options.job]))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tapewire").setLevel(logging.INFO)
     spark = build_session({f"{PREFIX}{name}": value for name, value in options.settings})
@@ -94,7 +96,9 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tapewire", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every job")
+    commands.add_parser("list", help="name every job, with one line on what it does")
+    describe = commands.add_parser("describe", help="say what one job does and why")
+    describe.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
 
     def command(name, action, purpose, data="folder of the landed tables", needs_work=False):
         added = commands.add_parser(name, help=purpose, description=purpose)

@@ -8,12 +8,18 @@ from tapewire.operators import forum
 
 
 def post_hot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per post: how long it stayed listed, how high it got and its last score."""
+    """One row per post: how long it stayed listed, how high it got and its last score.
+
+    A post is a url in a community. Its last title and score come from one and the same poll.
+    """
     return forum.post_histories(Deployment(spark, data_dir).landed("post_listings"))
 
 
 def hot_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that entered or left each community's top five from one poll to the next."""
+    """The posts that entered or left each community's top five from one poll to the next.
+
+    Moves within the top are not changes, and in a community's first poll every post has entered.
+    """
     site = Deployment(spark, data_dir)
     return forum.top_changes(site.landed("post_listings"), site.settings.post_count)
 
@@ -24,13 +30,21 @@ def cross_posted_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community's daily mood, by number of posts and weighted by their votes."""
+    """Each community's daily mood, by number of posts and weighted by their votes.
+
+    A post counts once, on the day it was first listed, with its latest title and score. Negative
+    scores weigh nothing.
+    """
     site = Deployment(spark, data_dir)
     return forum.community_moods(site.landed("post_listings"), site.classifier())
 
 
 def news_forum_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outlet, how many of its articles reach the hot lists, and how fast."""
+    """For each outlet, how many of its articles reach the hot lists, and how fast.
+
+    The lag runs from an article's first fetch to its first listing, and is negative where the forum
+    had it first.
+    """
     site = Deployment(spark, data_dir)
     pickups = forum.article_pickups(site.landed("news_records"), site.landed("post_listings"))
     return forum.pickup_by_outlet(materialize(pickups))

@@ -10,19 +10,30 @@ from tapewire.schemas import PRICE_TOPIC
 def quote_history_backfill(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the daily bar table from every sound bar of every quote reply."""
+    """Rebuild the daily bar table from every sound bar of every quote reply.
+
+    Only the last bar of a reply is published, but each reply holds many days. A bad bar is skipped
+    alone, and a later fetch corrects an earlier snapshot of the same day.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return site.save("daily_bars", quotes.daily_history(site.replies("quote_responses")))
 
 
 def article_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rebuild the table of all articles that any news reply has listed, one row per url."""
+    """Rebuild the table of all articles that any news reply has listed, one row per url.
+
+    This keeps the articles beyond the leading few that are published. Title and outlet are those of
+    the latest sighting, beside when, how often and how high the url was seen.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return site.save("articles", articles.archive(site.replies("news_responses")))
 
 
 def unpublished_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound quote replies whose symbol and day never reached the price topic."""
+    """The sound quote replies whose symbol and day never reached the price topic.
+
+    These are the sends that were lost, and the list to publish again. Prices are not compared.
+    """
     site = Deployment(spark, data_dir)
     accepted = quotes.accepted_quotes(quotes.judge_responses(site.replies("quote_responses")))
     sent = messages.as_published(site.replay(PRICE_TOPIC), "symbol STRING, date STRING")
@@ -31,6 +42,10 @@ def unpublished_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per provider and day, the replies that held data, an error or nothing readable."""
+    """Per provider and day, the replies that held data, an error or nothing readable.
+
+    A rise in ``missing_key`` usually means a rate limit or an expired key, and one in ``malformed``
+    a broken connection. ``item_count`` counts the bars or articles that came.
+    """
     site = Deployment(spark, data_dir)
     return monitoring.feed_health(site.replies("quote_responses"), site.replies("news_responses"))

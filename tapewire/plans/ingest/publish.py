@@ -35,7 +35,12 @@ _ARTICLE_COLUMNS = ("title", "source_name", "published_at", "url")
 
 
 def quote_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the latest bar of every sound quote reply, and return the messages as read back."""
+    """Publish the latest bar of every sound quote reply, and return the messages as read back.
+
+    A reply is sound if the bar under its greatest date holds four prices and a whole volume, quoted
+    or not. The message carries the symbol that was asked for, not the one in the reply. Every other
+    reply goes to the table ``quote_rejects`` with its reason.
+    """
     site = Deployment(spark, data_dir, work_dir)
     wait_for(_publish_quotes(site))
     sent = messages.as_published(site.output_topic(PRICE_TOPIC).read(), QUOTE_MESSAGE)
@@ -43,7 +48,12 @@ def quote_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def news_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish the leading articles of every sound news reply, and return them as read back."""
+    """Publish the leading articles of every sound news reply, and return them as read back.
+
+    A reply is sound if each of its leading articles has a title, date, url and outlet name, even if
+    null. One incomplete article holds back the whole reply, which goes to the table
+    ``news_rejects``, so readers never see part of a list.
+    """
     site = Deployment(spark, data_dir, work_dir)
     wait_for(_publish_news(site))
     sent = messages.as_published(site.output_topic(NEWS_TOPIC).read(), NEWS_MESSAGE)
@@ -52,7 +62,11 @@ def news_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
 
 def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Publish each poll's hottest posts in the watched communities, and return them read back."""
+    """Publish each poll's hottest posts in the watched communities, and return them read back.
+
+    Hottest means first in the forum's own order, whatever the votes and however the ranks skip. A
+    post that stays hot is published again by every poll.
+    """
     site = Deployment(spark, data_dir, work_dir)
     wait_for(_publish_posts(site))
     sent = messages.as_published(site.output_topic(POST_TOPIC).read(), POST_MESSAGE)
@@ -72,21 +86,32 @@ def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
 
 def quotes_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry quotes from landed replies through the price topic into the price table."""
+    """Carry quotes from landed replies through the price topic into the price table.
+
+    Sender and reader run against each other here, so a field that they name differently shows up at
+    once as null prices.
+    """
     site = Deployment(spark, data_dir, work_dir)
     _run(site, [_publish_quotes], [_store_prices])
     return site.price_table().read()
 
 
 def news_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry headlines from landed replies through the news topic into the sentiment store."""
+    """Carry headlines from landed replies through the news topic into the sentiment store.
+
+    The store starts empty and ends with one label for each distinct title that was published.
+    """
     site = Deployment(spark, data_dir, work_dir)
     _run(site, [_publish_news], [_store_sentiments])
     return site.sentiment_store().read()
 
 
 def feeds_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run all three feeds into their topics and stores, and count the rows at every stage."""
+    """Run all three feeds into their topics and stores, and count the rows at every stage.
+
+    The counts show where rows leave the flow. Replies are counted as landed and rejected, messages
+    as published, and table rows as stored; an empty stage gives no row.
+    """
     site = Deployment(spark, data_dir, work_dir)
     _run(site, [_publish_quotes, _publish_news, _publish_posts], [_store_prices, _store_sentiments])
     stages = {
@@ -109,14 +134,23 @@ def feeds_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def quote_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Record why each unpublishable quote reply is turned down, without publishing anything."""
+    """Record why each unpublishable quote reply is turned down, without publishing anything.
+
+    ``malformed`` is not a JSON object, ``missing_key`` has no series, ``empty_series`` has no bars,
+    and ``bad_field`` has an empty symbol or an unusable latest bar. A reply without a series is
+    kept in ``details``, since it usually says what the provider objects to.
+    """
     site = Deployment(spark, data_dir, work_dir)
     verdicts = quotes.judge_responses(site.replies("quote_responses", streaming=True))
     return _record_rejects(site, "quote_review", verdicts).drop("feed", "bad_article")
 
 
 def news_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Record why each unpublishable news reply is turned down, without publishing anything."""
+    """Record why each unpublishable news reply is turned down, without publishing anything.
+
+    ``malformed`` is not a JSON object, ``missing_key`` has no article list, and ``bad_field`` has
+    an unusable one; ``bad_article`` then points at the first incomplete element.
+    """
     site = Deployment(spark, data_dir, work_dir)
     responses = site.replies("news_responses", streaming=True)
     verdicts = articles.judge_responses(responses, site.settings.article_count)
@@ -126,7 +160,11 @@ def news_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def news_records_publish(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Refill the news topic from the archive, and return each message with its decoded fields."""
+    """Refill the news topic from the archive, and return each message with its decoded fields.
+
+    For seeding a new topic or repairing one that lost data. A record that was archived twice is
+    sent once, and a second run in the same ``work_dir`` sends nothing to a folder topic.
+    """
     site = Deployment(spark, data_dir, work_dir)
     topic = site.output_topic(NEWS_TOPIC)
     topic.publish(messages.encode_news_records(site.landed("news_records")), load_id="refill")

@@ -27,7 +27,10 @@ class LiveTable(Protocol):
 def latest_price_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """A board of each symbol's latest price, which a late message cannot roll back."""
+    """A board of each symbol's latest price, which a late message cannot roll back.
+
+    Latest goes by the message's time, then partition, then offset.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "latest_prices", prices.LatestPrices, PRICE_TOPIC)
 
@@ -35,7 +38,11 @@ def latest_price_stream(
 def price_dedup_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each quote once a day, with the number of times that it was sent."""
+    """Each quote once a day, with the number of times that it was sent.
+
+    Messages of one UTC day with the same bytes are copies, left by retries and repeated fetches.
+    The row is that of the earliest copy, even if it arrives last.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "distinct_quotes", prices.DistinctQuotes, PRICE_TOPIC)
 
@@ -43,7 +50,11 @@ def price_dedup_stream(
 def hourly_price_bars_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The first, highest, lowest and last price of each symbol in each hour."""
+    """The first, highest, lowest and last price of each symbol in each hour.
+
+    These come from the messages' own prices and times, not from the daily high and low inside them.
+    A late message reopens its hour.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "hourly_bars", prices.HourlyBars, PRICE_TOPIC)
 
@@ -51,7 +62,11 @@ def hourly_price_bars_stream(
 def price_jump_alert_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The messages whose price is five percent or more away from the symbol's previous one."""
+    """The messages whose price is five percent or more away from the symbol's previous one.
+
+    Prices that are not positive are ignored. A late message takes its place in time, so it can
+    raise, change or withdraw an alert.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "jump_alerts", prices.JumpAlerts, PRICE_TOPIC)
 
@@ -59,7 +74,11 @@ def price_jump_alert_stream(
 def busiest_symbols_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The symbols with at least a hundredth of the price messages, found in bounded memory."""
+    """The symbols with at least a hundredth of the price messages, found in bounded memory.
+
+    These are the keys that skew every job on the topic. A count is never too high, and too low by
+    at most a thousandth of all messages.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "busiest_symbols", prices.BusiestSymbols, PRICE_TOPIC)
 
@@ -67,7 +86,11 @@ def busiest_symbols_approx(
 def sentiment_sliding_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each outlet's share of positive headlines over a day, moving on every six hours."""
+    """Each outlet's share of positive headlines over a day, moving on every six hours.
+
+    Each message counts in four windows, resends included. Messages without an outlet form a group
+    of their own.
+    """
     site = Deployment(spark, data_dir, work_dir)
     table = partial(news.SlidingSentiment, classifier=site.classifier())
     return _follow(site, "sliding_sentiment", table, NEWS_TOPIC)
@@ -76,7 +99,11 @@ def sentiment_sliding_stream(
 def news_price_reaction_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """How each mentioned symbol's price went in the hour after each headline."""
+    """How each mentioned symbol's price went in the hour after each headline.
+
+    A row has the count, first and last of the prices sent after the headline and within the hour.
+    It is corrected whichever side arrives late.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "price_reactions", news.PriceReactions, NEWS_TOPIC, PRICE_TOPIC)
 
@@ -84,7 +111,11 @@ def news_price_reaction_stream(
 def news_bursts_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each symbol's bursts of headlines, which end after more than six quiet hours."""
+    """Each symbol's bursts of headlines, which end after more than six quiet hours.
+
+    Comparing ``headline_count`` with ``message_count`` tells a developing story from one that is
+    only repeated. A late headline can join two bursts.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "news_bursts", news.NewsBursts, NEWS_TOPIC)
 
@@ -92,7 +123,11 @@ def news_bursts_stream(
 def trending_symbols_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each day's ten symbols that the most different headlines and posts mention."""
+    """Each day's ten symbols that the most different headlines and posts mention.
+
+    Counting distinct texts keeps a post that stays hot all day from counting more than once. Ties
+    go to the symbol that sorts first.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return _follow(site, "trending_symbols", news.TrendingSymbols, NEWS_TOPIC, POST_TOPIC)
 
@@ -100,7 +135,11 @@ def trending_symbols_stream(
 def topic_silence_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The stretches of more than two hours in which a topic received nothing."""
+    """The stretches of more than two hours in which a topic received nothing.
+
+    Feeds only move when a collector asks for them, so a collector that has stopped shows as nothing
+    but a silence. Nights and weekends are listed too.
+    """
     site, name = Deployment(spark, data_dir, work_dir), "topic_silences"
     table, stream = TopicSilences(site.table_folder(name)), site.stream(name)
     wait_for(table.start(site.subscribe(stream, *TOPICS, to_parse=False), stream))
@@ -110,7 +149,11 @@ def topic_silence_stream(
 def latest_quote_response_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Each symbol's newest bar, straight from the landed replies; bad ones are set aside."""
+    """Each symbol's newest bar, straight from the landed replies; bad ones are set aside.
+
+    Newest goes by trading day first, so an old day that is fetched late never displaces a newer
+    one.
+    """
     site, name = Deployment(spark, data_dir, work_dir), "latest_quotes"
     table = prices.LatestQuotes(site.table_folder(name), site.rejects(name))
     wait_for(table.start(site.replies("quote_responses", streaming=True), site.stream(name)))
@@ -118,7 +161,10 @@ def latest_quote_response_stream(
 
 
 def hot_posts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The leading posts of each watched community at the last poll of each day."""
+    """The leading posts of each watched community at the last poll of each day.
+
+    A closing list that is short stays short; earlier polls of the day do not fill it up.
+    """
     site, name = Deployment(spark, data_dir, work_dir), "closing_tops"
     settings = site.settings
     table = ClosingTops(site.table_folder(name), settings.communities, settings.post_count)

@@ -8,7 +8,11 @@ from tapewire.sources.landed import read_table
 
 
 def headline_syndication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles that several outlets ran: who was first and how far they spread."""
+    """The titles that several outlets ran: who was first and how far they spread.
+
+    The sentiment store has one row per headline and so hides this. Titles and outlets are compared
+    exactly, and a tie for first goes to the outlet that sorts first.
+    """
     return coverage.syndication(read_table(spark, data_dir, "news_records"))
 
 
@@ -18,28 +22,48 @@ def outlet_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The story of each title, following reprints and retitlings through chains of any length."""
+    """The story of each title, following reprints and retitlings through chains of any length.
+
+    Titles that have shared a url belong together. Counting stories rather than titles keeps a much
+    reprinted one from dominating. The id is the story's smallest record id.
+    """
     return stories.story_groups(read_table(spark, data_dir, "news_records"))
 
 
 def symbol_comention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each symbol is among the symbols that headlines name together."""
+    """How central each symbol is among the symbols that headlines name together.
+
+    Centrality is PageRank with each pair of symbols weighted by the distinct titles that name both.
+    The values sum to 1, and symbols that are only ever named alone are left out.
+    """
     return comentions.comention_rank(read_table(spark, data_dir, "news_records"))
 
 
 def news_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how long after publication each outlet's articles are fetched."""
+    """Roughly how long after publication each outlet's articles are fetched.
+
+    The median, 90th and 99th percentile in seconds show which outlets are polled too rarely. Each
+    is an actual delay whose rank is off by at most a thousandth of the records.
+    """
     return monitoring.fetch_delays(read_table(spark, data_dir, "news_records"))
 
 
 def source_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive and negative articles by outlet and day, with all their totals."""
+    """Positive and negative articles by outlet and day, with all their totals.
+
+    An outlet's title counts once, on the day it was first fetched. ``grain`` says which total a row
+    is, since an outlet's name can itself be null.
+    """
     site = Deployment(spark, data_dir)
     return coverage.outlet_sentiment(site.landed("news_records"), site.classifier())
 
 
 def price_at_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last known and the next price of every symbol that a headline mentions."""
+    """The last known and the next price of every symbol that a headline mentions.
+
+    Known means fetched at or before publication, so a study of the market's reaction cannot look
+    ahead. Either price may be any distance away, or null.
+    """
     site = Deployment(spark, data_dir)
     return coverage.prices_around_headlines(
         site.landed("news_records"), site.landed("quote_records")
@@ -47,14 +71,21 @@ def price_at_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, whether the tone of a day's headlines goes with the next return."""
+    """For each symbol, whether the tone of a day's headlines goes with the next return.
+
+    Tone is a day's positive titles less its negative ones. A symbol needs three such days, and its
+    correlation is null if tone or return never varies.
+    """
     site = Deployment(spark, data_dir)
     closes = bars.daily_bars(site.landed("quote_records"))
     return coverage.tone_return_correlation(site.landed("news_records"), closes, site.classifier())
 
 
 def symbol_buzz_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News and forum attention side by side for each symbol and day, with the day's close."""
+    """News and forum attention side by side for each symbol and day, with the day's close.
+
+    A title counts once in each feed, on the day it was first fetched there.
+    """
     site = Deployment(spark, data_dir)
     closes = bars.daily_bars(site.landed("quote_records"))
     return coverage.symbol_buzz(

@@ -7,12 +7,20 @@ from tapewire.sources.landed import read_table
 
 
 def latest_quote_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most recent archived quote of every symbol."""
+    """The most recent archived quote of every symbol.
+
+    That is its newest trading day as last fetched. The record is shown as it is, faults included,
+    rather than replaced by an older one that looks better.
+    """
     return bars.latest_quotes(read_table(spark, data_dir, "quote_records"))
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's close and its return since the symbol's previous close."""
+    """Each day's close and its return since the symbol's previous close.
+
+    The previous close may be any number of days back. Splits and misprints are left in;
+    ``split_adjusted_closes`` takes them out.
+    """
     returns = bars.with_returns(_daily_bars(spark, data_dir))
     return returns.select(*bars.BAR_KEY, "close_price", "previous_date", "daily_return")
 
@@ -23,23 +31,38 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5- and 20-bar means, 20-bar exponential average and volatility of the closes."""
+    """The 5- and 20-bar means, 20-bar exponential average and volatility of the closes.
+
+    Windows count bars, not calendar days, and a statistic is null until its window is full.
+    Volatility is the sample standard deviation of the returns.
+    """
     return bars.trend_stats(_daily_bars(spark, data_dir))
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open, high, low, close and volume for each symbol and week."""
+    """Open, high, low, close and volume for each symbol and week.
+
+    Weeks start on Monday. A day's repeated fetches are reduced to one bar first, so its volume is
+    counted once.
+    """
     other_columns = ("open_price", "high_price", "low_price", "volume")
     return bars.weekly_bars(_daily_bars(spark, data_dir, *other_columns))
 
 
 def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten biggest gainers and ten biggest losers."""
+    """Each day's ten biggest gainers and ten biggest losers.
+
+    A move is the ratio of a close to the symbol's previous one. Ties go to the symbol that sorts
+    first.
+    """
     return bars.top_movers(_daily_bars(spark, data_dir))
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a symbol traded at least three times its mean of the 20 before."""
+    """The days on which a symbol traded at least three times its mean of the 20 before.
+
+    Days without a positive volume are left out of the history as well as the result.
+    """
     return bars.volume_spikes(_daily_bars(spark, data_dir, "volume"))
 
 

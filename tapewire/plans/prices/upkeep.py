@@ -15,6 +15,8 @@ def quote_quality_check(
 ) -> DataFrame:
     """Split the archive into a clean table and a quarantine, and return the quarantined records.
 
+    A record is faulty if a field is missing, a price is not positive and finite, high and low do
+    not enclose the other prices, the volume is negative, or the day is a weekend or still to come.
     The two are the ``verdict`` folders of one table, so a single pass writes both at once.
     """
     site = Deployment(spark, data_dir, work_dir)
@@ -27,25 +29,42 @@ def quote_quality_check(
 def quote_revision_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of every version of each daily bar, with when it was the known value."""
+    """Rebuild the table of every version of each daily bar, with when it was the known value.
+
+    Snapshots and corrections overwrite each other everywhere else; this says what was believed at
+    any moment. A version starts when close or volume changes, and the current one has no
+    ``valid_to``.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return site.save("quote_revisions", quote_upkeep.revisions(site.landed("quote_records")))
 
 
 def missing_market_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of market days that each symbol's history lacks, to be fetched again."""
+    """The stretches of market days that each symbol's history lacks, to be fetched again.
+
+    A market day is a weekday on which any symbol has a record, so holidays need no calendar. Days
+    before a symbol's first record or after its last are not gaps.
+    """
     return quote_upkeep.missing_days(Deployment(spark, data_dir).landed("quote_records"))
 
 
 def misprinted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily closes that are ten times higher or lower than those of the days around them."""
+    """The daily closes that are ten times higher or lower than those of the days around them.
+
+    Such a close would top the list of movers on two days running. Comparing it with its neighbours
+    also finds the ones that a check of single records lets through.
+    """
     closes = bars.daily_bars(Deployment(spark, data_dir).landed("quote_records"))
     misprints = adjustments.with_misprints(closes).where("is_misprint")
     return misprints.select(*bars.BAR_KEY, "record_id", "close_price", "usual_close")
 
 
 def close_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which the archive, the replies and the topic differ by over one percent."""
+    """The days on which the archive, the replies and the topic differ by over one percent.
+
+    Each source counts with its last close for the day. A difference means that one of them still
+    holds a snapshot, has missed a correction or has a misprint.
+    """
     site = Deployment(spark, data_dir)
     return quote_upkeep.disagreements(
         {

@@ -12,7 +12,11 @@ from tapewire.sentiment.classifiers import AnyClassifier
 def headline_sentiment(
     spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:
-    """The label of every archived record's title."""
+    """The label of every archived record's title.
+
+    The whole title counts, however long. A null title gets a null label and never reaches the
+    classifier.
+    """
     site = Deployment(spark, data_dir)
     titles = site.landed("news_records").select("record_id", "title").distinct()
     return site.classifier(classifier).label(titles, "title")
@@ -64,7 +68,10 @@ def sentiment_store_rescore(
     work_dir: str | None = None,
     classifier: AnyClassifier | None = None,
 ) -> DataFrame:
-    """Label a copy of the store anew after a change of classifier, and list what changed."""
+    """Label a copy of the store anew after a change of classifier, and list what changed.
+
+    Only the rows whose label differs are written, and a stored null always differs.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return site.seeded_sentiment_store().rescore(site.classifier(classifier))
 
@@ -72,20 +79,31 @@ def sentiment_store_rescore(
 def retitled_headline_cleanup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Delete from a copy of the store the headlines that outlets have replaced, and list them."""
+    """Delete from a copy of the store the headlines that outlets have replaced, and list them.
+
+    An upsert by headline adds an article's new title but never removes its old one. A headline
+    stays as long as any url still bears it, or if the archive has never seen it.
+    """
     site = Deployment(spark, data_dir, work_dir)
     return site.seeded_sentiment_store().remove_retitled(site.landed("news_records"))
 
 
 def headline_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored headlines that differ only in case or white space, and if their labels clash."""
+    """The stored headlines that differ only in case or white space, and if their labels clash.
+
+    The store's key is the exact text, so each variant has a row and a label of its own.
+    """
     return store_variants(Deployment(spark, data_dir).landed("stored_sentiments"))
 
 
 def sentiment_classifier_evaluation(
     spark: SparkSession, data_dir: str, classifier: AnyClassifier | None = None
 ) -> DataFrame:
-    """Precision, recall and F1 of the classifier against human judgements."""
+    """Precision, recall and F1 of the classifier against human judgements.
+
+    Run this before trusting a classifier with the store. Every judgement counts, also where judges
+    disagree about a headline.
+    """
     site = Deployment(spark, data_dir)
     judgements = training.usable_judgements(site.landed("headline_labels"))
     return training.evaluate(judgements, site.classifier(classifier))

@@ -39,7 +39,11 @@ def start_sentiment_stream(
 def price_stream_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the symbol and price of every price message to the price table."""
+    """Append the symbol and price of every price message to the price table.
+
+    The price is the field ``price``, else ``close``. An unreadable message gives a row of nulls and
+    a resent one a second row, so the table can be counted against the topic.
+    """
     site = Deployment(spark, data_dir, work_dir)
     table = site.price_table()
     wait_for(start_price_stream(site, table))
@@ -57,7 +61,11 @@ def price_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def price_stream_from_latest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, start: Start = SUBSCRIBED_AT
 ) -> DataFrame:
-    """Store the prices that a subscriber gets who joins at the offsets latest at ``start``."""
+    """Store the prices that a subscriber gets who joins at the offsets latest at ``start``.
+
+    The start is a position in each partition, not a filter on time: a message behind that position
+    is taken even if its own clock says it is older.
+    """
     site = Deployment(spark, data_dir, work_dir, replace(Settings.of(spark), start=start))
     table = site.price_table(TRACED_PRICE_ROWS)
     wait_for(start_price_stream(site, table))
@@ -78,7 +86,11 @@ def sentiment_stream_upsert(
     work_dir: str | None = None,
     classifier: AnyClassifier | None = None,
 ) -> DataFrame:
-    """Label every streamed headline and upsert it into a copy of the landed store."""
+    """Label every streamed headline and upsert it into a copy of the landed store.
+
+    The exact headline is the key, so one headline from several outlets is one row. Stored headlines
+    that do not come again keep their labels.
+    """
     site = Deployment(spark, data_dir, work_dir)
     store = site.seeded_sentiment_store()
     wait_for(start_sentiment_stream(site, store, classifier))
@@ -105,7 +117,11 @@ def sentiment_document_stream(
     classifier: AnyClassifier | None = None,
     store: DocumentStore | None = None,
 ) -> DataFrame:
-    """Keep one document per streamed headline in a document store, and read the store back."""
+    """Keep one document per streamed headline in a document store, and read the store back.
+
+    A document's id follows from its headline, so a batch that is repeated after a crash only sets
+    the same documents again.
+    """
     site = Deployment(spark, data_dir, work_dir)
     store, stream = site.document_store(store), site.stream("sentiment_documents")
     write = ingest.document_writer(store, site.classifier(classifier))
@@ -116,7 +132,11 @@ def sentiment_document_stream(
 def market_streams_run(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the price and sentiment streams together, and count what both stores then hold."""
+    """Run the price and sentiment streams together, and count what both stores then hold.
+
+    Each stream records its own progress. If either fails, the other is stopped and the error is
+    raised, so the job never runs on half blind.
+    """
     site = Deployment(spark, data_dir, work_dir)
     table, store = site.price_table(), site.seeded_sentiment_store()
     run_together(

@@ -8,12 +8,20 @@ from tapewire.schemas import NEWS_TOPIC, PRICE_TOPIC, TOPICS
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The field names and JSON types that each topic has carried, how often and since when."""
+    """The field names and JSON types that each topic has carried, how often and since when.
+
+    No schema is assumed, so a sender that renames a field or starts quoting its numbers shows up as
+    a new row with the time it began.
+    """
     return monitoring.field_profile(Deployment(spark, data_dir).replay(*TOPICS))
 
 
 def schema_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the messages that give nulls to a reader of only ``price`` and ``headline``."""
+    """Per day, the messages that give nulls to a reader of only ``price`` and ``headline``.
+
+    ``by_fallback`` counts the messages that are only readable because the decoders also accept
+    ``close`` and ``title``. That fallback can go once the count stays at zero.
+    """
     site = Deployment(spark, data_dir)
     prices = monitoring.field_coverage(site.replay(PRICE_TOPIC), "price", "close", "DOUBLE")
     news = monitoring.field_coverage(site.replay(NEWS_TOPIC), "headline", "title", "STRING")
@@ -21,10 +29,18 @@ def schema_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each partition, its missing offsets and how far out of time order its messages are."""
+    """For each partition, its missing offsets and how far out of time order its messages are.
+
+    Lateness is how far a message's time lies behind the newest at any smaller offset; more than an
+    hour counts as late. It tells a reader how long to wait for stragglers.
+    """
     return monitoring.partition_health(Deployment(spark, data_dir).replay(*TOPICS, to_parse=False))
 
 
 def distinct_headlines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many different headlines arrive per day, per month and overall."""
+    """Roughly how many different headlines arrive per day, per month and overall.
+
+    That number sizes the store and the classifier's work. The standard error is under one percent,
+    and ``message_count`` is exact.
+    """
     return monitoring.headline_variety(Deployment(spark, data_dir).replay(NEWS_TOPIC))

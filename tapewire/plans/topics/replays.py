@@ -62,14 +62,22 @@ def dynamic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each headline on the news topic, the message that wrote it last."""
+    """For each headline on the news topic, the message that wrote it last.
+
+    Last means greatest time, then partition, then offset; not last to arrive. This explains a row
+    of the sentiment store, which keeps nothing but the label.
+    """
     return messages.last_writes(Deployment(spark, data_dir).replay(NEWS_TOPIC))
 
 
 def quote_messages_decode(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a typed table of the price topic's whole bars, and quarantine what is unreadable."""
+    """Keep a typed table of the price topic's whole bars, and quarantine what is unreadable.
+
+    The price table keeps only symbol and price; this keeps the date and the whole bar. A field of
+    the wrong JSON type is null and leaves the others alone.
+    """
     columns = ("symbol", "trade_date", *BAR_COLUMNS)
     site = Deployment(spark, data_dir, work_dir)
     return _keep_typed(site, PRICE_TOPIC, "typed_quotes", messages.decode_quotes, columns)
@@ -78,7 +86,11 @@ def quote_messages_decode(
 def news_messages_decode(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a typed table of the news topic's articles, and quarantine what is unreadable."""
+    """Keep a typed table of the news topic's articles, and quarantine what is unreadable.
+
+    The headline is the field ``headline``, else ``title``. A publication time that is not a full
+    ISO time with a zone is null.
+    """
     columns = ("headline", "source_name", "published_at", "url")
     site = Deployment(spark, data_dir, work_dir)
     return _keep_typed(site, NEWS_TOPIC, "typed_articles", messages.decode_articles, columns)
@@ -87,14 +99,21 @@ def news_messages_decode(
 def post_messages_decode(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a typed table of the forum topic's posts, and quarantine what is unreadable."""
+    """Keep a typed table of the forum topic's posts, and quarantine what is unreadable.
+
+    The creation time is rounded down to a second, and is null outside the years 1970 to 9999.
+    """
     columns = ("subreddit", "title", "score", "url", "created_at")
     site = Deployment(spark, data_dir, work_dir)
     return _keep_typed(site, POST_TOPIC, "typed_posts", messages.decode_posts, columns)
 
 
 def topic_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Log every message of all three topics with its JSON type; a corrupt one stops nothing."""
+    """Log every message of all three topics with its JSON type; a corrupt one stops nothing.
+
+    The text of valid JSON is kept exactly as it was sent. Anything else is logged as ``corrupt``
+    with its position, from which the bytes can be looked up.
+    """
     site = Deployment(spark, data_dir, work_dir)
     stream = site.stream("audit_log")
     entries = messages.audit_entries(site.subscribe(stream, *TOPICS))
@@ -104,7 +123,11 @@ def topic_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def topic_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Copy the topics byte for byte into folders by topic and day, and list what those hold."""
+    """Copy the topics byte for byte into folders by topic and day, and list what those hold.
+
+    Topics expire, and this copy does not. A message belongs to the UTC day of its own time, however
+    late it came. Archiving a day again replaces it.
+    """
     site = Deployment(spark, data_dir, work_dir)
     archive = TopicArchive(site.work / "archive")
     archive.store(site.replay(*TOPICS, to_parse=False))
