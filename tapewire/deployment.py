@@ -128,11 +128,13 @@ class Deployment:
     def rejects(self, feed: str) -> AppendTable:
         return self.table(f"{feed}_rejects", REJECTS)
 
-    def price_table(self, schema: str = PRICE_ROWS) -> AppendTable | DatabaseTable:
-        """The price table: in the configured database if there is one, else in Parquet."""
+    def price_table(
+        self, schema: str = PRICE_ROWS, name: str = PRICE_TABLE
+    ) -> AppendTable | DatabaseTable:
+        """A price table: in the configured database if there is one, else in Parquet."""
         if self.settings.database_url:
-            return DatabaseTable(self.database(), PRICE_TABLE, schema)
-        return self.table(PRICE_TABLE, schema)
+            return DatabaseTable(self.database(), name, schema)
+        return self.table(name, schema)
 
     def database(self) -> Database:
         """The configured database, or else one that lives inside this process."""

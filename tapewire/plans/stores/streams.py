@@ -23,8 +23,11 @@ TRACED_PRICE_ROWS = f"msg_partition BIGINT, msg_offset BIGINT, msg_time TIMESTAM
 SUBSCRIBED_AT = datetime(2024, 5, 1, 21, 30, tzinfo=timezone.utc)
 
 
-def start_price_stream(site: Deployment, table: AppendTable | DatabaseTable) -> StreamingQuery:
-    stream = site.message_stream(PRICE_TABLE)
+def start_price_stream(
+    site: Deployment, table: AppendTable | DatabaseTable, name: str = PRICE_TABLE
+) -> StreamingQuery:
+    """Fill the table from the price topic. Each table's stream needs a ``name`` of its own."""
+    stream = site.message_stream(name)
     return stream.start(site.subscribe(stream, PRICE_TOPIC), ingest.price_writer(table))
 
 
@@ -52,10 +55,7 @@ def price_stream_store(
 
 def price_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append every price message with its position and time, so that prices can be ordered."""
-    site = Deployment(spark, data_dir, work_dir)
-    table = site.price_table(TRACED_PRICE_ROWS)
-    wait_for(start_price_stream(site, table))
-    return table.read()
+    return _store_traced_prices(Deployment(spark, data_dir, work_dir), "traced_prices")
 
 
 def price_stream_from_latest(
@@ -67,16 +67,16 @@ def price_stream_from_latest(
     is taken even if its own clock says it is older.
     """
     site = Deployment(spark, data_dir, work_dir, replace(Settings.of(spark), start=start))
-    table = site.price_table(TRACED_PRICE_ROWS)
-    wait_for(start_price_stream(site, table))
-    return table.read()
+    return _store_traced_prices(site, "prices_since_start")
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the price topic into a relational table, one transaction per batch."""
     site = Deployment(spark, data_dir, work_dir)
     table = DatabaseTable(site.database(), PRICE_TABLE, PRICE_ROWS)
-    wait_for(start_price_stream(site, table))
+    # With a configured database this is the price table itself, and shares its progress.
+    name = PRICE_TABLE if site.settings.database_url else "embedded_prices"
+    wait_for(start_price_stream(site, table, name))
     return table.read(split_by="price")
 
 
@@ -149,3 +149,9 @@ def market_streams_run(
 
     prices = counts(table.read(), PRICE_TABLE, "symbol")
     return prices.unionByName(counts(store.read(), SENTIMENT_STORE, "sentiment"))
+
+
+def _store_traced_prices(site: Deployment, name: str) -> DataFrame:
+    table = site.price_table(TRACED_PRICE_ROWS, name)
+    wait_for(start_price_stream(site, table, name))
+    return table.read()

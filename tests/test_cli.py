@@ -33,6 +33,11 @@ def test_list_describes_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_jobs())
 
 
+def test_describe_prints_a_jobs_whole_description(capsys):
+    cli.main(["describe", "quote_rejects"])
+    assert "empty_series" in capsys.readouterr().out
+
+
 def test_run_applies_settings_and_writes_the_result(spark, command, data_dir, tmp_path):
     settings = ["--set", "communities=bonds,stocks", "--set", "post_count=2"]
     command("run", "post_ingest", "--data", data_dir, "--output", tmp_path / "out", *settings)

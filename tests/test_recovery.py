@@ -1,18 +1,31 @@
 """Restarts, failed batches and the way streams end."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapewire.deployment import Deployment
+from tapewire.plans.ingest import publish
 from tapewire.plans.stores import streams
 from tapewire.plans.topics import replays
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
 from tapewire.settings import Settings
 from tapewire.streaming import ingest
 from tapewire.streaming.runner import run_together, wait_for
-from tests.builders import at, data_folder, land, message, naive
+from tests.builders import (
+    article,
+    at,
+    bar,
+    data_folder,
+    land,
+    message,
+    naive,
+    news_body,
+    quote_body,
+)
 from tests.compare import assert_rows
 from tests.faults import failing, lose_last_commit
 
@@ -101,6 +114,40 @@ def test_when_one_stream_fails_the_other_is_stopped(spark, site):
     assert not spark.streams.active
 
 
+def test_a_running_flow_carries_replies_that_land_after_its_start(spark, site, configured):
+    configured({"spark.tapewire.every": "0 seconds"})
+    with ThreadPoolExecutor(1) as pool:
+        flow = pool.submit(publish.feeds_end_to_end, spark, site.data_dir, site.work_dir)
+        try:
+            while len(spark.streams.active) < 5 and not flow.done():
+                time.sleep(0.1)
+            quote = 1, "A", at(), quote_body({"2024-03-08": bar("1.5")})
+            land(Path(site.data_dir), "quote_responses", [quote])
+            land(Path(site.data_dir), "news_responses", [(1, at(), news_body([article("loss")]))])
+            # Twice, since the stores can only catch up after the publishers have.
+            for query in spark.streams.active * 2:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        flow.result()
+    assert_rows(site.price_table().read(), [("A", 1.5)])
+    assert_rows(site.sentiment_store().read(), [("loss", "NEGATIVE")])
+
+
+def test_jobs_that_share_a_work_folder_do_not_take_each_others_progress(spark, site):
+    folders = site.data_dir, site.work_dir
+    land(Path(site.data_dir), "price_messages", [price(7)])
+    quote = 1, "B", at(), quote_body({"2024-03-08": bar()})
+    land(Path(site.data_dir), "quote_responses", [quote])
+    assert_rows(streams.price_stream_store(spark, *folders), [("A", 7.0)])
+    assert_rows(streams.jdbc_append(spark, *folders), [("A", 7.0)])
+    assert_rows(streams.price_stream(spark, *folders).select("msg_offset"), [(7,)])
+    assert_rows(streams.price_stream_from_latest(spark, *folders, start={0: 8}), [])
+    for job in (publish.quotes_end_to_end, streams.price_stream_store):
+        assert_rows(job(spark, *folders), [("A", 7.0), ("B", 10.5)])
+
+
 def test_unreadable_messages_are_quarantined_with_their_bytes(spark, site):
     # Deliberately corrupted values, made up for this test.
     unreadable = [message(2, b'{"symbol": "\xff"}'), message(3, None), message(4, b"[]")]
