@@ -147,6 +147,7 @@ class Deployment:
             settings.database_user,
             settings.database_password,
             settings.database_connections,
+            settings.database_class,
         )
 
     def sentiment_store(self) -> SentimentStore:

@@ -24,6 +24,7 @@ class Settings:
     database_user: str | None = None
     database_password: str | None = field(default=None, repr=False)
     database_connections: int = 8
+    database_class: str | None = None
     start: Start = EARLIEST
     every: str | None = None
     files_per_batch: int | None = None

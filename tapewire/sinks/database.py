@@ -24,13 +24,18 @@ from tapewire.sinks.tables import checked_load_id, new_load_id, no_rows
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address and login. At most ``connections`` tasks talk to it at a time."""
+    """A JDBC address and login. At most ``connections`` tasks talk to it at a time.
+
+    ``jdbc_class`` is needed where Java does not find the class by the address alone, as happens
+    when its jar is given with ``--jars``.
+    """
 
     spark: SparkSession
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    jdbc_class: str | None = None
 
     @classmethod
     def embedded(cls, folder: Folder) -> Database:
@@ -50,12 +55,12 @@ class Database:
         return {name: value for name, value in given.items() if value is not None}
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
-        options = {"numPartitions": str(self.connections), "batchsize": "10000"}
-        rows.write.jdbc(self.url, table, mode, {**self.login(), **options})
+        writer = rows.write.format("jdbc").options(**self._access(table)).mode(mode)
+        writer.options(numPartitions=self.connections, batchsize=10000).save()
 
     def read(self, table: str, **options: object) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=table)
-        return reader.options(fetchsize=10000, **self.login(), **options).load()
+        reader = self.spark.read.format("jdbc").options(**self._access(table))
+        return reader.options(fetchsize=10000, **options).load()
 
     def quoted(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -77,6 +82,10 @@ class Database:
                 raise
             connection.commit()
 
+    def _access(self, table: str) -> dict[str, str]:
+        named_class = {"driver": self.jdbc_class} if self.jdbc_class else {}
+        return {"url": self.url, "dbtable": table, **self.login(), **named_class}
+
 
 class _StagedTwice(Exception):
     """The staging table holds more rows than were sent, because a task ran twice."""

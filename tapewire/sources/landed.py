@@ -54,7 +54,8 @@ def spread_for_parsing(rows: DataFrame, files: Folder, *unique_key: str) -> Data
     """Shuffle rows of JSON over more tasks if their files are too few to occupy the cores.
 
     One task reads a whole row group, and parsing its JSON takes far longer than moving it. Input
-    with a file or row group for every other core, as any large input has, is not shuffled.
+    with a file, or a row group's worth of bytes, for every other core is not shuffled, so large
+    inputs never are.
     """
     contents = files.contents()
     readers = max(1, contents.files, contents.bytes // _BYTES_PER_ROW_GROUP)

@@ -5,10 +5,13 @@ from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tapewire.deployment import Deployment
 from tapewire.plans.stores import loads, streams
+from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import FolderDocumentStore, export_sentiments
 from tests.builders import START, data_folder, frame, message
@@ -69,6 +72,16 @@ def test_the_price_stream_writes_to_the_configured_database(spark, tmp_path, dat
     assert "made-up" not in repr(as_user)
 
 
+def test_the_configured_jdbc_class_is_the_one_that_is_loaded(spark, tmp_path, database):
+    def price_table(jdbc_class: str):
+        settings = Settings(database_url=database.url, database_class=jdbc_class)
+        return Deployment(spark, str(tmp_path), settings=settings).price_table()
+
+    assert price_table("org.apache.derby.iapi.jdbc.AutoloadedDriver").read().isEmpty()
+    with pytest.raises(Py4JJavaError, match="no.such.Class"):
+        price_table("no.such.Class")
+
+
 def test_a_document_is_replaced_under_its_id(spark, folder):
     store, headlines = FolderDocumentStore(folder), ["a/b", "", "é" * 3000]
     for label, exported in (("NEGATIVE", headlines), ("POSITIVE", headlines[:1])):
