@@ -7,10 +7,24 @@ The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewire.llm import bpe, packing, substring_dedup, suffix_dedup
+from tapewire.llm import (
+    bpe,
+    chosen_path,
+    language_id,
+    licenses,
+    nearest_neighbours,
+    packing,
+    substring_dedup,
+    suffix_dedup,
+    threshold_search,
+    toxicity,
+)
 from tapewire.llm.vocabulary import Vocabulary, tokenizer_file
 from tapewire.sources.landed import table_path
 
+# A document is taken for toxic from this probability up.
+TOXIC_SCORE = 0.7
+
 
 def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table)).select(*(columns or "*"))
@@ -33,6 +47,11 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.pack(documents, vocabulary, packing.Limits(tokens=1024), end_id=0, min_cut=16)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and notices in each document, and those that are its whole text."""
+    return licenses.scan(_texts(spark, data_dir))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -67,6 +86,57 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is itself similar to.
+
+    Similar means a Jaccard similarity of 0.8 or more between the sets of five-word shingles.
+    """
+    return chosen_path.similarity_classes(_texts(spark, data_dir))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter are held out of training, to measure it by."""
+    documents = read(spark, data_dir, "documents", "doc_id", "text", "lang")
+    held_out = _fold(4) == 2
+    model = language_id.train(documents.where(~held_out))
+    predicted = language_id.identify(documents.drop("lang"), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the labels are held out of training, to measure it by."""
+    documents, held_out = _texts(spark, data_dir), _fold(3) == 1
+    model = toxicity.train(documents, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest others by cosine that the index finds."""
+    embeddings, queries = _embeddings_and_queries(spark, data_dir)
+    return nearest_neighbours.search(nearest_neighbours.build_index(embeddings), queries, k=5)
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, exactly the five others with the highest quantised product."""
+    embeddings, queries = _embeddings_and_queries(spark, data_dir)
+    return threshold_search.top_inner_products(embeddings, queries, k=5, scale=256)
+
+
+def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    embeddings = read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return embeddings, embeddings.where(F.col("vec_id") % 50 == 0)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents", "doc_id", "text")
 
