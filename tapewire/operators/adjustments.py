@@ -4,14 +4,21 @@ A misprint is gone the next day; a split stays. Both are found in daily bars, so
 bounds the rows of each symbol's window.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewire.functions.numbers import is_usable_price
 from tapewire.operators.bars import BAR_KEY, by_date, with_returns
+from tapewire.operators.grouping import latest_per_key
 from tapewire.operators.sequences import rows_beyond
 
 MISPRINT_FACTOR = 10
-SPLIT_TOLERANCE = 0.1
+
+# How far a day's move may be from an announced split and still be that split.
+ANNOUNCED_TOLERANCE = 0.2
+# The ratios that companies choose, forwards or in reverse, each with how far a move may be from it
+# to pass for an unannounced split. Falls of a third are common, so three-for-two has to be close.
+USUAL_RATIOS = {1.5: 0.03, 2: 0.1, 3: 0.1, 4: 0.08, 5: 0.08, 10: 0.1, 20: 0.1}
 
 
 def with_misprints(bars: DataFrame, factor: float = MISPRINT_FACTOR) -> DataFrame:
@@ -30,23 +37,73 @@ def with_misprints(bars: DataFrame, factor: float = MISPRINT_FACTOR) -> DataFram
     )
 
 
-def split_adjusted(bars: DataFrame, tolerance: float = SPLIT_TOLERANCE) -> DataFrame:
-    """The closes without misprints, each also restated in the symbol's latest shares.
+def announced_splits(announcements: DataFrame) -> DataFrame:
+    """The ratio of each symbol's split on each date by the latest usable notice, if not called off."""
+    usable = announcements.where(F.col("split_date").isNotNull() & is_usable_price(F.col("split_ratio")))
+    latest = latest_per_key(usable, ["symbol", "split_date"], ["announced_at", "announcement_id"])
+    return latest.where(F.col("split_ratio") != 1).select("symbol", "split_date", "split_ratio")
+
 
-    The feeds announce no splits, so one is presumed where a close is within ``tolerance`` of a
-    whole fraction or multiple of the one before. ``split_ratio`` is then the new shares for each
-    old one. A crash to exactly half looks the same; check that column before relying on it.
+def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Every close, restated in the symbol's latest shares, with the ``finding`` about its move.
+
+    An ``announced_split`` is one of ``splits`` that shows in the prices. Of the other jumps, one
+    that the bars around it outvote is a ``misprint`` and has no adjusted close. One that fits a
+    usual ratio is a ``presumed_split``; a crash to exactly half looks the same. Any other halving
+    or doubling is ``doubtful`` and is left as it is. ``split_ratio`` is new shares per old share.
     """
-    ratio = F.col("price_ratio")
-    jump = F.greatest(ratio, F.try_divide(F.lit(1.0), ratio))
-    whole = F.round(jump)
-    is_split = (whole >= 2) & (F.abs(jump / whole - 1) <= tolerance)
-    split_ratio = F.when(is_split, F.when(ratio < 1, whole).otherwise(1 / whole))
-    later = rows_beyond(["symbol"], ["trade_date"], ahead=True)
-    new_shares = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
+    notices = splits.groupBy("symbol").agg(
+        F.collect_list(F.struct("split_date", "split_ratio")).alias("notices")
+    )
+    since_last_bar = F.filter(
+        "notices", lambda n: (n.split_date > F.col("previous_date")) & (n.split_date <= F.col("trade_date"))
+    )
+    due = F.aggregate(since_last_bar, F.lit(1.0), lambda product, n: product * n.split_ratio)
+    miss = F.abs(F.col("price_ratio") * F.col("due") - 1)
+    shows = (miss <= ANNOUNCED_TOLERANCE) & (miss < F.abs(F.col("price_ratio") - 1))
+    restated = (
+        with_returns(bars.select(*BAR_KEY, "close_price"))
+        .join(notices, "symbol", "left")
+        .withColumn("due", due)
+        .withColumn("announced", F.when(shows, F.col("due")))
+        .select(*BAR_KEY, "announced", F.col("close_price").alias("printed"))
+        .withColumn("close_price", _in_latest_shares("printed", "announced"))
+    )
+
+    sound = F.when(~F.col("is_misprint"), F.col("close_price"))
+    earlier = rows_beyond(["symbol"], ["trade_date"], ahead=False)
+    move = F.col("move")
+    finding = (
+        F.when(F.col("is_misprint"), "misprint")
+        .when(F.col("announced").isNotNull(), "announced_split")
+        .when(F.col("presumed").isNotNull(), "presumed_split")
+        .when((move >= 2) | (move <= 0.5), "doubtful")
+    )
     return (
-        with_returns(with_misprints(bars).where(~F.col("is_misprint")))
-        .withColumn("split_ratio", split_ratio)
-        .withColumn("adjusted_close", F.try_divide("close_price", new_shares))
-        .select(*BAR_KEY, "close_price", "split_ratio", "adjusted_close")
+        with_misprints(restated)
+        .withColumn("sound", sound)
+        .withColumn("move", F.col("sound") / F.last("sound", ignorenulls=True).over(earlier))
+        .withColumn("presumed", F.when(F.col("announced").isNull(), _usual_ratio(move)))
+        .select(
+            *BAR_KEY,
+            F.col("printed").alias("close_price"),
+            F.coalesce("announced", "presumed").alias("split_ratio"),
+            _in_latest_shares("sound", "presumed").alias("adjusted_close"),
+            finding.alias("finding"),
+        )
+    )
+
+
+def _usual_ratio(move: Column) -> Column:
+    return F.coalesce(
+        *(
+            F.when(F.abs(move * ratio - 1) <= tolerance, ratio)
+            for forwards, tolerance in USUAL_RATIOS.items()
+            for ratio in (float(forwards), 1 / forwards)
+        )
     )
+
+
+def _in_latest_shares(close: str, ratio: str) -> Column:
+    later = rows_beyond(["symbol"], ["trade_date"], ahead=True)
+    return F.try_divide(close, F.coalesce(F.product(ratio).over(later), F.lit(1.0)))

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.deployment import Deployment
-from tapewire.operators import bars, comentions, coverage, monitoring, spellings, stories
+from tapewire.folders import materialize
+from tapewire.operators import (
+    bars,
+    comentions,
+    companies,
+    coverage,
+    monitoring,
+    performance,
+    spellings,
+    stories,
+)
 from tapewire.sources.landed import read_table
 
 
@@ -91,3 +101,27 @@ def symbol_buzz_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.symbol_buzz(
         site.landed("news_records"), site.landed("post_listings"), closes, site.classifier()
     )
+
+
+def sentiment_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying on a day's good headlines and selling on its bad ones would have earned.
+
+    Positions are taken at the close and held to the next, all of equal size. A title counts once,
+    when it was first fetched, and only if that was before the close: nothing is known in advance.
+    """
+    site = Deployment(spark, data_dir)
+    held = performance.positions(site.landed("news_records"), site.classifier())
+    return performance.backtest(held, bars.daily_bars(site.landed("quote_records")))
+
+
+def headline_company_tagging(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The symbols that each title is about, even where it only names the company.
+
+    Names are learnt from titles such as "Acme ($ACM) soars", are saved in the table
+    ``company_names``, and apply to all titles, earlier ones included.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    titles = materialize(site.landed("news_records").select("title").dropna().distinct())
+    return companies.tag_titles(titles, site.save("company_names", companies.learn_names(titles)))

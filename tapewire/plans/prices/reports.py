@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewire.operators import adjustments, bars
+from tapewire.operators import adjustments, bars, performance
 from tapewire.sources.landed import read_table
 
 
@@ -26,8 +26,23 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily closes that can be compared over time: misprints left out, presumed splits undone."""
-    return adjustments.split_adjusted(_daily_bars(spark, data_dir))
+    """Daily closes that can be compared over time, with splits undone and every odd move named.
+
+    Splits come from ``split_announcements`` where the prices bear them out, and are otherwise
+    presumed from lasting jumps of a usual size. No bar is left out; see the column ``finding``.
+    """
+    splits = adjustments.announced_splits(read_table(spark, data_dir, "split_announcements"))
+    return adjustments.split_adjusted(_daily_bars(spark, data_dir), splits)
+
+
+def symbol_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each symbol follows the market, what a bad day costs, and its deepest fall.
+
+    ``beta`` is the slope of its moves on the mean move of all symbols. One day in twenty is as bad
+    as ``bad_day_return`` or worse, and ``trough_share`` is the least that was ever left of a peak.
+    Moves that can only be splits or misprints are left out, and so are symbols with under 20 others.
+    """
+    return performance.risk_profiles(_daily_bars(spark, data_dir))
 
 
 def price_trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:

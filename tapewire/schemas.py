@@ -44,6 +44,11 @@ LANDED_TABLES = {
     "stored_sentiments": "headline STRING, sentiment STRING",
     "headline_labels": "label_id BIGINT, headline STRING, human_label STRING, labeled_at TIMESTAMP",
     "sentiment_terms": "term STRING, weight INT",
+    "provider_replies": "reply_id BIGINT, symbol STRING, body STRING, error_text STRING",
+    "split_announcements": (
+        "announcement_id BIGINT, symbol STRING, split_date DATE, split_ratio DOUBLE, "
+        "announced_at TIMESTAMP"
+    ),
 }
 
 # The landed table that holds each topic's captured messages.

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from tapewire.operators import adjustments, quote_upkeep, spellings
-from tests.builders import frame
+from tests.builders import START, at, frame
 from tests.compare import assert_rows
 
 BARS = "symbol STRING, trade_date DATE, close_price DOUBLE"
@@ -33,22 +33,46 @@ def test_a_misprint_is_outvoted_even_at_the_ends_but_a_lasting_jump_is_not(spark
     )
 
 
+def findings(spark, notices: list[tuple], **closes: list):
+    splits = adjustments.announced_splits(frame(spark, "split_announcements", notices))
+    return adjustments.split_adjusted(bars(spark, **closes), splits)
+
+
 def test_splits_are_undone_and_misprints_and_ordinary_falls_are_not_taken_for_them(spark):
-    closes = bars(spark, A=[120, 12_000, 120, 61, 60, 20, 14, 70], LONE=[5])
-    adjusted = adjustments.split_adjusted(closes)
+    adjusted = findings(spark, [], A=[120, 12_000, 120, 61, 60, 20, 14, 70], LONE=[5])
+    assert_rows(
+        adjusted.where("symbol = 'A'").select("trade_date", "split_ratio", "adjusted_close", "finding"),
+        [
+            (day(0), None, 100.0, None),
+            (day(1), None, None, "misprint"),
+            (day(2), None, 100.0, None),
+            (day(3), 2.0, 61 * 5 / 3, "presumed_split"),
+            (day(4), None, 100.0, None),
+            (day(5), 3.0, 100.0, "presumed_split"),
+            (day(6), None, 70.0, None),
+            (day(7), 0.2, 70.0, "presumed_split"),
+        ],
+    )
+    assert_rows(adjusted.where("symbol = 'LONE'"), [("LONE", day(0), 5.0, None, 5.0, None)])
+
+
+def test_crashes_small_splits_and_announcements(spark):
+    notices = [(1, "NEWEST", day(3), 10.0, START), (2, "UNSEEN", day(2), 2.0, START)]
+    notices += [(3, "OFF", day(2), 7.0, START), (4, "OFF", day(2), 1.0, at(days=1))]
+    crash = [100, 100, 14, 14]
+    closes = {"NEWEST": [100, 100, 100, 10], "THIRD": [90, 90, 60, 60], "UNSEEN": [9, 9, 9, 9]}
+    adjusted = findings(spark, notices, CRASH=crash, OFF=crash, **closes)
+    assert adjusted.count() == 20
     assert_rows(
-        adjusted.select("trade_date", "split_ratio", "adjusted_close").where("symbol = 'A'"),
+        adjusted.where("finding IS NOT NULL").select("symbol", "split_ratio", "finding"),
         [
-            (day(0), None, 100.0),
-            (day(2), None, 100.0),
-            (day(3), 2.0, 61 * 5 / 3),
-            (day(4), None, 100.0),
-            (day(5), 3.0, 100.0),
-            (day(6), None, 70.0),
-            (day(7), 0.2, 70.0),
+            ("CRASH", None, "doubtful"),
+            ("NEWEST", 10.0, "announced_split"),
+            ("OFF", None, "doubtful"),
+            ("THIRD", 1.5, "presumed_split"),
         ],
     )
-    assert_rows(adjusted.where("symbol = 'LONE'"), [("LONE", day(0), 5.0, None, 5.0)])
+    assert_rows(adjusted.where("symbol = 'NEWEST'").select("adjusted_close"), [(10.0,)] * 4)
 
 
 def test_only_usable_closes_that_are_far_apart_disagree(spark):
