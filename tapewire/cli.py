@@ -9,18 +9,25 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.deployment import Deployment
 from tapewire.folders import Folder
 from tapewire.operators.messages import audit_entries
 from tapewire.plans import all_jobs
-from tapewire.schemas import LANDED_TABLES, PRICE_TABLE, SENTIMENT_STORE, TOPICS
+from tapewire.plans.stores.streams import EMBEDDED_PRICES, SENTIMENT_DOCUMENTS, database_prices
+from tapewire.schemas import PRICE_TABLE, SENTIMENT_STORE
 from tapewire.session import build_session
 from tapewire.settings import PREFIX, Settings
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources.listing_files import ListingImport
-from tapewire.sources.provider import HttpProvider, RateLimit, known_symbols, land_daily_series
+from tapewire.sources.provider import (
+    LANDED_CALLS,
+    HttpProvider,
+    RateLimit,
+    known_symbols,
+    land_daily_series,
+)
 from tapewire.streaming import ingest
 from tapewire.streaming.runner import wait_for
 
@@ -57,18 +64,25 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _tail(spark: SparkSession, options: argparse.Namespace) -> None:
     site = Deployment(spark, options.data, options.work)
     stream = site.stream("tail")
-    entries = audit_entries(site.subscribe(stream, *TOPICS))
-    wait_for(stream.start(entries, lambda batch, _: batch.show(options.rows, truncate=False)))
+    entries = audit_entries(site.subscribe(stream, *site.settings.topics))
+
+    def print_all(batch: DataFrame, load_id: str) -> None:
+        for entry in batch.toLocalIterator():
+            print(*entry, sep="\t")
+
+    wait_for(stream.start(entries, print_all))
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = replace(Settings.of(spark), keep_failed_batches=True)
     site = Deployment(spark, options.data, options.work, settings)
-    if options.store == PRICE_TABLE:
-        write = ingest.price_writer(site.price_table())
-    else:
-        write = ingest.sentiment_writer(site.sentiment_store(), site.classifier())
-    site.message_stream(options.store).replay_dead_letters(write)
+    writers = {
+        PRICE_TABLE: lambda: ingest.price_writer(site.price_table()),
+        EMBEDDED_PRICES: lambda: ingest.price_writer(database_prices(site)[0]),
+        SENTIMENT_STORE: lambda: ingest.sentiment_writer(site.sentiment_store(), site.classifier()),
+        SENTIMENT_DOCUMENTS: lambda: ingest.document_writer(site.document_store(), site.classifier()),
+    }
+    site.message_stream(options.store).replay_dead_letters(writers[options.store]())
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -76,7 +90,7 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         known_symbols(Deployment(spark, options.data).landed("quote_records")),
         HttpProvider(options.url, os.environ[API_KEY_VARIABLE]),
         RateLimit(options.calls_per_minute, options.connections),
-        AppendTable(Folder(spark, options.into), LANDED_TABLES["quote_responses"]),
+        AppendTable(Folder(spark, options.into), LANDED_CALLS),
     )
 
 
@@ -123,11 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet, instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
 
-    tail = command("tail", _tail, "print the messages of all three topics as they arrive")
-    tail.add_argument("--rows", type=int, default=100, help="rows to show of each batch")
+    command("tail", _tail, "print every message of the topics as it arrives")
 
     replay = command("replay", _replay, "write a store's failed batches again", needs_work=True)
-    replay.add_argument("store", choices=[PRICE_TABLE, SENTIMENT_STORE])
+    stores = [PRICE_TABLE, EMBEDDED_PRICES, SENTIMENT_STORE, SENTIMENT_DOCUMENTS]
+    replay.add_argument("store", choices=stores)
 
     purpose = f"land the provider's reply for every known symbol; needs ${API_KEY_VARIABLE}"
     fetch = command("fetch", _fetch, purpose)

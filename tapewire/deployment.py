@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from tapewire.folders import Folder, scratch_folder
 from tapewire.operators.grouping import union_all
 from tapewire.operators.responses import REJECTS
-from tapewire.schemas import LANDED_TABLES, MESSAGES, PRICE_TABLE, SENTIMENT_STORE
+from tapewire.schemas import (
+    LANDED_TABLES,
+    MESSAGE_POSITION,
+    MESSAGES,
+    PRICE_TABLE,
+    SENTIMENT_STORE,
+)
 from tapewire.sentiment.classifiers import (
     AnyClassifier,
     Classifier,
@@ -24,14 +30,8 @@ from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import DocumentStore, FolderDocumentStore
 from tapewire.sinks.tables import AppendTable, VersionedTable
-from tapewire.sources.landed import (
-    BYTES_PER_BATCH,
-    read_table,
-    spread_for_parsing,
-    stream_parquet,
-    table_path,
-)
-from tapewire.sources.topics import FolderTopic, KafkaTopic, Topic, captured_topic
+from tapewire.sources.landed import read_table, stream_parquet, table_path
+from tapewire.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic, captured_topic
 from tapewire.streaming.runner import Stream
 
 PRICE_ROWS = "symbol STRING, price DOUBLE"
@@ -63,21 +63,14 @@ class Deployment:
     def landed(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def arriving(self, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+    def arriving(self, name: str) -> DataFrame:
         """A landed table as a stream."""
-        return stream_parquet(
-            self.spark,
-            table_path(self.data_dir, name),
-            LANDED_TABLES[name],
-            self.settings.files_per_batch,
-            bytes_per_batch,
-        )
+        path = table_path(self.data_dir, name)
+        return stream_parquet(self.spark, path, LANDED_TABLES[name], self.settings.files_per_batch)
 
     def replies(self, name: str, streaming: bool = False) -> DataFrame:
         """A provider's landed replies, ready to be parsed."""
-        rows = self.arriving(name) if streaming else self.landed(name)
-        files = Folder(self.spark, table_path(self.data_dir, name))
-        return spread_for_parsing(rows, files, "response_id")
+        return self._spread(self.arriving(name) if streaming else self.landed(name), "response_id")
 
     def input_topic(self, name: str) -> Topic:
         """A topic that others publish to: on Kafka, or as captured in the data folder."""
@@ -99,7 +92,7 @@ class Deployment:
 
     def subscribe(self, stream: Stream, *topics: str, to_parse: bool = True) -> DataFrame:
         """The input topics as one stream, from the configured start."""
-        start = self.settings.start
+        start = EARLIEST if self.settings.start is None else self.settings.start
         return self._merged(topics, lambda topic: topic.stream(start, stream.progress), to_parse)
 
     def stream(self, name: str) -> Stream:
@@ -150,8 +143,8 @@ class Deployment:
             settings.database_class,
         )
 
-    def sentiment_store(self) -> SentimentStore:
-        return SentimentStore(self.table_folder(SENTIMENT_STORE))
+    def sentiment_store(self, name: str = SENTIMENT_STORE) -> SentimentStore:
+        return SentimentStore(self.table_folder(name))
 
     def seeded_sentiment_store(self) -> SentimentStore:
         """The sentiment store, started as a copy of the landed ``stored_sentiments``."""
@@ -174,10 +167,13 @@ class Deployment:
     def _merged(
         self, names: Sequence[str], read: Callable[[Topic], DataFrame], to_parse: bool
     ) -> DataFrame:
-        topics = [self.input_topic(name) for name in names]
-        if not to_parse:
-            return union_all([read(topic) for topic in topics])
-        return union_all([topic.spread(read(topic)) for topic in topics])
+        messages = union_all([read(self.input_topic(name)) for name in names])
+        return self._spread(messages, *MESSAGE_POSITION) if to_parse else messages
+
+    def _spread(self, rows: DataFrame, *unique_key: str) -> DataFrame:
+        """One task reads a whole row group, so few files leave cores idle unless this is set."""
+        tasks = self.settings.parse_tasks
+        return rows.repartition(tasks, *unique_key) if tasks else rows
 
     def _kafka_topic(self, name: str) -> KafkaTopic:
         settings = self.settings

@@ -55,6 +55,11 @@ def decode(rows: DataFrame, source: str, into: str, schema: str) -> DataFrame:
 
 
 def _parse(rows: DataFrame, source: str, shape: str) -> DataFrame:
+    """Add ``_document``, which is null for what is not JSON and for JSON beyond Spark's limits.
+
+    Those are about 1,000 levels of nesting, 1,000 digits in a number, 50,000 characters in a name
+    and 20 million in a string. Such a row is rejected or quarantined like any unreadable one.
+    """
     # Spark's parser stops after the first value and ignores what follows. Parsing
     # "[<text>,<hash of text>]" and finding the hash in second place shows that nothing does.
     seal = F.xxhash64(source)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.functions.times import HOUR, micros, micros_between, slot, utc_day
+from tapewire.functions.times import HOUR, micros_between, slot, utc_day
 from tapewire.operators.grouping import latest_per_key, lookup
 from tapewire.operators.posts import COMMUNITIES, LIST_KEY, POST_COUNT, hottest, in_communities
 from tapewire.operators.sequences import exact_medians, max_before, with_running
@@ -129,7 +129,7 @@ def article_pickups(news_records: DataFrame, listings: DataFrame) -> DataFrame:
 
 def pickup_by_outlet(pickups: DataFrame) -> DataFrame:
     """Per outlet, how many articles reached the forum, and their exact median lag."""
-    medians = exact_medians(pickups, ["source_name"], "lag", block_width=micros(HOUR))
+    medians = exact_medians(pickups, ["source_name"], "lag")
     counts = pickups.groupBy("source_name").agg(
         F.count("*").alias("article_count"), F.count("lag").alias("picked_up")
     )

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewire.functions.numbers import floor_div
+from tapewire.folders import materialize
 from tapewire.functions.times import HOUR, slot
 from tapewire.operators.grouping import lookup, union_all
 
@@ -139,19 +139,19 @@ def with_nearest_events(
     return lookup(probes, answers.select(key, probe_time, before, "after"), [key, probe_time])
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, block_width: int) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` of an integer column, without holding its values in one task.
 
-    Values are blocked into ranges of ``block_width``. Nulls are skipped, and a group that has
-    only nulls gives no row.
+    The blocks of values are taken from the data, so values that lie close together are split too.
+    Nulls are skipped, and a group that has only nulls gives no row.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     count = F.col("count")
     placed = with_running(
-        counts,
+        materialize(with_even_blocks(counts, keys, [value])),
         keys,
         [value],
-        floor_div(F.col(value), block_width),
+        F.col("block"),
         below=sum_before(count),
         above=sum_after(count),
     )

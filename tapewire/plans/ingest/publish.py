@@ -28,7 +28,9 @@ from tapewire.schemas import (
     SENTIMENT_STORE,
     TOPICS,
 )
+from tapewire.sources import provider
 from tapewire.streaming import ingest
+from tapewire.streaming.polls import PostPublisher
 from tapewire.streaming.runner import run_together, wait_for
 
 _ARTICLE_COLUMNS = ("title", "source_name", "published_at", "url")
@@ -65,10 +67,11 @@ def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Publish each poll's hottest posts in the watched communities, and return them read back.
 
     Hottest means first in the forum's own order, whatever the votes and however the ranks skip. A
-    post that stays hot is published again by every poll.
+    post that stays hot is published again by every poll. A list is sent once, when it is closed,
+    so however its rows are split over files it never gives more posts than it should.
     """
     site = Deployment(spark, data_dir, work_dir)
-    wait_for(_publish_posts(site))
+    _run(site, [_publish_posts])
     sent = messages.as_published(site.output_topic(POST_TOPIC).read(), POST_MESSAGE)
     listing_id, hot_rank = messages.origin("listing_id"), messages.origin("hot_rank")
     return sent.select(listing_id, "subreddit", hot_rank, "title", "score", "url", "created_utc")
@@ -163,17 +166,47 @@ def news_records_publish(
     """Refill the news topic from the archive, and return each message with its decoded fields.
 
     For seeding a new topic or repairing one that lost data. A record that was archived twice is
-    sent once, and a second run in the same ``work_dir`` sends nothing to a folder topic.
+    sent once, and a later run sends only the records that the topic does not hold.
     """
     site = Deployment(spark, data_dir, work_dir)
     topic = site.output_topic(NEWS_TOPIC)
-    topic.publish(messages.encode_news_records(site.landed("news_records")), load_id="refill")
+    held = topic.read().select(messages.origin("record_id"))
+    missing = site.landed("news_records").join(held.dropna(), "record_id", "left_anti")
+    topic.publish(messages.encode_news_records(missing))
     payload = F.col("msg_value").cast("string").alias("payload")
     sent = messages.as_published(topic.read(), NEWS_MESSAGE)
     refilled = sent.select(messages.origin("record_id"), payload, *_ARTICLE_COLUMNS)
     return refilled.where(F.col("record_id").isNotNull())
 
 
+def provider_fetch_and_land(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Land the provider's recorded replies for every known symbol, and report how each one fared.
+
+    The calls in ``provider_replies`` are played back through the retries of the command ``fetch``,
+    which calls the provider itself. A row has a symbol's number of landed calls, how many of them
+    failed on the network, and the verdict on the last. A symbol without a recording lands nothing.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    landed = site.table("quote_responses", provider.LANDED_CALLS)
+    symbols = provider.known_symbols(site.landed("quote_records"))
+    provider.land_recorded_series(symbols, site.landed("provider_replies"), landed)
+
+    calls = landed.read()
+    verdicts = quotes.judge_responses(calls.drop("error_text")).select("response_id", "reason")
+    outcome = F.when(F.col("error_text").isNotNull(), "unanswered").otherwise(F.col("reason"))
+    return (
+        calls.join(verdicts, "response_id")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count("error_text").alias("failed_calls"),
+            F.max_by(F.coalesce(outcome, F.lit("accepted")), "response_id").alias("outcome"),
+        )
+    )
+
+
 def _publish_quotes(site: Deployment) -> StreamingQuery:
     write = ingest.quote_publisher(site.output_topic(PRICE_TOPIC), site.rejects("quote"))
     replies = site.replies("quote_responses", streaming=True)
@@ -187,14 +220,15 @@ def _publish_news(site: Deployment) -> StreamingQuery:
     return site.stream("publish_news").start(replies, write)
 
 
+def _post_publisher(site: Deployment) -> PostPublisher:
+    topic, folder = site.output_topic(POST_TOPIC), site.table_folder("leading_posts")
+    return PostPublisher(topic, folder, site.settings.communities, site.settings.post_count)
+
+
 def _publish_posts(site: Deployment) -> StreamingQuery:
-    settings = site.settings
-    topic = site.output_topic(POST_TOPIC)
-    memory = site.table_folder("leading_posts")
-    write = ingest.post_publisher(topic, memory, settings.communities, settings.post_count)
-    # A backlog is taken whole, so that no poll in it is cut in two.
-    listings = site.arriving("post_listings", bytes_per_batch=None)
-    return site.stream("publish_posts").start(listings, write)
+    publisher = _post_publisher(site)
+    write = publisher.stage_and_close if site.settings.every else publisher.stage
+    return site.stream("publish_posts").start(site.arriving("post_listings"), write)
 
 
 def _store_prices(site: Deployment) -> StreamingQuery:
@@ -215,6 +249,8 @@ def _run(site: Deployment, *stages: list[Callable[[Deployment], StreamingQuery]]
         stages = ([start for stage in stages for start in stage],)
     for stage in stages:
         run_together(*(partial(start, site) for start in stage))
+        if _publish_posts in stage:
+            _post_publisher(site).close_all()
 
 
 def _record_rejects(site: Deployment, name: str, verdicts: DataFrame) -> DataFrame:

@@ -83,13 +83,14 @@ def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_bars_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the price topic into the archive's daily closes, where its quotes are newer.
 
-    Returns the whole table, with what this run did to each row.
+    Every run first takes in the archive's bars that differ from the stored ones, where the newer
+    of the two wins. Returns the whole table, with what the topic did to each row in this run.
     """
     site = Deployment(spark, data_dir, work_dir)
     schema = "symbol STRING, trade_date DATE, close_price DOUBLE, as_of TIMESTAMP"
     closes = KeyedTable(site.table_folder("daily_closes"), schema, bars.BAR_KEY, ["as_of"])
-    archived = bars.daily_bars(site.landed("quote_records"))
-    closes.upsert(archived.withColumnRenamed("fetched_at", "as_of"), load_id="archive")
+    archived = bars.daily_bars(site.landed("quote_records")).withColumnRenamed("fetched_at", "as_of")
+    closes.upsert(archived.join(closes.read(), [*bars.BAR_KEY, "close_price", "as_of"], "left_anti"))
 
     changes = materialize(quote_upkeep.newer_closes(closes.read(), site.replay(PRICE_TOPIC)))
     closes.upsert(changes)

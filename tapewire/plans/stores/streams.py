@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.deployment import PRICE_ROWS, Deployment
+from tapewire.operators.grouping import union_all
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
 from tapewire.sentiment.classifiers import AnyClassifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.settings import Settings
 from tapewire.sinks.database import DatabaseTable
 from tapewire.sinks.documents import DocumentStore
+from tapewire.sinks.retention import RetainedPrices
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources.topics import Start
 from tapewire.streaming import ingest
@@ -21,10 +23,13 @@ from tapewire.streaming.runner import run_together, wait_for
 
 TRACED_PRICE_ROWS = f"msg_partition BIGINT, msg_offset BIGINT, msg_time TIMESTAMP, {PRICE_ROWS}"
 SUBSCRIBED_AT = datetime(2024, 5, 1, 21, 30, tzinfo=timezone.utc)
+KEEP_PRICES_FROM = datetime(2024, 6, 1, tzinfo=timezone.utc)
+EMBEDDED_PRICES = "embedded_prices"
+SENTIMENT_DOCUMENTS = "sentiment_documents"
 
 
 def start_price_stream(
-    site: Deployment, table: AppendTable | DatabaseTable, name: str = PRICE_TABLE
+    site: Deployment, table: AppendTable | DatabaseTable | RetainedPrices, name: str = PRICE_TABLE
 ) -> StreamingQuery:
     """Fill the table from the price topic. Each table's stream needs a ``name`` of its own."""
     stream = site.message_stream(name)
@@ -32,13 +37,24 @@ def start_price_stream(
 
 
 def start_sentiment_stream(
-    site: Deployment, store: SentimentStore, classifier: AnyClassifier | None = None
+    site: Deployment,
+    store: SentimentStore,
+    classifier: AnyClassifier | None = None,
+    name: str = SENTIMENT_STORE,
 ) -> StreamingQuery:
-    stream = site.message_stream(SENTIMENT_STORE)
+    stream = site.message_stream(name)
     write = ingest.sentiment_writer(store, site.classifier(classifier))
     return stream.start(site.subscribe(stream, NEWS_TOPIC), write)
 
 
+def start_document_stream(
+    site: Deployment, store: DocumentStore, classifier: AnyClassifier | None = None
+) -> StreamingQuery:
+    stream = site.message_stream(SENTIMENT_DOCUMENTS)
+    write = ingest.document_writer(store, site.classifier(classifier))
+    return stream.start(site.subscribe(stream, NEWS_TOPIC), write)
+
+
 def price_stream_store(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -59,25 +75,40 @@ def price_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def price_stream_from_latest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, start: Start = SUBSCRIBED_AT
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, start: Start | None = None
 ) -> DataFrame:
     """Store the prices that a subscriber gets who joins at the offsets latest at ``start``.
 
     The start is a position in each partition, not a filter on time: a message behind that position
-    is taken even if its own clock says it is older.
+    is taken even if its own clock says it is older. Without the argument, it is the setting
+    ``start``, and without that ``SUBSCRIBED_AT``.
     """
-    site = Deployment(spark, data_dir, work_dir, replace(Settings.of(spark), start=start))
+    settings = Settings.of(spark)
+    start = next(given for given in (start, settings.start, SUBSCRIBED_AT) if given is not None)
+    site = Deployment(spark, data_dir, work_dir, replace(settings, start=start))
     return _store_traced_prices(site, "prices_since_start")
 
 
 def jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the price topic into a relational table, one transaction per batch."""
+    """Stream the price topic into a relational table, which takes each batch once."""
     site = Deployment(spark, data_dir, work_dir)
-    table = DatabaseTable(site.database(), PRICE_TABLE, PRICE_ROWS)
-    # With a configured database this is the price table itself, and shares its progress.
-    name = PRICE_TABLE if site.settings.database_url else "embedded_prices"
+    table, name = database_prices(site)
     wait_for(start_price_stream(site, table, name))
-    return table.read(split_by="price")
+    return table.read()
+
+
+def retained_prices(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store new price messages, then fold the old rows into one summary per symbol and UTC day.
+
+    This keeps a price table that is fed without end small. Old means before the setting
+    ``keep_prices_from``, or else ``KEEP_PRICES_FROM``. Returns the summaries, as tier ``daily``,
+    and the remaining rows, as tier ``raw``; their message counts add up to all messages.
+    """
+    site, name = Deployment(spark, data_dir, work_dir), "retained_prices"
+    table = RetainedPrices(site.table_folder(name))
+    wait_for(start_price_stream(site, table, name))
+    table.fold(site.settings.keep_prices_from or KEEP_PRICES_FROM)
+    return table.read()
 
 
 def sentiment_stream_upsert(
@@ -120,27 +151,32 @@ def sentiment_document_stream(
     """Keep one document per streamed headline in a document store, and read the store back.
 
     A document's id follows from its headline, so a batch that is repeated after a crash only sets
-    the same documents again.
+    the same documents again. With the setting ``keep_failed_batches``, the messages of documents
+    that the store refuses are kept for the command ``replay``, and the stream carries on.
     """
     site = Deployment(spark, data_dir, work_dir)
-    store, stream = site.document_store(store), site.stream("sentiment_documents")
-    write = ingest.document_writer(store, site.classifier(classifier))
-    wait_for(stream.start(site.subscribe(stream, NEWS_TOPIC), write))
+    store = site.document_store(store)
+    wait_for(start_document_stream(site, store, classifier))
     return store.read()
 
 
 def market_streams_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    classifier: AnyClassifier | None = None,
+    store: DocumentStore | None = None,
 ) -> DataFrame:
     """Run the price and sentiment streams together, and count what both stores then hold.
 
-    Each stream records its own progress. If either fails, the other is stopped and the error is
-    raised, so the job never runs on half blind.
+    Labels go to the document store if one is given. Each stream records its own progress. If
+    either fails, the other is stopped and the error is raised, so the job never runs on half blind.
     """
     site = Deployment(spark, data_dir, work_dir)
-    table, store = site.price_table(), site.seeded_sentiment_store()
+    start_labels = start_document_stream if store else start_sentiment_stream
+    table, store = site.price_table(), store or site.seeded_sentiment_store()
     run_together(
-        lambda: start_price_stream(site, table), lambda: start_sentiment_stream(site, store)
+        lambda: start_price_stream(site, table), lambda: start_labels(site, store, classifier)
     )
 
     def counts(rows: DataFrame, name: str, item: str) -> DataFrame:
@@ -151,6 +187,39 @@ def market_streams_run(
     return prices.unionByName(counts(store.read(), SENTIMENT_STORE, "sentiment"))
 
 
+def database_and_documents_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    classifier: AnyClassifier | None = None,
+    store: DocumentStore | None = None,
+) -> DataFrame:
+    """Stream prices into the database and labels into a document store, and read both back.
+
+    Outside stores fail on their own, so here a failed write stops neither stream: it is logged
+    with its batch, and its messages are kept for the command ``replay``. A row has the columns of
+    the store that ``store_name`` names, and null in the other's.
+    """
+    settings = replace(Settings.of(spark), keep_failed_batches=True)
+    site = Deployment(spark, data_dir, work_dir, settings)
+    (table, name), store = database_prices(site), site.document_store(store)
+    run_together(
+        lambda: start_price_stream(site, table, name),
+        lambda: start_document_stream(site, store, classifier),
+    )
+    contents = {PRICE_TABLE: table.read(), SENTIMENT_STORE: store.read()}
+    return union_all(
+        [rows.select(F.lit(name).alias("store_name"), "*") for name, rows in contents.items()]
+    )
+
+
+def database_prices(site: Deployment) -> tuple[DatabaseTable, str]:
+    """The relational price table, and the name of the stream that fills it."""
+    # With a configured database this is the price table itself, and shares its progress.
+    name = PRICE_TABLE if site.settings.database_url else EMBEDDED_PRICES
+    return DatabaseTable(site.database(), PRICE_TABLE, PRICE_ROWS), name
+
+
 def _store_traced_prices(site: Deployment, name: str) -> DataFrame:
     table = site.price_table(TRACED_PRICE_ROWS, name)
     wait_for(start_price_stream(site, table, name))

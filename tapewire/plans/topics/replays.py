@@ -1,6 +1,7 @@
 """The topics from their earliest offsets, raw or decoded."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +17,26 @@ from tapewire.schemas import (
     PRICE_TOPIC,
     TOPICS,
 )
+from tapewire.settings import Settings
 from tapewire.sinks.archive import TopicArchive
 from tapewire.streaming import ingest
 from tapewire.streaming.runner import wait_for
 
 
-def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the forum topic with its value as text, or null if it is not UTF-8."""
+def topic_replay(spark: SparkSession, data_dir: str, topic: str = POST_TOPIC) -> DataFrame:
+    """Every message of one topic with its value as text, or null if it is not UTF-8."""
     text = strict_json.utf8_text(F.col("msg_value")).alias("text")
-    replayed = Deployment(spark, data_dir).replay(POST_TOPIC, to_parse=False)
+    replayed = Deployment(spark, data_dir).replay(topic, to_parse=False)
     return replayed.select(*MESSAGE_POSITION, "msg_time", text)
 
 
 def topic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of all three topics as one table, each with its topic and size."""
+    """The messages of the topics in the setting ``topics`` as one table, with size and text."""
+    site = Deployment(spark, data_dir)
     size = F.octet_length("msg_value").alias("value_bytes")
-    merged = Deployment(spark, data_dir).replay(*TOPICS, to_parse=False)
-    return merged.select("topic", *MESSAGE_POSITION, "msg_time", size)
+    text = strict_json.utf8_text(F.col("msg_value")).alias("message")
+    merged = site.replay(*site.settings.topics, to_parse=False)
+    return merged.select("topic", *MESSAGE_POSITION, "msg_time", size, text)
 
 
 def price_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +130,30 @@ def topic_archive(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Copy the topics byte for byte into folders by topic and day, and list what those hold.
 
     Topics expire, and this copy does not. A message belongs to the UTC day of its own time, however
-    late it came. Archiving a day again replaces it.
+    late it came. A run reads only what has arrived since the last, and adds only what is missing.
     """
-    site = Deployment(spark, data_dir, work_dir)
-    archive = TopicArchive(site.work / "archive")
-    archive.store(site.replay(*TOPICS, to_parse=False))
+    site = Deployment(spark, data_dir, work_dir, replace(Settings.of(spark), start=None))
+    archive, stream = TopicArchive(site.work / "archive"), site.stream("archive")
+    wait_for(stream.start(site.subscribe(stream, *TOPICS, to_parse=False), archive.store))
     return monitoring.archive_contents(archive.read())
 
 
+def topic_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replay the topics in the setting ``topics``, with what has expired taken from the archive.
+
+    The archive is the one that ``topic_archive`` keeps in ``work_dir``. Each message comes once,
+    with whether it was found in the ``archive``, the ``topic`` or ``both``, its text if it is UTF-8,
+    and the SHA-256 of its bytes.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    live = site.replay(*site.settings.topics, to_parse=False)
+    history = TopicArchive(site.work / "archive").together_with(live, site.settings.topics)
+    value = F.col("msg_value")
+    return history.withColumns(
+        {"message": strict_json.utf8_text(value), "value_sha256": F.sha2(value, 256)}
+    ).drop("msg_value")
+
+
 def _keep_typed(
     site: Deployment,
     topic: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
@@ -40,47 +39,25 @@ def is_positive() -> Column:
 class LexiconClassifier:
     """POSITIVE if the weights of a text's words sum to at least 0. It never leaves the JVM.
 
-    Up to ``inline_limit`` terms are compiled into the expression, which needs no shuffle and
-    works on streams. A longer list is joined instead, which only works on batches.
+    The words of each distinct text are joined to the terms, so the list can be of any length. The
+    rows are read twice and must be a batch: a stream labels inside its batch writer.
     """
 
-    def __init__(self, terms: DataFrame, inline_limit: int = 20_000):
-        self._terms = terms.select("term", "weight")
-        listed = self._terms.limit(inline_limit + 1).collect()
-        self._inline = listed if len(listed) <= inline_limit else None
+    def __init__(self, terms: DataFrame):
+        self._terms = terms.select("term", "weight").where(F.col("weight") != 0)
 
     def scored(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the column ``score``: the sum of the text's word weights."""
-        if self._inline is None:
-            return self._scored_by_join(rows, text)
-        zero = F.lit(0).cast("bigint")
-        score = F.aggregate(ascii_words(text), zero, lambda total, word: total + self._weight(word))
-        return rows.withColumn("score", score)
+        words = rows.select(text).distinct().withColumn("term", F.explode(ascii_words(text)))
+        weighed = lookup(words, self._terms, ["term"], "inner")
+        scores = weighed.groupBy(text).agg(F.sum("weight").alias("score"))
+        score = F.when(F.col(text).isNotNull(), F.coalesce("score", F.lit(0)))
+        return lookup(rows, scores, [text]).withColumn("score", score)
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
-        # One mention of the score keeps it from being computed twice.
-        labels = F.array(F.lit(NEGATIVE), F.lit(POSITIVE))
-        sentiment = F.get(labels, (F.col("score") >= 0).cast("int"))
+        sentiment = F.when(F.col("score") >= 0, POSITIVE).when(F.col("score") < 0, NEGATIVE)
         return self.scored(rows, text).withColumn("sentiment", sentiment).drop("score")
 
-    def _weight(self, word: Column) -> Column:
-        # Spark searches a map literal entry by entry, but hashes the values of an IN list.
-        terms_by_weight = defaultdict(list)
-        for term, weight in self._inline:
-            terms_by_weight[weight].append(term)
-        weights = (F.when(word.isin(terms), weight) for weight, terms in terms_by_weight.items())
-        return F.coalesce(*weights, F.lit(0))
-
-    def _scored_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        texts = rows.where(F.col(text).isNotNull()).select(text).distinct()
-        words = texts.withColumn("term", F.explode_outer(ascii_words(text)))
-        scores = (
-            lookup(words, self._terms, ["term"])
-            .groupBy(text)
-            .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"))
-        )
-        return lookup(rows, scores, [text])
-
 
 class PythonClassifier:
     """Runs any Python model on the executors, an Arrow batch at a time.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import Folder, materialize
+from tapewire.folders import Folder, cached, materialize
 from tapewire.operators.grouping import with_group_totals
 from tapewire.sentiment.classifiers import Classifier
 from tapewire.sinks.tables import KeyedTable
@@ -32,7 +32,8 @@ class SentimentStore:
             .groupBy("headline")
             .agg(F.max(time).alias("last_time"))
         )
-        self.table.upsert(classifier.label(headlines, "headline"), load_id)
+        with cached(headlines):
+            self.table.upsert(classifier.label(headlines, "headline"), load_id)
 
     def rescore(self, classifier: Classifier) -> DataFrame:
         """Label everything anew, write only what differs, and return those changes."""

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tapewire.operators.articles import ARTICLE_COUNT
 from tapewire.operators.posts import COMMUNITIES, POST_COUNT
+from tapewire.schemas import TOPICS
 from tapewire.sources.topics import EARLIEST, LATEST, Start
 
 PREFIX = "spark.tapewire."
@@ -25,7 +26,9 @@ class Settings:
     database_password: str | None = field(default=None, repr=False)
     database_connections: int = 8
     database_class: str | None = None
-    start: Start = EARLIEST
+    start: Start | None = None
+    topics: tuple[str, ...] = TOPICS
+    parse_tasks: int | None = None
     every: str | None = None
     files_per_batch: int | None = None
     messages_per_batch: int | None = None
@@ -34,6 +37,7 @@ class Settings:
     post_count: int = POST_COUNT
     article_count: int = ARTICLE_COUNT
     model_dir: str | None = None
+    keep_prices_from: datetime | None = None
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
@@ -55,12 +59,20 @@ def parse_start(text: str) -> Start:
         return text
     if text.startswith("{"):
         return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
+    return _parse_moment(text)
+
+
+def _parse_moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     if moment.tzinfo is None:
-        raise ValueError(f"The start {text!r} has no time zone.")
+        raise ValueError(f"The moment {text!r} has no time zone.")
     return moment
 
 
+def _parse_names(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
 def _parse_flag(text: str) -> bool:
     if text.lower() not in ("true", "false"):
         raise ValueError(f"Expected true or false, not {text!r}.")
@@ -73,7 +85,10 @@ _PARSERS = {
     "files_per_batch": int,
     "messages_per_batch": int,
     "keep_failed_batches": _parse_flag,
-    "communities": lambda text: tuple(text.split(",")),
+    "communities": _parse_names,
+    "topics": _parse_names,
+    "parse_tasks": int,
+    "keep_prices_from": _parse_moment,
     "post_count": int,
     "article_count": int,
 }

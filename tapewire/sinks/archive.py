@@ -5,34 +5,42 @@ from pyspark.sql import functions as F
 
 from tapewire.folders import Folder
 from tapewire.functions.times import utc_day
-from tapewire.schemas import MESSAGES
-from tapewire.sinks.tables import LOAD_ID, AppendTable
+from tapewire.schemas import MESSAGE_POSITION, MESSAGES
+from tapewire.sinks.tables import VersionedTable
+
+_MESSAGE_KEY = ["topic", *MESSAGE_POSITION]
 
 
 class TopicArchive:
-    """Each run replaces the days it has messages for and leaves all other days as they were."""
+    """It only ever gains messages, and holds each topic, partition and offset once."""
 
     def __init__(self, folder: Folder):
         schema = f"{MESSAGES}, msg_date DATE"
-        self._runs = AppendTable(folder, schema, ["topic", "msg_date"], sort_by=["msg_time"])
-
-    def store(self, messages: DataFrame) -> None:
-        number = max((int(run) for run in self._runs.load_ids()), default=0) + 1
-        self._runs.append(messages.withColumn("msg_date", utc_day("msg_time")), f"{number:08d}")
+        self._days = VersionedTable(folder, schema, ["topic", "msg_date"], sort_by=["msg_time"])
+
+    def store(self, messages: DataFrame, load_id: str | None = None) -> None:
+        """Add the messages that are not there yet. Only the folders of their days are opened."""
+        dated = messages.withColumn("msg_date", utc_day("msg_time")).dropDuplicates(_MESSAGE_KEY)
+        if self._days.current().folder.exists():
+            # The calendar bounds this list, not the data.
+            days = [day for (day,) in messages.select(utc_day("msg_time")).distinct().collect()]
+            stored = self.read().where(F.col("msg_date").isin(days))
+            dated = dated.join(stored, _MESSAGE_KEY, "left_anti")
+        self._days.append(dated, load_id)
 
     def read(self) -> DataFrame:
-        rows = self._runs.read_with_load_ids()
-        replaced = self._replaced_days()
-        if replaced:
-            # Only folder names are compared, so the replaced folders are not even opened.
-            layout = f"{LOAD_ID}=%s/topic=%s/msg_date=%s"
-            folder = F.format_string(layout, LOAD_ID, "topic", F.col("msg_date").cast("string"))
-            rows = rows.where(~folder.isin(replaced))
-        return rows.drop(LOAD_ID)
-
-    def _replaced_days(self) -> list[str]:
-        if len(self._runs.load_ids()) <= 1:
-            return []
-        oldest_first = self._runs.folder.matching(f"{LOAD_ID}=*/topic=*/msg_date=*")
-        newest = {folder.partition("/")[2]: folder for folder in oldest_first}
-        return sorted(set(oldest_first) - set(newest.values()))
+        return self._days.read()
+
+    def together_with(self, live: DataFrame, topics: tuple[str, ...]) -> DataFrame:
+        """The topics' archived and live messages, each once, with where it is ``held_in``."""
+        columns = [*_MESSAGE_KEY, "msg_time", "msg_value"]
+        archived = self.read().where(F.col("topic").isin(*topics)).select(*columns)
+        sightings = archived.withColumn("held_in", F.lit("archive")).unionByName(
+            live.select(*columns, F.lit("topic").alias("held_in"))
+        )
+        held_in = F.when(F.min("held_in") == F.max("held_in"), F.min("held_in")).otherwise("both")
+        return sightings.groupBy(*_MESSAGE_KEY).agg(
+            F.first("msg_time").alias("msg_time"),
+            held_in.alias("held_in"),
+            F.first("msg_value").alias("msg_value"),
+        )

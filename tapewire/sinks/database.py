@@ -2,25 +2,34 @@
 
 Spark's JDBC writer commits partition by partition, so a failed job leaves some of its rows behind
 and a task that is retried after its commit writes its rows twice. Each load therefore goes to a
-staging table of its own first. One transaction then checks the row count, copies the rows and
-enters the load in a ledger.
+staging table of its own first, where its rows are counted. It is then copied in parts of bounded
+size, each in one transaction with its entry in a ledger, so a load that is tried again after a
+failure adds only the parts that are missing.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tapewire.folders import Folder, cached
 from tapewire.sinks.tables import checked_load_id, new_load_id, no_rows
 
+# Every row is stored with a hash in this column, by which loads and reads are cut evenly.
+BUCKET = "row_bucket"
+_BUCKETS = 2**16
+_UNHASHABLE = ("map", "struct", "array", "variant")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -63,8 +72,22 @@ class Database:
         return reader.options(fetchsize=10000, **options).load()
 
     def quoted(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def add_column(self, table: str, column: StructField) -> None:
+        sql = self.spark._jvm.org.apache.spark.sql
+        data_type = sql.types.DataType.fromJson(column.dataType.json())
+        kind = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(data_type, self._dialect())
+        definition = f"{self.quoted(column.name)} {kind.databaseTypeDefinition()}"
+        with self.transaction() as statement:
+            statement.executeUpdate(f"ALTER TABLE {table} ADD COLUMN {definition}")
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.read(table)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     @contextmanager
     def transaction(self) -> Iterator:
@@ -82,6 +105,9 @@ class Database:
                 raise
             connection.commit()
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _access(self, table: str) -> dict[str, str]:
         named_class = {"driver": self.jdbc_class} if self.jdbc_class else {}
         return {"url": self.url, "dbtable": table, **self.login(), **named_class}
@@ -92,31 +118,48 @@ class _StagedTwice(Exception):
 
 
 class DatabaseTable:
-    """An append-only table, created with its ledger ``<name>_loads`` if it is missing."""
+    """An append-only table, created with its ledger ``<name>_ledger`` if it is missing.
+
+    A table that lacks some of the columns gets them, null in the rows that it has. So writers
+    with different columns can share a table, whichever of them comes first.
+    """
 
     staging_attempts = 3
+    rows_per_commit = 1_000_000
 
     def __init__(self, database: Database, name: str, schema: str):
         self.database = database
         self.name = name
         self.schema = StructType.fromDDL(schema)
-        self._ledger = f"{name}_loads"
-        database.write(no_rows(database.spark, self.schema), name, "ignore")
-        database.write(no_rows(database.spark, "load_id STRING"), self._ledger, "ignore")
+        self._stored = StructType.fromDDL(f"{schema}, {BUCKET} INT")
+        self._ledger = f"{name}_ledger"
+        database.write(no_rows(database.spark, self._stored), name, "ignore")
+        present = {column.lower() for column in database.read(name).columns}
+        for column in self._stored:
+            if column.name.lower() not in present:
+                database.add_column(name, column)
+        if not database.has_table(self._ledger):
+            with database.transaction() as statement:
+                statement.executeUpdate(
+                    f"CREATE TABLE {self._ledger} (load_id VARCHAR(255) NOT NULL PRIMARY KEY)"
+                )
 
     def has(self, load_id: str) -> bool:
-        # Some databases keep text as large objects, which can only be compared with LIKE.
-        pattern = checked_load_id(load_id).replace("_", "!_")
-        query = f"SELECT 1 FROM {self._ledger} WHERE {self.database.quoted('load_id')}"
+        query = f"SELECT 1 FROM {self._ledger} WHERE load_id = '{checked_load_id(load_id)}'"
         with self.database.transaction() as statement:
-            return statement.executeQuery(f"{query} LIKE '{pattern}' ESCAPE '!'").next()
+            return statement.executeQuery(query).next()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add the table's columns of the rows, unless this load is already there."""
+        """Add the table's columns of the rows, unless this load is already there.
+
+        Further columns only help to spread rows that are equal in the table's own.
+        """
         load_id = load_id or new_load_id()
         if self.has(load_id):
             return
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields))
+        hashable = [f.name for f in rows.schema if f.dataType.typeName() not in _UNHASHABLE]
+        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*hashable), _BUCKETS))
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._stored.fields))
         with cached(rows):
             for attempts_left in reversed(range(self.staging_attempts)):
                 try:
@@ -125,41 +168,43 @@ class DatabaseTable:
                     if not attempts_left:
                         raise
 
-    def read(self, split_by: str | None = None) -> DataFrame:
-        """The table, read in parallel ranges of a number, date or time column if one is named."""
-        ranges = {}
-        if split_by:
-            column = self.database.quoted(split_by)
-            ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.name}) ends"
-            bounds = self.database.read(ends)
-            as_text = (
-                (F.col(name).try_cast("bigint") if kind == "double" else F.col(name)).cast("string")
-                for name, kind in bounds.dtypes
-            )
-            low, high = bounds.select(*as_text).first()
-            if low is not None and high is not None:
-                ranges = {
-                    "partitionColumn": split_by,
-                    "lowerBound": low,
-                    "upperBound": high,
-                    "numPartitions": self.database.connections,
-                }
-        return self.database.read(self.name, **ranges).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The table, read in as many even parts as there may be connections."""
+        ranges = {"lowerBound": 0, "upperBound": _BUCKETS, "numPartitions": self.database.connections}
+        rows = self.database.read(self.name, partitionColumn=BUCKET, **ranges)
+        return rows.select(*self.schema.names)
 
     def _stage_and_commit(self, rows: DataFrame, load_id: str) -> None:
-        staging = f"{self.name}_{uuid.uuid4().hex[:16]}"
-        columns = ", ".join(self.database.quoted(name) for name in self.schema.names)
-        self.database.write(no_rows(self.database.spark, self.schema), staging, "errorifexists")
+        database, staging = self.database, f"{self.name}_{uuid.uuid4().hex[:16]}"
+        database.write(no_rows(database.spark, self._stored), staging, "errorifexists")
         try:
             sent = rows.count()
-            self.database.write(rows, staging, "append")
-            with self.database.transaction() as statement:
-                copied = statement.executeLargeUpdate(
-                    f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
-                )
-                if copied != sent:
-                    raise _StagedTwice(f"{sent} rows were sent but {copied} were staged.")
-                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load_id}')")
+            database.write(rows, staging, "append")
+            with database.transaction() as statement:
+                counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+                staged = counted.next() and counted.getLong(1)
+            if staged != sent:
+                raise _StagedTwice(f"{sent} rows were sent but {staged} were staged.")
+            self._commit(staging, load_id, parts=max(1, math.ceil(sent / self.rows_per_commit)))
         finally:
-            with self.database.transaction() as statement:
+            with database.transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")
+
+    def _commit(self, staging: str, load_id: str, parts: int) -> None:
+        """Copy a range of buckets at a time. The last part is entered under the load's own id."""
+        columns = ", ".join(map(self.database.quoted, self._stored.names))
+        bucket = self.database.quoted(BUCKET)
+        if parts > 1:
+            with self.database.transaction() as statement:
+                statement.executeUpdate(f"CREATE INDEX {staging}_parts ON {staging} ({bucket})")
+        for part in range(parts):
+            part_id = load_id if part == parts - 1 else f"{load_id}-part-{part}-of-{parts}"
+            if self.has(part_id):
+                continue
+            low, high = (_BUCKETS * edge // parts for edge in (part, part + 1))
+            with self.database.transaction() as statement:
+                statement.executeLargeUpdate(
+                    f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging} "
+                    f"WHERE {bucket} >= {low} AND {bucket} < {high}"
+                )
+                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{part_id}')")

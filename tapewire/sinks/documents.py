@@ -14,10 +14,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import Folder
+from tapewire.folders import Folder, materialize
 from tapewire.operators.grouping import latest_per_key
 
-# Sets each document under its id, replacing any that is there, and raises if it cannot.
+# Sets each document under its id, replacing any that is there, and raises if it cannot: an
+# OSError if the store is out of reach, and any other error if it refuses one of the documents.
 PutDocuments = Callable[[Mapping[str, dict]], None]
 # Connects to the store. It is called once in each task, so it has to be picklable.
 OpenWriter = Callable[[], AbstractContextManager[PutDocuments]]
@@ -50,8 +51,45 @@ def export_sentiments(
                     put({row.pop("document_id"): row for row in rows})
                 yield pa.record_batch({"written": [batch.num_rows]})
 
-    documents = labels.select(F.sha2("headline", 256).alias("document_id"), "headline", "sentiment")
-    return documents.mapInArrow(write, "written BIGINT").agg(F.sum("written")).first()[0] or 0
+    written = _documents(labels).mapInArrow(write, "written BIGINT")
+    return written.agg(F.sum("written")).first()[0] or 0
+
+
+def offer_sentiments(
+    labels: DataFrame, open_writer: OpenWriter, documents_per_call: int = DOCUMENTS_PER_CALL
+) -> DataFrame:
+    """Write the documents that the store takes, and return each refused ``headline`` and ``error``.
+
+    A refused call may have set some of its documents, and does not say which. So it is made again
+    in halves, until every refusal is that of a single document.
+    """
+    refusal = pa.schema({"headline": pa.string(), "error": pa.string()})
+
+    def refusals(put: PutDocuments, documents: list[tuple[str, dict]]) -> list[dict]:
+        try:
+            put(dict(documents))
+        except OSError:
+            raise
+        except Exception as error:
+            if len(documents) == 1:
+                return [{"headline": documents[0][1]["headline"], "error": repr(error)}]
+            half = len(documents) // 2
+            return refusals(put, documents[:half]) + refusals(put, documents[half:])
+        return []
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open_writer() as put:
+            for batch in batches:
+                for first in range(0, batch.num_rows, documents_per_call):
+                    rows = batch.slice(first, documents_per_call).to_pylist()
+                    refused = refusals(put, [(row.pop("document_id"), row) for row in rows])
+                    yield pa.RecordBatch.from_pylist(refused, refusal)
+
+    return materialize(_documents(labels).mapInArrow(write, "headline STRING, error STRING"))
+
+
+def _documents(labels: DataFrame) -> DataFrame:
+    return labels.select(F.sha2("headline", 256).alias("document_id"), "headline", "sentiment")
 
 
 @dataclass(frozen=True)

@@ -120,12 +120,24 @@ class VersionedTable:
         self.folder = folder
         self.schema = _as_struct(schema)
         self.split_by, self.sort_by = tuple(split_by), tuple(sort_by)
+        self._known_version: int | None = None
+
+    def version(self) -> int:
+        """The current version. They are listed once; after that, only the next is looked for."""
+        known = self._known_version
+        if known is None or not self._version_folder(known).exists():
+            names = self.folder.matching("version=*")
+            known = max((int(name.partition("=")[2]) for name in names), default=0)
+        while self._version_folder(known + 1).exists():
+            known += 1
+        self._known_version = known
+        return known
 
     def has(self, load_id: str) -> bool:
         return self.current().has(load_id) or self._receipt(load_id).exists()
 
     def current(self) -> AppendTable:
-        return self._table_in(self.folder / f"version={self._version()}")
+        return self._table_in(self._version_folder(self.version()))
 
     def read(self) -> DataFrame:
         return self.current().read()
@@ -158,9 +170,8 @@ class VersionedTable:
         compacted = (table.folder / _load_folder(self._COMPACTED)).contents()
         return table.folder.contents().bytes >= compacted.bytes * (1 + self.compact_after_growth)
 
-    def _version(self) -> int:
-        names = self.folder.matching("version=*")
-        return max((int(name.partition("=")[2]) for name in names), default=0)
+    def _version_folder(self, version: int) -> Folder:
+        return self.folder / f"version={version}"
 
     def _table_in(self, folder: Folder) -> AppendTable:
         return AppendTable(folder, self.schema, self.split_by, self.sort_by)
@@ -172,15 +183,18 @@ class VersionedTable:
     def _publish_version(self, rows: DataFrame, load_id: str) -> None:
         for earlier in self.current().load_ids():
             self._receipt(earlier).create()
-        version = self.folder / f"version={self._version() + 1}"
-        version.publish(lambda staged: self._table_in(staged).append(rows, load_id))
+        version = self.version() + 1
+        folder = self._version_folder(version)
+        folder.publish(lambda staged: self._table_in(staged).append(rows, load_id))
+        self._known_version = version
 
 
 class SummaryTable(VersionedTable):
     """Running totals per key, kept as one partial summary per load and merged when read.
 
     ``merge`` names each column's aggregate, which must not care how its input is grouped
-    (sum, min, max). Adding a batch then costs only that batch, however late its rows are.
+    (sum, min, max). Adding a batch then costs only that batch, however late its rows are. A
+    filter on the keys in ``split_by`` opens only those keys' folders.
     """
 
     def __init__(
@@ -189,8 +203,9 @@ class SummaryTable(VersionedTable):
         schema: StructType | str,
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]],
+        split_by: Sequence[str] = (),
     ):
-        super().__init__(folder, schema)
+        super().__init__(folder, schema, split_by, sort_by=split_by)
         self.keys = tuple(keys)
         self.merge = merge
 

@@ -1,14 +1,10 @@
 """The tables that collectors land in a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tapewire.folders import Folder
 from tapewire.schemas import LANDED_TABLES
 
-# The compressed JSON that is worth a task of its own, and the usual size of a Parquet row group.
-_BYTES_PER_PARSER = 2**17
-_BYTES_PER_ROW_GROUP = 2**27
-
 # A backlog is worked off in batches of this size. That bounds what a batch caches, and what has
 # to be done again after a failure.
 BYTES_PER_BATCH = 2**40
@@ -27,38 +23,29 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataStreamReader:
+    """A reader of every file below a path, however old and whenever it arrives.
+
+    A limit on files takes the place of the limit on bytes.
+    """
+    # By default, a file that is a week older than the newest one seen is silently skipped.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch)
+
+
 def stream_parquet(
     spark: SparkSession,
     path: str,
     schema: str,
     files_per_batch: int | None = None,
-    bytes_per_batch: int | None = BYTES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the files at or below a path, including those that arrive later.
-
-    A limit on files takes the place of the limit on bytes.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    # By default, a file that is a week older than the newest one seen is silently skipped.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    """Stream the files at or below a path, including those that arrive later."""
     # Spark insists on a folder unless the path is a glob, so write it as one.
     parent, _, name = path.rstrip("/").rpartition("/")
+    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(schema)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
-
-
-def spread_for_parsing(rows: DataFrame, files: Folder, *unique_key: str) -> DataFrame:
-    """Shuffle rows of JSON over more tasks if their files are too few to occupy the cores.
-
-    One task reads a whole row group, and parsing its JSON takes far longer than moving it. Input
-    with a file, or a row group's worth of bytes, for every other core is not shuffled, so large
-    inputs never are.
-    """
-    contents = files.contents()
-    readers = max(1, contents.files, contents.bytes // _BYTES_PER_ROW_GROUP)
-    cores = files.spark.sparkContext.defaultParallelism
-    parsers = min(cores, contents.bytes // _BYTES_PER_PARSER)
-    return rows.repartition(parsers, *unique_key) if parsers > 2 * readers else rows

@@ -10,6 +10,7 @@ from tapewire.operators.grouping import latest_per_key
 from tapewire.operators.posts import POST_KEY
 from tapewire.schemas import LANDED_TABLES
 from tapewire.sinks.tables import AppendTable, KeyedTable
+from tapewire.sources.landed import file_stream
 from tapewire.streaming.runner import Stream
 
 _LISTING = LANDED_TABLES["post_listings"]
@@ -22,7 +23,7 @@ def stream_lines(folder: Folder) -> DataFrame:
     A line is sound if it is one whole JSON object with a poll, community, rank and time.
     """
     lines = (
-        folder.spark.readStream.option("recursiveFileLookup", True)
+        file_stream(folder.spark)
         .text(folder.path)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewire.operators.grouping import top_per_group
+from tapewire.operators.quotes import SERIES_KEY
+from tapewire.schemas import LANDED_TABLES
 from tapewire.sinks.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -28,8 +31,17 @@ Fetch = Callable[[str], str]
 DAILY_SERIES_CALL = "TIME_SERIES_DAILY"
 THROTTLE_KEYS = ("Note", "Information")
 
-_REPLY = pa.schema(
-    {"symbol": pa.string(), "fetched_at": pa.timestamp("us", tz="UTC"), "body": pa.string()}
+# A landed reply, with what the network reported if the call failed.
+LANDED_CALLS = f"{LANDED_TABLES['quote_responses']}, error_text STRING"
+
+_CALL = "symbol STRING, fetched_at TIMESTAMP, body STRING, error_text STRING"
+_ARROW_CALL = pa.schema(
+    {
+        "symbol": pa.string(),
+        "fetched_at": pa.timestamp("us", tz="UTC"),
+        "body": pa.string(),
+        "error_text": pa.string(),
+    }
 )
 
 
@@ -77,36 +89,63 @@ def land_daily_series(
 ) -> None:
     """Ask for each symbol's series and append every call's raw reply to ``responses``.
 
-    A call that is throttled, unreadable or unanswered is landed too, and tried again after a
-    longer pause. A lost task only makes its calls again: a reply is landed at most once.
+    A call that is throttled, unreadable or unanswered is landed too, the last with its
+    ``error_text``, and is tried again after a longer pause. A lost task only makes its calls
+    again: a reply is landed at most once.
     """
 
+    def replies(row: dict) -> Iterator[dict]:
+        for attempt in range(limit.attempts):
+            # Pausing first keeps to the limit even when a task is restarted straight away.
+            time.sleep(limit.seconds_between_calls * 2**attempt)
+            try:
+                yield {"body": fetch(row["symbol"]), "error_text": None}
+            except (OSError, HTTPException) as error:
+                log.warning("No reply for %r: %s", row["symbol"], type(error).__name__)
+                yield {"body": None, "error_text": f"{type(error).__name__}: {error}"}
+
+    dealt = symbols.select("symbol").repartition(limit.connections, "symbol")
+    _land(dealt, replies, responses, load_id)
+
+
+def land_recorded_series(
+    symbols: DataFrame,
+    recordings: DataFrame,
+    responses: AppendTable,
+    attempts: int = RateLimit.attempts,
+    load_id: str | None = None,
+) -> None:
+    """The same from recorded calls, which a symbol gets in the order of their ``reply_id``."""
+    wanted = recordings.join(symbols, "symbol", "left_semi")
+    first_calls = top_per_group(wanted, ["symbol"], ["reply_id"], attempts)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "body", "error_text")))
+    recorded = first_calls.groupBy("symbol").agg(in_order.alias("replies"))
+    _land(recorded, lambda row: row["replies"], responses, load_id)
+
+
+def _land(
+    symbols: DataFrame,
+    replies: Callable[[dict], Iterable[dict]],
+    responses: AppendTable,
+    load_id: str | None,
+) -> None:
+    """Take each symbol's replies up to the first that is final."""
+
+    def calls(row: dict) -> Iterator[dict]:
+        for reply in replies(row):
+            yield {**reply, "symbol": row["symbol"], "fetched_at": datetime.now(timezone.utc)}
+            if reply["error_text"] is None and _is_final(reply["body"]):
+                return
+
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for symbol in batch.column("symbol").to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_calls(symbol, fetch, limit)), _REPLY)
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(calls(row)), _ARROW_CALL)
 
     last_id = responses.read().agg(F.max("response_id")).first()[0] or 0
-    replies = symbols.repartition(limit.connections, "symbol").mapInArrow(
-        call_all, "symbol STRING, fetched_at TIMESTAMP, body STRING"
-    )
     response_id = F.monotonically_increasing_id() + (last_id + 1)
-    responses.append(replies.withColumn("response_id", response_id), load_id)
-
-
-def _calls(symbol: str, fetch: Fetch, limit: RateLimit) -> Iterator[dict]:
-    for attempt in range(limit.attempts):
-        # Pausing first keeps to the limit even when a task is restarted straight away.
-        time.sleep(limit.seconds_between_calls * 2**attempt)
-        fetched_at = datetime.now(timezone.utc)
-        try:
-            body = fetch(symbol)
-        except (OSError, HTTPException) as error:
-            log.warning("No reply for %r: %s", symbol, type(error).__name__)
-            body = None
-        yield {"symbol": symbol, "fetched_at": fetched_at, "body": body}
-        if _is_final(body):
-            return
+    landed = symbols.mapInArrow(call_all, _CALL).withColumn("response_id", response_id)
+    responses.append(landed, load_id)
 
 
 def _is_final(body: str | None) -> bool:
@@ -114,4 +153,6 @@ def _is_final(body: str | None) -> bool:
         reply = json.loads(body or "")
     except ValueError:
         return False
-    return isinstance(reply, dict) and not any(key in reply for key in THROTTLE_KEYS)
+    if not isinstance(reply, dict):
+        return False
+    return SERIES_KEY in reply or not any(key in reply for key in THROTTLE_KEYS)

@@ -4,22 +4,21 @@ Each function returns a ``BatchWriter``. Hand it to a stream, which calls it for
 newly arrived, or call it yourself with any DataFrame and a load id.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import Folder, cached
-from tapewire.operators import articles, messages, posts, quotes
+from tapewire.folders import cached
+from tapewire.operators import articles, messages, quotes
+from tapewire.operators.grouping import lookup
 from tapewire.operators.responses import rejected
-from tapewire.schemas import NEWS_MESSAGE, POST_MESSAGE, QUOTE_MESSAGE
+from tapewire.schemas import NEWS_MESSAGE, QUOTE_MESSAGE
 from tapewire.sentiment.classifiers import Classifier
 from tapewire.sentiment.store import SentimentStore
 from tapewire.sinks.database import DatabaseTable
-from tapewire.sinks.documents import DocumentStore, export_sentiments
-from tapewire.sinks.tables import LOAD_ID, AppendTable, VersionedTable
+from tapewire.sinks.documents import DocumentStore, offer_sentiments
+from tapewire.sinks.tables import AppendTable
 from tapewire.sources.topics import Topic
-from tapewire.streaming.runner import BatchWriter
+from tapewire.streaming.runner import BatchWriter, PartlyWritten
 
 QUARANTINED = "topic STRING, msg_partition BIGINT, msg_offset BIGINT, msg_value BINARY"
 
@@ -51,34 +50,6 @@ def news_publisher(
     return write
 
 
-def post_publisher(
-    topic: Topic,
-    memory: Folder,
-    communities: Sequence[str] = posts.COMMUNITIES,
-    post_count: int = posts.POST_COUNT,
-) -> BatchWriter:
-    """Publishes the hottest posts of each poll, and remembers them in the folder ``memory``.
-
-    A row that lands after the rest of its poll is published only if it is no repeat and ranks
-    among the poll's leaders. The post that it pushes out has been sent by then and stays sent.
-    """
-    leaders = VersionedTable(memory, f"listing_id BIGINT, hot_rank BIGINT, {POST_MESSAGE}")
-
-    def write(listings: DataFrame, load_id: str) -> None:
-        leaders.append(posts.posts_to_publish(listings, communities, post_count), load_id)
-        loads = leaders.current()
-        fresh = loads.read_load(load_id)
-        if loads.load_ids() != [load_id]:
-            # Polls are numbered as they happen, so this range skips most of the earlier files.
-            first, last = fresh.agg(F.min("listing_id"), F.max("listing_id")).first()
-            nearby = loads.read_with_load_ids().where(F.col("listing_id").between(first, last))
-            earlier = nearby.where(F.col(LOAD_ID) != load_id)
-            fresh = posts.still_to_publish(fresh, earlier, post_count)
-        topic.publish(messages.encode(fresh, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id)
-
-    return write
-
-
 def price_writer(table: AppendTable | DatabaseTable) -> BatchWriter:
     """Appends a row for every price message. The table's schema says which columns it keeps."""
     return lambda batch, load_id: table.append(messages.decode_prices(batch), load_id)
@@ -94,11 +65,19 @@ def sentiment_writer(store: SentimentStore, classifier: Classifier) -> BatchWrit
 
 
 def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter:
-    """Labels the headlines of news messages and sets their documents in an external store."""
+    """Labels the headlines of news messages and sets their documents in an external store.
+
+    If the store refuses some documents, the rest are written and the batch fails with just the
+    messages of the refused ones.
+    """
 
     def write(batch: DataFrame, load_id: str) -> None:
-        headlines = messages.headlined(batch).select("headline").distinct()
-        export_sentiments(classifier.label(headlines, "headline"), store.writer())
+        with cached(messages.headlined(batch).select("headline").distinct()) as headlines:
+            refused = offer_sentiments(classifier.label(headlines, "headline"), store.writer())
+        count, error = refused.agg(F.count("*"), F.min("error")).first()
+        if count:
+            kept = lookup(messages.headlined(batch), refused, ["headline"], "left_semi")
+            raise PartlyWritten(f"{count} documents were refused: {error}", kept.select(*batch.columns))
 
     return write
 

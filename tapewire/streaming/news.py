@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.folders import Folder, cached
+from tapewire.functions.numbers import floor_div
 from tapewire.functions.text import digest
 from tapewire.functions.times import HOUR, day_number, micros, micros_between, slot
 from tapewire.operators.coverage import per_mention
@@ -31,7 +32,8 @@ def of_topic(messages: DataFrame, topic: str) -> DataFrame:
 class SlidingSentiment:
     """Each outlet's share of positive headlines in sliding windows.
 
-    Spark's state holds one row per outlet and window, so it can do without a watermark.
+    Each batch is labelled on its own and adds its counts to a summary, so it takes any classifier
+    and needs no watermark.
     """
 
     def __init__(
@@ -45,26 +47,34 @@ class SlidingSentiment:
             "window_start TIMESTAMP, source_name STRING, "
             "message_count BIGINT, positive_count BIGINT"
         )
-        self._windows = KeyedTable(folder, schema, keys=["window_start", "source_name"])
+        self._windows = SummaryTable(
+            folder,
+            schema,
+            keys=["window_start", "source_name"],
+            merge={"message_count": F.sum, "positive_count": F.sum},
+        )
         self._classifier = classifier
         self._length, self._step = length, step
 
     def start(self, messages: DataFrame, stream: Stream) -> StreamingQuery:
-        counts = (
-            self._classifier.label(headlined(messages), "headline")
-            .groupBy(F.window("msg_time", self._length, self._step), "source_name")
-            .agg(
-                F.count("*").alias("message_count"),
-                F.count_if(is_positive()).alias("positive_count"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
-        return stream.start(counts, self._windows.upsert, output_mode="update")
+        headlines = headlined(messages).select("headline", "source_name", "msg_time")
+        return stream.start(headlines, self._update)
 
     def read(self) -> DataFrame:
         share = F.col("positive_count") / F.col("message_count")
         return self._windows.read().withColumn("positive_share", share)
 
+    def _update(self, headlines: DataFrame, load_id: str) -> None:
+        window = F.window("msg_time", self._length, self._step).alias("window")
+        with cached(headlines):
+            counts = self._classifier.label(headlines, "headline").select(
+                window,
+                "source_name",
+                F.lit(1).alias("message_count"),
+                F.coalesce(is_positive().cast("int"), F.lit(0)).alias("positive_count"),
+            )
+            self._windows.append(counts.withColumn("window_start", F.col("window.start")), load_id)
+
 
 class PriceReactions:
     """For each headline and symbol it mentions, that symbol's prices in the next hour.
@@ -100,17 +110,24 @@ class PriceReactions:
         events = self._events.read(day + step for day in days_of(arrived) for step in (-1, 0, 1))
         mentions = events.where(~is_price).select("symbol", *MESSAGE_ORDER, hour.alias("hour"))
         stale = lookup(mentions, affected, ["symbol", "hour"], "left_semi").drop("hour")
-        self._reactions.upsert(price_reactions(stale, events.where(is_price), HOUR), load_id)
+        with cached(stale):
+            followed = stale.select("symbol", F.explode(F.array(hour, hour + 1)).alias("hour"))
+            prices = events.where(is_price).withColumn("hour", hour)
+            prices = lookup(prices, followed.distinct(), ["symbol", "hour"], "left_semi")
+            self._reactions.upsert(price_reactions(stale, prices, HOUR), load_id)
 
 
 class NewsBursts:
     """Each symbol's runs of headlines without a long quiet spell between them.
 
     Time is cut into slots as long as the quiet spell, so a slot never holds parts of two bursts
-    and a burst is a chain of slots. A batch rebuilds the chains of its symbols, which are short,
-    and counts headlines again only for the bursts that it falls into.
+    and a burst is a chain of slots. A batch reads the slots around its own, only as far as the
+    chains that it falls into reach, and counts the headlines of those bursts again.
     """
 
+    _SLOTS_PER_FOLDER = 128
+    _FIRST_REACH = 16
+
     def __init__(self, folder: Folder, quiet: timedelta = timedelta(hours=6)):
         self._quiet = quiet
         times = "first_time TIMESTAMP, last_time TIMESTAMP, message_count BIGINT"
@@ -119,9 +136,10 @@ class NewsBursts:
         )
         self._slots = SummaryTable(
             folder / "slots",
-            f"symbol STRING, slot BIGINT, {times}",
-            keys=["symbol", "slot"],
+            f"span BIGINT, symbol STRING, slot BIGINT, {times}",
+            keys=["span", "symbol", "slot"],
             merge={"first_time": F.min, "last_time": F.max, "message_count": F.sum},
+            split_by=["span"],
         )
         schema = (
             "symbol STRING, first_slot BIGINT, burst_start TIMESTAMP, burst_end TIMESTAMP, "
@@ -149,26 +167,41 @@ class NewsBursts:
             F.count("*").alias("message_count"),
         )
         arrived = self._headlines.record(headlines, load_id)
-        self._slots.append(arrived, load_id)
-        with cached(self._touched_chains(arrived)) as chains:
-            # A slot that is now inside a burst may have been the start of one before.
-            absorbed = chains.where("slot != first_slot").select(
-                "symbol", F.col("slot").alias("first_slot")
-            )
-            changes = union_all([self._summarize(chains), absorbed])
-            self._bursts.upsert(changes, load_id, delete_if=F.col("burst_start").isNull())
+        span = floor_div(F.col("slot"), self._SLOTS_PER_FOLDER)
+        self._slots.append(arrived.withColumn("span", span), load_id)
+        touched = arrived.select("symbol", "slot").distinct()
+        first, last = touched.agg(F.min("slot"), F.max("slot")).first()
+        if first is None:
+            return
+        reach = self._FIRST_REACH
+        while True:
+            low, high = first - reach, last + reach
+            with cached(self._touched_chains(touched, low, high)) as chains:
+                # A chain that gets to the edge of what was read may go on beyond it.
+                if chains.where(F.col("slot").isin(low, high)).isEmpty():
+                    return self._rewrite(chains, load_id)
+            reach *= 8
+
+    def _rewrite(self, chains: DataFrame, load_id: str) -> None:
+        # A slot that is now inside a burst may have been the start of one before.
+        absorbed = chains.where("slot != first_slot").select(
+            "symbol", F.col("slot").alias("first_slot")
+        )
+        changes = union_all([self._summarize(chains), absorbed])
+        self._bursts.upsert(changes, load_id, delete_if=F.col("burst_start").isNull())
 
-    def _touched_chains(self, arrived: DataFrame) -> DataFrame:
-        """The slots of every burst that the batch falls into, with the burst's ``first_slot``."""
-        touched = arrived.groupBy("symbol").agg(F.collect_set("slot").alias("touched"))
+    def _touched_chains(self, touched: DataFrame, low: int, high: int) -> DataFrame:
+        """The slots in a range of every burst with a touched slot, with its ``first_slot``."""
         in_order = Window.partitionBy("symbol").orderBy("slot")
         pause = micros_between(F.lag("last_time").over(in_order), "first_time")
         opens_burst = F.coalesce(pause > micros(self._quiet), F.lit(True))
         burst = Window.partitionBy("symbol", "first_slot")
+        spans = (slot // self._SLOTS_PER_FOLDER for slot in (low, high))
         return (
             self._slots.read()
-            .join(touched, "symbol")
-            .withColumn("touched", F.array_contains("touched", F.col("slot")))
+            .where(F.col("span").between(*spans) & F.col("slot").between(low, high))
+            .join(touched.select("symbol").distinct(), "symbol", "left_semi")
+            .join(touched.withColumn("touched", F.lit(True)), ["symbol", "slot"], "left")
             .withColumn("first_slot", F.max(F.when(opens_burst, F.col("slot"))).over(in_order))
             .withColumn("touched", F.bool_or("touched").over(burst))
             .where("touched")

@@ -3,11 +3,15 @@
 Each has ``start(messages, stream)``, which keeps it current, and ``read()``.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.folders import Folder, cached
+from tapewire.functions.numbers import floor_div
 from tapewire.functions.text import digest
 from tapewire.functions.times import HOUR, day_number, slot_start
 from tapewire.operators import quotes
@@ -151,18 +155,23 @@ class JumpAlerts:
     """The messages whose price is far from that of the symbol's message before.
 
     A new message changes at most two verdicts: its own and that of the message after it. Its
-    neighbours are either of the same day or the first or last of another day, so a batch reads
-    the days it touches and, for all other days, only those two ends.
+    neighbours are either of the same day or the first or last of another period. So a batch reads
+    the days it touches, the ends of the other days in the same 32, the ends of the other such
+    months in the same 32, and the ends of what lies beyond: a fixed amount for each symbol.
     """
 
+    # Each length of period in days, and the span of days within which such periods are read.
+    _SPANS = {1: 32, 32: 1024, 1024: 2**30}
+
     def __init__(self, folder: Folder, rise: float = 1.05, fall: float = 0.95):
         self._rise, self._fall = rise, fall
         self._ticks = History(folder / "ticks", f"symbol STRING, {TICK_COLUMNS}")
-        self._day_ends = SummaryTable(
-            folder / "day_ends",
-            f"symbol STRING, day INT, first {_TICK}, last {_TICK}",
-            keys=["symbol", "day"],
+        self._ends = SummaryTable(
+            folder / "period_ends",
+            f"days INT, span INT, symbol STRING, period INT, first {_TICK}, last {_TICK}",
+            keys=["days", "span", "symbol", "period"],
             merge={"first": F.min, "last": F.max},
+            split_by=["days", "span"],
         )
         schema = (
             "msg_partition BIGINT, msg_offset BIGINT, symbol STRING, msg_time TIMESTAMP, "
@@ -180,7 +189,16 @@ class JumpAlerts:
 
     def _update(self, batch: DataFrame, load_id: str) -> None:
         arrived = self._ticks.record(batch, load_id)
-        self._day_ends.append(arrived.withColumns({"first": tick(), "last": tick()}), load_id)
+        periods = [
+            F.struct(
+                F.lit(days).alias("days"),
+                floor_div(F.col("day"), span).alias("span"),
+                floor_div(F.col("day"), days).alias("period"),
+            )
+            for days, span in self._SPANS.items()
+        ]
+        ends = arrived.withColumns({"first": tick(), "last": tick()})
+        self._ends.append(ends.select("*", F.inline(F.array(*periods))), load_id)
         ticks = self._with_neighbours(arrived, load_id)
         with cached(with_even_blocks(ticks, ["symbol"], MESSAGE_ORDER)) as blocked:
             self._alerts.upsert(self._verdicts(blocked), load_id, delete_if=~F.col("is_alert"))
@@ -200,10 +218,16 @@ class JumpAlerts:
     def _with_neighbours(self, arrived: DataFrame, load_id: str) -> DataFrame:
         days = days_of(arrived)
         same_days = self._ticks.read(days).where(F.col(LOAD_ID) != load_id)
+        around = (
+            (F.col("days") == length) & F.col("span").isin({day // span for day in days})
+            for length, span in self._SPANS.items()
+        )
         other_days = (
-            self._day_ends.read()
-            .where(~F.col("day").isin(days))
-            .select("symbol", F.inline(F.array_distinct(F.array("first", "last"))))
+            self._ends.read()
+            .where(reduce(or_, around))
+            .select("symbol", F.inline(F.array("first", "last")))
+            .where(~day_number("msg_time").isin(days))
+            .distinct()
         )
         symbols = arrived.select("symbol").distinct()
         earlier = lookup(union_all([same_days, other_days]), symbols, ["symbol"], "left_semi")

@@ -25,6 +25,14 @@ _OUTCOMES = "batch_id BIGINT, load_id STRING, status STRING, error STRING, finis
 BatchWriter = Callable[[DataFrame, str], None]
 
 
+class PartlyWritten(Exception):
+    """A writer stored a batch except for ``rows``, so only those need to be kept."""
+
+    def __init__(self, message: str, rows: DataFrame):
+        super().__init__(message)
+        self.rows = rows
+
+
 @dataclass(frozen=True)
 class Stream:
     """How one stream runs and where it records its progress.
@@ -83,7 +91,8 @@ class Stream:
             self._report(batch_id, load_id, error)
             if self.dead_letters is None:
                 raise
-            self.dead_letters.append(batch, load_id)
+            unwritten = error.rows if isinstance(error, PartlyWritten) else batch
+            self.dead_letters.append(unwritten, load_id)
         else:
             self._report(batch_id, load_id, None)
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tapewire.deployment import Deployment
 from tapewire.plans.stores import loads, streams
+from tapewire.schemas import NEWS_TOPIC
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import FolderDocumentStore, export_sentiments
+from tapewire.streaming.ingest import document_writer
 from tests.builders import START, data_folder, frame, message
 from tests.compare import assert_rows, rows_of
 
@@ -32,7 +34,6 @@ def test_rows_come_back_unchanged_and_a_load_is_taken_once(spark, database):
         table = DatabaseTable(database, "prices", PRICES)
         table.append(frame(spark, PRICES, ODD_PRICES), load)
     assert_rows(table.read(), ODD_PRICES * 2)
-    assert_rows(table.read(split_by="price"), ODD_PRICES * 2)
 
 
 def test_a_failed_write_raises_and_leaves_no_rows(spark, database):
@@ -68,7 +69,7 @@ def test_the_price_stream_writes_to_the_configured_database(spark, tmp_path, dat
     data_dir = data_folder(tmp_path / "data", price_messages=[quote])
     streams.price_stream_store(spark, data_dir)
     as_user = replace(database, user="feeds", password="made-up")
-    assert_rows(as_user.read("stock_prices"), [("A", 2.0)])
+    assert_rows(as_user.read("stock_prices").select("symbol", "price"), [("A", 2.0)])
     assert "made-up" not in repr(as_user)
 
 
@@ -111,3 +112,68 @@ def test_a_writer_that_fails_fails_the_export(spark):
     labels = spark.range(3).select(F.col("id").cast("string").alias("headline"))
     with pytest.raises(PySparkException, match=r"refused \['headline', 'sentiment'\]"):
         export_sentiments(labels.withColumn("sentiment", F.lit("POSITIVE")), unreachable_store)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_stream_and_the_load_share_the_price_table(spark, tmp_path, order):
+    record = (1, "B", START.date(), None, None, None, 3.0, None, START)
+    tables = {"price_messages": [message(1, {"symbol": "A", "close": 2})], "quote_records": [record]}
+    folders = data_folder(tmp_path / "data", **tables), str(tmp_path / "work")
+    results = [job(spark, *folders) for job in (streams.jdbc_append, loads.price_database_append)[::order]]
+    assert_rows(results[-1].select("symbol", "price"), [("A", 2.0), ("B", 3.0)])
+
+
+def test_equal_prices_are_read_back_in_even_parts(spark, database):
+    table = DatabaseTable(database, "prices", PRICES)
+    table.append(spark.range(4000).withColumns({"symbol": F.lit("A"), "price": F.lit(1.0)}))
+    sizes = [size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 600
+
+
+def test_a_large_load_is_committed_in_parts_and_resumed_after_a_failure(spark, database):
+    table = DatabaseTable(database, "prices", PRICES)
+    table.rows_per_commit = 25
+    rows = spark.range(100).select(F.lit("A").alias("symbol"), F.col("id").alias("price"))
+    with database.transaction() as statement:
+        statement.executeUpdate('ALTER TABLE prices ADD CONSTRAINT few CHECK ("row_bucket" < 40000)')
+    with pytest.raises(Exception, match="check constraint"):
+        table.append(rows, "load")
+    assert 0 < table.read().count() < 100
+    with database.transaction() as statement:
+        statement.executeUpdate("ALTER TABLE prices DROP CONSTRAINT few")
+    table.append(rows, "load")
+    assert_rows(table.read(), [("A", float(price)) for price in range(100)])
+
+
+class ShortHeadlinesOnly(FolderDocumentStore):
+    def writer(self):
+        open_writer = super().writer()
+
+        @contextmanager
+        def open_checking_writer():
+            with open_writer() as put:
+
+                def checked_put(documents):
+                    if any(len(document["headline"]) > 3 for document in documents.values()):
+                        raise ValueError("too long")
+                    put(documents)
+
+                yield checked_put
+
+        return open_checking_writer
+
+
+def test_only_the_messages_of_refused_documents_are_kept_and_replayed(spark, tmp_path, folder):
+    titles = ["a", "b", "refused", "c", "refused"]
+    news = [message(n, {"title": title}, topic=NEWS_TOPIC) for n, title in enumerate(titles)]
+    folders = data_folder(tmp_path / "data", news_messages=news), folder.path
+    site = Deployment(spark, *folders, Settings(keep_failed_batches=True))
+    store, own_label = site.document_store(), lambda texts: ["MINE"] * len(texts)
+    both = streams.database_and_documents_run(spark, *folders, own_label, ShortHeadlinesOnly(store.folder))
+    assert_rows(both.select("headline", "sentiment"), [("a", "MINE"), ("b", "MINE"), ("c", "MINE")])
+    stream = site.message_stream(streams.SENTIMENT_DOCUMENTS)
+    assert_rows(stream.dead_letters.read().select("msg_offset"), [(2,), (4,)])
+    assert_rows(stream.outcomes().select("status"), [("failed",)])
+    stream.replay_dead_letters(document_writer(store, site.classifier(own_label)))
+    counts = streams.market_streams_run(spark, *folders, own_label, store)
+    assert_rows(counts, [("stock_news_sentiment", "MINE", 4)])

@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
-import random
 import re
 
 import pytest
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewire.operators.grouping import lookup, with_group_totals
 from tapewire.plans import all_jobs
-from tests.builders import data_folder, land, message
+from tests.builders import data_folder, message
 
 JOBS = all_jobs()
 
@@ -40,17 +39,13 @@ def test_json_is_parsed_once_per_scan_despite_filters(planned, name):
     assert plan.count("parseJson") == plan.count("FileScan")
 
 
-@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (64, False)])
-def test_json_is_shuffled_only_if_its_files_are_too_few(spark, tmp_path, files, is_shuffled):
-    if spark.sparkContext.defaultParallelism < 3:
-        pytest.skip("One task occupies a fair share of so few cores.")
-    noise = random.Random(1)
-    for _ in range(files):
-        rows = [message(n, noise.randbytes(1024)) for n in range(1024 // files)]
-        land(tmp_path, "price_messages", rows)
-    decoded = JOBS["price_decode"](spark, str(tmp_path))
-    assert ("Exchange" in plan_of(decoded)) == is_shuffled
-    assert "Exchange" not in plan_of(JOBS["topic_merge"](spark, data_folder(tmp_path)))
+@pytest.mark.parametrize("tasks", [None, "4"])
+def test_json_is_shuffled_only_if_the_setting_asks_for_it(spark, tmp_path, configured, tasks):
+    configured({"spark.tapewire.parse_tasks": tasks} if tasks else {})
+    data_dir = data_folder(tmp_path, price_messages=[message(n, b"{}") for n in range(1024)])
+    decoded = JOBS["price_decode"](spark, data_dir)
+    assert ("Exchange" in plan_of(decoded)) == bool(tasks)
+    assert "Exchange" not in plan_of(JOBS["topic_merge"](spark, data_dir))
     assert decoded.count() == 1024
 
 

@@ -36,9 +36,10 @@ def record(number: int, title: str | None, url: str | None = None) -> tuple:
     return number, title, None, at(hours=number), url, START
 
 
-@pytest.mark.parametrize("inline_limit", [100, 2])
-def test_word_weights_inlined_or_joined(spark, inline_limit):
-    classifier = LexiconClassifier(frame(spark, "sentiment_terms", TERMS), inline_limit)
+@pytest.mark.parametrize("unused_terms", [0, 50_000])
+def test_word_weights_of_any_number(spark, unused_terms):
+    terms = TERMS + [(f"unused{number}", number % 3) for number in range(unused_terms)]
+    classifier = LexiconClassifier(frame(spark, "sentiment_terms", terms))
     texts = frame(spark, "text STRING", [(text,) for text in LABELLED] * 2)
     assert_rows(classifier.label(texts, "text"), list(LABELLED.items()) * 2)
 

@@ -90,7 +90,7 @@ def test_exact_medians(spark):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     values = frame(spark, "key STRING, value BIGINT", [*rows, ("only nulls", None)])
     expected = [(key, float(statistics.median(group))) for key, group in groups.items()]
-    assert_rows(sequences.exact_medians(values, ["key"], "value", block_width=8), expected)
+    assert_rows(sequences.exact_medians(values, ["key"], "value"), expected)
 
 
 def test_the_exponential_average_holds_over_decades_and_outliers(spark):

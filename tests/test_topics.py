@@ -79,7 +79,7 @@ def test_a_second_ingest_publishes_only_new_replies(spark, tmp_path):
     assert_rows(rejects, [(2, "bad_field")])
 
 
-def test_a_late_row_of_a_poll_is_published_only_if_it_is_new_and_leads(spark, tmp_path):
+def test_a_row_that_lands_after_its_list_was_sent_is_set_aside(spark, tmp_path):
     data, work = tmp_path / "data", tmp_path / "work"
     data_dir = data_folder(data)
 
@@ -94,7 +94,9 @@ def test_a_late_row_of_a_poll_is_published_only_if_it_is_new_and_leads(spark, tm
     lose_last_commit(work)
     assert published_after((1, 8), (1, 3), (2, 9)) == on_time
     assert published_after() == on_time
-    assert published_after((1, 1), (2, 8), (3, 7)) == sorted([*on_time, (1, 1), (2, 8), (3, 7)])
+    assert published_after((1, 1), (2, 8), (3, 7)) == [*on_time, (3, 7)]
+    late = spark.read.parquet(f"{work}/tables/leading_posts/late").select("listing_id", "hot_rank")
+    assert_rows(late, [(1, 1), (1, 8), (2, 8)])
 
 
 def test_positions_are_unique_and_rise_from_load_to_load(spark, folder):
