@@ -30,19 +30,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     length are encoded whole, in time that is near linear even without a single space. Each row
     is encoded on its own, repeated or not. Existing columns of these two names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, Pretokenizer()))
-
-    def start():
-        encoder = Encoder(*shared.value)
-
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = encoder.encode(Ragged.of_bytes(texts))
-            return [ids.to_lists(), _token_offsets(ids, encoder.vocabulary).to_lists()]
+    return _encoded(documents, vocabulary, text, and_back=False)
 
-        return compute
 
-    added = "ids array<int>, offsets array<int>"
-    return with_computed_columns(as_text(documents, text), [text], added, start)
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two that both hold memory."""
+    return _encoded(documents, vocabulary, text, and_back=True)
 
 
 def decode(
@@ -56,21 +49,42 @@ def decode(
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def compute(id_lists: pa.Array, offset_lists: pa.Array | None = None) -> list[pa.Array]:
-        tokens, given = shared.value.tokens, Ragged.of_lists(id_lists)
-        known = (given.values >= 0) & (given.values < tokens.rows)
-        usable = Ragged(np.where(known, given.values, 0).astype(np.int32), given.offsets)
-        sound = given.where(~known).lengths == 0
-        if offset_lists is not None:
-            sound &= _equal_rows(Ragged.of_lists(offset_lists), _token_offsets(usable, shared.value))
-        spelt = tokens.take(usable.values)
-        decoded = Ragged(spelt.values, spelt.offsets[usable.offsets]).to_binary()
-        return [decoded.take(pa.array(np.arange(given.rows), mask=~sound))]
+    def compute(*lists: pa.Array) -> list[pa.Array]:
+        return [_decoded(shared.value, *map(Ragged.of_lists, lists))]
 
     inputs = [ids, offsets] if offsets else [ids]
     return with_computed_columns(encoded, inputs, "decoded binary", lambda: compute)
 
 
+def _encoded(documents: DataFrame, vocabulary: Vocabulary, text: str, and_back: bool) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, Pretokenizer()))
+
+    def start():
+        encoder = Encoder(*shared.value)
+
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            ids = encoder.encode(Ragged.of_bytes(texts))
+            offsets = _token_offsets(ids, encoder.vocabulary)
+            decoded = [_decoded(encoder.vocabulary, ids, offsets)] if and_back else []
+            return [ids.to_lists(), offsets.to_lists(), *decoded]
+
+        return compute
+
+    added = "ids array<int>, offsets array<int>" + (", decoded binary" if and_back else "")
+    return with_computed_columns(as_text(documents, text), [text], added, start)
+
+
+def _decoded(vocabulary: Vocabulary, ids: Ragged, offsets: Ragged | None = None) -> pa.Array:
+    known = (ids.values >= 0) & (ids.values < vocabulary.tokens.rows)
+    usable = Ragged(np.where(known, ids.values, 0).astype(np.int32), ids.offsets)
+    sound = ids.where(~known).lengths == 0
+    if offsets is not None:
+        sound &= _equal_rows(offsets, _token_offsets(usable, vocabulary))
+    spelt = vocabulary.tokens.take(usable.values)
+    decoded = Ragged(spelt.values, spelt.offsets[usable.offsets]).to_binary()
+    return decoded.take(pa.array(np.arange(ids.rows), mask=~sound))
+
+
 def _token_offsets(ids: Ragged, vocabulary: Vocabulary) -> Ragged:
     starts = offsets_of(vocabulary.tokens.lengths.take(ids.values))
     within_text = starts[:-1] - np.repeat(starts[ids.offsets[:-1]], ids.lengths)

@@ -57,8 +57,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document: its token count, and digests of its ids and bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
