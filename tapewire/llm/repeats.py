@@ -236,7 +236,7 @@ class _Passes:
 
         order = np.lexsort((starts.values, blocks, ids))
         starts, windows, blocks, ids = (c[order] for c in (starts.values, windows, blocks, ids))
-        late = self._late(self.search.groups(passages.take(order)), np.repeat(ids, windows))
+        late = self._late(self._groups(passages.take(order), windows), np.repeat(ids, windows))
 
         offsets = offsets_of(windows)
         first, stop = marked_runs(late, offsets)
@@ -263,6 +263,14 @@ class _Passes:
         """The same order in every pass, so that a position in the block names a token."""
         return block.sort_by([(self.key, "ascending"), (self.text, "ascending")])
 
+    def _groups(self, passages: Ragged, windows: np.ndarray) -> np.ndarray:
+        """The group of every window. A passage that several blocks sent is worked on once."""
+        encoded = passages.to_binary().dictionary_encode()
+        distinct, codes = Ragged.of_bytes(encoded.dictionary), encoded.indices.to_numpy()
+        distinct_windows = np.zeros(distinct.rows, np.int64)
+        distinct_windows[codes] = windows
+        return self.search.groups(distinct)[ranges(offsets_of(distinct_windows)[codes], windows)]
+
     def _late(self, groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Which items have an earlier one in their group. The items come in corpus order."""
         places = np.arange(len(groups))
