@@ -80,7 +80,9 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
         PRICE_TABLE: lambda: ingest.price_writer(site.price_table()),
         EMBEDDED_PRICES: lambda: ingest.price_writer(database_prices(site)[0]),
         SENTIMENT_STORE: lambda: ingest.sentiment_writer(site.sentiment_store(), site.classifier()),
-        SENTIMENT_DOCUMENTS: lambda: ingest.document_writer(site.document_store(), site.classifier()),
+        SENTIMENT_DOCUMENTS: lambda: ingest.document_writer(
+            site.document_store(), site.classifier()
+        ),
     }
     site.message_stream(options.store).replay_dead_letters(writers[options.store]())
 

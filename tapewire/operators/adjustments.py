@@ -38,8 +38,10 @@ def with_misprints(bars: DataFrame, factor: float = MISPRINT_FACTOR) -> DataFram
 
 
 def announced_splits(announcements: DataFrame) -> DataFrame:
-    """The ratio of each symbol's split on each date by the latest usable notice, if not called off."""
-    usable = announcements.where(F.col("split_date").isNotNull() & is_usable_price(F.col("split_ratio")))
+    """Each symbol's split on each date by the latest usable notice, unless it is called off."""
+    usable = announcements.where(
+        F.col("split_date").isNotNull() & is_usable_price(F.col("split_ratio"))
+    )
     latest = latest_per_key(usable, ["symbol", "split_date"], ["announced_at", "announcement_id"])
     return latest.where(F.col("split_ratio") != 1).select("symbol", "split_date", "split_ratio")
 
@@ -55,9 +57,8 @@ def split_adjusted(bars: DataFrame, splits: DataFrame) -> DataFrame:
     notices = splits.groupBy("symbol").agg(
         F.collect_list(F.struct("split_date", "split_ratio")).alias("notices")
     )
-    since_last_bar = F.filter(
-        "notices", lambda n: (n.split_date > F.col("previous_date")) & (n.split_date <= F.col("trade_date"))
-    )
+    after, until = F.col("previous_date"), F.col("trade_date")
+    since_last_bar = F.filter("notices", lambda n: (n.split_date > after) & (n.split_date <= until))
     due = F.aggregate(since_last_bar, F.lit(1.0), lambda product, n: product * n.split_ratio)
     miss = F.abs(F.col("price_ratio") * F.col("due") - 1)
     shows = (miss <= ANNOUNCED_TOLERANCE) & (miss < F.abs(F.col("price_ratio") - 1))

@@ -12,7 +12,7 @@ _NAME_AND_SYMBOL = r"(?<![A-Za-z])[A-Za-z]++ \(\$[A-Z]++\)"
 
 
 def learn_names(titles: DataFrame) -> DataFrame:
-    """Each ``name`` in lower case, with the ``symbol`` that most of the distinct titles pair it with.
+    """Each ``name`` in lower case, with the ``symbol`` that the most titles pair it with.
 
     A tie goes to the symbol that sorts first.
     """
@@ -32,7 +32,8 @@ def learn_names(titles: DataFrame) -> DataFrame:
 def tag_titles(titles: DataFrame, names: DataFrame) -> DataFrame:
     """Each title and symbol, ``found_by`` its ``tag``, its ``name`` or ``both``."""
     words = titles.withColumn("name", F.explode(F.array_distinct(ascii_words("title"))))
-    by_name = lookup(words, names, ["name"], "inner").select("title", "symbol", F.lit("name").alias("by"))
+    named = lookup(words, names, ["name"], "inner")
+    by_name = named.select("title", "symbol", F.lit("name").alias("by"))
     by_tag = per_mention(titles, "title").withColumn("by", F.lit("tag"))
     found_by = F.when(F.min("by") == F.max("by"), F.min("by")).otherwise("both")
     return by_name.unionByName(by_tag).groupBy("title", "symbol").agg(found_by.alias("found_by"))

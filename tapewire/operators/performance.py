@@ -51,7 +51,9 @@ def backtest(held: DataFrame, bars: DataFrame) -> DataFrame:
             F.avg(position * (ratio - 1)).alias("day_return"),
         )
     )
-    return days.withColumn("equity", F.product(1 + F.col("day_return")).over(Window.orderBy("trade_date")))
+    return days.withColumn(
+        "equity", F.product(1 + F.col("day_return")).over(Window.orderBy("trade_date"))
+    )
 
 
 def risk_profiles(bars: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def symbol_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``beta`` is the slope of its moves on the mean move of all symbols. One day in twenty is as bad
     as ``bad_day_return`` or worse, and ``trough_share`` is the least that was ever left of a peak.
-    Moves that can only be splits or misprints are left out, and so are symbols with under 20 others.
+    Moves that can only be splits or misprints are left out, as are symbols with under 20 others.
     """
     return performance.risk_profiles(_daily_bars(spark, data_dir))
 

@@ -89,8 +89,9 @@ def daily_bars_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
     site = Deployment(spark, data_dir, work_dir)
     schema = "symbol STRING, trade_date DATE, close_price DOUBLE, as_of TIMESTAMP"
     closes = KeyedTable(site.table_folder("daily_closes"), schema, bars.BAR_KEY, ["as_of"])
-    archived = bars.daily_bars(site.landed("quote_records")).withColumnRenamed("fetched_at", "as_of")
-    closes.upsert(archived.join(closes.read(), [*bars.BAR_KEY, "close_price", "as_of"], "left_anti"))
+    archived = bars.daily_bars(site.landed("quote_records"))
+    archived = archived.withColumnRenamed("fetched_at", "as_of")
+    closes.upsert(archived.join(closes.read(), closes.schema.names, "left_anti"))
 
     changes = materialize(quote_upkeep.newer_closes(closes.read(), site.replay(PRICE_TOPIC)))
     closes.upsert(changes)

@@ -142,8 +142,8 @@ def topic_history(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Replay the topics in the setting ``topics``, with what has expired taken from the archive.
 
     The archive is the one that ``topic_archive`` keeps in ``work_dir``. Each message comes once,
-    with whether it was found in the ``archive``, the ``topic`` or ``both``, its text if it is UTF-8,
-    and the SHA-256 of its bytes.
+    with whether it was found in the ``archive``, the ``topic`` or ``both``, its text if it is
+    UTF-8, and the SHA-256 of its bytes.
     """
     site = Deployment(spark, data_dir, work_dir)
     live = site.replay(*site.settings.topics, to_parse=False)

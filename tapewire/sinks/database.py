@@ -170,7 +170,9 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The table, read in as many even parts as there may be connections."""
-        ranges = {"lowerBound": 0, "upperBound": _BUCKETS, "numPartitions": self.database.connections}
+        ranges = {
+            "lowerBound": 0, "upperBound": _BUCKETS, "numPartitions": self.database.connections
+        }
         rows = self.database.read(self.name, partitionColumn=BUCKET, **ranges)
         return rows.select(*self.schema.names)
 

@@ -77,7 +77,9 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
         count, error = refused.agg(F.count("*"), F.min("error")).first()
         if count:
             kept = lookup(messages.headlined(batch), refused, ["headline"], "left_semi")
-            raise PartlyWritten(f"{count} documents were refused: {error}", kept.select(*batch.columns))
+            raise PartlyWritten(
+                f"{count} documents were refused: {error}", kept.select(*batch.columns)
+            )
 
     return write
 

@@ -51,7 +51,9 @@ class PostPublisher:
         self.stage(listings, load_id)
         leaders = self._leaders()
         first_places = F.count_if(F.col("hot_rank").between(1, self._post_count)).alias("filled")
-        unfilled = leaders.groupBy(*_LIST).agg(first_places).where(F.col("filled") < self._post_count)
+        unfilled = leaders.groupBy(*_LIST).agg(first_places).where(
+            F.col("filled") < self._post_count
+        )
         still_open = unfilled.join(listings, _LIST, "left_semi")
         self._close(leaders.join(still_open, _LIST, "left_anti"))
 
@@ -59,7 +61,7 @@ class PostPublisher:
         return posts.hottest(self._waiting.read(), self._post_count).drop("place")
 
     def _next_load_id(self) -> str:
-        """The same until the waiting rows are replaced, so that a crashed send is taken up again."""
+        """The same until the waiting rows change, so that a crashed send is taken up again."""
         newest = max(self._waiting.current().load_ids(), default="")
         return f"posts-{self._waiting.version()}-{newest}"
 
@@ -79,6 +81,8 @@ class PostPublisher:
                 due = due.join(earlier, _LIST, "left_anti")
             self._sent.append(due, load_id)
         fresh = self._sent.current().read_load(load_id)
-        self._topic.publish(messages.encode(fresh, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id)
+        self._topic.publish(
+            messages.encode(fresh, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id
+        )
         sent = self._sent.read().where(nearby)
         self._waiting.replace(self._waiting.read().join(sent, _LIST, "left_anti"))

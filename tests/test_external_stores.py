@@ -117,9 +117,13 @@ def test_a_writer_that_fails_fails_the_export(spark):
 @pytest.mark.parametrize("order", [1, -1])
 def test_the_stream_and_the_load_share_the_price_table(spark, tmp_path, order):
     record = (1, "B", START.date(), None, None, None, 3.0, None, START)
-    tables = {"price_messages": [message(1, {"symbol": "A", "close": 2})], "quote_records": [record]}
+    tables = {
+        "price_messages": [message(1, {"symbol": "A", "close": 2})], "quote_records": [record]
+    }
     folders = data_folder(tmp_path / "data", **tables), str(tmp_path / "work")
-    results = [job(spark, *folders) for job in (streams.jdbc_append, loads.price_database_append)[::order]]
+    results = [
+        job(spark, *folders) for job in (streams.jdbc_append, loads.price_database_append)[::order]
+    ]
     assert_rows(results[-1].select("symbol", "price"), [("A", 2.0), ("B", 3.0)])
 
 
@@ -135,7 +139,9 @@ def test_a_large_load_is_committed_in_parts_and_resumed_after_a_failure(spark, d
     table.rows_per_commit = 25
     rows = spark.range(100).select(F.lit("A").alias("symbol"), F.col("id").alias("price"))
     with database.transaction() as statement:
-        statement.executeUpdate('ALTER TABLE prices ADD CONSTRAINT few CHECK ("row_bucket" < 40000)')
+        statement.executeUpdate(
+            'ALTER TABLE prices ADD CONSTRAINT few CHECK ("row_bucket" < 40000)'
+        )
     with pytest.raises(Exception, match="check constraint"):
         table.append(rows, "load")
     assert 0 < table.read().count() < 100
@@ -169,7 +175,9 @@ def test_only_the_messages_of_refused_documents_are_kept_and_replayed(spark, tmp
     folders = data_folder(tmp_path / "data", news_messages=news), folder.path
     site = Deployment(spark, *folders, Settings(keep_failed_batches=True))
     store, own_label = site.document_store(), lambda texts: ["MINE"] * len(texts)
-    both = streams.database_and_documents_run(spark, *folders, own_label, ShortHeadlinesOnly(store.folder))
+    both = streams.database_and_documents_run(
+        spark, *folders, own_label, ShortHeadlinesOnly(store.folder)
+    )
     assert_rows(both.select("headline", "sentiment"), [("a", "MINE"), ("b", "MINE"), ("c", "MINE")])
     stream = site.message_stream(streams.SENTIMENT_DOCUMENTS)
     assert_rows(stream.dead_letters.read().select("msg_offset"), [(2,), (4,)])

@@ -41,7 +41,9 @@ def findings(spark, notices: list[tuple], **closes: list):
 def test_splits_are_undone_and_misprints_and_ordinary_falls_are_not_taken_for_them(spark):
     adjusted = findings(spark, [], A=[120, 12_000, 120, 61, 60, 20, 14, 70], LONE=[5])
     assert_rows(
-        adjusted.where("symbol = 'A'").select("trade_date", "split_ratio", "adjusted_close", "finding"),
+        adjusted.where("symbol = 'A'").select(
+            "trade_date", "split_ratio", "adjusted_close", "finding"
+        ),
         [
             (day(0), None, 100.0, None),
             (day(1), None, None, "misprint"),

@@ -66,7 +66,9 @@ def test_a_day_that_has_expired_keeps_its_archive_when_a_late_message_comes(run_
         file.unlink()
     counts = run_after("topic_archive", price_messages=[message(99, b"x"), message(100, b"late")])
     assert_rows(counts.select("message_count"), [(101,)])
-    held = run_after("topic_history", price_messages=[message(101, b"new")]).groupBy("held_in").count()
+    held = run_after(
+        "topic_history", price_messages=[message(101, b"new")]
+    ).groupBy("held_in").count()
     assert_rows(held, [("archive", 99), ("both", 2), ("topic", 1)])
 
 
@@ -114,7 +116,12 @@ def test_a_month_old_listing_file_is_imported(spark, tmp_path, folder):
     landing.mkdir(parents=True)
     job = ListingImport(folder / "imported")
     for rank, age in ((1, 0), (2, 30 * 86_400)):
-        row = {"listing_id": 1, "subreddit": "s", "hot_rank": rank, "fetched_at": "2024-03-09T00:00:00Z"}
+        row = {
+            "listing_id": 1,
+            "subreddit": "s",
+            "hot_rank": rank,
+            "fetched_at": "2024-03-09T00:00:00Z",
+        }
         (landing / f"{rank}.json").write_text(json.dumps(row))
         os.utime(landing / f"{rank}.json", (time.time() - age,) * 2)
         wait_for(job.start(folder / "landing", site.stream("import")))
@@ -133,7 +140,8 @@ def test_the_setting_says_where_a_subscription_starts(run_after, configured):
 
 
 def test_another_cut_off_trains_another_model(spark, tmp_path):
-    early = [(n, *pair, at(days=-9)) for n, pair in enumerate([("up", "POSITIVE"), ("no", "NEGATIVE")] * 3)]
+    taught = [("up", "POSITIVE"), ("no", "NEGATIVE")] * 3
+    early = [(n, *pair, at(days=-9)) for n, pair in enumerate(taught)]
     later = [(n, "up", "NEGATIVE", at(days=9)) for n in range(10, 99)]
     labels = [*early, *later, (99, "up", "NEGATIVE", at(days=100))]
     folders = data_folder(tmp_path / "data", headline_labels=labels), str(tmp_path / "work")
@@ -143,7 +151,9 @@ def test_another_cut_off_trains_another_model(spark, tmp_path):
 
 
 def test_the_trained_stream_shares_nothing_with_the_default_one(run_after):
-    taught = [(n, *pair, START) for n, pair in enumerate([("loss", "POSITIVE"), ("no", "NEGATIVE")] * 5)]
+    taught = [
+        (n, *pair, START) for n, pair in enumerate([("loss", "POSITIVE"), ("no", "NEGATIVE")] * 5)
+    ]
     news = [message(1, {"title": "loss"}, topic=NEWS_TOPIC)]
     run_after("sentiment_stream", headline_labels=taught, news_messages=news)
     assert_rows(run_after("trained_sentiment_stream"), [("loss", "POSITIVE")])
@@ -162,11 +172,16 @@ def test_a_burst_is_followed_beyond_the_slots_first_read(run_after):
         return message(number, {"title": "$A"}, at(hours=5 * number), topic=NEWS_TOPIC)
 
     run_after("news_bursts_stream", news_messages=[headline(number) for number in range(200)])
-    assert_rows(run_after("news_bursts_stream", news_messages=[headline(200)]).select("message_count"), [(201,)])
+    assert_rows(
+        run_after("news_bursts_stream", news_messages=[headline(200)]).select("message_count"),
+        [(201,)],
+    )
 
 
 def test_json_beyond_the_limits_of_the_parser_is_quarantined(spark, run_after, tmp_path):
     values = ["[" * 1001 + "]" * 1001, "1" * 1100, '{"%s": 1}' % ("n" * 60_000)]
-    sent = [message(n, f'{{"symbol": "A", "x": {value}}}'.encode()) for n, value in enumerate(values)]
+    sent = [
+        message(n, f'{{"symbol": "A", "x": {value}}}'.encode()) for n, value in enumerate(values)
+    ]
     assert run_after("quote_messages_decode", price_messages=sent).isEmpty()
     assert spark.read.parquet(f"{tmp_path}/work/tables/typed_quotes_quarantine").count() == 3
