@@ -57,30 +57,34 @@ def train(
     text: str = "text",
     language: str = "lang",
     per_language: int = 1000,
-    max_examples: int = 50_000,
+    max_languages: int = 200,
     units: int = 16,
     steps: int = 400,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit the network on a bounded sample of the rows that have a language and a letter.
 
-    The sample is one excerpt of up to 1024 bytes from each of ``per_language`` texts of every
-    language, and at most ``max_examples`` in all. Texts are chosen by their hashes, so the model
-    does not depend on partitioning, and copies count once. With no such row, the model knows no
-    language and calls everything undetermined.
+    The sample is one excerpt of up to 1024 bytes from each of at most ``per_language`` texts, for
+    each of the ``max_languages`` most frequent languages. Texts are chosen by their hashes, so the
+    model does not depend on partitioning, and copies count once. With no such row, the model knows
+    no language and calls everything undetermined.
     """
     rows = labelled.select(
         F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")
-    )
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
-    excerpt = F.col("text").cast("binary").substr(start.cast("int"), F.lit(_EXCERPT_BYTES))
-    excerpts = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "language", draw.alias("draw"), excerpt.alias("excerpt")
-    )
-    chosen = top_per_group(excerpts, ["language"], ["draw"], per_language)
-    chosen = chosen.dropDuplicates(["language", "draw"]).orderBy("place", "draw", "language")
-    sample = chosen.limit(max_examples).toArrow()
+    ).dropna()
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    sizes = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "language").limit(max_languages)
+    # Thinning first keeps a large language from sending all its rows to the task that ranks them.
+    is_drawn = F.pmod("draw", F.greatest(F.floor(F.col("texts") / per_language), F.lit(1))) == 0
+    places = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64("draw"), places) + 1).cast("int")
+    excerpt = F.col("text").cast("binary").substr(start, F.lit(_EXCERPT_BYTES)).alias("excerpt")
+    drawn = rows.join(F.broadcast(sizes), "language").where(is_drawn)
+    drawn = drawn.select("language", "draw", excerpt).distinct()
+    chosen = top_per_group(drawn, ["language"], ["draw"], per_language)
+    sample = chosen.toArrow().sort_by([("language", "ascending"), ("draw", "ascending")])
 
     languages, labels = np.unique(sample["language"].to_pylist(), return_inverse=True)
     chance = np.random.default_rng(seed)
@@ -107,7 +111,9 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
         found = characters(texts.values, texts.offsets, classes)
         letters = np.diff(np.searchsorted(found.positions[found.classes == LETTER], texts.offsets))
         pooled = model.pooled(texts)
-        names = np.where(letters > 0, np.array(model.languages)[pooled.argmax(axis=1)], UNDETERMINED)
+        names = np.where(
+            letters > 0, np.array(model.languages)[pooled.argmax(axis=1)], UNDETERMINED
+        )
         return [names.tolist(), np.where(letters > 0, pooled.max(axis=1).clip(0, 1), 0.0)]
 
     added = "lang_pred string, score double"
