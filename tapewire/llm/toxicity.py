@@ -24,7 +24,7 @@ from tapewire.llm.arrays import Ragged, gram_hashes, mix, run_offsets
 from tapewire.llm.characters import NUMBER, characters, class_table
 from tapewire.llm.frames import Output, as_text, passing_scratch, slices, with_computed_columns
 from tapewire.llm.words import Words
-from tapewire.operators.grouping import union_all
+from tapewire.operators.grouping import lookup, union_all
 
 _STEM_LENGTH = 4
 _CONTEXT_WORDS = 5
@@ -237,9 +237,7 @@ def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int)
     own_or_inherited = F.when(
         F.col("clean") > F.col("toxic"), F.coalesce("log_odds", F.lit(0.0))
     ).otherwise(F.greatest("log_odds", "inherited"))
-    words = words.join(inherited, "stem", "left").where(
-        F.coalesce("log_odds", "inherited").isNotNull()
-    )
+    words = lookup(words, inherited, ["stem"]).where(F.coalesce("log_odds", "inherited").isNotNull())
     terms = union_all([words.select("term", "toxic", own_or_inherited.alias("log_odds")), stems])
     return terms.orderBy(F.desc("toxic"), "term", "stem").limit(limit).collect()
 
