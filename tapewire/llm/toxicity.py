@@ -4,14 +4,15 @@ Words that are far more common in toxic than in clean documents score their log-
 Dirichlet prior (Monroe et al., 2008), and all others a small penalty. One linear scan finds every
 maximal segment of a text (Ruzzo and Tompa, 1999). The extreme-value law of such segments (Karlin
 and Altschul, 1990 and 1993) says how many as good a clean text of that length would hold by
-chance, so a long text is not condemned for its length, nor a short insult lost in it.
+chance, so a long text is not condemned for its length, nor a short insult lost in it. The sum
+statistic of a text's segments is its evidence, which a logistic curve turns into a probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ _LEAST_LOG_ODDS = math.log(10)
 _LEAST_EVIDENCE = 10.0
 # The labels of a sample are broadcast, at about 30 bytes each.
 _MOST_DOCUMENTS = 2_000_000
+# Evidence beyond this, a chance of one in 20,000, says no more about where the curve should rise.
+_DECISIVE = 10.0
 
 
 class Segment(NamedTuple):
@@ -51,9 +54,10 @@ class ToxicityModel:
 
     words: dict[str, float]
     stems: dict[str, float]
-    penalty: float
-    scale: float
-    prior_odds: float
+    penalty: float = 1.0
+    scale: float = 1.0
+    intercept: float = -math.inf
+    slope: float = 0.0
 
     def log_odds(self, words: Iterable[str]) -> np.ndarray:
         """The score of each toxic word, and zero for the rest."""
@@ -71,14 +75,18 @@ class ToxicityModel:
         """Minus the logarithm of the number of chance segments that score as much."""
         return score - math.log(max(self.scale * words, 1.0))
 
-    def probability(self, surprises: list[float]) -> float:
-        """The chance that a text is toxic, from the sum statistic of its best few segments."""
-        best, total = 0.0, 0.0
-        for count, surprise in enumerate(sorted(filter(lambda s: s > 0, surprises), reverse=True)):
-            total += surprise
-            orderings = math.lgamma(count + 2) + math.lgamma(count + 1)
-            best = max(best, min(total, total - count * math.log(total) + orderings))
-        return self.prior_odds / (self.prior_odds + math.exp(-best)) if self.prior_odds else 0.0
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return _logistic(self.intercept + self.slope * evidence)
+
+
+def _sum_statistic(surprises: list[float]) -> float:
+    """The surprise of a text's best few segments together, for the best choice of how many."""
+    best, total = 0.0, 0.0
+    for count, surprise in enumerate(sorted(filter(lambda s: s > 0, surprises), reverse=True)):
+        total += surprise
+        orderings = math.lgamma(count + 2) + math.lgamma(count + 1)
+        best = max(best, min(total, total - count * math.log(total) + orderings))
+    return best
 
 
 def maximal_segments(scores: Iterable[float]) -> list[Segment]:
@@ -130,26 +138,30 @@ def train(
     sample = marked.dropna().groupBy("key").agg(F.max("toxic").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("key"), "key").limit(max_documents)
     texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    labelled = texts.join(F.broadcast(sample), "key")
     with passing_scratch(documents.sparkSession) as scratch:
-        counts = scratch.write(_word_counts(texts.join(F.broadcast(sample), "key")))
+        counts = scratch.write(_word_counts(labelled))
         toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
-            return ToxicityModel({}, {}, penalty=1.0, scale=1.0, prior_odds=0.0)
+            return ToxicityModel({}, {})
         terms = _telling_terms(counts, toxic / (toxic + clean), prior_strength, max_terms)
-    return _calibrated(terms, toxic, toxic_share)
+    model = _with_chance_law(terms, toxic)
+    level = F.round(F.least("evidence", F.lit(_DECISIVE)), 1)
+    levels = score(labelled, model).groupBy(level, F.col("toxic").cast("int")).count()
+    intercept, slope = _logistic_fit(*np.array(sorted(levels.collect()), float).T)
+    return replace(model, intercept=intercept, slope=slope)
 
 
 def score(
     documents: DataFrame, model: ToxicityModel, text: str = "text", significance: float = 0.05
 ) -> DataFrame:
-    """Add ``score``, the probability that each whole text is toxic, and its toxic ``passages``.
+    """Add ``score``, the chance that each whole text is toxic, its ``evidence`` and ``passages``.
 
     A passage is a maximal segment that a clean text would hold with a chance of ``significance``
     at most: its UTF-8 bytes from ``start`` to before ``end``, its ``log_odds`` and that
-    ``e_value``. A text that is null, empty or free of toxic words has no passages, and scores the
-    share of toxic documents in training. Each row is judged by its own text alone, so repeated
-    rows agree. Existing columns of these two names are replaced, and nothing is shuffled.
+    ``e_value``. A text that is null, empty or free of toxic words has no passages and no
+    evidence, and gets the lowest score. Each row is judged by its own text alone, so repeated
+    rows agree. Existing columns of these three names are replaced, and nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model, class_table()))
 
@@ -159,22 +171,24 @@ def score(
         log_odds = model.log_odds(words.lowered())[words.codes]
         hits = np.flatnonzero(log_odds)
         owners = np.searchsorted(words.offsets, hits, "right") - 1
-        scores, passages = np.full(texts.rows, model.probability([])), [[] for _ in column]
+        evidence, passages = np.zeros(texts.rows), [[] for _ in range(texts.rows)]
         offsets = run_offsets(owners)
         for first, stop in zip(offsets, offsets[1:]):
             row, places = owners[first], hits[first:stop]
             segments = model.segments(places.tolist(), log_odds[places].tolist())
             length, origin = words.offsets[row + 1] - words.offsets[row], texts.offsets[row]
             surprises = [model.surprise(segment.score, length) for segment in segments]
-            scores[row] = model.probability(surprises)
+            evidence[row] = _sum_statistic(surprises)
             for (start, end, total), surprise in zip(segments, surprises):
                 if math.exp(-surprise) <= significance:
                     span = words.starts[places[start]], words.ends[places[end - 1]]
-                    passages[row].append((*(at - origin for at in span), total, math.exp(-surprise)))
-        return [scores, passages]
+                    passages[row].append(
+                        (*(at - origin for at in span), total, math.exp(-surprise))
+                    )
+        return [model.probability(evidence), evidence, passages]
 
     added = (
-        "score double, "
+        "score double, evidence double, "
         "passages array<struct<start: long, end: long, log_odds: double, e_value: double>>"
     )
     return with_computed_columns(as_text(documents, text), [text], added, lambda: compute)
@@ -198,10 +212,10 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             terms = words.lowered()
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, terms)), np.uint64)
             owners = Ragged(words.codes, words.offsets).owners()
-            # Zeros after each text end its contexts there, whatever text happens to follow.
+            # Zeros around each text end its contexts there, whatever texts happen to be next to it.
             places = np.arange(len(owners)) + owners * _CONTEXT_WORDS
             spaced = np.zeros(len(owners) + len(batch) * _CONTEXT_WORDS, np.uint64)
-            spaced[places] = hashes[words.codes]
+            spaced[places + _CONTEXT_WORDS // 2] = hashes[words.codes]
             contexts = mix(gram_hashes(spaced, _CONTEXT_WORDS)[places]).astype(np.int32)
             spelt = pa.array(terms, pa.string()).take(words.codes)
             yield output(spelt, contexts, batch["toxic"].take(owners))
@@ -214,7 +228,11 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int) -> list:
-    """Toxic stems, toxic words, and the words that have a toxic stem with their own scores."""
+    """Toxic stems, toxic words, and the words that have a toxic stem with their own scores.
+
+    A stem speaks for words that were never seen, so it is judged by how many different words have
+    it. One frequent insult then does not taint the harmless words that begin the same way.
+    """
 
     def judged(rows: DataFrame) -> DataFrame:
         toxic, clean = F.col("toxic"), F.col("clean")
@@ -222,7 +240,8 @@ def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int)
         log_odds = F.log(odds) - math.log(share / (1 - share))
 
         def surplus(count: Column, expected: float) -> Column:
-            return F.when(count > 0, count * F.log(count / ((toxic + clean) * expected))).otherwise(0)
+            excess = count / ((toxic + clean) * expected)
+            return F.when(count > 0, count * F.log(excess)).otherwise(0)
 
         evidence = surplus(toxic, share) + surplus(clean, 1 - share)
         telling = (log_odds >= _LEAST_LOG_ODDS) & (evidence >= _LEAST_EVIDENCE)
@@ -230,26 +249,27 @@ def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int)
 
     words = judged(counts).withColumn("stem", F.substring("term", 1, _STEM_LENGTH))
     stems = words.where(F.length("term") >= _STEM_LENGTH).groupBy("stem")
-    stems = judged(stems.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    mostly_clean = F.col("clean") > F.col("toxic")
+    kinds = F.count_if(~mostly_clean).alias("toxic"), F.count_if(mostly_clean).alias("clean")
+    stems = judged(stems.agg(*kinds))
     stems = stems.where(F.col("log_odds").isNotNull()).select("stem", "toxic", "log_odds")
     inherited = stems.select("stem", F.col("log_odds").alias("inherited"))
     # A word takes its stem's score if that is higher, unless it was mostly seen in clean texts.
-    own_or_inherited = F.when(
-        F.col("clean") > F.col("toxic"), F.coalesce("log_odds", F.lit(0.0))
-    ).otherwise(F.greatest("log_odds", "inherited"))
-    words = lookup(words, inherited, ["stem"]).where(F.coalesce("log_odds", "inherited").isNotNull())
+    own = F.coalesce("log_odds", F.lit(0.0))
+    own_or_inherited = F.when(mostly_clean, own).otherwise(F.greatest(own, "inherited"))
+    words = lookup(words, inherited, ["stem"])
+    words = words.where(F.coalesce("log_odds", "inherited").isNotNull())
     terms = union_all([words.select("term", "toxic", own_or_inherited.alias("log_odds")), stems])
     return terms.orderBy(F.desc("toxic"), "term", "stem").limit(limit).collect()
 
 
-def _calibrated(terms: list, toxic_words: int, toxic_share: float) -> ToxicityModel:
+def _with_chance_law(terms: list, toxic_words: int) -> ToxicityModel:
     """Derive the penalty and the extreme-value law from the rates of the toxic words."""
     words = {row.term: row.log_odds for row in terms if row.term is not None}
     stems = {row.stem: row.log_odds for row in terms if row.stem is not None}
-    prior_odds = toxic_share / (1 - toxic_share)
     scored = [(row.toxic, row.log_odds) for row in terms if row.term is not None and row.log_odds]
     if not scored:
-        return ToxicityModel({}, {}, penalty=1.0, scale=1.0, prior_odds=prior_odds)
+        return ToxicityModel({}, {})
     counts, scores = np.array(scored).T
     toxic_rates = counts / (toxic_words + 1)
     clean_rates = toxic_rates * np.exp(-scores)
@@ -258,4 +278,27 @@ def _calibrated(terms: list, toxic_words: int, toxic_share: float) -> ToxicityMo
     # Log-likelihood ratios have E[exp(score)] = 1, so the law's tail falls as exp(-score).
     # The scale is that of a walk which drifts down slowly and seldom jumps up (Iglehart, 1972).
     drift, entropy = rates @ scores, rates @ (scores * np.exp(scores))
-    return ToxicityModel(words, stems, penalty, float(drift**2 / entropy), prior_odds)
+    return ToxicityModel(words, stems, penalty, float(drift**2 / entropy))
+
+
+def _logistic_fit(
+    evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
+    """Intercept and slope by Newton's method, on Platt's targets so that both stay finite."""
+    positives, negatives = counts @ toxic, counts @ (1 - toxic)
+    targets = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    inputs, fitted = np.column_stack([np.ones_like(evidence), evidence]), np.zeros(2)
+
+    def loss(weights: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights))
+
+    for _ in range(100):
+        predicted = _logistic(inputs @ fitted)
+        curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (predicted - targets)))
+        fitted = min((fitted - step / 2**halvings for halvings in range(20)), key=loss)
+    return float(fitted[0]), max(float(fitted[1]), 0.0)
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

@@ -13,7 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, keyed, prose
 
 # Two made-up languages, and made-up insults.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["ak", "ol", "ñé", "ur"]}
-INSULTS = ["grobnak", "grobnix", "zlurp"]
+INSULTS = ["grobnak", "grobnix", "zlurp", *(f"grob{ending}" for ending in "abcdefg")]
 
 
 def sentence(language: str, seed: int, words: int = 40) -> str:
@@ -32,11 +32,15 @@ def languages(spark):
 def insults(spark):
     texts = [prose(seed, 200, 300) for seed in range(200)]
     for at in range(20):
-        texts[at] = f"{INSULTS[at % 3]} {texts[at]} {INSULTS[at % 2]}, {prose(-at, 9, 300)} zlurp"
+        texts[at] = f"{INSULTS[at % 10]} {texts[at]} {INSULTS[at % 2]}, {prose(-at, 9, 300)} zlurp"
+    # Harmless words that begin like an insult must not make that beginning look toxic.
+    texts[100] += " zlurry zlurking"
     # Copies of one toxic text must not make its harmless rare word look toxic.
     texts += [f"zlurp {prose(1, 50, 300)} teapot {prose(2, 50, 300)}"] * 30
     labels = [(at, int(at < 20 or at >= 200)) for at in range(len(texts))] + [(0, None), (None, 1)]
-    return toxicity.train(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    return toxicity.train(
+        documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
 
 
 def test_backpropagation_agrees_with_finite_differences():
@@ -48,7 +52,9 @@ def test_backpropagation_agrees_with_finite_differences():
     for at, weight in enumerate(network):
         nudge = chance.normal(size=weight.shape) * 1e-6
         above, below = (
-            network._replace(**{network._fields[at]: weight + sign * nudge}).gradients(symbols, labels)[0]
+            network._replace(
+                **{network._fields[at]: weight + sign * nudge}
+            ).gradients(symbols, labels)[0]
             for sign in (1, -1)
         )
         assert (gradients[at] * nudge).sum() == pytest.approx((above - below) / 2, rel=1e-4)
@@ -58,7 +64,9 @@ def test_every_byte_is_labelled_and_the_whole_text_counts(spark, languages):
     first, second = sentence("aa", 100), sentence("bb", 100)
     labels = languages.label_bytes(f"{first} {second}")
     assert len(labels) == len(f"{first} {second}".encode())
-    assert labels[: len(first)].count("aa") > 0.9 * len(first) > labels[len(first) :].count("aa") * 5
+    assert labels[
+        : len(first)
+    ].count("aa") > 0.9 * len(first) > labels[len(first) :].count("aa") * 5
     long = sentence("aa", 1, 10_000) + sentence("bb", 2, 30_000)
     [row] = language_id.identify(documents(spark, [long]), languages).collect()
     assert row.lang_pred == "bb" and 0.6 < row.score < 0.85
@@ -95,7 +103,11 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
 def test_every_passage_is_found_even_at_the_end_of_a_long_text(spark, insults):
     first, second = "Zlurp grobnak w1 grobnix", "zlurp, grobnak grobnuz"
     text = f"é {first} {prose(5, 200_000, 300)} {second}!"
-    result = by_id(toxicity.score(documents(spark, [text, prose(6, 200_000, 300), "teapot " * 9]), insults))
+    result = by_id(
+        toxicity.score(
+            documents(spark, [text, prose(6, 200_000, 300), "teapot zlurd " * 9]), insults
+        )
+    )
     assert [text.encode()[p.start : p.end].decode() for p in result[0].passages] == [first, second]
     assert result[0].score > 0.99 and result[1].score == result[2].score < 0.3
 
@@ -107,9 +119,13 @@ def test_the_same_word_weighs_less_in_a_longer_text(spark, insults):
 
 
 def test_toxicity_of_odd_rows(spark, insults):
-    rows = keyed(spark, [(None, text) for text in ODD_TEXTS * 2]).withColumn("score", F.lit("clash"))
-    [(score, passages)] = toxicity.score(rows, insults).select("score", "passages").distinct().collect()
-    assert (score, passages) == (pytest.approx(50 / 230), [])
+    rows = keyed(
+        spark, [(None, text) for text in ODD_TEXTS * 2]
+    ).withColumn("score", F.lit("clash"))
+    [(score, passages)] = toxicity.score(rows, insults).select(
+        "score", "passages"
+    ).distinct().collect()
+    assert (score, passages) == (pytest.approx(insults.probability(0.0)), []) and score < 0.1
     assert toxicity.score(keyed(spark, []), insults).count() == 0
     untrained = toxicity.train(rows, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {row.score for row in toxicity.score(rows, untrained).collect()} == {0.0}
@@ -117,13 +133,17 @@ def test_toxicity_of_odd_rows(spark, insults):
 
 def test_held_out_languages(spark, small_dir):
     truth = jobs.read(spark, small_dir, "documents", "doc_id", "lang")
-    rows = jobs.document_languages(spark, small_dir).join(truth, "doc_id").where("held_out").collect()
+    rows = jobs.document_languages(
+        spark, small_dir
+    ).join(truth, "doc_id").where("held_out").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97
 
 
 def test_held_out_toxicity(spark, data_root):
     folder = str(data_root / "sf0.01")
-    scored = jobs.document_toxicity(spark, folder).join(jobs.read(spark, folder, "labels"), "doc_id")
+    scored = jobs.document_toxicity(spark, folder).join(
+        jobs.read(spark, folder, "labels"), "doc_id"
+    )
     rows = scored.where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
