@@ -187,7 +187,9 @@ def _leaves(sets: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
     leaves = []
     for level in range(plan.depth):
         split = splitting.withColumn("bucket", F.xxhash64("bucket", F.col("path")[level]))
-        totals = split.groupBy("bucket").agg(F.count("*").alias("sets"), F.sum("size").alias("load"))
+        totals = split.groupBy("bucket").agg(
+            F.count("*").alias("sets"), F.sum("size").alias("load")
+        )
         shared = scratch.write(lookup(split, totals.where("sets > 1"), ["bucket"], "inner"))
         stops = (F.col("sets") <= plan.bucket_size) | F.lit(level == plan.depth - 1)
         leaves.append(shared.where(stops))
@@ -205,9 +207,8 @@ def _promising_members(leaves: DataFrame, sets: DataFrame, plan: JoinPlan) -> Da
     A leaf in ``parts`` parts has a tile for every two of them, and one for each with itself. A
     member's ``history`` holds its buckets of the earlier runs, and zero where it had none.
     """
-    stops = leaves.groupBy("node").agg(
-        F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts")))).alias("stops")
-    )
+    leaf_of_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts"))))
+    stops = leaves.groupBy("node").agg(leaf_of_run.alias("stops"))
     members = stops.join(sets.select("node", "key", "digest", "copies", "sketch"), "node").select(
         "*", F.explode("stops").alias("run", "leaf")
     )
@@ -220,8 +221,9 @@ def _promising_members(leaves: DataFrame, sets: DataFrame, plan: JoinPlan) -> Da
         history.alias("history"),
         F.pmod(F.xxhash64("digest"), F.col("leaf.parts")).alias("part"),
     ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.parts") - 1)))
+    tile = F.xxhash64("leaf.bucket", F.least("part", "other"), F.greatest("part", "other"))
     members = members.select(
-        F.xxhash64("leaf.bucket", F.least("part", "other"), F.greatest("part", "other")).alias("tile"),
+        tile.alias("tile"),
         F.signum(F.col("part") - F.col("other")).cast("int").alias("side"),
         *("node", "key", "digest", "copies", "sketch", "history"),
     )
@@ -279,7 +281,8 @@ def _candidate_pairs(rows: pa.Table, least_agreement: int) -> Iterator[tuple]:
     offsets = run_offsets(rows["tile"].to_numpy())
     for start, end in zip(offsets, offsets[1:]):
         left, right = (start + np.flatnonzero(sides[start:end] != away) for away in (1, -1))
-        pairs = left[:, None] < right if sides[start] == 0 else np.ones((len(left), len(right)), bool)
+        # In a part's tile with itself, both sides are the same rows and each pair counts once.
+        pairs = (left[:, None] < right) | (sides[start] != 0)
         history = histories.values[histories.offsets[start] : histories.offsets[end]]
         for buckets in history.reshape(end - start, -1).T:
             ours = buckets[left - start, None]

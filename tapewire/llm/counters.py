@@ -33,7 +33,9 @@ class CounterTable(NamedTuple):
         shards, cells = np.divmod(cells[runs[:-1]], self.shard_cells)
         offsets = run_offsets(shards)
         shards = shards[offsets[:-1]]
-        return [shards, np.full(len(shards), block), *_packed(Ragged(cells, offsets), np.diff(runs))]
+        return [
+            shards, np.full(len(shards), block), *_packed(Ragged(cells, offsets), np.diff(runs))
+        ]
 
     def merged(self, parts: pa.Table) -> list:
         """One shard's parts again, with total counts, and without cells whose total is one."""

@@ -103,7 +103,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A third of the labels are held out of training, to measure it by."""
+    """Each document's toxicity. A third of the labels are held out, to measure it by."""
     documents, held_out = _texts(spark, data_dir), _fold(3) == 1
     model = toxicity.train(documents, read(spark, data_dir, "labels").where(~held_out))
     return toxicity.score(documents, model).select(

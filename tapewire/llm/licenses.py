@@ -81,7 +81,8 @@ def scan(
         catalogue = documents.sparkSession.createDataFrame(known_licenses(), schema)
     known = catalogue.select("license_id", canonical_lines(F.col("text")).alias("canonical"))
     known = known.where(F.col("canonical").rlike("[^\n]")).dropna()
-    known = known.select("license_id", digest(F.col("canonical")).alias("digest"), _size()).distinct()
+    unit_digest = digest(F.col("canonical")).alias("digest")
+    known = known.select("license_id", unit_digest, _size()).distinct()
     count, longest = known.agg(F.count("*"), F.max("size")).first()
     known = known.drop("size")
 
@@ -89,13 +90,12 @@ def scan(
         F.col(key).alias("key"), canonical_lines(F.col(text).cast("string")).alias("canonical")
     )
     lines, paragraphs = (F.split("canonical", gap) for gap in ("\n", "\n\n"))
-    units = canonical.select(
-        "key", F.posexplode(F.concat(F.array("canonical"), paragraphs, lines)).alias("at", "canonical")
-    )
-    # No change of spelling halves or doubles a text, so a far longer one can match nothing.
+    whole_and_parts = F.concat(F.array("canonical"), paragraphs, lines)
+    units = canonical.select("key", F.posexplode(whole_and_parts).alias("at", "canonical"))
+    # Changes of spelling alter a text's length but little, so a far longer one matches nothing.
     units = units.where(_size().between(1, 4 * (longest or 0)))
-    digests = units.select("key", "at", digest(F.col("canonical")).alias("digest"))
-    matches = digests.join(F.broadcast(known) if count <= _MOST_BROADCAST_DIGESTS else known, "digest")
+    known = F.broadcast(known) if count <= _MOST_BROADCAST_DIGESTS else known
+    matches = units.select("key", "at", unit_digest).join(known, "digest")
 
     everyone = documents.select(F.col(key).alias("key"))
     found = everyone.unionByName(matches.drop("digest"), allowMissingColumns=True)

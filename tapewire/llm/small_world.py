@@ -18,7 +18,7 @@ _NONE = -1
 
 
 class Graph(NamedTuple):
-    """``vectors`` have length one. Lists are ``degree`` wide, and twice that in the bottom layer."""
+    """``vectors`` have length one. Lists are ``degree`` wide, or twice that at the bottom."""
 
     vectors: np.ndarray
     layer_sizes: np.ndarray

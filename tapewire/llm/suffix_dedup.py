@@ -39,7 +39,9 @@ def remove_repeated_bytes(
     return remove_repeats(documents, _SortedSuffixes(length), key, text, block_bytes)
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes at ``starts`` by their first ``depth`` bytes, which they must all have.
 
     Returns the order, as indexes into ``starts``, and marks on the first suffix of every group of

@@ -27,7 +27,8 @@ def finite_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = typed.where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
-    return usable.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("dim", F.size("vector"))
+    unique = usable.groupBy("id").agg(F.max("vector").alias("vector"))
+    return unique.withColumn("dim", F.size("vector"))
 
 
 def part_count(rows: int, size: int) -> int:

@@ -34,7 +34,9 @@ def listed_vocabulary() -> Vocabulary:
 def tiktoken_encoder(name: str):
     lines = map(bytes.split, tokenizer_file(name).read_bytes().splitlines())
     ranks = {base64.b64decode(line[0]): int(line[1]) for line in lines}
-    encoding = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 

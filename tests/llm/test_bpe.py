@@ -22,7 +22,9 @@ TRICKY = st.lists(st.text("'''stmdrevl  \n\t \u0085\x1c1٣é東!.🙂A", max_si
 
 
 def encoded(vocabulary: Vocabulary, texts: list) -> list[list[int]]:
-    ids = bpe.Encoder(vocabulary, PRETOKENIZER).encode(Ragged.of_bytes(pa.array(texts, pa.string())))
+    ids = bpe.Encoder(vocabulary, PRETOKENIZER).encode(
+        Ragged.of_bytes(pa.array(texts, pa.string()))
+    )
     return ids.to_lists().to_pylist()
 
 
@@ -50,11 +52,15 @@ def test_every_character_is_classed_as_the_library_classes_it(ranked_vocabulary,
     assert [text for text, ids in zip(texts, ours) if ids != tiktoken_ids(text)] == []
 
 
-def test_a_full_cache_starts_again_without_changing_ids(monkeypatch, ranked_vocabulary, tiktoken_ids):
+def test_a_full_cache_starts_again_without_changing_ids(
+    monkeypatch, ranked_vocabulary, tiktoken_ids
+):
     monkeypatch.setattr(bpe, "_CACHED_PIECES", 0)
     encoder = bpe.Encoder(ranked_vocabulary, PRETOKENIZER)
     for text in ("qzvx the qzvx", "the qzvx zzyq"):
-        assert encoder.encode(Ragged.of_bytes(pa.array([text]))).values.tolist() == tiktoken_ids(text)
+        assert encoder.encode(
+            Ragged.of_bytes(pa.array([text]))
+        ).values.tolist() == tiktoken_ids(text)
 
 
 def test_a_vocabulary_for_many_languages(small_texts):

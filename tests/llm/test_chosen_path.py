@@ -32,7 +32,9 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("plan", [JoinPlan(recall=0.99999), JoinPlan(recall=0.99999, bucket_size=3, tile_size=8)])
+@pytest.mark.parametrize(
+    "plan", [JoinPlan(recall=0.99999), JoinPlan(recall=0.99999, bucket_size=3, tile_size=8)]
+)
 def test_classes_and_link_counts_match_all_pairs(spark, plan):
     chance, crowd, passage = random.Random(0), prose(1, 150), prose(2, 90)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *[crowd] * 30, crowd.upper(), "a b c", "A  b\nc", "a b"]
@@ -53,7 +55,9 @@ def test_more_runs_are_made_for_a_higher_recall():
 
 def test_repeated_rows_null_keys_and_clashing_columns(spark):
     text = prose(5, 100)
-    rows = keyed(spark, [(7, text), (7, text), (None, text), (9, f"{text} more"), (3, None), (4, None)])
+    rows = keyed(
+        spark, [(7, text), (7, text), (None, text), (9, f"{text} more"), (3, None), (4, None)]
+    )
     found = similarity_classes(rows.withColumns({"node": F.lit(1), "class_id": F.lit(2)})).collect()
     expected = [(3, 3, 0), (4, 4, 0), (7, 7, 3), (7, 7, 3), (9, 7, 3), (None, 7, 3)]
     assert sorted(map(tuple, found), key=str) == expected

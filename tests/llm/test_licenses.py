@@ -22,8 +22,8 @@ def test_form_does_not_matter_but_wording_does(spark):
         MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "“"),
         MIT.replace("copyright notice and", "\ncopyright notice and"),
         MIT.replace("free of charge", "for a fee"),
-        f"{prose(1, 200_000)}\nLICENCED under the Apache Licence, version 2.0!\nAll rights reserved",
-        "Intro.\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\nMore.",
+        f"{prose(1, 200_000)}\nLICENCED under the Apache Licence version 2.0\nAll rights reserved",
+        "Hi.\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\nMore.",
         "It was never released under the MIT License.",
     ]
     assert found(documents(spark, texts)) == {

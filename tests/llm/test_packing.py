@@ -39,7 +39,9 @@ def test_pieces_cover_each_example_and_respect_every_limit(examples, limits, min
     for at, (prompt, answer) in enumerate(examples):
         assert assert_gapless(by_example[at], "start") == prompt + answer
         for piece in by_example[at]:
-            assert piece.loss_tokens == max(0, min(piece.length, piece.start + piece.length - prompt))
+            assert piece.loss_tokens == max(
+                0, min(piece.length, piece.start + piece.length - prompt)
+            )
         if not min_cut and prompt + answer <= limits.tokens and answer <= limits.loss_tokens:
             assert len(by_example[at]) == 1
     for sequence in grouped(pieces, "sequence", "offset").values():
@@ -49,7 +51,7 @@ def test_pieces_cover_each_example_and_respect_every_limit(examples, limits, min
 
 
 def test_the_heuristic_pairs_examples_whose_demands_complement_each_other():
-    # Taken in this order, two light examples would share a sequence and each heavy one need its own.
+    # Taken in this order, light examples would pair up and each heavy one need its own sequence.
     prompts = np.array([45] * 10 + [5] * 10)
     pieces = place(np.full(20, 50), prompts, Limits(tokens=100, segments=4, loss_tokens=50))
     assert pieces[-1].sequence + 1 == 10
@@ -59,7 +61,9 @@ def test_prompts_bear_no_loss(spark, listed_vocabulary, tokenizers_ids):
     # A made-up exchange.
     question, answer = "What is a bin?", " A place for things."
     rows = spark.createDataFrame([("a", question, answer)], "name string, ask string, reply string")
-    [piece] = pack(rows, listed_vocabulary, end_id=7, key="name", text="reply", prompt="ask").collect()
+    [piece] = pack(
+        rows, listed_vocabulary, end_id=7, key="name", text="reply", prompt="ask"
+    ).collect()
     ids = np.frombuffer(piece.ids, "<u4").tolist()
     assert ids == [*tokenizers_ids(question), *tokenizers_ids(answer), 7]
     assert (piece.name, piece.loss_tokens) == ("a", len(tokenizers_ids(answer)) + 1)
@@ -79,7 +83,9 @@ def test_empty_tables_repeated_rows_and_null_keys(spark, listed_vocabulary):
     assert sorted((p.doc_id or 0, p.length) for p in pieces.collect()) == [(0, 1), (1, 2), (1, 2)]
 
 
-def test_the_job_wastes_little_and_its_checksums_match(spark, small_dir, small_texts, tokenizers_ids):
+def test_the_job_wastes_little_and_its_checksums_match(
+    spark, small_dir, small_texts, tokenizers_ids
+):
     pieces = jobs.packed_sequences(spark, small_dir).collect()
     by_document = grouped(pieces, "doc_id", "start")
     for doc_id, text in small_texts.items():

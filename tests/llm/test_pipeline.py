@@ -53,7 +53,9 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, small_dir, stage
     assert {row[5:] for row in result.collect()} == ({("mine",) * len(CLASHES)} if rows else set())
 
 
-def test_the_whole_pipeline_keeps_most_documents_whole(spark, small_dir, small_texts, tokenizers_ids):
+def test_the_whole_pipeline_keeps_most_documents_whole(
+    spark, small_dir, small_texts, tokenizers_ids
+):
     packed: dict[int, bytes] = {}
     for piece in pipeline.run(spark, small_dir).orderBy("start").collect():
         packed[piece.doc_id] = packed.get(piece.doc_id, b"") + piece.ids

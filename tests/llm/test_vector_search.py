@@ -12,7 +12,9 @@ from tapewire.llm.small_world import Graph
 from tapewire.llm.threshold_search import top_inner_products
 
 NAN, INF = float("nan"), float("inf")
-UNUSABLE = [(90, None), (91, []), (92, [1.0, None]), (93, [NAN, 1.0]), (94, [-INF, 1.0]), (None, [1.0, 1.0])]
+UNUSABLE = [
+    (90, None), (91, []), (92, [1.0, None]), (93, [NAN, 1.0]), (94, [-INF, 1.0]), (None, [1.0, 1.0])
+]
 
 
 def table(spark, rows):
@@ -51,7 +53,9 @@ def test_a_graph_finds_the_neighbours_of_scattered_and_of_clustered_points(clust
     chance = np.random.default_rng(0)
     points = chance.normal(size=(2100, 32))
     if clusters:
-        points = chance.normal(size=(clusters, 32))[chance.integers(clusters, size=2100)] + points / 100
+        points = chance.normal(size=(clusters, 32))[
+            chance.integers(clusters, size=2100)
+        ] + points / 100
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     queries, points = points[:100], points[100:]
     graph = Graph.build(points, degree=16, breadth=64)
@@ -75,7 +79,9 @@ def test_nearest_with_odd_rows(spark):
     points = {1: [1.0, 0.0], 2: [1.0, 1.0], 3: [-1.0, 0.0], 4: [1.0, 2.0, 3.0]}
     rows = [*points.items(), (2, [1.0, 1.0]), (1, [0.0, 1.0]), (95, [0.0, 0.0]), *UNUSABLE]
     rows = table(spark, rows).withColumns({"vector": F.lit(1), "shard": F.lit(2)})
-    assert [row[:3] for row in nearest(rows, rows)] == [r[:3] for r in brute_force(points, points, cosine)]
+    assert [row[:3] for row in nearest(rows, rows)] == [
+        r[:3] for r in brute_force(points, points, cosine)
+    ]
     huge = table(spark, {1: [1e300, 1e300], 2: [1e-300, 0.0]})
     assert nearest(huge, huge)[0][3] == pytest.approx(0.5**0.5)
     assert nearest(table(spark, []), rows) == nearest(rows, table(spark, [])) == []
