@@ -2,11 +2,10 @@
 
 A task cuts a slice of texts into pieces with array scans, merges each distinct piece that its
 cache does not know, and lays the pieces' ids end to end. Nothing is shuffled; only the
-vocabulary, whose size is fixed by its file, is broadcast.
+vocabulary, whose size is fixed by its file, goes to every task.
 """
 
 import heapq
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,25 +46,24 @@ def decode(
     not fall at the ``offsets`` that encoding kept, which shows that the vocabulary is another.
     Give ``offsets=None`` for ids that came from elsewhere.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(*lists: pa.Array) -> list[pa.Array]:
-        return [_decoded(shared.value, *map(Ragged.of_lists, lists))]
+        return [_decoded(vocabulary, *map(Ragged.of_lists, lists))]
 
     inputs = [ids, offsets] if offsets else [ids]
     return with_computed_columns(encoded, inputs, "decoded binary", lambda: compute)
 
 
 def _encoded(documents: DataFrame, vocabulary: Vocabulary, text: str, and_back: bool) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, Pretokenizer()))
+    pretokenizer = Pretokenizer()
 
     def start():
-        encoder = Encoder(*shared.value)
+        encoder = Encoder(vocabulary, pretokenizer)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = encoder.encode(Ragged.of_bytes(texts))
-            offsets = _token_offsets(ids, encoder.vocabulary)
-            decoded = [_decoded(encoder.vocabulary, ids, offsets)] if and_back else []
+            offsets = _token_offsets(ids, vocabulary)
+            decoded = [_decoded(vocabulary, ids, offsets)] if and_back else []
             return [ids.to_lists(), offsets.to_lists(), *decoded]
 
         return compute
@@ -107,6 +105,7 @@ class Encoder:
             tokens = python_values(vocabulary.tokens.to_binary())
             self._whole_tokens = {t: id_.to_bytes(4, "little") for id_, t in enumerate(tokens)}
         self._cache = dict(self._whole_tokens)
+        self._rank_of_pair: dict[int, int] = {}
 
     def encode(self, texts: Ragged) -> Ragged:
         starts = np.append(self._pretokenizer.piece_starts(texts), len(texts.values))
@@ -163,12 +162,11 @@ class Encoder:
         ids = np.concatenate(finished_ids)[np.argsort(owners, kind="stable")]
         return Ragged(ids.astype(np.int32), offsets_of(np.bincount(owners)))
 
-    @cached_property
-    def _rank_of_pair(self) -> dict[int, int]:
-        return dict(zip(self.vocabulary.pairs.tolist(), self.vocabulary.pair_ranks.tolist()))
-
     def _merge_alone(self, piece: bytes) -> bytes:
         """Merge in a linked list, taking the best pair from a heap and skipping stale entries."""
+        if not self._rank_of_pair:
+            pairs, ranks = self.vocabulary.pairs.tolist(), self.vocabulary.pair_ranks.tolist()
+            self._rank_of_pair = dict(zip(pairs, ranks))
         ids = [*self.vocabulary.byte_ids[np.frombuffer(piece, np.uint8)].tolist(), -1]
         before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
 

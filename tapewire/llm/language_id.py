@@ -102,10 +102,10 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text") ->
     sorts first. Each row is judged by its own text alone, so repeated rows agree. Existing
     columns of these two names are replaced, and nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model, class_table()))
+    classes = class_table()
 
     def compute(column: pa.Array) -> list:
-        (model, classes), texts = shared.value, Ragged.of_bytes(column)
+        texts = Ragged.of_bytes(column)
         if not model.languages:
             return [[UNDETERMINED] * texts.rows, np.zeros(texts.rows)]
         found = characters(texts.values, texts.offsets, classes)

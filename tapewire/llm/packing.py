@@ -73,7 +73,7 @@ def pack(
     if min(limits) < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("The limits and min_cut must be at least 1.")
     spark = examples.sparkSession
-    shared = spark.sparkContext.broadcast((vocabulary, Pretokenizer()))
+    pretokenizer = Pretokenizer()
     output = Output(
         spark,
         f"key {examples.select(key).schema[0].dataType.simpleString()}, start long, length long, "
@@ -81,7 +81,7 @@ def pack(
     )
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = Encoder(vocabulary, pretokenizer)
         next_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         for pool in slices(batches, ["prompt", "text"]):
             prompts, texts = (encoder.encode(Ragged.of_bytes(pool[c])) for c in ("prompt", "text"))

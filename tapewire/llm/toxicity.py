@@ -163,10 +163,10 @@ def score(
     evidence, and gets the lowest score. Each row is judged by its own text alone, so repeated
     rows agree. Existing columns of these three names are replaced, and nothing is shuffled.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model, class_table()))
+    classes = class_table()
 
     def compute(column: pa.Array) -> list:
-        (model, classes), texts = shared.value, Ragged.of_bytes(column)
+        texts = Ragged.of_bytes(column)
         words = _words(texts, classes)
         log_odds = model.log_odds(words.lowered())[words.codes]
         hits = np.flatnonzero(log_odds)
@@ -204,11 +204,11 @@ def _words(texts: Ragged, classes: np.ndarray) -> Words:
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """For each word in lower case, its different contexts in toxic and in clean documents."""
     output = Output(labelled.sparkSession, "term string, context int, toxic boolean")
-    classes = labelled.sparkSession.sparkContext.broadcast(class_table())
+    classes = class_table()
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, ["text"]):
-            words = _words(Ragged.of_bytes(batch["text"]), classes.value)
+            words = _words(Ragged.of_bytes(batch["text"]), classes)
             terms = words.lowered()
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, terms)), np.uint64)
             owners = Ragged(words.codes, words.offsets).owners()
