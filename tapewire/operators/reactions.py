@@ -2,52 +2,64 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewire.functions.numbers import floor_div
 from tapewire.functions.times import micros, slot
+from tapewire.operators import sequences
 from tapewire.operators.grouping import lookup, union_all
 from tapewire.schemas import MESSAGE_ORDER
 
+_BLOCK = timedelta(seconds=1)
+
 
 def price_reactions(mentions: DataFrame, prices: DataFrame, span: timedelta) -> DataFrame:
     """Add to each mention the count, first and last of its symbol's prices in the next span.
 
     With time cut into slots of one span, those prices are the rest of the mention's own slot
     and the start of the next. Laying the next slot over the own one turns both parts into
-    running aggregates. A task sees one symbol's distinct instants of two slots at most.
+    running aggregates. However busy a symbol is, a task sees its distinct instants of one second,
+    or one row for each second of a slot.
     """
-    tick = F.struct(*MESSAGE_ORDER, "price")
-    instants = prices.groupBy("symbol", "msg_time").agg(
-        F.count("*").alias("count"), F.min(tick).alias("first"), F.max(tick).alias("last")
+    ticks = prices.select(
+        "symbol",
+        "msg_time",
+        F.struct(*MESSAGE_ORDER, "price").alias("tick"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("slots_ahead"),
     )
-    overlaid = instants.withColumn("slots_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    asked = mentions.select("symbol", "msg_time").distinct()
-    marks = union_all([overlaid, asked]).withColumns(
-        {
-            "slot": slot("msg_time", span) - F.coalesce("slots_ahead", F.lit(0)),
-            "phase": F.pmod(F.unix_micros("msg_time"), F.lit(micros(span))),
-        }
+    asked = mentions.select("symbol", "msg_time", F.col("msg_time").alias("asked_at"))
+    ahead = F.coalesce("slots_ahead", F.lit(0))
+    # The span includes its end, so the next slot is laid a microsecond early.
+    phase = F.pmod(F.unix_micros("msg_time"), F.lit(micros(span))) - ahead
+    instants = (
+        union_all([ticks, asked])
+        .groupBy("symbol", (slot("msg_time", span) - ahead).alias("slot"), phase.alias("phase"))
+        .agg(F.max("asked_at").alias("msg_time"), *_totals("own", 0), *_totals("next", 1))
     )
-
-    keys = ["symbol", "slot"]
-    rest_of_slot = Window.partitionBy(*keys).orderBy(F.desc("phase")).rangeBetween(
-        Window.unboundedPreceding, -1
+    parts = sequences.with_running(
+        instants,
+        ["symbol", "slot"],
+        ["phase"],
+        floor_div(F.col("phase"), micros(_BLOCK)),
+        rest_count=sequences.sum_after(F.col("own_count")),
+        rest_first=sequences.min_after(F.col("own_first")),
+        rest_last=sequences.max_after(F.col("own_last")),
+        start_count=sequences.sum_before(F.col("next_count")),
+        start_first=sequences.min_before(F.col("next_first")),
+        start_last=sequences.max_before(F.col("next_last")),
     )
-    start_of_next = Window.partitionBy(*keys).orderBy("phase")
-
-    def over_both(aggregate, column: str):
-        own, ahead = (F.when(F.col("slots_ahead") == n, F.col(column)) for n in (0, 1))
-        return aggregate(own).over(rest_of_slot), aggregate(ahead).over(start_of_next)
-
-    own_count, next_count = (F.coalesce(part, F.lit(0)) for part in over_both(F.sum, "count"))
-    answers = marks.select(
+    answers = parts.where(F.col("msg_time").isNotNull()).select(
         "symbol",
         "msg_time",
-        "slots_ahead",
-        (own_count + next_count).alias("match_count"),
-        F.least(*over_both(F.min, "first"))["price"].alias("first_price"),
-        F.greatest(*over_both(F.max, "last"))["price"].alias("last_price"),
+        (F.col("rest_count") + F.col("start_count")).alias("match_count"),
+        F.least("rest_first", "start_first")["price"].alias("first_price"),
+        F.greatest("rest_last", "start_last")["price"].alias("last_price"),
     )
-    answered = answers.where(F.col("slots_ahead").isNull()).drop("slots_ahead")
-    return lookup(mentions, answered, ["symbol", "msg_time"])
+    return lookup(mentions, answers, ["symbol", "msg_time"])
+
+
+def _totals(part: str, slots_ahead: int) -> list[Column]:
+    tick = F.when(F.col("slots_ahead") == slots_ahead, F.col("tick"))
+    totals = {"count": F.count(tick), "first": F.min(tick), "last": F.max(tick)}
+    return [total.alias(f"{part}_{name}") for name, total in totals.items()]

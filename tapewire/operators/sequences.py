@@ -40,6 +40,14 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def min_before(value: Column) -> Running:
+    return Running(value, F.min, F.least, looks_ahead=False)
+
+
+def max_after(value: Column) -> Running:
+    return Running(value, F.max, F.greatest, looks_ahead=True)
+
+
 def sum_before(value: Column) -> Running:
     return Running(value, F.sum, _add, looks_ahead=False)
 
