@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewire.folders import Folder
+from tapewire.folders import Folder, cached
 from tapewire.functions.times import day_number
-from tapewire.operators.grouping import lookup, top_per_group
+from tapewire.operators.grouping import lookup, top_per_group, union_all
 from tapewire.operators.posts import COMMUNITIES, POST_COUNT, in_communities
 from tapewire.sinks.tables import KeyedTable
 from tapewire.streaming.history import History, days_of
@@ -16,26 +16,30 @@ from tapewire.streaming.runner import Stream
 
 _POST_COLUMNS = "listing_id BIGINT, title STRING, score BIGINT, url STRING"
 _POST = ("listing_id", "title", "score", "url")
+_DAY = ["subreddit", "day"]
+_LIST = [*_DAY, "listing_id"]
 
 
 class ClosingTops:
     """The leading posts of each community's last poll of each day.
 
     A poll's rows may be spread over batches, and a late row can make another poll the last one,
-    so a batch works its days out anew. A day's posts are stored as one row, which lets a shorter
-    list replace a longer one.
+    so the leaders of every poll are remembered. A batch reads only those of the closing polls
+    that it adds to. A day's posts are stored as one row, which lets a shorter list replace a
+    longer one.
     """
 
     def __init__(
         self, folder: Folder, communities: Sequence[str] = COMMUNITIES, post_count: int = POST_COUNT
     ):
         self._communities, self._post_count = communities, post_count
-        self._listed = History(
-            folder / "listed",
-            f"subreddit STRING, hot_rank BIGINT, fetched_at TIMESTAMP, {_POST_COLUMNS}",
+        poll = "poll STRUCT<fetched_at TIMESTAMP, listing_id BIGINT>"
+        self._leaders = History(
+            folder / "leaders", f"subreddit STRING, hot_rank BIGINT, {poll}, {_POST_COLUMNS}"
         )
-        schema = f"subreddit STRING, day INT, posts ARRAY<STRUCT<place INT, {_POST_COLUMNS}>>"
-        self._tops = KeyedTable(folder / "tops", schema, keys=["subreddit", "day"])
+        posts = f"posts ARRAY<STRUCT<place INT, {_POST_COLUMNS}>>"
+        schema = f"subreddit STRING, day INT, {poll}, {posts}"
+        self._tops = KeyedTable(folder / "tops", schema, keys=_DAY)
 
     def start(self, listings: DataFrame, stream: Stream) -> StreamingQuery:
         watched = in_communities(listings, self._communities).drop("created_utc")
@@ -46,16 +50,26 @@ class ClosingTops:
         return self._tops.read().select("subreddit", list_date, F.inline("posts"))
 
     def _update(self, batch: DataFrame, load_id: str) -> None:
-        group = ["subreddit", "day"]
-        listed = self._listed.read(days_of(self._listed.record(batch, load_id)))
-        last_poll = F.max(F.struct("fetched_at", "listing_id"))["listing_id"].alias("listing_id")
-        closing = lookup(
-            listed, listed.groupBy(*group).agg(last_poll), [*group, "listing_id"], "left_semi"
-        )
-        posts = closing.select(*group, "hot_rank", *_POST).distinct()
-        tops = (
-            top_per_group(posts, group, ["hot_rank"], self._post_count)
-            .groupBy(*group)
-            .agg(F.collect_list(F.struct("place", *_POST)).alias("posts"))
-        )
-        self._tops.upsert(tops, load_id)
+        with cached(batch):
+            poll = F.max(F.struct("fetched_at", "listing_id")).alias("poll")
+            leaders = lookup(self._leading(batch), batch.groupBy(*_LIST).agg(poll), _LIST)
+            arrived = self._leaders.record(leaders, load_id)
+        days = days_of(arrived)
+        known = union_all([arrived, self._tops.read().where(F.col("day").isin(days))])
+        closing = known.groupBy(*_DAY).agg(F.max("poll").alias("poll"))
+        closing = closing.withColumn("listing_id", F.col("poll.listing_id"))
+        with cached(closing.join(arrived, _LIST, "left_semi")) as changed:
+            # One for each watched community and day at most. As a filter they reach the scan.
+            ids = [row.listing_id for row in changed.select("listing_id").distinct().collect()]
+            listed = self._leaders.read(days).where(F.col("listing_id").isin(ids))
+            tops = (
+                self._leading(listed)
+                .join(changed, _LIST)
+                .groupBy(*_DAY, "poll")
+                .agg(F.collect_list(F.struct("place", *_POST)).alias("posts"))
+            )
+            self._tops.upsert(tops, load_id)
+
+    def _leading(self, listed: DataFrame) -> DataFrame:
+        posts = listed.select(*_DAY, "hot_rank", *_POST).distinct()
+        return top_per_group(posts, _LIST, ["hot_rank"], self._post_count)

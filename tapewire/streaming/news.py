@@ -227,14 +227,25 @@ class NewsBursts:
 class TrendingSymbols:
     """Each day's symbols with the most distinct texts, on the news and forum topics together.
 
-    Counts only rise, so a day's list never gets shorter and upserting its places is enough.
+    A batch adds the texts that are new to their day to running counts, and ranks those counts.
+    They only rise, so a day's list never gets shorter and upserting its places is enough.
     """
 
+    _DAYS_PER_FOLDER = 7
+
     def __init__(self, folder: Folder, length: int = 10):
         self._length = length
         mention = "symbol STRING, is_news BOOLEAN, text_digest BINARY"
         self._texts = History(folder / "texts", mention)
-        schema = "msg_date DATE, place INT, symbol STRING, news_texts BIGINT, post_texts BIGINT"
+        counts = "symbol STRING, news_texts BIGINT, post_texts BIGINT"
+        self._counts = SummaryTable(
+            folder / "counts",
+            f"week INT, day INT, {counts}",
+            keys=["week", "day", "symbol"],
+            merge={"news_texts": F.sum, "post_texts": F.sum},
+            split_by=["week"],
+        )
+        schema = f"msg_date DATE, place INT, {counts}"
         self._places = KeyedTable(folder / "places", schema, keys=["msg_date", "place"])
 
     def start(self, messages: DataFrame, stream: Stream) -> StreamingQuery:
@@ -253,16 +264,18 @@ class TrendingSymbols:
         return self._places.read()
 
     def _update(self, mentions: DataFrame, load_id: str) -> None:
-        arrived = self._texts.record(mentions.distinct(), load_id)
-        counts = (
-            self._texts.read(days_of(arrived))
-            .select(*mentions.columns)
-            .distinct()
-            .groupBy(F.date_from_unix_date("day").alias("msg_date"), "symbol")
-            .agg(
-                F.count_if("is_news").alias("news_texts"),
-                F.count_if(~F.col("is_news")).alias("post_texts"),
-            )
-        )
+        with cached(mentions.distinct()) as texts:
+            # The stored texts are probed with the batch's, so a small batch shuffles none of them.
+            stored = self._texts.read(days_of(texts)).join(texts, texts.columns, "left_semi")
+            new = self._texts.record(texts.join(stored, texts.columns, "left_anti"), load_id)
+        is_news = F.col("is_news").cast("bigint")
+        week = floor_div(F.col("day"), self._DAYS_PER_FOLDER)
+        added = new.withColumns({"week": week, "news_texts": is_news, "post_texts": 1 - is_news})
+        self._counts.append(added, load_id)
+
+        days = days_of(new)
+        weeks = sorted({day // self._DAYS_PER_FOLDER for day in days})
+        counts = self._counts.read().where(F.col("week").isin(weeks) & F.col("day").isin(days))
+        counts = counts.withColumn("msg_date", F.date_from_unix_date("day"))
         most_first = [F.desc(F.col("news_texts") + F.col("post_texts")), "symbol"]
         self._places.upsert(top_per_group(counts, ["msg_date"], most_first, self._length), load_id)

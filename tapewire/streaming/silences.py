@@ -2,47 +2,89 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewire.folders import Folder
+from tapewire.folders import Folder, cached
 from tapewire.functions.numbers import floor_div
-from tapewire.functions.times import micros, micros_between, slot
-from tapewire.sinks.tables import VersionedTable
+from tapewire.functions.times import micros, slot
+from tapewire.operators.grouping import union_all
+from tapewire.operators.sequences import rows_beyond
+from tapewire.sinks.tables import KeyedTable
 from tapewire.streaming.runner import Stream
 
+# In microseconds: the far end of the gaps before a topic's first and after its last message.
+_ENDLESS = 2**62
+
 
 class TopicSilences:
     """The gaps longer than ``allowed`` between a topic's messages.
 
-    No such gap fits inside a slot of that length, so the first and last time of each slot is all
-    there is to remember: a dozen rows of state per topic and day, whatever the traffic.
+    A message can only shorten gaps, so the long ones are all there is to remember, and after a
+    batch they are the overlaps of the stored gaps with the batch's own. A batch reads the gaps
+    that end after its first message and writes those that changed: if it is on time, the open
+    gap of each topic.
     """
 
     def __init__(self, folder: Folder, allowed: timedelta = timedelta(hours=2)):
-        schema = (
-            "topic STRING, silent_from TIMESTAMP, silent_until TIMESTAMP, silent_seconds BIGINT"
-        )
-        self._silences = VersionedTable(folder, schema)
+        schema = "topic STRING, since BIGINT, until BIGINT"
+        self._gaps = KeyedTable(folder, schema, keys=["topic", "until"])
         self._allowed = allowed
 
     def start(self, messages: DataFrame, stream: Stream) -> StreamingQuery:
-        slots = messages.groupBy("topic", slot("msg_time", self._allowed).alias("slot")).agg(
-            F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
-        )
-        return stream.start(slots, self._update, output_mode="complete")
+        return stream.start(messages.select("topic", "msg_time"), self._update)
 
     def read(self) -> DataFrame:
-        return self._silences.read()
-
-    def _update(self, slots: DataFrame, load_id: str) -> None:
-        in_order = Window.partitionBy("topic").orderBy("slot")
-        gap = micros_between("silent_from", "silent_until")
-        silences = (
-            slots.withColumn("silent_from", F.lag("last_time").over(in_order))
-            .withColumnRenamed("first_time", "silent_until")
-            .where(gap > micros(self._allowed))
-            .withColumn("silent_seconds", floor_div(gap, 1_000_000))
+        since, until = F.col("since"), F.col("until")
+        closed = self._gaps.read().where((since > -_ENDLESS) & (until < _ENDLESS))
+        return closed.select(
+            "topic",
+            F.timestamp_micros(since).alias("silent_from"),
+            F.timestamp_micros(until).alias("silent_until"),
+            floor_div(until - since, 1_000_000).alias("silent_seconds"),
+        )
+
+    def _update(self, messages: DataFrame, load_id: str) -> None:
+        # No long gap fits inside a slot, so a slot's first and last time stand for its messages.
+        time = F.unix_micros("msg_time")
+        slots = messages.groupBy("topic", slot("msg_time", self._allowed)).agg(
+            F.min(time).alias("first"), F.max(time).alias("last")
         )
-        self._silences.replace(silences, load_id)
+        with cached(slots):
+            (earliest,) = slots.agg(F.min("first")).first()
+            if earliest is None:
+                return
+            topics = slots.select("topic").distinct()
+            stored = self._gaps.read().where(F.col("until") > earliest)
+            stored = stored.join(topics, "topic", "left_semi")
+            all_time = topics.join(stored, "topic", "left_anti").withColumns(
+                {"since": F.lit(-_ENDLESS), "until": F.lit(_ENDLESS)}
+            )
+            gaps = self._long_overlaps(union_all([stored, all_time, _gaps_around(slots)]))
+            both = gaps.join(stored.withColumnRenamed("since", "was"), ["topic", "until"], "full")
+            changes = both.where(~F.col("since").eqNullSafe(F.col("was")))
+            self._gaps.upsert(changes, load_id, delete_if=F.col("since").isNull())
+
+    def _long_overlaps(self, gaps: DataFrame) -> DataFrame:
+        """Where two series of gaps overlap. Within a series they never do."""
+        reach = F.max("until").over(rows_beyond(["topic"], ["since", "until"]))
+        until = F.least("until", F.coalesce(reach, F.col("since")))
+        overlaps = gaps.withColumn("until", until)
+        return overlaps.where(F.col("until") > F.col("since") + micros(self._allowed))
+
+
+def _gaps_around(slots: DataFrame) -> DataFrame:
+    """The gap before each slot, and the one after a topic's last."""
+
+    def gap(since: Column, until: Column) -> list[Column]:
+        return [F.col("topic"), since.alias("since"), until.alias("until")]
+
+    previous = F.lag("last", default=-_ENDLESS).over(Window.partitionBy("topic").orderBy("first"))
+    ends = slots.groupBy("topic").agg(F.max("last").alias("last"))
+    return union_all(
+        [
+            slots.select(*gap(previous, F.col("first"))),
+            ends.select(*gap(F.col("last"), F.lit(_ENDLESS))),
+        ]
+    )

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewire.plans import all_jobs
 from tapewire.plans.statements import job_statements
@@ -94,6 +95,43 @@ def test_a_late_message_removes_a_silence(run_after):
     assert run_after(job, price_messages=[price(3, 1, hours=2)]).isEmpty()
 
 
+def test_a_message_on_time_rewrites_no_earlier_silence(spark, run_after, tmp_path):
+    job, nights = "topic_silence_stream", [price(day, 1, days=day) for day in range(50)]
+    assert run_after(job, price_messages=nights).count() == 49
+    earlier_loads = set((tmp_path / "work").rglob("load_id=*"))
+    assert run_after(job, price_messages=[price(50, 1, days=49, hours=1)]).count() == 49
+    (load,) = set((tmp_path / "work").rglob("load_id=*")) - earlier_loads
+    assert spark.read.parquet(str(load)).count() == 1
+
+
+def test_a_message_before_all_others_opens_a_silence(run_after):
+    job = "topic_silence_stream"
+    assert run_after(job, price_messages=[price(1, 1, hours=5)]).isEmpty()
+    silent = run_after(job, price_messages=[price(2, 1, hours=0), price(3, 1, hours=5)])
+    assert_rows(silent, [(PRICE_TOPIC, naive(at(hours=0)), naive(at(hours=5)), 5 * 3600)])
+
+
+def test_a_resent_text_counts_once_a_day(run_after):
+    job = "trending_symbols_stream"
+    run_after(job, news_messages=[headline(1, "$A $B", hours=1), headline(2, "$A", hours=1)])
+    again = [headline(3, "$A", hours=2), headline(4, "$B up", hours=2), headline(5, "$B", hours=2)]
+    places = run_after(job, news_messages=[*again, headline(6, "$A", hours=25)])
+    assert_rows(
+        places.select(F.dayofmonth("msg_date"), "place", "symbol", "news_texts"),
+        [(9, 1, "B", 3), (9, 2, "A", 2), (10, 1, "A", 1)],
+    )
+
+
+def test_a_late_row_makes_an_earlier_poll_the_closing_one(run_after):
+    def listed(poll: int, rank: int, hours: int) -> tuple:
+        return poll, "stocks", rank, f"rank {rank}", 0, "u", 0.0, at(hours=hours)
+
+    polls = [*(listed(1, rank, 1) for rank in range(2, 9)), listed(2, 1, 2)]
+    assert run_after("hot_posts_stream", post_listings=polls).count() == 1
+    closing = run_after("hot_posts_stream", post_listings=[listed(1, 1, 1), listed(1, 9, 3)])
+    assert_rows(closing.select("listing_id", "title"), [(1, f"rank {n}") for n in range(1, 6)])
+
+
 def test_a_shorter_closing_list_replaces_a_longer_one(run_after):
     early = [(1, "stocks", rank, "t", 0, "u", 0.0, at(hours=1)) for rank in range(1, 8)]
     assert run_after("hot_posts_stream", post_listings=early).count() == 5
