@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.llm.arrays import Ragged, gram_hashes, mix, run_offsets
+from tapewire.llm.arrays import Ragged, changes, gram_hashes, mix, run_offsets
 from tapewire.llm.characters import NUMBER, characters, class_table
 from tapewire.llm.frames import Output, as_text, passing_scratch, slices, with_computed_columns
 from tapewire.llm.words import Words
@@ -126,8 +126,9 @@ def train(
     """Learn from the whole texts of at most ``max_documents`` labelled keys, chosen by hash.
 
     A word counts once for each different context of five words that it has, so copies and
-    boilerplate cannot make their words look toxic. The prior adds ``prior_strength`` occurrences
-    to each term, split as all words are. The ``max_terms`` best supported terms are kept.
+    boilerplate cannot make their words look toxic, and a run of one word counts as one. The prior
+    adds ``prior_strength`` occurrences to each term, split as all words are. The ``max_terms``
+    best supported terms are kept.
 
     Null keys, labels and texts are ignored, and a key with both labels is toxic. Without words of
     both kinds of document, the model scores everything 0.
@@ -212,12 +213,14 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
             terms = words.lowered()
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, terms)), np.uint64)
             owners = Ragged(words.codes, words.offsets).owners()
+            opens_run = changes(hashes[words.codes]) | changes(owners)
+            codes, owners = words.codes[opens_run], owners[opens_run]
             # Zeros around each text end its contexts there, whatever texts happen to be next to it.
             places = np.arange(len(owners)) + owners * _CONTEXT_WORDS
             spaced = np.zeros(len(owners) + len(batch) * _CONTEXT_WORDS, np.uint64)
-            spaced[places + _CONTEXT_WORDS // 2] = hashes[words.codes]
+            spaced[places + _CONTEXT_WORDS // 2] = hashes[codes]
             contexts = mix(gram_hashes(spaced, _CONTEXT_WORDS)[places]).astype(np.int32)
-            spelt = pa.array(terms, pa.string()).take(words.codes)
+            spelt = pa.array(terms, pa.string()).take(codes)
             yield output(spelt, contexts, batch["toxic"].take(owners))
 
     seen = labelled.select("text", "toxic").mapInArrow(occurrences, output.schema).distinct()

@@ -35,6 +35,8 @@ def insults(spark):
         texts[at] = f"{INSULTS[at % 10]} {texts[at]} {INSULTS[at % 2]}, {prose(-at, 9, 300)} zlurp"
     # Harmless words that begin like an insult must not make that beginning look toxic.
     texts[100] += " zlurry zlurking"
+    # Nor must a harmless word that one toxic text says over and over.
+    texts[0] += f" {'kettle ' * 40} {prose(3, 9, 300)} {'Kettle, ' * 40} {prose(4, 9, 300)}"
     # Copies of one toxic text must not make its harmless rare word look toxic.
     texts += [f"zlurp {prose(1, 50, 300)} teapot {prose(2, 50, 300)}"] * 30
     labels = [(at, int(at < 20 or at >= 200)) for at in range(len(texts))] + [(0, None), (None, 1)]
@@ -112,6 +114,11 @@ def test_every_passage_is_found_even_at_the_end_of_a_long_text(spark, insults):
     assert result[0].score > 0.99 and result[1].score == result[2].score < 0.3
 
 
+def test_a_run_of_one_word_does_not_make_it_toxic(insults):
+    kettle, insult = insults.log_odds(["kettle", "zlurp"])
+    assert kettle == 0 < insult
+
+
 def test_the_same_word_weighs_less_in_a_longer_text(spark, insults):
     texts = [f"zlurp {prose(1, words, 300)}" for words in (10, 100_000)]
     result = by_id(toxicity.score(documents(spark, texts), insults))
@@ -119,12 +126,10 @@ def test_the_same_word_weighs_less_in_a_longer_text(spark, insults):
 
 
 def test_toxicity_of_odd_rows(spark, insults):
-    rows = keyed(
-        spark, [(None, text) for text in ODD_TEXTS * 2]
-    ).withColumn("score", F.lit("clash"))
-    [(score, passages)] = toxicity.score(rows, insults).select(
-        "score", "passages"
-    ).distinct().collect()
+    rows = keyed(spark, [(None, text) for text in ODD_TEXTS * 2])
+    rows = rows.withColumn("score", F.lit("clash"))
+    scored = toxicity.score(rows, insults).select("score", "passages")
+    [(score, passages)] = scored.distinct().collect()
     assert (score, passages) == (pytest.approx(insults.probability(0.0)), []) and score < 0.1
     assert toxicity.score(keyed(spark, []), insults).count() == 0
     untrained = toxicity.train(rows, spark.createDataFrame([], "doc_id long, toxic int"))
@@ -133,9 +138,8 @@ def test_toxicity_of_odd_rows(spark, insults):
 
 def test_held_out_languages(spark, small_dir):
     truth = jobs.read(spark, small_dir, "documents", "doc_id", "lang")
-    rows = jobs.document_languages(
-        spark, small_dir
-    ).join(truth, "doc_id").where("held_out").collect()
+    predicted = jobs.document_languages(spark, small_dir)
+    rows = predicted.join(truth, "doc_id").where("held_out").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.97
 
 
