@@ -1,7 +1,7 @@
 """The built-in catalogue: standard notices and short licence texts, by SPDX identifier.
 
 Long licences such as the GPL are known here by their notices. To match their whole texts too,
-give ``scan`` a table of them, such as the SPDX licence list.
+give ``scan`` a table of them; ``read_catalogue`` makes one from the SPDX licence list's files.
 """
 
 from itertools import product
@@ -13,6 +13,7 @@ _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": [
         "CC BY-NC 4.0",
@@ -34,6 +35,8 @@ _NAMES = {
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
 # The words that lead up to a licence's name in a notice.
@@ -70,6 +73,45 @@ DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN AC
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:"""
+
+_BSD_CLAUSES = [
+    """Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written
+    permission.""",
+]
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_ZLIB_GRANT = """This software is provided 'as-is', without any express or implied warranty. In no
+event will the authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:"""
+
+_ZLIB_CLAUSES = [
+    """The origin of this software must not be misrepresented; you must not claim that you wrote
+    the original software. If you use this software in a product, an acknowledgment in the product
+    documentation would be appreciated but is not required.""",
+    """Altered source versions must be plainly marked as such, and must not be misrepresented as
+    being the original software.""",
+    "This notice may not be removed or altered from any source distribution.",
+]
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -84,20 +126,23 @@ version {} of the License, or (at your option) any later version."""
 
 def known_licenses() -> list[tuple[str, str]]:
     """Pairs of identifier and text. A bare reservation of all rights counts as a notice too."""
-    texts = {
-        "MIT": _MIT,
-        "ISC": f"{_ISC_GRANT}{_ISC_CONDITION}.\n\n{_ISC_DISCLAIMER}",
-        "0BSD": f"{_ISC_GRANT}.\n\n{_ISC_DISCLAIMER}",
-    }
+    texts = [
+        ("MIT", _MIT),
+        ("ISC", f"{_ISC_GRANT}{_ISC_CONDITION}.\n\n{_ISC_DISCLAIMER}"),
+        ("0BSD", f"{_ISC_GRANT}.\n\n{_ISC_DISCLAIMER}"),
+        *_with_clauses("BSD-2-Clause", _BSD_GRANT, _BSD_CLAUSES[:2], _BSD_DISCLAIMER),
+        *_with_clauses("BSD-3-Clause", _BSD_GRANT, _BSD_CLAUSES, _BSD_DISCLAIMER),
+        *_with_clauses("Zlib", _ZLIB_GRANT, _ZLIB_CLAUSES),
+    ]
     known = [
-        *texts.items(),
+        *texts,
         ("Apache-2.0", _APACHE_HEADER),
         ("MPL-2.0", _MPL_HEADER),
         ("GPL-2.0", _GPL_HEADER.format(2)),
         ("GPL-3.0", _GPL_HEADER.format(3)),
         ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ]
-    for identifier, text in texts.items():
+    for identifier, text in texts:
         name = _NAMES[identifier][0]
         titles = name, f"The {name}", f"The {name} ({identifier})"
         known += [(identifier, f"{title}\n\n{text}") for title in titles]
@@ -106,3 +151,11 @@ def known_licenses() -> list[tuple[str, str]]:
         notices = product(_SUBJECTS, _VERBS, _ARTICLES, names)
         known += [(identifier, " ".join(words)) for words in notices]
     return known
+
+
+def _with_clauses(
+    identifier: str, grant: str, clauses: list[str], disclaimer: str = ""
+) -> list[tuple[str, str]]:
+    """A licence with its clauses numbered, and with them bulleted."""
+    numbered = [f"{number}. {clause}" for number, clause in enumerate(clauses, 1)]
+    return [(identifier, "\n\n".join([grant, *form, disclaimer])) for form in (numbered, clauses)]

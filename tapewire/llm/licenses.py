@@ -7,7 +7,7 @@ a licence with one clause changed is not found. The entire texts that are looked
 itself, its paragraphs and its lines, as a notice is usually one of those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.llm.known_licenses import known_licenses
@@ -58,6 +58,14 @@ def digest(canonical: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one file for each licence, called ``<identifier>.txt``."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    identifier = F.regexp_replace(name, r"\.txt$", "")
+    return files.select(identifier.alias("license_id"), F.col("value").alias("text"))
+
+
 def scan(
     documents: DataFrame,
     catalogue: DataFrame | None = None,

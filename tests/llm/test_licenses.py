@@ -43,6 +43,35 @@ def test_a_catalogue_of_ones_own_joined_by_a_shuffle(spark, monkeypatch):
     assert found(rows, catalogue) == {0: (["A", "B"], ["A", "B"]), 1: ([], [])}
 
 
+def test_clauses_may_be_numbered_or_bulleted_but_not_left_out(spark):
+    bsd = next(text for name, text in known_licenses() if name == "BSD-3-Clause")
+    grant, first, second, third, disclaimer = bsd.split("\n\n")
+    bulleted = [f"  * {clause[3:]}" for clause in (first, second, third)]
+    # The copyright holder is made up.
+    heading = "BSD 3-Clause License\n\nCopyright (c) 2020, Example Ltd\nAll rights reserved.\n"
+    texts = [
+        "\n".join([heading, grant, *bulleted, disclaimer.replace("HOLDER OR", "OWNER OR")]),
+        "\n".join([grant, first, second, disclaimer]),
+        "\n".join([grant, first, disclaimer]),
+    ]
+    whole = {key: whole_text for key, (_, whole_text) in found(documents(spark, texts)).items()}
+    assert whole == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: []}
+
+
+def test_a_catalogue_from_a_folder_of_long_texts(spark, tmp_path):
+    # Both licences are made up.
+    long = "\n\n".join(prose(seed, 100) for seed in range(60))
+    for name, text in {"Long-1.0+.txt": long, "My own.txt": "Keep it.", "x.md": "No"}.items():
+        (tmp_path / name).write_text(text)
+    rows = documents(spark, [long.replace("\n\n", " ").upper(), "keep it", "No", f"{long} or not"])
+    assert found(rows, licenses.read_catalogue(spark, str(tmp_path))) == {
+        0: (["Long-1.0+"], ["Long-1.0+"]),
+        1: (["My own"], ["My own"]),
+        2: ([], []),
+        3: ([], []),
+    }
+
+
 def test_odd_rows(spark):
     assert found(keyed(spark, [])) == {}
     notice = "Released under the MIT License."
