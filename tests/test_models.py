@@ -8,11 +8,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from tapewire.deployment import Deployment
 from tapewire.operators.bars import daily_bars
 from tapewire.plans.sentiment import models
 from tapewire.schemas import NEWS_TOPIC
 from tapewire.sentiment import direction
 from tapewire.sentiment.classifiers import LexiconClassifier
+from tapewire.sentiment.themes import describe_themes
 from tests.builders import START, TERMS, at, data_folder, frame, land, message
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -133,6 +135,18 @@ def test_planted_themes_are_found_with_their_words_and_tone(spark, tmp_path):
     assert sorted(row.title_count for row in themes) == [2, 40, 40, 40]
     for row in (row for row in themes if row.theme >= 0):
         assert set(row.typical_words.split()) - {"loss"} == set(planted[row.positive_share])
+        assert row.cohesion > 0.8
+
+
+def test_cohesion_tells_a_mixed_theme_from_a_pure_one(spark, tmp_path):
+    rows = [(0, ["court", "fine"]), (0, ["fine", "court"]), (1, ["plant"]), (1, ["pay"]), (-1, [])]
+    themed = spark.createDataFrame(
+        [(str(n), 1, *row) for n, row in enumerate(rows)],
+        "title STRING, sightings BIGINT, theme INT, words ARRAY<STRING>",
+    )
+    described = describe_themes(themed, Deployment(spark, data_folder(tmp_path)).classifier())
+    cohesion = dict(described.select("theme", "cohesion").collect())
+    assert cohesion == {0: pytest.approx(1), 1: pytest.approx(0.5**0.5), -1: None}
 
 
 @pytest.mark.parametrize("titles", [["lone title"], ["same words 1", "same words 2"], ["?"]])
