@@ -115,6 +115,13 @@ _ZLIB_CLAUSES = [
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
+_APACHE_HEADER_END = """http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
+
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -137,6 +144,7 @@ def known_licenses() -> list[tuple[str, str]]:
     known = [
         *texts,
         ("Apache-2.0", _APACHE_HEADER),
+        ("Apache-2.0", f"{_APACHE_HEADER}\n\n{_APACHE_HEADER_END}"),
         ("MPL-2.0", _MPL_HEADER),
         ("GPL-2.0", _GPL_HEADER.format(2)),
         ("GPL-3.0", _GPL_HEADER.format(3)),

@@ -1,10 +1,10 @@
 """Recognising licences by the digest of their canonical text.
 
-A text is put in lower case and loses its copyright lines, punctuation and spaces, and equivalent
-spellings become one, much as the SPDX matching guidelines ask. The digest of what remains is
-hash-joined to those of known licences. A match is thus of an entire text, never of a resemblance:
-a licence with one clause changed is not found. The entire texts that are looked up are a document
-itself, its paragraphs and its lines, as a notice is usually one of those.
+A text is put in lower case and loses its copyright lines, its holder's name, punctuation and
+spaces, and equivalent spellings become one, much as the SPDX matching guidelines ask. The digest
+of what remains is hash-joined to those of known licences. A match is thus of an entire text, never
+of a resemblance: a licence with one clause changed is not found. The entire texts that are looked
+up are a document itself, its paragraphs and its lines, as a notice is usually one of those.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +40,12 @@ _COPYRIGHT_LINE = (
     r"(?:copyright[ :]*+(?:©|\(c\)|[\d<\[{])|©|\(c\) *+\d{4}).*+\n?"
     r"(?:[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$\n?)?"
 )
+# The places in a disclaimer or an endorsement clause where a licence names its own holder.
+_HOLDER_NAME = (
+    r"(?<=neitherthenameof).{1,80}?(?=northenamesof)"
+    r"|(?<=thissoftwareisprovidedby).{1,80}?(?=asisandany)"
+    r"|(?<=innoeventshall).{1,80}?(?=beliablefor)"
+)
 _NOT_WORDS = r"[^a-z\n\p{L}\p{N}]++"
 _MOST_BROADCAST_DIGESTS = 200_000
 
@@ -51,8 +57,10 @@ def canonical_lines(text: Column) -> Column:
 
 
 def digest(canonical: Column) -> Column:
-    """The SHA-256 of canonical lines run together, with equivalent spellings made one."""
+    """The SHA-256 of canonical lines run together, with one spelling and no holder's name."""
     text = F.replace(canonical, F.lit("\n"), F.lit(""))
+    disclaims = text.contains("beliablefor")
+    text = F.when(disclaims, F.regexp_replace(text, _HOLDER_NAME, "")).otherwise(text)
     for spelling, usual in _EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(usual))
     return F.sha2(text, 256)

@@ -43,7 +43,7 @@ def test_a_catalogue_of_ones_own_joined_by_a_shuffle(spark, monkeypatch):
     assert found(rows, catalogue) == {0: (["A", "B"], ["A", "B"]), 1: ([], [])}
 
 
-def test_clauses_may_be_numbered_or_bulleted_but_not_left_out(spark):
+def test_clauses_may_be_bulleted_or_name_their_holder_but_not_be_left_out(spark):
     bsd = next(text for name, text in known_licenses() if name == "BSD-3-Clause")
     grant, first, second, third, disclaimer = bsd.split("\n\n")
     bulleted = [f"  * {clause[3:]}" for clause in (first, second, third)]
@@ -53,9 +53,10 @@ def test_clauses_may_be_numbered_or_bulleted_but_not_left_out(spark):
         "\n".join([heading, grant, *bulleted, disclaimer.replace("HOLDER OR", "OWNER OR")]),
         "\n".join([grant, first, second, disclaimer]),
         "\n".join([grant, first, disclaimer]),
+        bsd.replace("the copyright holder", "Example Ltd").replace("THE COPYRIGHT HOLDERS", "ADA"),
     ]
     whole = {key: whole_text for key, (_, whole_text) in found(documents(spark, texts)).items()}
-    assert whole == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: []}
+    assert whole == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: [], 3: ["BSD-3-Clause"]}
 
 
 def test_a_catalogue_from_a_folder_of_long_texts(spark, tmp_path):
