@@ -5,15 +5,20 @@ is kept as groups of symbols, and a symbol's sum over its neighbours is each of
 less its own share.
 """
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tapewire.folders import materialize
 from tapewire.functions.text import digest, mentioned_symbols
 from tapewire.operators.coverage import mentions_symbol
-from tapewire.operators.grouping import lookup, union_all
+from tapewire.operators.grouping import lookup
 
-_MAX_STEPS = 200
+_MAX_PASSES = 400
+_PASSES_PER_JOB = 4
+# A residual of this share of a centrality is rounding noise, which no further pass removes.
+_ROUNDING = 1e-12
 
 
 def comention_rank(
@@ -89,69 +94,50 @@ def _neighbours_beyond_home(members: DataFrame) -> DataFrame:
 def _page_rank(
     symbols: DataFrame, members: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    """Solve the PageRank equations by conjugate gradients.
+    """Solve the PageRank equations by power iteration with momentum (Golub and Varga, 1961).
 
     With x = centrality / edge_weight they read (D - damping * A) x = base, where A holds the
-    edge weights and D their row sums. That matrix is symmetric and positive definite, so this
-    takes a small part of the passes that power iteration would. The form is Chronopoulos and
-    Gear's (1989), which needs one pass over the graph per step. A residual that is everywhere
-    below ``tolerance * base`` bounds every centrality's relative error by ``tolerance``.
+    edge weights and D their row sums. A is symmetric, so the best momentum follows from the
+    damping alone. No pass then waits for a total of the one before, and several run as one job
+    before their result goes to shared storage. A residual that is everywhere below
+    ``tolerance * base`` bounds every centrality's relative error by ``tolerance``.
     """
-    symbol_count = symbols.count()
+    symbol_count, total_weight = symbols.agg(F.count("*"), F.sum("edge_weight")).first()
     if not symbol_count:
         return symbols.select("id", F.lit(0.0).alias("centrality"))
-    base = (1 - damping) / symbol_count
-    weight, residual, scaled, image = (
-        F.col(name) for name in ("edge_weight", "residual", "scaled", "image")
-    )
-    zeros = dict.fromkeys(("x", "direction", "direction_image"), F.lit(0.0))
-    state = symbols.withColumns({**zeros, "residual": F.lit(base)})
-    previous_gamma = step = None
-    for _ in range(_MAX_STEPS):
-        state, totals = state.withColumn("scaled", residual / weight), Observation()
-        state = materialize(
-            _with_neighbour_sums(state, members, "scaled")
-            .withColumn("image", residual - damping * F.col("neighbour_sum"))
-            .drop("neighbour_sum")
-            .observe(
-                totals,
-                F.sum(residual * scaled).alias("gamma"),
-                F.sum(image * scaled).alias("delta"),
-                F.max(F.abs(residual)).alias("worst"),
-            )
-        )
-        gamma, delta, worst = (totals.get[name] for name in ("gamma", "delta", "worst"))
-        if worst <= tolerance * base:
-            return state.select("id", (F.col("x") * weight).alias("centrality"))
-        momentum = gamma / previous_gamma if step else 0.0
-        step = gamma / (delta - momentum * gamma / step if step else delta)
-        previous_gamma = gamma
-        direction = scaled + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.select(
-            "id",
-            "edge_weight",
-            (F.col("x") + step * direction).alias("x"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-            (residual - step * direction_image).alias("residual"),
-        )
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_STEPS} steps.")
-
-
-def _with_neighbour_sums(symbols: DataFrame, members: DataFrame, value: str) -> DataFrame:
-    """Add ``neighbour_sum``: the neighbours' values, each times the weight of its edge."""
-    # A group is no larger than the title that names it, so its members fit in one row.
-    groups = (
-        lookup(members, symbols.select("id", value), ["id"], "inner")
-        .groupBy("group", "titles")
-        .agg(F.sum(value).alias("total"), F.collect_list(F.struct("id", value)).alias("members"))
-    )
-    share = (F.col("titles") * (F.col("total") - F.col(value))).alias("share")
-    shares = groups.select("titles", "total", F.inline("members")).select("id", share)
-    carried = (F.max(name).alias(name) for name in symbols.columns if name != "id")
+    base, boost = (1 - damping) / symbol_count, 2 / (1 + math.sqrt(1 - damping**2))
+    weight, x, previous = F.col("edge_weight"), F.col("x"), F.col("previous")
+    residual = base + damping * F.col("neighbour_sum") - weight * x
+    stepped = [
+        F.col("id"),
+        weight,
+        (previous + boost * (x + residual / weight - previous)).alias("x"),
+        x.alias("previous"),
+        (F.abs(residual) - _ROUNDING * weight * x).alias("error"),
+    ]
+    state = symbols.withColumns(dict.fromkeys(("x", "previous"), F.lit(1 / total_weight)))
+    for _ in range(0, _MAX_PASSES, _PASSES_PER_JOB):
+        for _ in range(_PASSES_PER_JOB):
+            state = _with_neighbour_sums(state, members).select(*stepped)
+        errors = Observation()
+        state = materialize(state.observe(errors, F.max("error").alias("worst")))
+        if errors.get["worst"] <= tolerance * base:
+            return state.select("id", (previous * weight).alias("centrality"))
+    raise RuntimeError(f"PageRank is not within {tolerance} after {_MAX_PASSES} passes.")
+
+
+def _with_neighbour_sums(state: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``neighbour_sum``: the neighbours' ``x``, each times the weight of its edge.
+
+    The state travels with the members and is read only once, so chained passes make a plan that
+    grows in a line.
+    """
+    carried = ["edge_weight", "x", "previous"]
+    # A group is no larger than the title that names it, so its members fit in one window.
+    total = F.sum("x").over(Window.partitionBy("group"))
     return (
-        union_all([symbols, shares])
-        .groupBy("id")
-        .agg(*carried, F.sum("share").alias("neighbour_sum"))
+        lookup(members, state.select("id", *carried), ["id"], "inner")
+        .select("id", *carried, (F.col("titles") * (total - F.col("x"))).alias("share"))
+        .groupBy("id", *carried)
+        .agg(F.sum("share").alias("neighbour_sum"))
     )

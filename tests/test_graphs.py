@@ -73,6 +73,12 @@ def test_centrality_of_a_single_pair(spark):
     assert_rows(ranks, [("A", 1, 1, 0.5), ("B", 1, 1, 0.5)])
 
 
+def test_a_tolerance_below_rounding_noise_still_ends(spark):
+    titles = ["$A $B $C", "$A $D", "$A and $D", "$D $E"]
+    ranks = comention_rank(records(spark, [(title, None) for title in titles]), tolerance=1e-30)
+    assert_matches_linear_solution(ranks, titles)
+
+
 def test_centrality_on_the_supplied_records(spark, data_root):
     news = spark.read.parquet(str(data_root / "sf0.01" / "news_records.parquet"))
     assert_matches_linear_solution(comention_rank(news), [row.title for row in news.collect()])
