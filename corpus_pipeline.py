@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tapewire.llm import chosen_path, jobs, language_id, substring_dedup, toxicity
 from tapewire.llm.frames import lasting_scratch, passing_scratch
-from tapewire.operators.grouping import lookup
 
 # Below this, no language stands out in a text. Texts that mix two known languages stay.
 LEAST_LANGUAGE_SCORE = 0.35
@@ -40,12 +39,10 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies, that with the smallest ``doc_id``.
 
-    Texts without words are copies of nothing. Rows that share a ``doc_id``, or have none, are
-    one document, and one of them stands for it.
+    Texts without words are copies of nothing. Different texts that share a ``doc_id``, or have
+    none, all stay. Of a repeated row, one stays.
     """
-    classes = chosen_path.similarity_classes(docs)
-    leaders = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id")
-    return lookup(docs.dropDuplicates(["doc_id"]), leaders, ["doc_id"], "left_semi")
+    return chosen_path.one_of_each_class(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

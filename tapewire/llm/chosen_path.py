@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.llm.arrays import Ragged, changes, gram_hashes, mix, offsets_of, ranges, run_offsets
@@ -34,6 +34,7 @@ from tapewire.llm.words import Words
 from tapewire.operators.grouping import lookup, union_all, with_group_totals
 from tapewire.operators.stories import components
 
+_WORD = r"[^\x20\x09-\x0D]"
 _SKETCH_SIZE = 128
 _TILE_SHINGLES = 2**19
 _HASHED_AT_ONCE = 2**14
@@ -91,21 +92,9 @@ def similarity_classes(
     other. Null keys are passed on and never name a class that has another. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    spark = documents.sparkSession
-    content = F.col(text).cast("string")
-    texts = documents.select(
-        F.col(key).alias("key"),
-        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
-        content.alias("text"),
-    )
+    spark, texts = documents.sparkSession, _digested(documents, key, text)
     with passing_scratch(spark) as scratch:
-        sets = scratch.write(_distinct_sets(texts, plan))
-        members = scratch.write(_promising_members(_leaves(sets, plan, scratch), sets, plan))
-        found = scratch.write(_checked_links(members, texts, plan))
-        counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = sets.select("node", "digest", "key", "copies").join(counts, "node", "left")
-        nodes = nodes.join(components(found.select("node", "other")), "node", "left")
-        nodes = nodes.withColumn("component", F.coalesce("component", "node"))
+        nodes = _linked_texts(texts, plan, scratch)
         classes = with_group_totals(nodes, ["component"], F.min("key").alias("class_id"))
         links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
         classes = classes.select("digest", "class_id", links.alias("n_links"))
@@ -117,6 +106,51 @@ def similarity_classes(
         return lasting_scratch(spark).write(result)
 
 
+def one_of_each_class(
+    documents: DataFrame, plan: JoinPlan = JoinPlan(), *, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Of each class that ``similarity_classes`` finds, the row with the smallest key.
+
+    Rows are told apart by key and text together, so texts that share a key, or have none, all
+    stay unless they are near copies. A null key counts as the largest, and of equal keys the text
+    with the smaller digest wins. Of rows with the same key and text, one stays. Texts that are
+    null or have no word are copies of nothing. All columns are kept, whatever they are called,
+    and an empty table gives an empty one.
+    """
+    spark, texts = documents.sparkSession, _digested(documents, key, text)
+    with passing_scratch(spark) as scratch:
+        nodes = _linked_texts(texts, plan, scratch)
+        first = F.min(F.struct(F.isnull("key"), "key", "digest")).alias("first")
+        leaders = nodes.groupBy("component").agg(first).select("first.key", "first.digest")
+        wordless = texts.where(~F.coalesce("text", F.lit("")).rlike(_WORD)).drop("text")
+        kept = union_all([leaders, wordless.distinct()])
+        kept = lasting_scratch(spark).write(kept.select(F.struct("key", "digest").alias("name")))
+    # Structs with null fields are equal, so the join reuses the shuffle that drops repeated rows.
+    name = F.struct(F.col(key).alias("key"), _digest(text)).alias("name")
+    rows = documents.select(name, F.struct("*").alias("row")).dropDuplicates(["name"])
+    return rows.join(kept, "name", "left_semi").select("row.*")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.substring(F.sha2(F.col(text).cast("string"), 256), 1, 32)).alias("digest")
+
+
+def _digested(documents: DataFrame, key: str, text: str) -> DataFrame:
+    content = F.col(text).cast("string").alias("text")
+    return documents.select(F.col(key).alias("key"), _digest(text), content)
+
+
+def _linked_texts(texts: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
+    """Each different text that has words: its smallest key, copies, links and ``component``."""
+    sets = scratch.write(_distinct_sets(texts, plan))
+    members = scratch.write(_promising_members(_leaves(sets, plan, scratch), sets, plan))
+    found = scratch.write(_checked_links(members, texts, plan))
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = sets.select("node", "digest", "key", "copies").join(counts, "node", "left")
+    nodes = nodes.join(components(found.select("node", "other")), "node", "left")
+    return nodes.withColumn("component", F.coalesce("component", "node"))
+
+
 def shingle_sets(texts: Ragged, size: int) -> Ragged:
     """The 64-bit hashes of each text's shingles, in order and with repeats."""
     words = Words.between_blanks(texts).hashes(fold_case=True)

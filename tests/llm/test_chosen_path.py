@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewire.llm import jobs
-from tapewire.llm.chosen_path import JoinPlan, similarity_classes
+from tapewire.llm.chosen_path import JoinPlan, one_of_each_class, similarity_classes
 from tests.llm.corpora import ODD_TEXTS, documents, keyed, prose
 
 
@@ -64,6 +64,23 @@ def test_repeated_rows_null_keys_and_clashing_columns(spark):
     assert similarity_classes(keyed(spark, [])).count() == 0
 
 
+def test_one_row_of_each_class_stays_whatever_its_key(spark):
+    a, b, c, d, e, f = (prose(seed, 100) for seed in range(6, 12))
+    staying = [(None, a), (None, b), (1, c), (1, d), (2, e), (3, None), (None, None), (4, " ")]
+    going = [(None, a), (5, c), (None, f"{c} more"), (1, d), (3, None), (8, f"{e} more")]
+    staying, going = [*staying, (6, f"{f} more"), (7, " ")], [*going, (None, f)]
+    rows = keyed(spark, going + staying).withColumns({"name": F.lit(1), "row": F.lit(2)})
+    expected = [(*row, 1, 2) for row in staying]
+    found = map(tuple, one_of_each_class(rows).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_near_copies_under_one_key_leave_one_row(spark):
+    text = prose(12, 100)
+    for key in (None, 1):
+        assert one_of_each_class(keyed(spark, [(key, text), (key, f"{text} more")])).count() == 1
+
+
 def test_the_job_matches_all_pairs(spark, small_dir, small_texts):
     found = jobs.near_duplicate_classes(spark, small_dir).collect()
     assert sorted(map(tuple, found)) == all_pairs(small_texts)
