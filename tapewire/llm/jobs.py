@@ -1,7 +1,8 @@
 """The corpus operators with production parameters, as functions of a session and a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic) and ``embeddings``
-(vec_id, embedding). Jobs report digests in place of whole texts; call an operator for the texts.
+The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``embeddings``
+(vec_id, embedding) and ``benchmark`` (item_id, text). The reports on chats take a DataFrame. Jobs
+report digests in place of whole texts; call an operator for the texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,22 @@ from pyspark.sql import functions as F
 
 from tapewire.llm import (
     bpe,
+    chat_format,
+    chat_layouts,
     chosen_path,
     language_id,
+    lexical_search,
     licenses,
     nearest_neighbours,
     packing,
+    prefix_trie,
     substring_dedup,
     suffix_dedup,
     threshold_search,
     toxicity,
 )
+from tapewire.llm.frames import lasting_scratch
+from tapewire.llm.id_digests import EMPTY_DIGEST, id_digests
 from tapewire.llm.vocabulary import Vocabulary, tokenizer_file
 from tapewire.sources.landed import table_path
 
@@ -127,6 +134,54 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_search.top_inner_products(embeddings, queries, k=5, scale=256)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that BM25 ranks highest."""
+    index = lexical_search.build_index(_texts(spark, data_dir))
+    return lexical_search.search(index, read(spark, data_dir, "benchmark"), k=20)
+
+
+def chat_format_report(records: DataFrame) -> DataFrame:
+    """Format chat records (conv_id, position, record) of any known layout, and store the result.
+
+    The report is made from the stored texts alone: each one's turns as they parse again, and what
+    its loss mask covers. So it shows that neither the template nor its escapes lose anything.
+    """
+    template = chat_format.Template()
+    turns = chat_layouts.canonical_turns(chat_layouts.convert(records, order="position"))
+    stored = lasting_scratch(records.sparkSession).write(chat_format.render(turns, template))
+    formatted = F.col("formatted")
+    parsed = stored.withColumns(
+        {
+            "turns": template.turns_of(formatted),
+            "trained": template.trained_text(formatted, F.col("loss_spans")),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return parsed.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
+def prefix_trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie, with a digest of the ids of those that end there."""
+    nodes, ends = prefix_trie.build(turns, conversations)
+    return nodes.join(id_digests(ends, "node_id", "conv_id"), "node_id", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.lit(EMPTY_DIGEST)).alias("ends_sha256"),
+    )
+
+
 def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     embeddings = read(spark, data_dir, "embeddings", "vec_id", "embedding")
     return embeddings, embeddings.where(F.col("vec_id") % 50 == 0)
