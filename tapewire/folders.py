@@ -80,6 +80,9 @@ class Folder:
     def write_json(self, name: str, record: dict) -> None:
         self.write_file(f"{name}.json", f"{json.dumps(record)}\n".encode())
 
+    def _delete(self) -> None:
+        self._file_system.delete(self._location, True)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that every executor can reach, below ``spark.checkpoint.dir``."""
@@ -92,14 +95,25 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root) / f"tapewire-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A scratch folder that is made for this block and removed at its end."""
+    folder = scratch_folder(spark)
+    folder.create()
+    try:
+        yield folder
+    finally:
+        folder._delete()
+
+
+def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Write rows to scratch space, or ``within`` a folder, and read them back.
 
     This cuts lineage in a way that outlives any executor, and it gives Spark the true size of
     the rows, so that it broadcasts them in a later join only if they really are small.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark).path
+    path = (within / uuid.uuid4().hex if within else scratch_folder(spark)).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

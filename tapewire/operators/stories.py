@@ -44,28 +44,30 @@ def components(links: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the smallest
     hash, which shrinks any graph by a constant share. So the number of passes grows with the
     logarithm of a component's size, even for a long chain, and all passes together read the
-    links only a few times.
+    links only a few times. Only the result stays on disk.
     """
-    merges = []
-    links = _simplified(links)
-    while not links.isEmpty():
-        merge = materialize(_pick_leaders(links, seed=len(merges)))
-        merges.append(merge)
-        links = _simplified(_renamed(_renamed(links, merge, "node"), merge, "other"))
-
-    labels = links.select("node", F.col("node").alias("component"))
-    for merge in reversed(merges):
-        later = labels.withColumnRenamed("node", "leader")
-        labels = lookup(merge, later, ["leader"]).select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return materialize(labels)
+    with temporary_folder(links.sparkSession) as passes:
+        merges = []
+        links = materialize(_simplified(links), passes)
+        while not links.isEmpty():
+            merge = materialize(_pick_leaders(links, seed=len(merges)), passes)
+            merges.append(merge)
+            renamed = _renamed(_renamed(links, merge, "node"), merge, "other")
+            links = materialize(_simplified(renamed), passes)
+
+        labels = links.select("node", F.col("node").alias("component"))
+        for merge in reversed(merges):
+            later = labels.withColumnRenamed("node", "leader")
+            labels = lookup(merge, later, ["leader"]).select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(labels)
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    """The links without loops or repeats, written out."""
+    """The links without loops or repeats."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
