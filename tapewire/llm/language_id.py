@@ -3,50 +3,61 @@
 The network labels every byte of every text, and a document's probabilities are the mean of its
 bytes'. Texts are read in stretches of a fixed length, all side by side, so a long text is more
 lanes rather than more steps. Only training uses a sample.
+
+A network that only knows its languages is sure of one of them whatever it reads. So it has a last
+label for none of them, which it learns from text that is made up to be in no language.
 """
 
+from __future__ import annotations
+
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.llm import gru
 from tapewire.llm.arrays import Ragged, offsets_of, ranges
 from tapewire.llm.characters import LETTER, characters, class_table
-from tapewire.llm.frames import as_text, with_computed_columns
+from tapewire.llm.frames import Scratch, as_text, passing_scratch, with_computed_columns
+from tapewire.llm.gibberish import gibberish
 from tapewire.operators.grouping import top_per_group
 
 UNDETERMINED = "und"
+STRETCH = 64
 
-_STRETCH = 64
-_EXCERPT_BYTES = 1024
 _TRAINING_LANES = 64
+_GIBBERISH_LANES = 24
 _LANES = 512
 _LEARNING_RATE = 0.03
+# One in so many of a language's sampled texts is held back from the network, to set the cut-off.
+_HELD_BACK = 5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A text whose ``familiarity`` is below ``least_familiarity`` is in none of the languages."""
+
     languages: tuple[str, ...]
     network: gru.Network
+    least_familiarity: float = 0.0
 
     def label_bytes(self, text: str) -> list[str]:
         """The language of each UTF-8 byte of one text, which shows where languages switch."""
-        data = Ragged.of_bytes(pa.array([text]))
-        symbols, _ = _stretches(data)
-        labels = self.network.probabilities(symbols.T).argmax(axis=1).T[symbols != gru.PADDING]
-        return [self.languages[label] for label in labels]
+        symbols, _ = _stretches(Ragged.of_bytes(pa.array([text])))
+        labels = self.network.probabilities(symbols.T)[:, :-1].argmax(axis=1)
+        return [self.languages[label] for label in labels.T[symbols != gru.PADDING]]
 
     def pooled(self, texts: Ragged) -> np.ndarray:
-        """Each text's mean probabilities over all its bytes; zeros for an empty text."""
+        """Each text's mean probability of each language over its bytes; zeros if it has none."""
         symbols, owners = _stretches(texts)
         sums = np.zeros((texts.rows, len(self.languages)))
         for at in range(0, len(symbols), _LANES):
             lanes = symbols[at : at + _LANES].T.astype(np.intp, order="C")
-            real = self.network.probabilities(lanes) * (lanes != gru.PADDING)[:, None]
+            real = self.network.probabilities(lanes)[:, :-1] * (lanes != gru.PADDING)[:, None]
             np.add.at(sums, owners[at : at + _LANES], real.sum(axis=0).T)
         return sums / np.maximum(texts.lengths, 1)[:, None]
 
@@ -56,85 +67,124 @@ def train(
     *,
     text: str = "text",
     language: str = "lang",
-    per_language: int = 1000,
-    max_languages: int = 200,
-    units: int = 16,
-    steps: int = 400,
+    max_texts: int = 10_000,
+    false_drop_rate: float = 0.005,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit the network on a bounded sample of the rows that have a language and a letter.
+    """Fit the network on at most ``max_texts`` of the rows that have a language and a letter.
+
+    Every language is learnt, from an equal share of that sample; more languages than texts are an
+    error. Texts are chosen by their hashes, so the model does not depend on partitioning, and
+    copies count once. Each step reads fresh stretches from anywhere in the sampled texts. Unless
+    they are given, ``units`` and ``steps`` grow with the logarithm of the number of languages.
 
-    The sample is one excerpt of up to 1024 bytes from each of at most ``per_language`` texts, for
-    each of the ``max_languages`` most frequent languages. Texts are chosen by their hashes, so the
-    model does not depend on partitioning, and copies count once. With no such row, the model knows
-    no language and calls everything undetermined.
+    A fifth of the sample is held back and read whole. The cut-off for familiarity is half of what
+    all but ``false_drop_rate`` of those texts reach, so it holds for any number of languages.
+    Without any usable row, the model knows no language and calls everything undetermined.
     """
     rows = labelled.select(
         F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")
     ).dropna()
-    rows = rows.where(F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
-    sizes = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("texts"))
-    sizes = sizes.orderBy(F.desc("texts"), "language").limit(max_languages)
-    # Thinning first keeps a large language from sending all its rows to the task that ranks them.
-    is_drawn = F.pmod("draw", F.greatest(F.floor(F.col("texts") / per_language), F.lit(1))) == 0
-    places = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
-    start = (F.pmod(F.xxhash64("draw"), places) + 1).cast("int")
-    excerpt = F.col("text").cast("binary").substr(start, F.lit(_EXCERPT_BYTES)).alias("excerpt")
-    drawn = rows.join(F.broadcast(sizes), "language").where(is_drawn)
-    drawn = drawn.select("language", "draw", excerpt).distinct()
-    chosen = top_per_group(drawn, ["language"], ["draw"], per_language)
-    sample = chosen.toArrow().sort_by([("language", "ascending"), ("draw", "ascending")])
-
-    languages, labels = np.unique(sample["language"].to_pylist(), return_inverse=True)
     chance = np.random.default_rng(seed)
-    network = gru.Network.initial(units, len(languages), chance)
-    if len(languages) > 1:
-        batches = _batches(Ragged.of_bytes(sample["excerpt"]), labels, chance)
-        network = gru.train(network, batches, steps, _LEARNING_RATE)
-    return LanguageModel(tuple(languages.tolist()), network)
+    with passing_scratch(labelled.sparkSession) as scratch:
+        sample = _sample(rows.where(F.col("text").rlike(r"\p{L}")), max_texts, seed, scratch)
+        languages = tuple(sorted(row[0] for row in sample.select("language").distinct().collect()))
+        bits = math.ceil(math.log2(max(len(languages), 4)))
+        network = gru.Network.initial(units or 8 + 4 * bits, len(languages) + 1, chance)
+        if not languages:
+            return LanguageModel(languages, network)
+
+        steps, is_held_back = steps or 200 + 100 * bits, F.col("place") % _HELD_BACK == 0
+        per_language = math.ceil(steps * _TRAINING_LANES / len(languages))
+        drawn = _draw_stretches(sample.where(~is_held_back), per_language)
+        labels = np.searchsorted(np.array(languages, object), drawn["language"].to_numpy())
+        stretches, _ = _stretches(Ragged.of_bytes(drawn["stretch"]))
+        batches = _batches(stretches, labels, languages, chance)
+        model = LanguageModel(languages, gru.train(network, batches, steps, _LEARNING_RATE))
+        reached = identify(sample.where(is_held_back), model).select("familiarity").toArrow()
+    if not len(reached):
+        return model
+    usual = np.quantile(reached["familiarity"].to_numpy(), false_drop_rate, method="lower")
+    return replace(model, least_familiarity=float(usual) / 2)
 
 
 def identify(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, the likeliest language of each whole text, and its probability ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0. A tie goes to the language that
-    sorts first. Each row is judged by its own text alone, so repeated rows agree. Existing
-    columns of these two names are replaced, and nothing is shuffled.
+    ``familiarity`` is the probability of all the model's languages together. A text that is null
+    or has no letter is ``und`` with 0 for both. A tie goes to the language that sorts first. Each
+    row is judged by its own text alone, so repeated rows agree. Existing columns of these three
+    names are replaced, nothing is shuffled, and an empty table gives an empty one.
     """
     classes = class_table()
 
     def compute(column: pa.Array) -> list:
         texts = Ragged.of_bytes(column)
         if not model.languages:
-            return [[UNDETERMINED] * texts.rows, np.zeros(texts.rows)]
+            return [[UNDETERMINED] * texts.rows, np.zeros(texts.rows), np.zeros(texts.rows)]
         found = characters(texts.values, texts.offsets, classes)
         letters = np.diff(np.searchsorted(found.positions[found.classes == LETTER], texts.offsets))
-        pooled = model.pooled(texts)
-        names = np.where(
-            letters > 0, np.array(model.languages)[pooled.argmax(axis=1)], UNDETERMINED
-        )
-        return [names.tolist(), np.where(letters > 0, pooled.max(axis=1).clip(0, 1), 0.0)]
+        pooled = model.pooled(texts) * (letters > 0)[:, None]
+        names = np.array(model.languages, object)[pooled.argmax(axis=1)]
+        names[letters == 0] = UNDETERMINED
+        return [names.tolist(), pooled.max(axis=1).clip(0, 1), pooled.sum(axis=1).clip(0, 1)]
 
-    added = "lang_pred string, score double"
+    added = "lang_pred string, score double, familiarity double"
     return with_computed_columns(as_text(documents, text), [text], added, lambda: compute)
 
 
+def _sample(rows: DataFrame, max_texts: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Each language's share of different texts, whole, with their ``draw`` and its ``place``."""
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(seed)))
+    sizes = rows.groupBy("language").agg(
+        F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least")
+    )
+    sizes = scratch.write(sizes)
+    languages = sizes.count()
+    if languages > max_texts:
+        raise ValueError(f"There are {languages} languages; max_texts must be at least that.")
+    share = max_texts // max(languages, 1)
+    # Thinning first keeps a large language from sending all its rows to the task that ranks them.
+    stride = F.greatest(F.floor(F.col("texts") / share), F.lit(1))
+    is_drawn = F.pmod("draw", stride) == F.pmod("least", stride)
+    drawn = rows.join(F.broadcast(sizes), "language").where(is_drawn).select(*rows.columns)
+    return scratch.write(top_per_group(drawn.distinct(), ["language"], ["draw"], share))
+
+
+def _draw_stretches(sample: DataFrame, per_language: int) -> pa.Table:
+    """So many stretches of each language, shared among its texts, from any byte of them on."""
+    each = F.ceil(per_language / F.count("*").over(Window.partitionBy("language"))).cast("int")
+
+    def stretches(data):
+        def stretch(number):
+            start = F.pmod(F.xxhash64("draw", number), F.length(data)) + 1
+            return F.substring(data, start.cast("int"), STRETCH)
+
+        return F.transform(F.sequence(F.lit(1), "each"), stretch)
+
+    # As the argument of a function, a text is turned into bytes once and not for each stretch.
+    cut = F.transform(F.array(F.col("text").cast("binary")), stretches)[0]
+    drawn = sample.withColumn("each", each).select("language", F.explode(cut).alias("stretch"))
+    return drawn.toArrow().sort_by([("language", "ascending"), ("stretch", "ascending")])
+
+
 def _stretches(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """All bytes in padded rows of equal length, and the text that each row is from."""
-    counts = -(-texts.lengths // _STRETCH)
-    symbols = np.full(counts.sum() * _STRETCH, gru.PADDING, np.int16)
-    symbols[ranges(offsets_of(counts)[:-1] * _STRETCH, texts.lengths)] = texts.values
-    return symbols.reshape(-1, _STRETCH), np.repeat(np.arange(texts.rows), counts)
-
-
-def _batches(excerpts: Ragged, labels: np.ndarray, chance: np.random.Generator) -> Iterator[tuple]:
-    """Random stretches, with all languages equally often. Those at a text's end are padded."""
-    weights = 1 / np.bincount(labels)[labels]
-    weights /= weights.sum()
-    while True:
-        rows = chance.choice(excerpts.rows, _TRAINING_LANES, p=weights)
-        starts = chance.integers(excerpts.offsets[rows], excerpts.offsets[rows + 1])
-        places = starts + np.arange(_STRETCH)[:, None]
-        symbols = excerpts.values.take(places, mode="clip").astype(np.intp)
-        yield np.where(places < excerpts.offsets[rows + 1], symbols, gru.PADDING), labels[rows]
+    counts = -(-texts.lengths // STRETCH)
+    symbols = np.full(counts.sum() * STRETCH, gru.PADDING, np.int16)
+    symbols[ranges(offsets_of(counts)[:-1] * STRETCH, texts.lengths)] = texts.values
+    return symbols.reshape(-1, STRETCH), np.repeat(np.arange(texts.rows), counts)
+
+
+def _batches(
+    stretches: np.ndarray, labels: np.ndarray, languages: tuple, chance: np.random.Generator
+) -> Iterator[tuple]:
+    """The stretches in random order, each batch with some gibberish that is made from its own."""
+    order, none = chance.permutation(len(labels)), np.full(_GIBBERISH_LANES, len(languages))
+    for first in range(0, len(order) - _TRAINING_LANES + 1, _TRAINING_LANES):
+        rows = order[first : first + _TRAINING_LANES]
+        made_up = [gibberish(stretch, chance) for stretch in stretches[rows[:_GIBBERISH_LANES]]]
+        symbols = np.concatenate([stretches[rows], made_up]).T.astype(np.intp, order="C")
+        yield symbols, np.concatenate([labels[rows], none])
