@@ -120,15 +120,14 @@ def train(
     text: str = "text",
     label: str = "toxic",
     max_documents: int = 20_000,
-    max_terms: int = 200_000,
     prior_strength: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_documents`` labelled keys, chosen by hash.
 
     A word counts once for each different context of five words that it has, so copies and
     boilerplate cannot make their words look toxic, and a run of one word counts as one. The prior
-    adds ``prior_strength`` occurrences to each term, split as all words are. The ``max_terms``
-    best supported terms are kept.
+    adds ``prior_strength`` occurrences to each term, split as all words are. The model keeps
+    every telling term, so the sample's words bound its size.
 
     Null keys, labels and texts are ignored, and a key with both labels is toxic. Without words of
     both kinds of document, the model scores everything 0.
@@ -145,7 +144,7 @@ def train(
         toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
             return ToxicityModel({}, {})
-        terms = _telling_terms(counts, toxic / (toxic + clean), prior_strength, max_terms)
+        terms = _telling_terms(counts, toxic / (toxic + clean), prior_strength)
     model = _with_chance_law(terms, toxic)
     level = F.round(F.least("evidence", F.lit(_DECISIVE)), 1)
     levels = score(labelled, model).groupBy(level, F.col("toxic").cast("int")).count()
@@ -162,7 +161,8 @@ def score(
     at most: its UTF-8 bytes from ``start`` to before ``end``, its ``log_odds`` and that
     ``e_value``. A text that is null, empty or free of toxic words has no passages and no
     evidence, and gets the lowest score. Each row is judged by its own text alone, so repeated
-    rows agree. Existing columns of these three names are replaced, and nothing is shuffled.
+    rows agree. Existing columns of these three names are replaced, nothing is shuffled, and an
+    empty table gives an empty one.
     """
     classes = class_table()
 
@@ -230,7 +230,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int) -> list:
+def _telling_terms(counts: DataFrame, share: float, strength: float) -> list:
     """Toxic stems, toxic words, and the words that have a toxic stem with their own scores.
 
     A stem speaks for words that were never seen, so it is judged by how many different words have
@@ -263,7 +263,7 @@ def _telling_terms(counts: DataFrame, share: float, strength: float, limit: int)
     words = lookup(words, inherited, ["stem"])
     words = words.where(F.coalesce("log_odds", "inherited").isNotNull())
     terms = union_all([words.select("term", "toxic", own_or_inherited.alias("log_odds")), stems])
-    return terms.orderBy(F.desc("toxic"), "term", "stem").limit(limit).collect()
+    return sorted(terms.collect(), key=lambda row: (row.term or "", row.stem or ""))
 
 
 def _with_chance_law(terms: list, toxic_words: int) -> ToxicityModel:

@@ -1,6 +1,9 @@
 """The language network and the toxicity scan: their mathematics, and their held-out accuracy."""
 
+import math
 import random
+import re
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -78,7 +81,7 @@ def test_language_of_odd_rows(spark, languages):
     texts = [None, "", "12 !?", "kalo", "kalo", *ODD_TEXTS[3:]]
     rows = documents(spark, texts).withColumn("score", F.lit("clash"))
     result = by_id(language_id.identify(rows, languages))
-    assert [result[at][2:] for at in range(3)] == [("und", 0.0)] * 3
+    assert [result[at][2:] for at in range(3)] == [("und", 0.0, 0.0)] * 3
     assert result[3].lang_pred == "aa" and result[3].score == pytest.approx(result[4].score)
     assert all(result[at].lang_pred in SYLLABLES for at in range(3, len(texts)))
     assert language_id.identify(keyed(spark, []), languages).count() == 0
@@ -114,6 +117,39 @@ def test_every_passage_is_found_even_at_the_end_of_a_long_text(spark, insults):
     assert result[0].score > 0.99 and result[1].score == result[2].score < 0.3
 
 
+def test_log_odds_and_scores_equal_their_formulas(spark):
+    chance = random.Random(0)
+    texts = [prose(seed, 60, 900).split() for seed in range(80)]
+    for words in texts[:20]:
+        for insult in ("zlurp", "zlurp", "grobnak"):
+            words.insert(chance.randrange(0, len(words), 7), insult)
+            words.insert(0, f"w{chance.randrange(900)}")
+    texts[79].append("zlurp")
+    contexts = [
+        {tuple(["", "", *words, "", ""][at : at + 5]) for words in some for at in range(len(words))}
+        for some in ([[w for w, _ in groupby(t)] for t in part] for part in (texts[:20], texts[20:]))
+    ]
+    share = len(contexts[0]) / sum(map(len, contexts))
+
+    def log_odds(word: str) -> float:
+        toxic, clean = (sum(context[2] == word for context in kind) for kind in contexts)
+        return math.log((toxic + share) / (clean + 1 - share) * (1 - share) / share)
+
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(80)], "doc_id long, toxic int")
+    model = toxicity.train(documents(spark, [" ".join(words) for words in texts]), labels)
+    assert model.words == pytest.approx({word: log_odds(word) for word in ("zlurp", "grobnak")})
+
+    def score(text: str) -> float:
+        scores = [model.words.get(word, -model.penalty) for word in re.findall(r"\w+", text.lower())]
+        ((_, _, total),) = by_definition(scores)
+        evidence = max(total - math.log(max(model.scale * len(scores), 1)), 0)
+        return 1 / (1 + math.exp(-model.intercept - model.slope * evidence))
+
+    probes = [f"{prose(1, 150)} Zlurp", "grobnak, w1 w2 zlurp!", f"w3 grobnak {prose(2, 40)}"]
+    scored = toxicity.score(documents(spark, probes), model).collect()
+    assert [row.score for row in scored] == pytest.approx([score(text) for text in probes])
+
+
 def test_a_run_of_one_word_does_not_make_it_toxic(insults):
     kettle, insult = insults.log_odds(["kettle", "zlurp"])
     assert kettle == 0 < insult
@@ -151,3 +187,17 @@ def test_held_out_toxicity(spark, data_root):
     rows = scored.where("held_out").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.8
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.02
+
+
+@pytest.mark.parametrize("job", [jobs.document_languages, jobs.document_toxicity])
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path, job):
+    fold = F.crc32(F.col("doc_id").cast("string"))
+    changes = {
+        "documents": {"lang": F.when(fold % 4 == 2, "xx").otherwise(F.col("lang"))},
+        "labels": {"toxic": F.when(fold % 3 == 1, 1 - F.col("toxic")).otherwise(F.col("toxic"))},
+    }
+    for table, columns in changes.items():
+        changed = jobs.read(spark, small_dir, table).withColumns(columns)
+        changed.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    before, after = (sorted(job(spark, folder).collect()) for folder in (small_dir, str(tmp_path)))
+    assert [tuple(row) for row in after] == [pytest.approx(tuple(row), abs=1e-6) for row in before]
