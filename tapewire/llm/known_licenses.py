@@ -156,8 +156,9 @@ def known_licenses() -> list[tuple[str, str]]:
         known += [(identifier, f"{title}\n\n{text}") for title in titles]
     for identifier, names in _NAMES.items():
         known.append((identifier, f"SPDX-License-Identifier: {identifier}"))
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, names)
-        known += [(identifier, " ".join(words)) for words in notices]
+        notices = map(" ".join, product(_SUBJECTS, _VERBS, _ARTICLES, names))
+        # Without its space, "a GPLv3" would pass for another licence.
+        known += [(identifier, notice) for notice in notices if " a GPL" not in notice]
     return known
 
 

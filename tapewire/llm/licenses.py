@@ -1,19 +1,23 @@
 """Recognising licences by the digest of their canonical text.
 
-A text is put in lower case and loses its copyright lines, its holder's name, punctuation and
+A text is put in lower case and loses its copyright statements, its holder's name, punctuation and
 spaces, and equivalent spellings become one, much as the SPDX matching guidelines ask. The digest
 of what remains is hash-joined to those of known licences. A match is thus of an entire text, never
-of a resemblance: a licence with one clause changed is not found. The entire texts that are looked
-up are a document itself, its paragraphs and its lines, as a notice is usually one of those.
+of a resemblance: a licence with one clause changed is not found.
+
+The entire texts that are looked up are the runs of whole lines that begin and end as a known
+licence does, so a licence is found above code or among other notices as well as on its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewire.functions.strict_json import computed_once
+from tapewire.llm.frames import lasting_scratch
 from tapewire.llm.known_licenses import known_licenses
 
 # Spellings that mean the same, as they read once spaces and punctuation are gone.
-_EQUIVALENT_SPELLINGS = {
+EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",
     "authoris": "authoriz",
@@ -33,37 +37,41 @@ _EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that claims copyright. It needs a year or a symbol, so that wrapped licence text which
-# merely starts with "copyright notice" or with a clause "(c)" stays.
-_COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n©(]*+"
-    r"(?:copyright[ :]*+(?:©|\(c\)|[\d<\[{])|©|\(c\) *+\d{4}).*+\n?"
-    r"(?:[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$\n?)?"
+# Words that state terms, and so cannot be part of a holder's name.
+TERMS_WORDS = (
+    "all", "are", "available", "commercial", "distributed", "except", "fee", "forbidden", "is",
+    "licenced", "licensed", "must", "no", "non", "noncommercial", "not", "only", "permission",
+    "prohibited", "proprietary", "redistribution", "released", "shall", "spdx", "this", "unless",
+    "use",
 )
-# The places in a disclaimer or an endorsement clause where a licence names its own holder.
-_HOLDER_NAME = (
-    r"(?<=neitherthenameof).{1,80}?(?=northenamesof)"
-    r"|(?<=thissoftwareisprovidedby).{1,80}?(?=asisandany)"
-    r"|(?<=innoeventshall).{1,80}?(?=beliablefor)"
+# Words after which a full stop does not end a name. Neither does one after an initial.
+ABBREVIATIONS = ("co", "dr", "mr", "mrs", "ms", "prof", "pty", "st")
+# The words of the phrases by which licences refer to their holders without naming them.
+HOLDER_WORDS = (
+    "above", "and", "author", "authors", "contributor", "contributors", "copyright", "holder",
+    "holders", "its", "or", "owner", "owners", "regents", "the",
+)
+# What comes before and after each place where a licence names its own holder.
+HOLDER_PLACES = (
+    ("neitherthenameof", "northenamesof"),
+    ("thissoftwareisprovidedby", "asisandany"),
+    ("innoeventshall", "beliablefor"),
 )
-_NOT_WORDS = r"[^a-z\n\p{L}\p{N}]++"
-_MOST_BROADCAST_DIGESTS = 200_000
-
-
-def canonical_lines(text: Column) -> Column:
-    """The canonical form with its line breaks still in it. A digest leaves those out as well."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), _NOT_WORDS, "")
 
+# A claim needs a year or a symbol, so that "copyright notice" and a clause "(c)" stay. The name
+# after it ends with its sentence or its line, or before a word that states terms.
+_CLAIM = r"(?:copyright[ :]*+(?:©|\(c\)|(?=\d{4}|[<\[{]))|©|\(c\) *+(?=\d{4}))"
+_NAME_GOES_ON = r"\s++(?:and\b|[&<(])"
+_SENTENCE_END = rf"(?:;|(?<!\b(?:\p{{L}}|{'|'.join(ABBREVIATIONS)}))\.(?!{_NAME_GOES_ON}))\s"
+_NAME = rf"(?:(?!{_SENTENCE_END}|[ (](?:{'|'.join(TERMS_WORDS)})\b)[^\n])*+"
+_STATEMENT = rf"(?U){_CLAIM}({_NAME})(?:[^\p{{L}}\p{{N}}]*+all rights reserved)?"
+_NOT_WORDS = r"[^a-z\n\p{L}\p{N}]++"
 
-def digest(canonical: Column) -> Column:
-    """The SHA-256 of canonical lines run together, with one spelling and no holder's name."""
-    text = F.replace(canonical, F.lit("\n"), F.lit(""))
-    disclaims = text.contains("beliablefor")
-    text = F.when(disclaims, F.regexp_replace(text, _HOLDER_NAME, "")).otherwise(text)
-    for spelling, usual in _EQUIVALENT_SPELLINGS.items():
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.sha2(text, 256)
+# Runs are picked by so many characters at either end. Twice as many are read to get them, since
+# changes of spelling shift them.
+_EDGE = 16
+_OPENING_BUCKETS = 2**16
+_MOST_BROADCAST_DIGESTS = 200_000
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,44 +91,141 @@ def scan(
 ) -> DataFrame:
     """For each key, the ``licenses`` that its text holds and those that are its ``whole_text``.
 
-    Both are sorted lists of identifiers. The catalogue has ``license_id`` and ``text``; without
-    one, the built-in notices and short licences are used. It is broadcast if it has few enough
-    digests, and otherwise joined by a shuffle. Texts themselves are never shuffled.
+    Both are sorted lists of identifiers. Only the second shows that no further terms were added.
+    Where a licence names its holder, a usual phrase or a holder that the text's own copyright
+    statements name may stand, however long, and nothing else. The catalogue has ``license_id`` and
+    ``text``; without one, the built-in notices and short licences are used. It is broadcast if it
+    has few enough digests, and otherwise joined by a shuffle. Whole texts are never shuffled.
 
     A text that is null, empty or only punctuation matches nothing, and a long one is read to its
     end. If a text is known under several identifiers, all are listed. Rows that share a key, or
     have none, give one row with the licences of them all. Other columns are ignored, and an empty
     table gives an empty one.
     """
+    spark = documents.sparkSession
     if catalogue is None:
-        schema = "license_id string, text string"
-        catalogue = documents.sparkSession.createDataFrame(known_licenses(), schema)
-    known = catalogue.select("license_id", canonical_lines(F.col("text")).alias("canonical"))
-    known = known.where(F.col("canonical").rlike("[^\n]")).dropna()
-    unit_digest = digest(F.col("canonical")).alias("digest")
-    known = known.select("license_id", unit_digest, _size()).distinct()
-    count, longest = known.agg(F.count("*"), F.max("size")).first()
-    known = known.drop("size")
-
-    canonical = documents.select(
-        F.col(key).alias("key"), canonical_lines(F.col(text).cast("string")).alias("canonical")
-    )
-    lines, paragraphs = (F.split("canonical", gap) for gap in ("\n", "\n\n"))
-    whole_and_parts = F.concat(F.array("canonical"), paragraphs, lines)
-    units = canonical.select("key", F.posexplode(whole_and_parts).alias("at", "canonical"))
-    # Changes of spelling alter a text's length but little, so a far longer one matches nothing.
-    units = units.where(_size().between(1, 4 * (longest or 0)))
-    known = F.broadcast(known) if count <= _MOST_BROADCAST_DIGESTS else known
-    matches = units.select("key", "at", unit_digest).join(known, "digest")
+        catalogue = spark.createDataFrame(known_licenses(), "license_id string, text string")
+    known = lasting_scratch(spark).write(_described(catalogue))
+    is_small = known.count() <= _MOST_BROADCAST_DIGESTS
+
+    def as_lookup(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if is_small else table
+
+    edges = known.groupBy("opening", "closing").agg(F.max("closings").alias("closings"))
+    texts = _canonical(documents.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    runs = _runs(_windows(texts, known).join(as_lookup(edges), "opening"))
+    if not known.where(F.col("size") < _EDGE).isEmpty():
+        runs = runs.unionByName(_short_runs(texts))
+    digests = runs.select("key", "is_whole", F.sha2(_plain("run", "holders"), 256).alias("digest"))
+    matches = digests.join(as_lookup(known.select("digest", "license_id")), "digest")
 
     everyone = documents.select(F.col(key).alias("key"))
     found = everyone.unionByName(matches.drop("digest"), allowMissingColumns=True)
-    whole = F.when(F.col("at") == 0, F.col("license_id"))
+    whole = F.when(F.col("is_whole"), F.col("license_id"))
     return found.groupBy(F.col("key").alias(key)).agg(
         F.sort_array(F.collect_set("license_id")).alias("licenses"),
         F.sort_array(F.collect_set(whole)).alias("whole_text"),
     )
 
 
-def _size() -> Column:
-    return F.octet_length(F.replace("canonical", F.lit("\n"), F.lit(""))).alias("size")
+def _canonical(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``canonical`` lines, and the words of the ``holders`` it may name."""
+    lowered = F.lower(F.col("text").cast("string"))
+    unclaimed = F.replace(F.regexp_replace(lowered, _STATEMENT, ""), F.lit("&"), F.lit("and"))
+    rows = computed_once(rows, "canonical", F.regexp_replace(unclaimed, _NOT_WORDS, ""))
+    names = F.array_join(F.regexp_extract_all(lowered, F.lit(_STATEMENT), 1), " ")
+    words = F.regexp_extract_all(names, F.lit(r"[\p{L}\p{N}]+"), 0)
+    disclaims = _run_together("canonical").contains(HOLDER_PLACES[-1][1])
+    return computed_once(rows, "holders", F.when(disclaims, words)).drop("text")
+
+
+def _run_together(lines: Column | str) -> Column:
+    return F.replace(lines, F.lit("\n"), F.lit(""))
+
+
+def _respelt(text: Column) -> Column:
+    for spelling, usual in EQUIVALENT_SPELLINGS.items():
+        text = F.replace(text, F.lit(spelling), F.lit(usual))
+    return text
+
+
+def _plain(lines: str, holders: str) -> Column:
+    """Canonical lines as they are digested: run together, with one spelling and no holder."""
+    # In descending order, a word is tried before any word that it begins with.
+    words = F.sort_array(F.array_union(holders, F.lit(list(HOLDER_WORDS))), asc=False)
+    places = "|".join(
+        f"(?<={before})(?:(?!{after})(?:%1$s))++(?={after})" for before, after in HOLDER_PLACES
+    )
+    text = _run_together(lines)
+    unnamed = F.regexp_replace(text, F.format_string(places, F.array_join(words, "|")), F.lit(""))
+    return _respelt(F.when(F.isnull(holders), text).otherwise(unnamed))
+
+
+def _described(catalogue: DataFrame) -> DataFrame:
+    """Each known text's digest and size, its two edges, and how often its closing occurs in it."""
+    plain = _canonical(catalogue.select("license_id", "text").dropna())
+    plain = computed_once(plain, "plain", _plain("canonical", "holders")).where("plain != ''")
+    closing = F.right("plain", F.lit(_EDGE))
+    return plain.select(
+        "license_id",
+        F.sha2("plain", 256).alias("digest"),
+        F.length("plain").alias("size"),
+        F.left("plain", F.lit(_EDGE)).alias("opening"),
+        closing.alias("closing"),
+        F.regexp_count("plain", F.format_string("(?=%s)", closing)).alias("closings"),
+    ).distinct()
+
+
+def _heads(lines: Column | str) -> Column:
+    """For each line that is not empty, what follows its start, run together."""
+    ahead = rf"(?md)^(?=((?:[^\n]\n*+){{1,{2 * _EDGE}}}+))"
+    return F.transform(F.regexp_extract_all(lines, F.lit(ahead), 1), _run_together)
+
+
+def _windows(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """A row for each line that may open a known text, with the ``lines`` that this could take."""
+
+    def bucket(opening: Column | str) -> Column:
+        return F.pmod(F.hash(opening), F.lit(_OPENING_BUCKETS))
+
+    sizes = dict(known.groupBy(bucket("opening")).agg(F.max("size")).collect()) or {-1: 0}
+    size_of = F.create_map(*(F.lit(number) for pair in sizes.items() for number in pair))
+
+    def start(head: Column, at: Column) -> Column:
+        return F.struct(F.left(_respelt(head), F.lit(_EDGE)).alias("opening"), at.alias("at"))
+
+    def window(start: Column) -> Column:
+        names = F.length(F.concat_ws("\n", "holders"))
+        reach = 2 * (size_of[bucket(start.opening)] + len(HOLDER_PLACES) * names)
+        ahead = F.concat_ws("\n", F.slice("lines", start.at + 1, reach), F.lit(""))
+        left = F.size("lines") - start.at
+        return start.withField("window", F.left(ahead, reach)).withField("lines_left", left)
+
+    starts = F.transform(_heads("canonical"), start)
+    starts = F.filter(starts, lambda start: bucket(start.opening).isin(list(sizes)))
+    opened = computed_once(texts, "starts", starts).where(F.size("starts") > 0)
+    opened = computed_once(opened, "lines", F.array_remove(F.split("canonical", "\n"), ""))
+    return opened.select("key", "holders", F.inline_outer(F.transform("starts", window)))
+
+
+def _runs(windows: DataFrame) -> DataFrame:
+    """Each window's first lines, up to a line that ends in the ``closing`` of a known text."""
+    # The window's last line may be cut, and a full stop keeps it from ending like anything known.
+    tails = F.reverse(_heads(F.reverse(F.concat("window", F.lit(".")))))
+
+    def end(tail: Column, at: Column) -> Column:
+        return F.when(_respelt(F.reverse(tail)).endswith(F.col("closing")), at + 1)
+
+    ends = F.slice(F.array_compact(F.transform(tails, end)), 1, F.col("closings"))
+    ended = windows.withColumn("end", F.explode_outer(ends)).dropna(subset="end")
+    run = F.array_join(F.slice(F.split("window", "\n"), 1, F.col("end")), "")
+    is_whole = (F.col("at") == 0) & (F.col("end") == F.col("lines_left"))
+    return ended.select("key", "holders", run.alias("run"), is_whole.alias("is_whole"))
+
+
+def _short_runs(texts: DataFrame) -> DataFrame:
+    """The texts, paragraphs and lines that could be a known text too short to have edges."""
+    lines, paragraphs = (F.split("canonical", gap) for gap in ("\n", "\n\n"))
+    parts = F.posexplode(F.concat(F.array("canonical"), paragraphs, lines)).alias("at", "run")
+    short = texts.select("key", "holders", parts).where(F.length(_run_together("run")) < 2 * _EDGE)
+    return short.select("key", "holders", "run", (F.col("at") == 0).alias("is_whole"))

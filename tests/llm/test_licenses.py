@@ -1,5 +1,9 @@
 """Licences are found through changes of form, and not through changes of wording."""
 
+import random
+import re
+import textwrap
+
 from pyspark.sql import functions as F
 
 from tapewire.llm import jobs, licenses
@@ -35,6 +39,77 @@ def test_form_does_not_matter_but_wording_does(spark):
     }
 
 
+def test_real_layouts_are_found_and_added_terms_are_not_overlooked(spark):
+    # The copyright holders are made up.
+    many = ", ".join(f"Dr. Holder{number} Q. Example" for number in range(300))
+
+    def naming(holder: str) -> str:
+        return MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", holder)
+
+    whole = [
+        "Copyright 2020 Ada. Licensed under the MIT License.",
+        f"Copyright (c) 2020 Example Inc. {' '.join(MIT.split())}",
+        f"MIT License Copyright (c) 2020 Ada {' '.join(MIT.split())}",
+        f"Copyright (c) Example Inc. and its affiliates <a@example.org>.\n\n{MIT}",
+        f"Copyright 2020 {many}\n\n{naming(many.upper())}",
+    ]
+    within = [
+        f"{MIT}\n\nimport os\n\nprint(os.name)",
+        f"/*\n{MIT}\n*/\nint x;\n" * 200,
+        f"Copyright 2020 Ada. Commercial use is forbidden.\n\n{MIT}",
+        f"COPYRIGHT 2020 ADA - NOT FOR RESALE\n\n{MIT}",
+    ]
+    changed = [
+        f"Copyright 2020 Ada\n\n{naming('ADA, WHO IS OWED A FEE FOR EACH COPY,')}",
+        f"Copyright 2020 Ada\n\n{naming('GRACE')}",
+        f"{MIT} Except in Europe.",
+        MIT.replace("\n\nTHE SOFTWARE", "\n\nDo not sell it.\n\nTHE SOFTWARE"),
+    ]
+    expected = [(["MIT"], ["MIT"])] * 5 + [(["MIT"], [])] * 4 + [([], [])] * 4
+    assert found(documents(spark, whole + within + changed)) == dict(enumerate(expected))
+
+
+def plainly_found(text: str, known: dict[str, str]) -> tuple[list, list]:
+    """Every run of lines is looked up. A copyright statement is taken to fill its line."""
+    lines = [line for line in text.split("\n") if plain(line) and not re.search(r"\b20\d\d", line)]
+    runs = ("".join(lines[a:b]) for b in range(len(lines) + 1) for a in range(b))
+    whole = known.get(plain("".join(lines)))
+    return sorted({known.get(plain(run)) for run in runs} - {None}), [whole] if whole else []
+
+
+def plain(text: str) -> str:
+    letters = re.sub(r"[\W_]+", "", text.lower().replace("&", "and"))
+    for spelling, usual in licenses.EQUIVALENT_SPELLINGS.items():
+        letters = letters.replace(spelling, usual)
+    return letters
+
+
+def test_generated_variants_agree_with_looking_up_every_run_of_lines(spark):
+    chance, catalogue = random.Random(0), known_licenses()
+
+    def variant() -> str:
+        words = chance.choice(chance.choice([catalogue[:38], catalogue]))[1].split()
+        if chance.random() < 0.3:
+            words[chance.randrange(len(words))] = chance.choice(["", "never"])
+        text = " ".join(words).replace("icense", chance.choice(["icense", "icence"]))
+        text = chance.choice([str.upper, str])(text.replace(" and ", chance.choice([" and ", " & "])))
+        mark = chance.choice(["", "# ", " * "])
+        lines = textwrap.wrap(text, chance.choice([12 if len(text) < 200 else 70, 5000]))
+        return chance.choice(["\n", "\r\n", "\n\n"]).join(mark + line for line in lines)
+
+    def document(seed: int) -> str:
+        parts = [variant(), *chance.sample([variant(), prose(seed, 9, 99)], chance.randrange(3))]
+        body = "\n".join(chance.sample(parts, len(parts)))
+        return body + chance.choice(["", "\n© 2021 Ada Example", "\n// Copyright 2019-2024, Example"])
+
+    texts, known = list(map(document, range(200))), {plain(text): name for name, text in catalogue}
+    expected = {at: plainly_found(text, known) for at, text in enumerate(texts)}
+    assert found(documents(spark, texts)) == expected
+    assert {(bool(some), bool(whole)) for some, whole in expected.values()} == {
+        (False, False), (True, False), (True, True)
+    }
+
+
 def test_a_catalogue_of_ones_own_joined_by_a_shuffle(spark, monkeypatch):
     monkeypatch.setattr(licenses, "_MOST_BROADCAST_DIGESTS", 0)
     known = [("A", "Use it freely."), ("B", "use it, FREELY"), ("C", "?!"), ("D", None)]
@@ -49,11 +124,13 @@ def test_clauses_may_be_bulleted_or_name_their_holder_but_not_be_left_out(spark)
     bulleted = [f"  * {clause[3:]}" for clause in (first, second, third)]
     # The copyright holder is made up.
     heading = "BSD 3-Clause License\n\nCopyright (c) 2020, Example Ltd\nAll rights reserved.\n"
+    named = bsd.replace("the copyright holder", "Example Ltd")
+    named = named.replace("THE COPYRIGHT HOLDERS", "ADA")
     texts = [
         "\n".join([heading, grant, *bulleted, disclaimer.replace("HOLDER OR", "OWNER OR")]),
         "\n".join([grant, first, second, disclaimer]),
         "\n".join([grant, first, disclaimer]),
-        bsd.replace("the copyright holder", "Example Ltd").replace("THE COPYRIGHT HOLDERS", "ADA"),
+        f"{heading}Copyright 2021 Ada\n{named}",
     ]
     whole = {key: whole_text for key, (_, whole_text) in found(documents(spark, texts)).items()}
     assert whole == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: [], 3: ["BSD-3-Clause"]}
