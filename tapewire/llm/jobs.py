@@ -49,9 +49,14 @@ def packed_sequences(
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Plain documents may be cut anywhere, so gaps of 16 tokens or more are filled by cutting."""
+    """Plain documents may be cut anywhere, so gaps of 8 tokens or more are filled by cutting.
+
+    All their tokens bear loss, and a sequence takes as many of them as fit, however short they
+    are. So the limits on segments and loss, which matter for instruction data, are left wide open.
+    """
+    limits = packing.Limits(tokens=1024, segments=1024, loss_tokens=1024)
     vocabulary = Vocabulary.from_tokenizer_file(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
-    return packing.pack(documents, vocabulary, packing.Limits(tokens=1024), end_id=0, min_cut=16)
+    return packing.pack(documents, vocabulary, limits, end_id=0, min_cut=8)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

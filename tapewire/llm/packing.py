@@ -8,6 +8,7 @@ shuffle and no source can crowd a task.
 """
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,10 @@ _SEQUENCE_BITS = 36
 
 
 class Limits(NamedTuple):
-    """What one sequence may hold."""
+    """What one sequence may hold. By default only its tokens can run out."""
 
     tokens: int = 1024
-    segments: int = 64
+    segments: int = 1024
     loss_tokens: int = 1024
 
 
@@ -66,9 +67,9 @@ def pack(
     ``doc_tokens``, ``sequence_id`` and ``offset`` (in the sequence, gapless from 0).
 
     A null or empty text is the end id alone. A null key is passed on, and a repeated row is
-    packed as often as it occurs. Of equally good pieces the earlier is taken. Other columns are
-    ignored, and an empty table gives no pieces. A sequence never spans tasks, so a task that is
-    run again replaces whole sequences.
+    packed as often as it occurs. Of equally good pieces the earlier example's is taken. Other
+    columns are ignored, and an empty table gives no pieces. A sequence never spans tasks, so a
+    task that is run again replaces whole sequences.
     """
     if min(limits) < 1 or (min_cut is not None and min_cut < 1):
         raise ValueError("The limits and min_cut must be at least 1.")
@@ -121,45 +122,77 @@ def place(
     lengths: np.ndarray, prompt_lengths: np.ndarray, limits: Limits, min_cut: int | None = None
 ) -> list[Piece]:
     """Pack one pool of examples. Sequences are numbered from 0, and pieces come in their order."""
-    examples, starts, demands = _fitting_pieces(lengths, prompt_lengths, limits)
+    waiting, asked = _Waiting(), np.zeros(3)
+    for example, start, length, loss in _fitting_pieces(lengths, prompt_lengths, limits):
+        waiting.put(example, start, length, loss)
+        asked += (length, 1, loss)
     capacity = np.array(limits)
     # A capacity weighs by how much of it the pool asks for, so the scarcest one steers the choice.
-    weights = demands.sum(axis=1) / capacity**3.0
-    waiting = np.ones(len(examples), bool)
+    weights = asked / capacity**3.0
     pieces: list[Piece] = []
     sequence, room = 0, capacity.copy()
-    while waiting.any():
-        scores = (weights * room) @ demands
-        fitting = waiting & (demands <= room[:, None]).all(axis=0)
-        whole = fitting.any()
-        best = np.where(fitting if whole else waiting, scores, -1).argmax()
-        length, _, loss = demands[:, best].tolist()
+    while waiting.queues:
+        length, loss = waiting.best(weights * room, room)
         head, head_loss = _head(length, loss, room[0], room[2])
+        whole = head == length and room[1]
         if whole or (min_cut and room[1] and head >= min_cut):
-            offset = limits.tokens - room[0]
-            pieces.append(Piece(examples[best], starts[best], head, head_loss, sequence, offset))
+            example, start = waiting.take(length, loss)
+            pieces.append(Piece(example, start, head, head_loss, sequence, limits.tokens - room[0]))
             room -= (head, 1, head_loss)
-            demands[:, best] -= (head, 0, head_loss)
-            starts[best] += head
-            waiting[best] = not whole
+            if not whole:
+                waiting.put(example, start + head, length - head, loss - head_loss)
         if not (whole and room[0]):
             sequence, room = sequence + 1, capacity.copy()
     return pieces
 
 
+class _Waiting:
+    """Pieces in one queue for each demand, so that a choice costs the same however many wait."""
+
+    def __init__(self):
+        self.queues: dict[tuple[int, int], tuple[int, list]] = {}
+        # A column for each queue: its three demands, and the example that is first in it.
+        self._table = np.empty((4, 64), np.int64)
+
+    def put(self, example: int, start: int, length: int, loss: int) -> None:
+        column, queue = self.queues.setdefault((length, loss), (len(self.queues), []))
+        heappush(queue, (example, start))
+        if column == self._table.shape[1]:
+            self._table = np.tile(self._table, 2)
+        self._table[:, column] = length, 1, loss, queue[0][0]
+
+    def take(self, length: int, loss: int) -> tuple[int, int]:
+        column, queue = self.queues[length, loss]
+        taken = heappop(queue)
+        if queue:
+            self._table[3, column] = queue[0][0]
+            return taken
+        self._table[:, column] = last = self._table[:, len(self.queues) - 1].tolist()
+        self.queues[last[0], last[2]] = column, self.queues[last[0], last[2]][1]
+        del self.queues[length, loss]
+        return taken
+
+    def best(self, direction: np.ndarray, room: np.ndarray) -> tuple[int, int]:
+        """The length and loss with the greatest dot product, among those that fit if any do."""
+        table = self._table[:, : len(self.queues)]
+        scores, fitting = direction @ table[:3], (table[:3] <= room[:, None]).all(axis=0)
+        if fitting.any():
+            scores[~fitting] = -1
+        tied = np.flatnonzero(scores == scores.max())
+        length, _, loss, _ = table[:, tied[table[3, tied].argmin()]].tolist()
+        return length, loss
+
+
 def _fitting_pieces(
     lengths: np.ndarray, prompt_lengths: np.ndarray, limits: Limits
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut examples until each piece fits an empty sequence: their examples, starts and demands."""
-    pieces = []
+) -> Iterator[tuple[int, int, int, int]]:
+    """Cut examples until each piece fits an empty sequence: its example, start, length and loss."""
     for example, (length, unscored) in enumerate(zip(lengths.tolist(), prompt_lengths.tolist())):
         start, loss = 0, length - unscored
         while start < length:
             head, head_loss = _head(length - start, loss, limits.tokens, limits.loss_tokens)
-            pieces.append((example, start, head, 1, head_loss))
+            yield example, start, head, head_loss
             start, loss = start + head, loss - head_loss
-    columns = np.array(pieces, np.int64).reshape(-1, 5).T.copy()
-    return columns[0], columns[1], columns[2:]
 
 
 def _head(length: int, loss: int, token_room: int, loss_room: int) -> tuple[int, int]:

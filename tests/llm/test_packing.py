@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapewire.llm import jobs
 from tapewire.llm.packing import Limits, pack, place
-from tests.llm.corpora import ODD_TEXTS, documents, keyed
+from tests.llm.corpora import ODD_TEXTS, documents, keyed, prose
 
 
 def grouped(pieces, key: str, order: str) -> dict:
@@ -57,6 +57,50 @@ def test_the_heuristic_pairs_examples_whose_demands_complement_each_other():
     assert pieces[-1].sequence + 1 == 10
 
 
+def plainly_placed(demands: list[tuple], limits: Limits) -> list[list[int]]:
+    """The heuristic as it is published, for examples that each fit a sequence."""
+    weights = [sum(column) / limit**3 for column, limit in zip(zip(*demands), limits)]
+    waiting, sequences = dict(enumerate(demands)), []
+    while waiting:
+        room = list(limits)
+        sequences.append([])
+        while fitting := [at for at in waiting if all(map(int.__le__, waiting[at], room))]:
+            best = max(fitting, key=lambda at: np.dot(np.multiply(weights, room), waiting[at]))
+            room = [left - asked for left, asked in zip(room, waiting.pop(best))]
+            sequences[-1].append(best)
+    return sequences
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(1, 7)), max_size=90))
+def test_placement_and_ties_equal_a_plain_packer(examples):
+    # With powers of two the dot products are exact, so that ties are real ones.
+    limits = Limits(tokens=32, segments=4, loss_tokens=16)
+    prompts, answers = np.array(examples, np.int64).reshape(-1, 2).T
+    sequences = grouped(place(prompts + answers, prompts, limits), "sequence", "offset")
+    expected = plainly_placed([(ask + answer, 1, answer) for ask, answer in examples], limits)
+    assert [[piece.example for piece in sequences[at]] for at in sorted(sequences)] == expected
+
+
+def test_on_chats_each_of_the_three_limits_closes_sequences(spark, data_root, listed_vocabulary):
+    turns = jobs.read(spark, str(data_root / "sf0.1"), "conversations")
+    asked = turns.where("role = 'user'").selectExpr("conv_id", "turn + 1 AS turn", "text AS ask")
+    exchanges = turns.where("role = 'assistant'").join(asked, ["conv_id", "turn"]).coalesce(1)
+    limits = Limits(tokens=1200, segments=4, loss_tokens=1024)
+    pieces = pack(exchanges, listed_vocabulary, limits, key="conv_id", prompt="ask")
+    used = pieces.groupBy("sequence_id").agg(F.sum("length"), F.count("*"), F.sum("loss_tokens"))
+    used = np.array(used.collect())[:, 1:]
+    assert used.max(axis=0).tolist() == list(limits)
+    assert len(used) < 1.15 * (used.sum(axis=0) / limits).max()
+
+
+def test_very_short_texts_fill_their_sequences(spark):
+    rows = documents(spark, [prose(seed, 5) for seed in range(5000)]).coalesce(1)
+    pieces = jobs.pack_documents(rows)
+    tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert tokens > 0.98 * 1024 * sequences
+
+
 def test_prompts_bear_no_loss(spark, listed_vocabulary, tokenizers_ids):
     # A made-up exchange.
     question, answer = "What is a bin?", " A place for things."
