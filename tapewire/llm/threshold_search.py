@@ -9,11 +9,15 @@ scores in them. No task sees more than one slice until the last phase.
 3. The scores that remain open are resolved exactly.
 
 Partial scores can be negative, so a missing one cannot count as zero. That is why the first phase
-looks up its nominees' full scores.
+looks up its nominees' full scores. The lists hold 64-bit integers. The rare vector that is too
+long for that, or has no component to put in a list, is scored in unbounded integers instead.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from tapewire.llm import vectors
 from tapewire.llm.arrays import Ragged
 from tapewire.llm.frames import lasting_scratch, passing_scratch
-from tapewire.operators.grouping import top_per_group
+from tapewire.operators.grouping import top_per_group, union_all
 
 _SCORES_SCHEMA = "query_id long, vec_id long, score long"
 _PAIR = ["query_id", "vec_id"]
@@ -52,20 +56,22 @@ def top_inner_products(
     with the row of its own key. Each list nominates ``depth`` candidates in the first phase; like
     the sizes of shards and blocks, that changes the cost but never the result.
 
-    Rows with a null key, and vectors that are null or empty, hold a null or non-finite component
-    or are too long for their scores to fit 64 bits, take no part. Rows that share a key count
-    once, with their greatest vector. Other columns are ignored. If there are fewer than ``k``
+    Rows with a null key, and vectors that are null or hold a null or non-finite component, take
+    no part. All others do, however large; it is an error only if a score that has to be returned
+    does not fit 64 bits. Empty vectors score 0 with each other. Rows that share a key count once,
+    with their greatest vector. Other columns are ignored. If there are fewer than ``k``
     candidates, all are returned; with none, or no queries, the result is empty.
     """
     spark = rows.sparkSession
     with passing_scratch(spark) as scratch:
         # Of equal vectors only the first few can ever be returned, so a crowd of copies ends here.
-        candidates = top_per_group(_quantised(rows, key, vector, scale), ["vector"], ["id"], k + 1)
+        candidates = _quantised(rows, key, vector, scale)
+        candidates = top_per_group(candidates, ["vector", "unlisted"], ["id"], k + 1)
         candidates = scratch.write(candidates.drop("place"))
         queries = scratch.write(_quantised(queries, key, vector, scale))
-        shards = vectors.part_count(candidates.count(), shard_size)
-        blocks = vectors.part_count(queries.count(), block_size)
-        search = _Lists(candidates, queries, lists, shards, blocks)
+        held, held_apart = _Side.split(candidates, shard_size)
+        asked, asked_apart = _Side.split(queries, block_size)
+        search = _Lists(held.rows, asked.rows, lists, held.parts, asked.parts)
 
         known = scratch.write(search.resolved(search.nominees(max(depth, k))))
         # A query with fewer than k nominees has no other candidates, and needs no cutoff.
@@ -79,15 +85,70 @@ def top_inner_products(
         known = known.unionByName(seen.where("missing = 0").select(*_PAIR, "score"))
         bounded = seen.where("missing > 0").join(_kth_best(known, k), "query_id")
         still_open = bounded.where("score + missing * ceiling >= cutoff").select(*_PAIR)
-        best = vectors.ranked(known.unionByName(search.resolved(still_open)), k)
+        meetings = (held, asked_apart), (held_apart, asked), (held_apart, asked_apart)
+        apart = [_unbounded_best(a, b, k, scale) for a, b in meetings if a.count and b.count]
+        scores = union_all([known, search.resolved(still_open)]).withColumn("fits", F.lit(True))
+        order = [F.desc("score"), F.col("fits") == (F.col("score") > 0), "vec_id"]
+        best = top_per_group(union_all([scores, *apart]), ["query_id"], order, k)
+        overflow = F.format_string("The score of %d for %d does not fit 64 bits.", *_PAIR[::-1])
+        score = F.when(F.col("fits"), F.col("score")).otherwise(F.raise_error(overflow))
+        best = best.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
         return lasting_scratch(spark).write(best)
 
 
 def _quantised(rows: DataFrame, key: str, vector: str, scale: float) -> DataFrame:
+    """Each row has either a ``vector`` of integers or, as it was given, an ``unlisted`` one."""
     finite = vectors.finite_vectors(rows, key, vector)
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x * scale) ** 2)
     whole = F.transform("vector", lambda x: F.floor(x * scale))
-    return finite.where(squared_length < _MOST_SQUARED_LENGTH).withColumn("vector", whole)
+    fits = (squared_length < _MOST_SQUARED_LENGTH) & (F.col("dim") > 0)
+    return finite.withColumns(
+        {"vector": F.when(fits, whole), "unlisted": F.when(~fits, F.col("vector"))}
+    )
+
+
+@dataclass(frozen=True)
+class _Side:
+    """Some of the candidates or queries, and the number of shards or blocks that they fill."""
+
+    rows: DataFrame
+    count: int
+    parts: int
+
+    @classmethod
+    def split(cls, rows: DataFrame, part_size: int) -> list["_Side"]:
+        """The listed rows and the unlisted ones."""
+        names = "vector", "unlisted"
+        sides = (rows.select("id", "dim", F.col(name).alias("vector")).dropna() for name in names)
+        counts = rows.agg(*map(F.count, names)).first()
+        return [cls(side, n, vectors.part_count(n, part_size)) for side, n in zip(sides, counts)]
+
+
+def _unbounded_best(candidates: _Side, queries: _Side, k: int, scale: float) -> DataFrame:
+    """Each tile's best scores. One that ``fits`` no long is given as the nearest that does."""
+    limits = np.iinfo(np.int64)
+
+    def integers(rows: pa.Table) -> np.ndarray:
+        def whole(x: int | float) -> int:
+            if isinstance(x, int):
+                return x
+            product = x * scale
+            return math.floor(product if math.isfinite(product) else Fraction(x) * Fraction(scale))
+
+        return np.frompyfunc(whole, 1, 1)(vectors.matrix(rows).astype(object))
+
+    def best(shard: pa.Table, block: pa.Table) -> list[list]:
+        points, ids, found = integers(shard), shard["id"].to_pylist(), []
+        for query_id, query in zip(block["id"].to_pylist(), integers(block)):
+            scores = zip((points * query).sum(axis=1, initial=0), ids)
+            for low, vec_id in nsmallest(k, ((-s, i) for s, i in scores if i != query_id)):
+                nearest = min(max(-low, limits.min), limits.max)
+                found.append((query_id, vec_id, nearest, nearest == -low))
+        return [[row[column] for row in found] for column in range(4)]
+
+    tiles = _Lists(candidates.rows, queries.rows, 1, candidates.parts, queries.parts)
+    everywhere = vectors.in_every(queries.rows, "shard", candidates.parts)
+    return tiles.on_tiles(candidates.rows, everywhere, [], f"{_SCORES_SCHEMA}, fits boolean", best)
 
 
 def _kth_best(scores: DataFrame, k: int) -> DataFrame:
@@ -155,7 +216,7 @@ class _Lists:
             return [block["id"].to_numpy()[wanted.owners()], wanted.values, scores]
 
         asking = self.queries.join(wanted, "id")
-        return self._on_tiles(self.candidates, asking, [], _SCORES_SCHEMA, look_up)
+        return self.on_tiles(self.candidates, asking, [], _SCORES_SCHEMA, look_up)
 
     def _on_lists(self, queries: DataFrame, schema: str, work) -> DataFrame:
         def sliced(rows: DataFrame) -> DataFrame:
@@ -164,9 +225,9 @@ class _Lists:
             return vectors.in_every(rows, "list", self.lists).withColumn("vector", part)
 
         everywhere = vectors.in_every(sliced(queries), "shard", self.shards)
-        return self._on_tiles(sliced(self.candidates), everywhere, ["list"], schema, work)
+        return self.on_tiles(sliced(self.candidates), everywhere, ["list"], schema, work)
 
-    def _on_tiles(self, candidates, queries, keys: list[str], schema: str, work) -> DataFrame:
+    def on_tiles(self, candidates, queries, keys: list[str], schema: str, work) -> DataFrame:
         dealt = candidates.withColumn("shard", vectors.part_of("id", self.shards))
         return vectors.on_tiles(
             vectors.in_every(dealt, "block", self.blocks),

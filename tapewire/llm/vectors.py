@@ -18,7 +18,7 @@ from tapewire.operators.grouping import top_per_group
 
 
 def finite_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``id``, ``vector`` and ``dim`` of the rows with a key and one or more components, all finite.
+    """``id``, ``vector`` and ``dim`` of the rows with a key and a vector of finite components.
 
     Rows that share a key count once, with the greatest of their vectors.
     """
@@ -26,7 +26,7 @@ def finite_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = typed.where(F.col("id").isNotNull() & (F.size("vector") > 0) & finite)
+    usable = typed.where(F.col("id").isNotNull() & finite)
     unique = usable.groupBy("id").agg(F.max("vector").alias("vector"))
     return unique.withColumn("dim", F.size("vector"))
 

@@ -99,14 +99,31 @@ def test_the_threshold_search_is_exact(spark, lists, spread):
 
 
 def test_the_threshold_search_with_odd_rows(spark):
-    points = {1: [1.0, 0.0], 2: [0.0, 0.0], 3: [-1.0, 0.3], 4: [1.0, 2.0, 3.0]}
-    rows = table(spark, [*points.items(), (1, [1.0, 0.0]), (95, [1e300, 1.0]), *UNUSABLE])
+    points = {1: [1.0, 0.0], 2: [0.0, 0.0], 3: [-1.0, 0.3], 4: [1.0, 2.0, 3.0], 5: [], 91: []}
+    rows = table(spark, [*points.items(), (1, [1.0, 0.0]), *UNUSABLE])
     rows = rows.withColumns({"list": F.lit(1), "score": F.lit(2)})
     found = sorted(map(tuple, top_inner_products(rows, rows).collect()))
     assert found == brute_force(points, points, quantised_product)
     assert top_inner_products(table(spark, []), table(spark, [])).count() == 0
 
 
+def test_large_vectors_take_part_unless_a_returned_score_overflows(spark):
+    points = {1: [1.0, 0.5], 2: [6e6, 1.0], 3: [-7e6, 2.0], 4: [0.0, 3.0], 5: [-1.7e308, 9.0]}
+    rows = table(spark, points)
+    found = top_inner_products(rows, rows.where("vec_id IN (1, 2, 4)"), k=3)
+    assert sorted(map(tuple, found.collect())) == [
+        (query, rank, other, score * 256**2)
+        for query, best in {
+            1: [(2, 6_000_000.5), (4, 1.5), (3, -6_999_999)],
+            2: [(1, 6_000_000.5), (4, 3), (3, 2 - 42 * 10**12)],
+            4: [(5, 27), (3, 6), (2, 3)],
+        }.items()
+        for rank, (other, score) in enumerate(best, 1)
+    ]
+    with pytest.raises(Exception, match="score of 5 for 3 does not fit"):
+        top_inner_products(rows, rows.where("vec_id = 3"))
+
+
 def test_the_jobs(spark, small_dir):
     stored = pq.read_table(f"{small_dir}/embeddings.parquet").to_pydict()
     points = dict(zip(stored["vec_id"], stored["embedding"]))
