@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tapewire.llm import chosen_path, jobs, language_id, substring_dedup, toxicity
 from tapewire.llm.frames import lasting_scratch, passing_scratch
 
-# Below this, no language stands out in a text. Texts that mix two known languages stay.
-LEAST_LANGUAGE_SCORE = 0.35
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop what a model trained on ``labels`` finds toxic.
+
+    Null and empty texts stay, a long text is read to its end, and repeated rows share their fate.
+    """
     model = toxicity.train(docs, jobs.read(spark, sf_dir, "labels"))
     scored = toxicity.score(_wrapped(docs), model)
     return _unwrapped(scored.where(F.col("score") < jobs.TOXIC_SCORE), docs)
@@ -26,14 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the corpus's languages.
 
-    The languages are learnt from ``lang``, but a row is judged by its text alone. If no row has a
-    language, nothing can be told apart and every text with a letter stays.
+    The languages are learnt from ``lang``, but a row is judged by its whole text alone, however
+    long, so repeated rows share their fate. The cut-off comes from texts that training held back,
+    so that under one in 200 in a known language goes. Texts that mix known languages stay. If no
+    row has a language, nothing can be told apart and every text with a letter stays.
     """
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     identified = language_id.identify(_wrapped(docs), model)
-    return _unwrapped(identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE), docs)
+    return _unwrapped(identified.where(F.col("familiarity") > model.least_familiarity), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages of 20 words or more that came earlier, and drop a text that loses all.
 
     ``n_chars`` is brought up to date. A text that loses nothing, null and empty ones included,
-    stays exactly as it is.
+    stays exactly as it is. A long text is searched whole. A repeated row of 20 words or more
+    repeats itself, so one stays; shorter ones all do.
     """
     cut = substring_dedup.remove_repeated_passages(_wrapped(docs))
     changed = F.col("n_removed") > 0
@@ -62,7 +65,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1024 tokens, with their ids. A null text is the end id alone."""
+    """The pieces of sequences of 1024 tokens, with their ids.
+
+    A null or empty text is the end id alone, a long one is cut into as many pieces as it needs,
+    and a repeated row is packed each time.
+    """
     return jobs.pack_documents(docs)
 
 
