@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import materialize
+from tapewire.folders import materialize, temporary_folder
 from tapewire.operators.grouping import lookup, union_all, with_group_totals
 
 
