@@ -8,14 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder, scratch_folder
+from tapewire.folders import Folder, Reclaimer, scratch_folder
 from tapewire.operators.grouping import union_all
 from tapewire.operators.responses import REJECTS
 from tapewire.schemas import (
     LANDED_TABLES,
     MESSAGE_POSITION,
     MESSAGES,
+    POST_STORE,
     PRICE_TABLE,
+    RAW_FEEDS,
     SENTIMENT_STORE,
 )
 from tapewire.sentiment.classifiers import (
@@ -25,23 +27,28 @@ from tapewire.sentiment.classifiers import (
     as_classifier,
 )
 from tapewire.sentiment.pretrained import pretrained_classifier
-from tapewire.sentiment.store import SentimentStore
+from tapewire.sentiment.store import PostStore, SentimentStore
 from tapewire.settings import Settings
+from tapewire.sinks.compaction import CompactingTable
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import DocumentStore, FolderDocumentStore
 from tapewire.sinks.tables import AppendTable, VersionedTable
-from tapewire.sources.landed import read_table, stream_parquet, table_path
+from tapewire.sources.consumed import ConsumedFiles
+from tapewire.sources.landed import FETCHED_DATE, Days, Landing, table_path
 from tapewire.sources.topics import EARLIEST, FolderTopic, KafkaTopic, Topic, captured_topic
 from tapewire.streaming.runner import Stream
 
 PRICE_ROWS = "symbol STRING, price DOUBLE"
+# How long a stream that keeps running leaves superseded files to their readers, unless it is told.
+RUNNING_GRACE_SECONDS = 600
 
 
 class Deployment:
-    """Inputs come from ``data_dir``, which is never written to. All else goes to ``work_dir``.
+    """Inputs come from ``data_dir``, to which nothing is written. All else goes to ``work_dir``.
 
     A job that is given the same ``work_dir`` again carries on from its last run. Without one it
-    starts afresh in a new folder of the shared scratch space.
+    starts afresh in a new folder of the shared scratch space. One object is one run: it frees the
+    space of the files that it has itself written and superseded, and of no others.
     """
 
     def __init__(
@@ -56,27 +63,50 @@ class Deployment:
         self.work_dir = work_dir
         self.settings = settings or Settings.of(spark)
 
+    @cached_property
+    def reclaimer(self) -> Reclaimer:
+        grace, keeps_running = self.settings.reclaim_after_seconds, bool(self.settings.every)
+        return Reclaimer(RUNNING_GRACE_SECONDS * keeps_running if grace is None else grace)
+
     @cached_property
     def work(self) -> Folder:
-        return Folder(self.spark, self.work_dir) if self.work_dir else scratch_folder(self.spark)
+        return Folder(self.spark, self.work_dir or scratch_folder(self.spark).path, self.reclaimer)
 
-    def landed(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+    def consumed_files(self) -> ConsumedFiles | None:
+        """Where streams move the landed files they have taken, if the settings name a place."""
+        path = self.settings.consumed_dir
+        return ConsumedFiles(Folder(self.spark, path)) if path else None
 
-    def arriving(self, name: str) -> DataFrame:
-        """A landed table as a stream."""
-        path = table_path(self.data_dir, name)
-        return stream_parquet(self.spark, path, LANDED_TABLES[name], self.settings.files_per_batch)
+    def landing(self, name: str) -> Landing:
+        folder = Folder(self.spark, table_path(self.data_dir, name))
+        return Landing(folder, LANDED_TABLES[name], self.consumed_files())
 
-    def replies(self, name: str, streaming: bool = False) -> DataFrame:
-        """A provider's landed replies, ready to be parsed."""
-        return self._spread(self.arriving(name) if streaming else self.landed(name), "response_id")
+    def landed(self, name: str) -> DataFrame:
+        """A landed table. Of a raw feed, only the days that the settings ask for."""
+        if name in RAW_FEEDS and any(self._days()):
+            return self.landing(name).read_days(self._days()).drop(FETCHED_DATE)
+        return self.landing(name).read()
+
+    def arriving(self, name: str, stream: Stream) -> DataFrame:
+        """A landed table as the input of a stream."""
+        if any(self._days()):
+            raise ValueError(
+                "A stream takes each file once, so the days it skipped would be lost for good. "
+                "Use fetched_from and fetched_until with reports only."
+            )
+        return self.landing(name).stream(stream.progress, self.settings.files_per_batch)
+
+    def replies(self, name: str, stream: Stream | None = None) -> DataFrame:
+        """A provider's landed replies, ready to be parsed: as a batch, or for the given stream."""
+        rows = self.arriving(name, stream) if stream else self.landed(name)
+        return self._spread(rows, "response_id")
 
     def input_topic(self, name: str) -> Topic:
         """A topic that others publish to: on Kafka, or as captured in the data folder."""
         if self.settings.kafka_servers:
             return self._kafka_topic(name)
-        return captured_topic(self.spark, self.data_dir, name, self.settings.files_per_batch)
+        files_per_batch, consumed = self.settings.files_per_batch, self.consumed_files()
+        return captured_topic(self.spark, self.data_dir, name, files_per_batch, consumed)
 
     def output_topic(self, name: str) -> Topic:
         """A topic that this job publishes to: on Kafka, or in the work folder."""
@@ -123,11 +153,11 @@ class Deployment:
 
     def price_table(
         self, schema: str = PRICE_ROWS, name: str = PRICE_TABLE
-    ) -> AppendTable | DatabaseTable:
+    ) -> CompactingTable | DatabaseTable:
         """A price table: in the configured database if there is one, else in Parquet."""
         if self.settings.database_url:
             return DatabaseTable(self.database(), name, schema)
-        return self.table(name, schema)
+        return CompactingTable(self.table_folder(name), schema)
 
     def database(self) -> Database:
         """The configured database, or else one that lives inside this process."""
@@ -152,6 +182,9 @@ class Deployment:
         store.seed(self.landed("stored_sentiments"))
         return store
 
+    def post_store(self) -> PostStore:
+        return PostStore(self.table_folder(POST_STORE))
+
     def document_store(self, given: DocumentStore | None = None) -> DocumentStore:
         """The given one, else a folder that stands in for it."""
         return given or FolderDocumentStore(self.work / "documents" / SENTIMENT_STORE)
@@ -164,6 +197,9 @@ class Deployment:
             return pretrained_classifier(Folder(self.spark, self.settings.model_dir))
         return LexiconClassifier(self.landed("sentiment_terms"))
 
+    def _days(self) -> Days:
+        return Days(self.settings.fetched_from, self.settings.fetched_until)
+
     def _merged(
         self, names: Sequence[str], read: Callable[[Topic], DataFrame], to_parse: bool
     ) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
+import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
@@ -23,13 +26,14 @@ class Contents(NamedTuple):
 
 @dataclass(frozen=True)
 class Folder:
-    """A path on a Hadoop file system. It can be added to, but offers no way to delete."""
+    """A path on a Hadoop file system. It can be added to; only a ``reclaimer`` takes away."""
 
     spark: SparkSession
     path: str
+    reclaimer: Reclaimer | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self.reclaimer)
 
     @cached_property
     def _location(self):
@@ -48,6 +52,16 @@ class Folder:
     def uri(self) -> str:
         return self._file_system.makeQualified(self._location).toString()
 
+    def absolute_path(self) -> str:
+        """The path within its file system, without scheme or host."""
+        return self._file_system.makeQualified(self._location).toUri().getPath()
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
+    def modified_at(self) -> int:
+        return self._file_system.getFileStatus(self._location).getModificationTime()
+
     def contents(self) -> Contents:
         summary = self._file_system.getContentSummary(self._location)
         return Contents(summary.getFileCount(), summary.getLength())
@@ -55,19 +69,36 @@ class Folder:
     def matching(self, pattern: str) -> list[str]:
         """Paths below this folder that match a glob, relative to the folder and sorted."""
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus((self / pattern)._location) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        found = self._file_system.globStatus((self / pattern)._location)
+        if not found:
+            return []
+        # Joined on Java's side, since each call from Python costs more than listing an entry.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        paths = jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def publish(self, write: Callable[[Folder], None]) -> None:
         """Make this folder appear complete or not at all, by writing it elsewhere and renaming.
 
         Spark's readers ignore the staging area, because its name starts with an underscore.
         """
-        parent = Folder(self.spark, self._location.getParent().toString())
+        parent = Folder(self.spark, self._location.getParent().toString(), self.reclaimer)
         staged = parent / "_staging" / uuid.uuid4().hex
-        write(staged)
-        if self.exists() or not self._file_system.rename(staged._location, self._location):
-            raise OSError(f"Cannot publish {self.path}; is another job writing there?")
+        try:
+            write(staged)
+            if self.exists() or not self._file_system.rename(staged._location, self._location):
+                raise OSError(f"Cannot publish {self.path}; is another job writing there?")
+        except Exception:
+            staged._delete()
+            raise
+        if self.reclaimer:
+            self.reclaimer.note_published(staged, self)
+
+    def retire(self) -> None:
+        """Say that nothing new will read this folder, so that its reclaimer may remove it."""
+        if self.reclaimer:
+            self.reclaimer.retire(self)
 
     def write_file(self, name: str, content: bytes) -> None:
         """Add a small file to the folder. An existing file is never overwritten."""
@@ -80,10 +111,87 @@ class Folder:
     def write_json(self, name: str, record: dict) -> None:
         self.write_file(f"{name}.json", f"{json.dumps(record)}\n".encode())
 
+    def read_json(self, name: str) -> dict:
+        stream = self._file_system.open((self / f"{name}.json")._location)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
     def _delete(self) -> None:
         self._file_system.delete(self._location, True)
 
 
+class Reclaimer:
+    """Frees the space of superseded folders, but only of those that the same run has published.
+
+    Whatever was there before the run stays, superseded or not. A folder that a thread retires is
+    safe until that thread's next ``sweep``, and then for ``grace_seconds`` more, so that readers
+    who have already listed it can finish.
+    """
+
+    def __init__(self, grace_seconds: float):
+        self._grace_seconds = grace_seconds
+        self._published: set[str] = set()
+        self._retired: dict[int, list[Folder]] = {}
+        self._due: list[tuple[float, Folder]] = []
+        self._lock = threading.Lock()
+
+    def note_published(self, staged: Folder, folder: Folder) -> None:
+        # A folder that holds published ones may gain others later, so it is not claimed whole.
+        with self._lock:
+            inner = {path for path in self._published if path.startswith(f"{staged.path}/")}
+            self._published -= inner
+            moved = {folder.path + path.removeprefix(staged.path) for path in inner}
+            self._published |= moved or {folder.path}
+
+    def retire(self, folder: Folder) -> None:
+        steps = folder.path.split("/")
+        with self._lock:
+            if any("/".join(steps[: end + 1]) in self._published for end in range(len(steps))):
+                self._retired.setdefault(threading.get_ident(), []).append(folder)
+
+    def sweep(self, wait: bool = False) -> None:
+        """Remove the folders whose grace has run out; with ``wait``, all, as soon as it has."""
+        with self._lock:
+            now, retired = time.monotonic(), self._retired.pop(threading.get_ident(), [])
+            self._due += [(now + self._grace_seconds, folder) for folder in retired]
+            ripe = [entry for entry in self._due if wait or entry[0] <= now]
+            del self._due[: len(ripe)]
+            self._published -= {folder.path for _, folder in ripe}
+        for deadline, folder in ripe:
+            time.sleep(max(deadline - time.monotonic(), 0))
+            folder._delete()
+
+
+@dataclass(frozen=True)
+class Counter:
+    """A lasting count: that of the subfolders which are numbered from 0 after a ``prefix``."""
+
+    folder: Folder
+    prefix: str = ""
+
+    def value(self) -> int:
+        """Found by doubling and halving, so it takes a few looks and no listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.entry(number).exists()
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=free // 2, key=is_free)
+
+    def advance(self) -> int:
+        """Take the next number and return it."""
+        number = self.value()
+        self.entry(number).create()
+        return number
+
+    def entry(self, number: int) -> Folder:
+        return self.folder / f"{self.prefix}{number}"
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

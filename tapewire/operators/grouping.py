@@ -50,6 +50,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     return lookup(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
+def split_total(rows: DataFrame, count: str, condition: Column) -> tuple[int, int]:
+    """The sum of a column over the rows that meet a condition, and over the others."""
+    meeting, total = rows.agg(F.sum(F.when(condition, F.col(count))), F.sum(count)).first()
+    return meeting or 0, (total or 0) - (meeting or 0)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Concatenate batch or streaming rows by column name; missing columns become null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewire.functions.numbers import finite
@@ -20,10 +20,10 @@ def in_communities(listings: DataFrame, communities: Sequence[str] = COMMUNITIES
     return listings.where(F.col("subreddit").isin(*communities))
 
 
-def normalize(listings: DataFrame) -> DataFrame:
-    """The fields that a post is published with, beside its place in the poll."""
+def normalize(listings: DataFrame, *further: Column) -> DataFrame:
+    """The fields that a post is published with, beside its place in the poll and any further."""
     created = finite(F.col("created_utc")).alias("created_utc")
-    return listings.select(*POST_KEY, "title", "score", "url", created)
+    return listings.select(*POST_KEY, "title", "score", "url", created, *further)
 
 
 def hottest(listings: DataFrame, post_count: int = POST_COUNT) -> DataFrame:

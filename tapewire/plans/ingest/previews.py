@@ -10,17 +10,16 @@ from tapewire.operators.grouping import union_all
 from tapewire.operators.responses import rejected
 from tapewire.schemas import QUOTE_MESSAGE
 from tapewire.settings import Settings
-from tapewire.sources.landed import read_table
 
 
 def quote_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed quote replies to valid calls, with the default symbol filled in."""
-    return quotes.valid_requests(read_table(spark, data_dir, "quote_responses"))
+    return quotes.valid_requests(Deployment(spark, data_dir).landed("quote_responses"))
 
 
 def news_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed news replies."""
-    return read_table(spark, data_dir, "news_responses")
+    return Deployment(spark, data_dir).landed("news_responses")
 
 
 def post_listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +94,14 @@ def community_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price message that each archived quote would be sent as."""
-    records = bars.with_finite_prices(read_table(spark, data_dir, "quote_records"))
+    records = bars.with_finite_prices(Deployment(spark, data_dir).landed("quote_records"))
     encoded = messages.encode(records, QUOTE_MESSAGE, origin=["record_id"])
     payload = F.col("msg_value").cast("string").alias("payload")
     return encoded.select(messages.origin("record_id"), payload)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_listings")
+    return Deployment(spark, data_dir).landed("post_listings")
 
 
 def _quote_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

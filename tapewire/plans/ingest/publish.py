@@ -4,6 +4,7 @@ The landed tables are read as streams, so a second run in the same ``work_dir``
 the files that have landed since the first.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,7 @@ from tapewire.schemas import (
     NEWS_MESSAGE,
     NEWS_TOPIC,
     POST_MESSAGE,
+    POST_STORE,
     POST_TOPIC,
     PRICE_TABLE,
     PRICE_TOPIC,
@@ -28,10 +30,14 @@ from tapewire.schemas import (
     SENTIMENT_STORE,
     TOPICS,
 )
+from tapewire.sentiment.classifiers import AnyClassifier
+from tapewire.sinks.tables import new_load_id
 from tapewire.sources import provider
 from tapewire.streaming import ingest
 from tapewire.streaming.polls import PostPublisher
-from tapewire.streaming.runner import run_together, wait_for
+from tapewire.streaming.runner import Stream, run_together, wait_for
+
+log = logging.getLogger(__name__)
 
 _ARTICLE_COLUMNS = ("title", "source_name", "published_at", "url")
 
@@ -68,10 +74,11 @@ def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 
     Hottest means first in the forum's own order, whatever the votes and however the ranks skip. A
     post that stays hot is published again by every poll. A list is sent once, when it is closed,
-    so however its rows are split over files it never gives more posts than it should.
+    so however its rows are split over files it never gives more posts than it should. Lists close
+    at the end of the run or, if the job keeps running, ``poll_wait_seconds`` after their first row.
     """
     site = Deployment(spark, data_dir, work_dir)
-    _run(site, [_publish_posts])
+    _run(site, [start_post_publisher])
     sent = messages.as_published(site.output_topic(POST_TOPIC).read(), POST_MESSAGE)
     listing_id, hot_rank = messages.origin("listing_id"), messages.origin("hot_rank")
     return sent.select(listing_id, "subreddit", hot_rank, "title", "score", "url", "created_utc")
@@ -80,7 +87,7 @@ def post_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def topic_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish all three feeds side by side, and count each topic's messages by their fields."""
     site = Deployment(spark, data_dir, work_dir)
-    _run(site, [_publish_quotes, _publish_news, _publish_posts])
+    _run(site, [_publish_quotes, _publish_news, start_post_publisher])
     sent = messages.decode_any(union_all([site.output_topic(name).read() for name in TOPICS]))
     names = F.sort_array(F.map_keys(strict_json.members(F.col("document"))))
     return sent.groupBy("topic", F.array_join(names, ",").alias("field_names")).agg(
@@ -109,6 +116,23 @@ def news_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return site.sentiment_store().read()
 
 
+def posts_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    classifier: AnyClassifier | None = None,
+) -> DataFrame:
+    """Carry hot posts from landed listings through the forum topic into a labelled store.
+
+    The store has a row for each community and exact title, with its sentiment, the number of polls
+    that published it and its highest score. With the setting ``every`` both streams keep running,
+    and each poll is sent when its wait is over, without waiting for another.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    _run(site, [start_post_publisher], [partial(start_post_labels, classifier=classifier)])
+    return site.post_store().read()
+
+
 def feeds_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run all three feeds into their topics and stores, and count the rows at every stage.
 
@@ -116,7 +140,8 @@ def feeds_end_to_end(spark: SparkSession, data_dir: str, work_dir: str | None =
     as published, and table rows as stored; an empty stage gives no row.
     """
     site = Deployment(spark, data_dir, work_dir)
-    _run(site, [_publish_quotes, _publish_news, _publish_posts], [_store_prices, _store_sentiments])
+    publishers = [_publish_quotes, _publish_news, start_post_publisher]
+    _run(site, publishers, [_store_prices, _store_sentiments])
     stages = {
         ("quotes", "landed"): site.landed("quote_responses"),
         ("quotes", "rejected"): site.rejects("quote").read(),
@@ -144,8 +169,7 @@ def quote_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     kept in ``details``, since it usually says what the provider objects to.
     """
     site = Deployment(spark, data_dir, work_dir)
-    verdicts = quotes.judge_responses(site.replies("quote_responses", streaming=True))
-    return _record_rejects(site, "quote_review", verdicts).drop("feed", "bad_article")
+    return _record_rejects(site, "quote", quotes.judge_responses).drop("feed", "bad_article")
 
 
 def news_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -155,9 +179,8 @@ def news_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None
     an unusable one; ``bad_article`` then points at the first incomplete element.
     """
     site = Deployment(spark, data_dir, work_dir)
-    responses = site.replies("news_responses", streaming=True)
-    verdicts = articles.judge_responses(responses, site.settings.article_count)
-    return _record_rejects(site, "news_review", verdicts).drop("feed")
+    judge = partial(articles.judge_responses, article_count=site.settings.article_count)
+    return _record_rejects(site, "news", judge).drop("feed")
 
 
 def news_records_publish(
@@ -180,44 +203,47 @@ def news_records_publish(
 
 
 def provider_fetch_and_land(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    fetch: provider.Fetch | None = None,
 ) -> DataFrame:
-    """Land the provider's recorded replies for every known symbol, and report how each one fared.
+    """Call the quote provider for every known symbol, and return the calls as they were landed.
 
-    The calls in ``provider_replies`` are played back through the retries of the command ``fetch``,
-    which calls the provider itself. A row has a symbol's number of landed calls, how many of them
-    failed on the network, and the verdict on the last. A symbol without a recording lands nothing.
+    All symbols together keep to the setting ``calls_per_minute``. A failed or throttled call is
+    repeated a minute or more later, up to ``call_attempts`` if that is set. Without ``fetch``,
+    the calls in ``provider_replies`` are played back on a clock that needs no waiting. Symbols that
+    end without an answer are listed in the table ``unanswered_symbols``.
     """
-    site = Deployment(spark, data_dir, work_dir)
+    site, load_id = Deployment(spark, data_dir, work_dir), new_load_id()
     landed = site.table("quote_responses", provider.LANDED_CALLS)
     symbols = provider.known_symbols(site.landed("quote_records"))
-    provider.land_recorded_series(symbols, site.landed("provider_replies"), landed)
-
-    calls = landed.read()
-    verdicts = quotes.judge_responses(calls.drop("error_text")).select("response_id", "reason")
-    outcome = F.when(F.col("error_text").isNotNull(), "unanswered").otherwise(F.col("reason"))
-    return (
-        calls.join(verdicts, "response_id")
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("call_count"),
-            F.count("error_text").alias("failed_calls"),
-            F.max_by(F.coalesce(outcome, F.lit("accepted")), "response_id").alias("outcome"),
-        )
+    limit = provider.RateLimit(site.settings.calls_per_minute, attempts=site.settings.call_attempts)
+    if fetch:
+        provider.land_daily_series(symbols, fetch, limit, landed, load_id)
+    else:
+        recordings = site.landed("provider_replies")
+        provider.land_recorded_series(symbols, recordings, limit, landed, load_id)
+
+    calls = landed.read_load(load_id)
+    if missing := site.save("unanswered_symbols", provider.unanswered(calls)).count():
+        log.warning("%d symbols got no answer; see the table unanswered_symbols.", missing)
+    return calls.select(
+        "symbol", "attempt", "call_second", "status", "reply_id", "body", "error_text"
     )
 
 
 def _publish_quotes(site: Deployment) -> StreamingQuery:
     write = ingest.quote_publisher(site.output_topic(PRICE_TOPIC), site.rejects("quote"))
-    replies = site.replies("quote_responses", streaming=True)
-    return site.stream("publish_quotes").start(replies, write)
+    stream = site.stream("publish_quotes")
+    return stream.start(site.replies("quote_responses", stream), write)
 
 
 def _publish_news(site: Deployment) -> StreamingQuery:
     topic, rejects = site.output_topic(NEWS_TOPIC), site.rejects("news")
     write = ingest.news_publisher(topic, rejects, site.settings.article_count)
-    replies = site.replies("news_responses", streaming=True)
-    return site.stream("publish_news").start(replies, write)
+    stream = site.stream("publish_news")
+    return stream.start(site.replies("news_responses", stream), write)
 
 
 def _post_publisher(site: Deployment) -> PostPublisher:
@@ -225,10 +251,20 @@ def _post_publisher(site: Deployment) -> PostPublisher:
     return PostPublisher(topic, folder, site.settings.communities, site.settings.post_count)
 
 
-def _publish_posts(site: Deployment) -> StreamingQuery:
-    publisher = _post_publisher(site)
-    write = publisher.stage_and_close if site.settings.every else publisher.stage
-    return site.stream("publish_posts").start(site.arriving("post_listings"), write)
+def post_publisher_stream(site: Deployment) -> Stream:
+    """Spark keeps a stream with timers apart from one without. Both know what either has sent."""
+    return site.stream("publish_posts_on_time" if site.settings.every else "publish_posts")
+
+
+def start_post_publisher(site: Deployment) -> StreamingQuery:
+    stream = post_publisher_stream(site)
+    listings = site.arriving("post_listings", stream)
+    return _post_publisher(site).start(listings, stream, site.settings.poll_wait_seconds)
+
+
+def start_post_labels(site: Deployment, classifier: AnyClassifier | None = None) -> StreamingQuery:
+    write = ingest.post_writer(site.post_store(), site.classifier(classifier))
+    return site.message_stream(POST_STORE).start(site.output_topic(POST_TOPIC).stream(), write)
 
 
 def _store_prices(site: Deployment) -> StreamingQuery:
@@ -249,11 +285,14 @@ def _run(site: Deployment, *stages: list[Callable[[Deployment], StreamingQuery]]
         stages = ([start for stage in stages for start in stage],)
     for stage in stages:
         run_together(*(partial(start, site) for start in stage))
-        if _publish_posts in stage:
+        if start_post_publisher in stage and not site.settings.every:
             _post_publisher(site).close_all()
 
 
-def _record_rejects(site: Deployment, name: str, verdicts: DataFrame) -> DataFrame:
-    rejects = site.rejects(name)
-    wait_for(site.stream(name).start(rejected(verdicts), rejects.append))
+def _record_rejects(
+    site: Deployment, feed: str, judge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    stream, rejects = site.stream(f"{feed}_review"), site.rejects(f"{feed}_review")
+    verdicts = judge(site.replies(f"{feed}_responses", stream))
+    wait_for(stream.start(rejected(verdicts), rejects.append))
     return rejects.read()

@@ -156,7 +156,8 @@ def latest_quote_response_stream(
     """
     site, name = Deployment(spark, data_dir, work_dir), "latest_quotes"
     table = prices.LatestQuotes(site.table_folder(name), site.rejects(name))
-    wait_for(table.start(site.replies("quote_responses", streaming=True), site.stream(name)))
+    stream = site.stream(name)
+    wait_for(table.start(site.replies("quote_responses", stream), stream))
     return table.read()
 
 
@@ -168,7 +169,8 @@ def hot_posts_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
     site, name = Deployment(spark, data_dir, work_dir), "closing_tops"
     settings = site.settings
     table = ClosingTops(site.table_folder(name), settings.communities, settings.post_count)
-    wait_for(table.start(site.arriving("post_listings"), site.stream(name)))
+    stream = site.stream(name)
+    wait_for(table.start(site.arriving("post_listings", stream), stream))
     return table.read()
 
 

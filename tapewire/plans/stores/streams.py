@@ -1,7 +1,8 @@
 """The price and news topics into their stores. Run again, a job takes only new messages."""
 
+from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,15 @@ SENTIMENT_DOCUMENTS = "sentiment_documents"
 
 
 def start_price_stream(
-    site: Deployment, table: AppendTable | DatabaseTable | RetainedPrices, name: str = PRICE_TABLE
+    site: Deployment,
+    table: AppendTable | DatabaseTable | RetainedPrices,
+    name: str = PRICE_TABLE,
+    upkeep: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Fill the table from the price topic. Each table's stream needs a ``name`` of its own."""
     stream = site.message_stream(name)
-    return stream.start(site.subscribe(stream, PRICE_TOPIC), ingest.price_writer(table))
+    messages = site.subscribe(stream, PRICE_TOPIC)
+    return stream.start(messages, ingest.price_writer(table), upkeep=upkeep)
 
 
 def start_sentiment_stream(
@@ -61,7 +66,8 @@ def price_stream_store(
     """Append the symbol and price of every price message to the price table.
 
     The price is the field ``price``, else ``close``. An unreadable message gives a row of nulls and
-    a resent one a second row, so the table can be counted against the topic.
+    a resent one a second row, so the table can be counted against the topic. Small batches are
+    merged as they pile up, so the table keeps few files however long the stream runs.
     """
     site = Deployment(spark, data_dir, work_dir)
     table = site.price_table()
@@ -100,14 +106,21 @@ def jdbc_append(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def retained_prices(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store new price messages, then fold the old rows into one summary per symbol and UTC day.
 
-    This keeps a price table that is fed without end small. Old means before the setting
-    ``keep_prices_from``, or else ``KEEP_PRICES_FROM``. Returns the summaries, as tier ``daily``,
+    This keeps a price table that is fed without end small. Old means over ``keep_price_days``
+    whole days ago if that is set, else before ``keep_prices_from``, or else ``KEEP_PRICES_FROM``.
+    A job that keeps running folds after every batch. Returns the summaries, as tier ``daily``,
     and the remaining rows, as tier ``raw``; their message counts add up to all messages.
     """
     site, name = Deployment(spark, data_dir, work_dir), "retained_prices"
     table = RetainedPrices(site.table_folder(name))
-    wait_for(start_price_stream(site, table, name))
-    table.fold(site.settings.keep_prices_from or KEEP_PRICES_FROM)
+
+    def fold_while_running() -> None:
+        if site.settings.every:
+            table.fold(_keep_prices_from(site.settings), compact=False)
+
+    wait_for(start_price_stream(site, table, name, fold_while_running))
+    table.fold(_keep_prices_from(site.settings))
+    site.reclaimer.sweep(wait=not site.settings.every)
     return table.read()
 
 
@@ -220,6 +233,13 @@ def database_prices(site: Deployment) -> tuple[DatabaseTable, str]:
     return DatabaseTable(site.database(), PRICE_TABLE, PRICE_ROWS), name
 
 
+def _keep_prices_from(settings: Settings) -> datetime:
+    if settings.keep_price_days is None:
+        return settings.keep_prices_from or KEEP_PRICES_FROM
+    midnight = datetime.combine(datetime.now(timezone.utc), time.min, timezone.utc)
+    return midnight - timedelta(days=settings.keep_price_days)
+
+
 def _store_traced_prices(site: Deployment, name: str) -> DataFrame:
     table = site.price_table(TRACED_PRICE_ROWS, name)
     wait_for(start_price_stream(site, table, name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewire.deployment import Deployment
 from tapewire.functions import strict_json
-from tapewire.operators import messages, monitoring
+from tapewire.operators import messages, monitoring, schemaless
 from tapewire.schemas import (
     BAR_COLUMNS,
     MESSAGE_POSITION,
@@ -51,18 +51,17 @@ def news_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*MESSAGE_POSITION, "headline", "source_name")
 
 
-def dynamic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every top-level field of every message of any topic, read without a schema."""
-    fields = messages.top_level_fields(Deployment(spark, data_dir).replay(*TOPICS))
-    value = F.col("value")
-    return fields.select(
-        "topic",
-        *MESSAGE_POSITION,
-        "field_name",
-        strict_json.json_type(value).alias("json_type"),
-        strict_json.string(value).alias("string_value"),
-        strict_json.number(value).alias("number_value"),
-    )
+def dynamic_decode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every value of every message of any topic with its path, however deep, without a schema.
+
+    A value is a string, number, boolean or null, or an empty object or array. What is not JSON
+    gives no row. The narrowest type that holds all of a topic's objects is saved in the table
+    ``topic_schemas``; it shows the fields that senders have added, and those they disagree on.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    replayed = site.replay(*TOPICS)
+    site.save("topic_schemas", schemaless.merged_schemas(replayed))
+    return schemaless.leaves(replayed).select("topic", *MESSAGE_POSITION, *schemaless.LEAF_COLUMNS)
 
 
 def headline_last_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +121,7 @@ def topic_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     stream = site.stream("audit_log")
     entries = messages.audit_entries(site.subscribe(stream, *TOPICS))
     log = site.table("audit_log", entries.schema)
-    wait_for(stream.start(entries, log.append))
+    wait_for(stream.start(entries, ingest.table_writer(log)))
     return log.read()
 
 

@@ -11,6 +11,8 @@ TOPICS = (PRICE_TOPIC, NEWS_TOPIC, POST_TOPIC)
 PRICE_TABLE = "stock_prices"
 SENTIMENT_STORE = "stock_news_sentiment"
 
+POST_STORE = "post_sentiment"
+
 # The JSON fields that each topic's messages are published with.
 QUOTE_MESSAGE = (
     "symbol STRING, date STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
@@ -51,6 +53,9 @@ LANDED_TABLES = {
     ),
 }
 
+# The landed tables that collectors add to without end, and of which a job can take some days only.
+RAW_FEEDS = ("quote_responses", "news_responses", "post_listings")
+
 # The landed table that holds each topic's captured messages.
 TOPIC_CAPTURES = {
     PRICE_TOPIC: "price_messages",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 import pandas as pd
+from pyspark.ml.model_cache import ModelCache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +64,15 @@ class LexiconClassifier:
 class PythonClassifier:
     """Runs any Python model on the executors, an Arrow batch at a time.
 
-    ``load`` is called once per task, so the model itself is never pickled. The model sees each
-    text of a batch once, however often it repeats, and never sees a null.
+    ``load`` is called once in each Python worker, when it first has a text to label. The model is
+    never pickled, and stays in Spark's model cache from task to task and from batch to batch.
+    Classifiers with the same ``identity`` share it, so that must change whenever the model does.
+    The model sees each text of a batch once, however often it repeats, and never sees a null.
     """
 
-    def __init__(self, load: Callable[[], LabelTexts]):
+    def __init__(self, load: Callable[[], LabelTexts], identity: str | None = None):
         self._load = load
+        self._key = uuid.uuid5(uuid.NAMESPACE_URL, identity) if identity else uuid.uuid4()
 
     @classmethod
     def of(cls, label_texts: LabelTexts) -> PythonClassifier:
@@ -75,11 +80,15 @@ class PythonClassifier:
         return cls(lambda: label_texts)
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
-        load = self._load
+        load, key = self._load, self._key
+
+        def label_texts(texts: list[str]) -> Iterable[str]:
+            if ModelCache.get(key) is None:
+                ModelCache.add(key, load())
+            return ModelCache.get(key)(texts)
 
         @F.pandas_udf("string")
         def sentiment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            label_texts = load()
             for batch in batches:
                 texts = list(dict.fromkeys(batch.dropna()))
                 labels = dict(zip(texts, label_texts(texts), strict=True)) if texts else {}

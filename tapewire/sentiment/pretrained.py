@@ -15,10 +15,13 @@ def pretrained_classifier(model_folder: Folder, texts_per_call: int = 32) -> Pyt
     """A classifier from a shared folder with model.onnx, tokenizer.json and config.json.
 
     That is how a transformer text classifier is usually exported. Executors read the folder
-    themselves and need the packages onnxruntime and tokenizers.
+    themselves and need the packages onnxruntime and tokenizers. A worker keeps the model for all
+    classifiers of this folder, until one is made after the files have changed.
     """
     uri = model_folder.uri()
-    return PythonClassifier(lambda: OnnxModel(uri, texts_per_call))
+    files = (model_folder / name for name in ("model.onnx", "tokenizer.json", "config.json"))
+    identity = repr((uri, texts_per_call, [(f.modified_at(), f.contents().bytes) for f in files]))
+    return PythonClassifier(lambda: OnnxModel(uri, texts_per_call), identity)
 
 
 class OnnxModel:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewire.folders import Folder, cached, materialize
-from tapewire.operators.grouping import with_group_totals
+from tapewire.operators.grouping import split_total, with_group_totals
 from tapewire.sentiment.classifiers import Classifier
-from tapewire.sinks.tables import KeyedTable
+from tapewire.sinks.tables import KeyedTable, SummaryTable
 
 
 class SentimentStore:
@@ -21,19 +21,22 @@ class SentimentStore:
 
     def seed(self, labels: DataFrame) -> None:
         """Start from a copy of an earlier store. Seeding again changes nothing."""
-        self.table.upsert(labels.withColumn("last_time", F.lit(None)), load_id="seed")
+        self.table.seed(labels.withColumn("last_time", F.lit(None)), load_id="seed")
 
     def label_and_upsert(
         self, sightings: DataFrame, time: str, classifier: Classifier, load_id: str | None = None
-    ) -> None:
-        """Label each distinct non-null ``headline`` once and write it over any stored label."""
-        headlines = (
-            sightings.where(F.col("headline").isNotNull())
-            .groupBy("headline")
-            .agg(F.max(time).alias("last_time"))
+    ) -> tuple[int, int]:
+        """Label each distinct non-null ``headline`` once and write it over any stored label.
+
+        Returns the number of sightings with a headline, and of those without.
+        """
+        headlines = sightings.groupBy("headline").agg(
+            F.max(time).alias("last_time"), F.count("*").alias("count")
         )
         with cached(headlines):
-            self.table.upsert(classifier.label(headlines, "headline"), load_id)
+            labelled = classifier.label(headlines.dropna(subset="headline"), "headline")
+            self.table.upsert(labelled, load_id)
+            return split_total(headlines, "count", F.col("headline").isNotNull())
 
     def rescore(self, classifier: Classifier) -> DataFrame:
         """Label everything anew, write only what differs, and return those changes."""
@@ -69,6 +72,37 @@ class SentimentStore:
         return removed.select("headline", "sentiment", "replaced_by")
 
 
+class PostStore:
+    """One row for each community and exact title: its latest label, messages and highest score."""
+
+    def __init__(self, folder: Folder):
+        schema = (
+            "subreddit STRING, title STRING, message_count BIGINT, peak_score BIGINT, "
+            "latest STRUCT<last_time: TIMESTAMP, sentiment: STRING>"
+        )
+        merge = {"message_count": F.sum, "peak_score": F.max, "latest": F.max}
+        self._table = SummaryTable(folder, schema, ["subreddit", "title"], merge)
+
+    def read(self) -> DataFrame:
+        columns = "subreddit", "title", "latest.sentiment", "message_count", "peak_score"
+        return self._table.read().select(*columns)
+
+    def label_and_add(
+        self, posts: DataFrame, classifier: Classifier, load_id: str | None = None
+    ) -> tuple[int, int]:
+        """Count decoded posts, once for each load. Returns how many had a title, and had none."""
+        titles = posts.groupBy("subreddit", "title").agg(
+            F.count("*").alias("message_count"),
+            F.max("score").alias("peak_score"),
+            F.max("msg_time").alias("last_time"),
+        )
+        with cached(titles):
+            labelled = classifier.label(titles.dropna(subset="title"), "title")
+            latest = F.struct("last_time", "sentiment")
+            self._table.append(labelled.withColumn("latest", latest), load_id)
+            return split_total(titles, "message_count", F.col("title").isNotNull())
+
+
 def outdated_titles(news_records: DataFrame) -> DataFrame:
     """Each ``headline`` that every url it appeared under has replaced, with one successor."""
     carried = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +38,16 @@ class Settings:
     article_count: int = ARTICLE_COUNT
     model_dir: str | None = None
     keep_prices_from: datetime | None = None
+    keep_price_days: int | None = None
+    reclaim_after_seconds: float | None = None
+    poll_wait_seconds: float = 60
+    fetched_from: date | None = None
+    fetched_until: date | None = None
+    consumed_dir: str | None = None
+    calls_per_minute: int = 5
+    call_attempts: int | None = None
+    searches: tuple[str, ...] = ("stocks", "profit warning", "dividend outlook")
+    search_hits: int = 20
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
@@ -89,6 +99,15 @@ _PARSERS = {
     "topics": _parse_names,
     "parse_tasks": int,
     "keep_prices_from": _parse_moment,
+    "keep_price_days": int,
+    "reclaim_after_seconds": float,
+    "poll_wait_seconds": float,
+    "fetched_from": date.fromisoformat,
+    "fetched_until": date.fromisoformat,
+    "calls_per_minute": int,
+    "call_attempts": int,
+    "searches": _parse_names,
+    "search_hits": int,
     "post_count": int,
     "article_count": int,
 }

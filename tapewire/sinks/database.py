@@ -133,6 +133,7 @@ class DatabaseTable:
         self.schema = StructType.fromDDL(schema)
         self._stored = StructType.fromDDL(f"{schema}, {BUCKET} INT")
         self._ledger = f"{name}_ledger"
+        self._last_count: dict[str, int] = {}
         database.write(no_rows(database.spark, self._stored), name, "ignore")
         present = {column.lower() for column in database.read(name).columns}
         for column in self._stored:
@@ -149,6 +150,10 @@ class DatabaseTable:
         with self.database.transaction() as statement:
             return statement.executeQuery(query).next()
 
+    def rows_in(self, load_id: str) -> int | None:
+        """How many rows the database counted in a load, if it is the last that was added here."""
+        return self._last_count.get(load_id)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the table's columns of the rows, unless this load is already there.
 
@@ -188,6 +193,7 @@ class DatabaseTable:
             if staged != sent:
                 raise _StagedTwice(f"{sent} rows were sent but {staged} were staged.")
             self._commit(staging, load_id, parts=max(1, math.ceil(sent / self.rows_per_commit)))
+            self._last_count = {load_id: staged}
         finally:
             with database.transaction() as statement:
                 statement.executeUpdate(f"DROP TABLE {staging}")

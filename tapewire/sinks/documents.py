@@ -14,11 +14,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewire.folders import Folder, materialize
+from tapewire.folders import Counter, Folder, materialize
 from tapewire.operators.grouping import latest_per_key
 
-# Sets each document under its id, replacing any that is there, and raises if it cannot: an
-# OSError if the store is out of reach, and any other error if it refuses one of the documents.
+# Sets each document under its id, replacing any that is there. It raises DocumentRefused if the
+# store objects to one of the documents. Any other error, such as a bad login, fails the batch.
 PutDocuments = Callable[[Mapping[str, dict]], None]
 # Connects to the store. It is called once in each task, so it has to be picklable.
 OpenWriter = Callable[[], AbstractContextManager[PutDocuments]]
@@ -26,6 +26,10 @@ OpenWriter = Callable[[], AbstractContextManager[PutDocuments]]
 DOCUMENTS_PER_CALL = 500
 
 
+class DocumentRefused(Exception):
+    """The store works, but will not take one of the documents of a call."""
+
+
 class DocumentStore(Protocol):
     def writer(self) -> OpenWriter:
         """A writer for one export or batch."""
@@ -68,9 +72,7 @@ def offer_sentiments(
     def refusals(put: PutDocuments, documents: list[tuple[str, dict]]) -> list[dict]:
         try:
             put(dict(documents))
-        except OSError:
-            raise
-        except Exception as error:
+        except DocumentRefused as error:
             if len(documents) == 1:
                 return [{"headline": documents[0][1]["headline"], "error": repr(error)}]
             half = len(documents) // 2
@@ -103,9 +105,8 @@ class FolderDocumentStore:
     folder: Folder
 
     def writer(self) -> OpenWriter:
-        export = self.folder / f"export={len(self.folder.matching('export=*'))}"
-        export.create()
-        uri = export.uri()
+        exports = Counter(self.folder, "export=")
+        uri = exports.entry(exports.advance()).uri()
 
         @contextmanager
         def open_writer() -> Iterator[PutDocuments]:

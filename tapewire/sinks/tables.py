@@ -3,8 +3,8 @@
 A write is called a load. It goes to a staging folder and is then renamed to ``load_id=<id>``,
 so readers never see half of it and a load that is repeated after a crash is recognised by its
 id. This needs what Spark's own streaming checkpoints need: a file system with atomic renames,
-and one writer per table at a time. Nothing is ever deleted or overwritten. A table never goes
-back to a superseded version, so its owner can remove those once no reader is using them.
+and one writer per table at a time. Nothing is ever overwritten, and a table never goes back to a
+superseded load. It retires those, so that the run which wrote them can free their space.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tapewire.folders import Folder
 from tapewire.operators.grouping import latest_per_key
+from tapewire.sinks import buckets
 
 LOAD_ID = "load_id"
 
@@ -43,8 +44,9 @@ def _as_struct(schema: StructType | str) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
-def _load_folder(load_id: str) -> str:
-    return f"{LOAD_ID}={checked_load_id(load_id)}"
+def receipt(table_folder: Folder, load_id: str) -> Folder:
+    """An empty folder that remembers a load after its rows have moved elsewhere in the table."""
+    return table_folder / "_earlier_loads" / checked_load_id(load_id)
 
 
 class AppendTable:
@@ -68,21 +70,29 @@ class AppendTable:
     def load_ids(self) -> list[str]:
         return [name.partition("=")[2] for name in self.folder.matching(f"{LOAD_ID}=*")]
 
+    def load_folder(self, load_id: str) -> Folder:
+        return self.folder / f"{LOAD_ID}={checked_load_id(load_id)}"
+
     def has(self, load_id: str) -> bool:
-        return (self.folder / _load_folder(load_id)).exists()
+        return self.load_folder(load_id).exists()
+
+    def rows_in(self, load_id: str) -> int | None:
+        """How many rows a load has on disk, if it is still there as a load of its own."""
+        return self.read_load(load_id).count() if self.load_folder(load_id).exists() else None
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the table's columns of the rows, unless this load is already there."""
         load_id = load_id or new_load_id()
-        if self.has(load_id):
-            return
+        if not self.has(load_id):
+            self.load_folder(load_id).publish(lambda staged: self._write(rows, staged))
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema.fields))
         if self.sort_by:
             # Unlike repartition, this spreads a crowded subfolder over several tasks.
             gathered = rows.hint("rebalance", *self.split_by)
             rows = gathered.sortWithinPartitions(*self.split_by, *self.sort_by)
-        writer = rows.write.partitionBy(*self.split_by)
-        (self.folder / _load_folder(load_id)).publish(lambda staged: writer.parquet(staged.path))
+        rows.write.partitionBy(*self.split_by).parquet(folder.path)
 
     def read(self) -> DataFrame:
         """The rows that are there now. Later loads do not change the returned DataFrame."""
@@ -95,7 +105,7 @@ class AppendTable:
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
 
     def read_load(self, load_id: str) -> DataFrame:
-        path = (self.folder / _load_folder(load_id)).path
+        path = self.load_folder(load_id).path
         return self.folder.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
 
@@ -134,7 +144,7 @@ class VersionedTable:
         return known
 
     def has(self, load_id: str) -> bool:
-        return self.current().has(load_id) or self._receipt(load_id).exists()
+        return self.current().has(load_id) or receipt(self.folder, load_id).exists()
 
     def current(self) -> AppendTable:
         return self._table_in(self._version_folder(self.version()))
@@ -146,7 +156,7 @@ class VersionedTable:
         """Make the rows the table's whole content. They may be computed from the table."""
         load_id = load_id or new_load_id()
         if not self.has(load_id):
-            self._publish_version(rows, load_id)
+            self._publish_version(lambda table: table.append(rows, load_id))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         self._append(lambda _: rows, load_id or new_load_id())
@@ -157,18 +167,21 @@ class VersionedTable:
         table = self.current()
         earlier_loads = len(table.load_ids())
         if earlier_loads >= self.compact_after_loads and self._has_grown(table):
-            self._publish_version(self._compacted(), self._COMPACTED)
+            self.compact()
             table, earlier_loads = self.current(), 1
         table.append(rows_for(earlier_loads), load_id)
 
-    def _compacted(self) -> DataFrame:
-        return self.read()
+    def compact(self) -> None:
+        rows = self.read()
+        self._publish_version(lambda table: table.append(rows, self._COMPACTED))
 
     def _has_grown(self, table: AppendTable) -> bool:
-        if not table.has(self._COMPACTED):
-            return True
-        compacted = (table.folder / _load_folder(self._COMPACTED)).contents()
-        return table.folder.contents().bytes >= compacted.bytes * (1 + self.compact_after_growth)
+        compacted = self._compacted_bytes(table)
+        return table.folder.contents().bytes >= compacted * (1 + self.compact_after_growth)
+
+    def _compacted_bytes(self, table: AppendTable) -> int:
+        load = table.load_folder(self._COMPACTED)
+        return load.contents().bytes if load.exists() else 0
 
     def _version_folder(self, version: int) -> Folder:
         return self.folder / f"version={version}"
@@ -176,17 +189,15 @@ class VersionedTable:
     def _table_in(self, folder: Folder) -> AppendTable:
         return AppendTable(folder, self.schema, self.split_by, self.sort_by)
 
-    def _receipt(self, load_id: str) -> Folder:
-        """An empty folder that remembers a load after its version has been superseded."""
-        return self.folder / "_earlier_loads" / checked_load_id(load_id)
-
-    def _publish_version(self, rows: DataFrame, load_id: str) -> None:
-        for earlier in self.current().load_ids():
-            self._receipt(earlier).create()
-        version = self.version() + 1
-        folder = self._version_folder(version)
-        folder.publish(lambda staged: self._table_in(staged).append(rows, load_id))
+    def _publish_version(self, fill: Callable[[AppendTable], None]) -> None:
+        superseded, version = self.current(), self.version() + 1
+        earlier_loads = superseded.load_ids()
+        for load_id in earlier_loads:
+            receipt(self.folder, load_id).create()
+        self._version_folder(version).publish(lambda staged: fill(self._table_in(staged)))
         self._known_version = version
+        for load_id in earlier_loads:
+            superseded.load_folder(load_id).retire()
 
 
 class SummaryTable(VersionedTable):
@@ -226,6 +237,9 @@ class KeyedTable:
 
     The winner has the greatest ``newest_by`` values, nulls being smallest, and among equals
     it comes from the latest load. Each load must hold a key at most once.
+
+    Seeded and compacted rows are stored in buckets by key. A read shuffles only the later loads,
+    to those buckets, and the table compacts itself before they become a large part of it.
     """
 
     def __init__(
@@ -242,6 +256,17 @@ class KeyedTable:
         """The loads since the last compaction."""
         return self._changes.current().load_ids()
 
+    def seed(self, rows: DataFrame, load_id: str) -> None:
+        """Upsert rows that are expected to be the bulk of the table, if it has none yet."""
+        if self.load_ids():
+            self.upsert(rows, load_id)
+        else:
+            self._changes.settle(rows.withColumn(LOAD_ID, F.lit(load_id)), rows.count(), load_id)
+
+    def compact(self) -> None:
+        """Settle all rows in buckets now, which the table otherwise does when it has grown."""
+        self._changes.compact()
+
     def upsert(
         self, rows: DataFrame, load_id: str | None = None, delete_if: Column | None = None
     ) -> None:
@@ -257,30 +282,68 @@ class KeyedTable:
         return self.read_with_load_ids().drop(LOAD_ID)
 
     def read_with_load_ids(self) -> DataFrame:
-        """The rows, each with the load that wrote it, as far back as the last compaction."""
-        return self._changes.live_rows().select(*self.schema.names, LOAD_ID)
+        """The rows, each with the load that wrote it."""
+        return self._changes.live_rows()
+
+    def find(self, *key) -> DataFrame:
+        """The row with these key values, for which only one bucket is opened."""
+        return self._changes.live_rows(key).drop(LOAD_ID)
 
 
 class _Changes(VersionedTable):
-    """Every write to a KeyedTable, numbered in the order of the loads."""
+    """A KeyedTable's settled rows, and every later write, numbered in the order of the loads."""
+
+    compact_after_bytes = 2**26
 
     def __init__(
         self, folder: Folder, schema: StructType, keys: Sequence[str], newest_by: Sequence[str]
     ):
         marks = StructType.fromDDL("_number INT, _deleted BOOLEAN")
         super().__init__(folder, StructType([*schema.fields, *marks.fields]))
-        self.keys = tuple(keys)
-        self.order = (*newest_by, "_number")
+        self._settled_schema = StructType(list(schema.fields)).add(LOAD_ID, "string")
+        self.keys, self.newest_by = tuple(keys), tuple(newest_by)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         self._append(lambda n: rows.withColumn("_number", F.lit(n)), load_id or new_load_id())
-
-    def live_rows(self) -> DataFrame:
         table = self.current()
-        rows = table.read_with_load_ids()
-        if len(table.load_ids()) > 1:
-            rows = latest_per_key(rows, self.keys, self.order)
-        return rows.where(~F.col("_deleted"))
-
-    def _compacted(self) -> DataFrame:
-        return self.live_rows().withColumn("_number", F.lit(0))
+        unsettled = table.folder.contents().bytes - self._compacted_bytes(table)
+        if unsettled >= self.compact_after_bytes and self._has_grown(table):
+            self.compact()
+
+    def compact(self) -> None:
+        self.settle(self.live_rows(), self.read().count(), self._COMPACTED)
+
+    def settle(self, rows: DataFrame, most_rows: int, load_id: str) -> None:
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._settled_schema))
+
+        def write(staged: Folder) -> None:
+            buckets.write(rows, self.keys, most_rows, staged)
+
+        self._publish_version(lambda table: table.load_folder(load_id).publish(write))
+
+    def live_rows(self, key: Sequence | None = None) -> DataFrame:
+        table, names = self.current(), self._settled_schema.names
+        settled_loads = self._settled_loads(table)
+        changes = table.read_with_load_ids().where(~F.col(LOAD_ID).isin(settled_loads))
+        if len(table.load_ids()) - len(settled_loads) > 1:
+            changes = latest_per_key(changes, self.keys, (*self.newest_by, "_number"))
+        rows = changes = buckets.slotted(changes, self.keys).where(self._is_key(key))
+        for load_id in settled_loads:
+            settled = buckets.read(table.load_folder(load_id), self._settled_schema)
+            settled = settled.where(self._is_key(key))
+            rows = buckets.overlaid(settled, changes, self.keys, self.newest_by)
+        return rows.where("_deleted IS NOT TRUE").select(*names)
+
+    def _is_key(self, key: Sequence | None) -> Column:
+        if key is None:
+            return F.lit(True)
+        pairs = zip(self.keys, map(F.lit, key), strict=True)
+        return buckets.has_key({name: v.cast(self.schema[name].dataType) for name, v in pairs})
+
+    def _settled_loads(self, table: AppendTable) -> list[str]:
+        """The version's one bucketed load, if it has one."""
+        notes = table.folder.matching(f"{LOAD_ID}=*/{buckets.NOTE}.json")
+        return [note.split("/")[0].partition("=")[2] for note in notes]
+
+    def _compacted_bytes(self, table: AppendTable) -> int:
+        return sum(table.load_folder(load).contents().bytes for load in self._settled_loads(table))

@@ -1,15 +1,120 @@
-"""The tables that collectors land in a data folder, read with their declared schemas."""
+"""The tables that collectors land in a data folder, read with their declared schemas.
 
-from pyspark.sql import DataFrame, SparkSession
+A table's files may lie anywhere below its folder. Those in a subfolder ``fetched_date=yyyy-MM-dd``
+must hold only rows that were fetched on that UTC day, and a scan of other days never lists them.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, datetime, time, timezone
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from tapewire.folders import Folder
+from tapewire.functions.times import instant, utc_day
+from tapewire.operators.grouping import union_all
 from tapewire.schemas import LANDED_TABLES
+from tapewire.sinks.tables import no_rows
+from tapewire.sources.consumed import ConsumedFiles
+
+FETCHED_DATE = "fetched_date"
 
 # A backlog is worked off in batches of this size. That bounds what a batch caches, and what has
 # to be done again after a failure.
 BYTES_PER_BATCH = 2**40
 
 
+class Days(NamedTuple):
+    """The UTC days from ``first`` to ``last``, both included. Either end may be left open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def holds(self, day: date) -> bool:
+        return (self.first or day) <= day <= (self.last or day)
+
+    def cover(self, moment: str) -> Column:
+        """Written as comparisons of the timestamp itself, which reach the Parquet scan."""
+        condition = F.lit(True)
+        if self.first:
+            start = datetime.combine(self.first, time.min, timezone.utc)
+            condition &= F.col(moment) >= instant(start)
+        if self.last:
+            end = datetime.combine(self.last, time.max, timezone.utc)
+            condition &= F.col(moment) <= instant(end)
+        return condition
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A place where Parquet files land, and where they go once consumed, if they go at all."""
+
+    folder: Folder
+    schema: str
+    consumed: ConsumedFiles | None = None
+
+    def read(self) -> DataFrame:
+        spark = self.folder.spark
+        return union_all([read_parquet(spark, root.path, self.schema) for root in self._roots()])
+
+    def read_days(self, days: Days = Days()) -> DataFrame:
+        """The rows whose ``fetched_at`` lies in the days, each with its ``fetched_date``.
+
+        For files in day folders that is a partition column, so later filters and joins on it prune
+        folders too. Other files are filtered by their statistics, and give the same rows.
+        """
+        dated_schema = f"{self.schema}, {FETCHED_DATE} DATE"
+        parts = [part for root in self._roots() for part in self._parts(root, days, dated_schema)]
+        rows = union_all(parts) if parts else no_rows(self.folder.spark, dated_schema)
+        return rows.where(days.cover("fetched_at")).select(*StructType.fromDDL(dated_schema).names)
+
+    def stream(self, progress: Folder | None, files_per_batch: int | None = None) -> DataFrame:
+        """The files as they arrive, for the stream that records its progress in that folder."""
+        options = self.consumed.claim(self.folder, progress) if self.consumed else {}
+        folder = self.folder
+        return stream_parquet(folder.spark, folder.path, self.schema, files_per_batch, **options)
+
+    def _roots(self) -> list[Folder]:
+        moved = self.consumed and self.consumed.of(self.folder)
+        return [self.folder, moved] if moved and moved.exists() else [self.folder]
+
+    def _parts(self, root: Folder, days: Days, dated_schema: str) -> list[DataFrame]:
+        entries = {name: _day_of(name) for name in root.matching("[^_.]*")}
+        dated = [(root / name).path for name, day in entries.items() if day and days.holds(day)]
+        undated = [(root / name).path for name, day in entries.items() if not day]
+        if len(undated) == len(entries):
+            undated = [root.path]
+        parts = []
+        if dated:
+            reader = root.spark.read.schema(dated_schema).option("basePath", root.path)
+            parts.append(reader.parquet(*dated))
+        if undated:
+            reader = root.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+            parts.append(reader.parquet(*undated).withColumn(FETCHED_DATE, utc_day("fetched_at")))
+        return parts
+
+
+def write_by_day(rows: DataFrame, folder: Folder) -> None:
+    """Write rows to a new folder, wholly or not at all, in a subfolder for each day of fetching."""
+    dated = rows.withColumn(FETCHED_DATE, utc_day("fetched_at")).hint("rebalance", FETCHED_DATE)
+    writer = dated.sortWithinPartitions(FETCHED_DATE, "fetched_at").write.partitionBy(FETCHED_DATE)
+    folder.publish(lambda staged: writer.parquet(staged.path))
+
+
+def _day_of(entry: str) -> date | None:
+    name, _, value = entry.partition("=")
+    try:
+        day = date.fromisoformat(value)
+    except ValueError:
+        return None
+    return day if (name, value) == (FETCHED_DATE, day.isoformat()) else None
+
+
 def table_path(data_dir: str, name: str) -> str:
     """A landed table is one Parquet file, or a folder of them, called ``<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -43,9 +148,10 @@ def stream_parquet(
     schema: str,
     files_per_batch: int | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
+    **options: str,
 ) -> DataFrame:
     """Stream the files at or below a path, including those that arrive later."""
     # Spark insists on a folder unless the path is a glob, so write it as one.
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(schema)
+    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(schema).options(**options)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

@@ -10,6 +10,7 @@ from tapewire.operators.grouping import latest_per_key
 from tapewire.operators.posts import POST_KEY
 from tapewire.schemas import LANDED_TABLES
 from tapewire.sinks.tables import AppendTable, KeyedTable
+from tapewire.sources.consumed import ConsumedFiles
 from tapewire.sources.landed import file_stream
 from tapewire.streaming.runner import Stream
 
@@ -17,13 +18,14 @@ _LISTING = LANDED_TABLES["post_listings"]
 _REQUIRED = (*POST_KEY, "fetched_at")
 
 
-def stream_lines(folder: Folder) -> DataFrame:
+def stream_lines(folder: Folder, **options: str) -> DataFrame:
     """Each ``line`` with its ``file_name`` and its ``listing``, which is null if it is unsound.
 
     A line is sound if it is one whole JSON object with a poll, community, rank and time.
     """
     lines = (
         file_stream(folder.spark)
+        .options(**options)
         .text(folder.path)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
     )
@@ -39,8 +41,11 @@ class ListingImport:
         self.listings = KeyedTable(folder / "listings", _LISTING, POST_KEY)
         self.quarantine = AppendTable(folder / "quarantine", "line STRING, file_name STRING")
 
-    def start(self, landing: Folder, stream: Stream) -> StreamingQuery:
-        return stream.start(stream_lines(landing), self._write)
+    def start(
+        self, landing: Folder, stream: Stream, consumed: ConsumedFiles | None = None
+    ) -> StreamingQuery:
+        options = consumed.claim(landing, stream.progress) if consumed else {}
+        return stream.start(stream_lines(landing, **options), self._write)
 
     def _write(self, lines: DataFrame, load_id: str) -> None:
         is_sound = F.col("listing").isNotNull()

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import count, islice
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tapewire.operators.grouping import top_per_group
+from tapewire.folders import Folder, materialize, temporary_folder
+from tapewire.functions import strict_json
+from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.quotes import SERIES_KEY
-from tapewire.schemas import LANDED_TABLES
+from tapewire.operators.sequences import Running, sum_before, with_even_blocks, with_running
 from tapewire.sinks.tables import AppendTable
 
 log = logging.getLogger(__name__)
@@ -27,22 +34,24 @@ log = logging.getLogger(__name__)
 # Takes a symbol and returns the raw reply. It runs on executors, so it has to be picklable.
 Fetch = Callable[[str], str]
 
-# The provider's name for its daily series call, and the keys of its "slow down" replies.
+# The provider's name for its daily series call, and the key of its "slow down" replies.
 DAILY_SERIES_CALL = "TIME_SERIES_DAILY"
-THROTTLE_KEYS = ("Note", "Information")
-
-# A landed reply, with what the network reported if the call failed.
-LANDED_CALLS = f"{LANDED_TABLES['quote_responses']}, error_text STRING"
-
-_CALL = "symbol STRING, fetched_at TIMESTAMP, body STRING, error_text STRING"
-_ARROW_CALL = pa.schema(
-    {
-        "symbol": pa.string(),
-        "fetched_at": pa.timestamp("us", tz="UTC"),
-        "body": pa.string(),
-        "error_text": pa.string(),
-    }
+THROTTLE_KEY = "Note"
+
+# A call failed if the network says so. Otherwise its reply has a series, asks to slow down, or is
+# anything else. There is no reply if a symbol is missing from the recordings.
+FAILED, ANSWERED, THROTTLED, INVALID = "failed", "answered", "throttled", "invalid"
+NO_REPLY = "no_reply"
+REPEATED = (FAILED, THROTTLED)
+
+_CALL = (
+    "symbol STRING, fetched_at TIMESTAMP, body STRING, error_text STRING, status STRING, "
+    "attempt INT, call_second BIGINT, reply_id BIGINT"
 )
+# A landed reply with how its call went, when in the run it was made and which recording it is.
+LANDED_CALLS = f"response_id BIGINT, {_CALL}"
+
+_CALLS_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -65,16 +74,32 @@ class HttpProvider:
 
 @dataclass(frozen=True)
 class RateLimit:
-    """The calls that the provider allows, shared equally by a fixed number of tasks."""
+    """The calls that the provider allows, shared equally by a fixed number of tasks.
+
+    A symbol is called again ``retry_seconds`` later at the earliest, and ``attempts`` times at
+    most. Without that limit, a provider that never answers is called until the job is stopped.
+    """
 
     calls_per_minute: float
     connections: int = 8
-    attempts: int = 3
+    attempts: int | None = None
+    retry_seconds: float = 60
+
+    def __post_init__(self):
+        if self.calls_per_minute <= 0 or (self.attempts is not None and self.attempts < 1):
+            raise ValueError("The calls per minute and the attempts must be positive.")
 
     @property
     def seconds_between_calls(self) -> float:
         return 60 * self.connections / self.calls_per_minute
 
+    def next_turn(self, connection: int, earliest: float) -> float:
+        """Connections take turns by the clock, so they keep to the limit without talking."""
+        # The extra fiftieth leaves room for a call that starts a little after its turn.
+        period = self.seconds_between_calls * 1.02
+        own_offset = period * connection / self.connections
+        return own_offset + period * math.ceil((earliest - own_offset) / period)
+
 
 def known_symbols(quote_records: DataFrame) -> DataFrame:
     return quote_records.where(F.col("symbol") != "").select("symbol").distinct()
@@ -89,70 +114,122 @@ def land_daily_series(
 ) -> None:
     """Ask for each symbol's series and append every call's raw reply to ``responses``.
 
-    A call that is throttled, unreadable or unanswered is landed too, the last with its
-    ``error_text``, and is tried again after a longer pause. A lost task only makes its calls
-    again: a reply is landed at most once.
+    A call that failed or was throttled is landed too, and is repeated after the task's other
+    symbols have had their turn. A lost task only makes its calls again: a reply is landed once.
     """
+    started, schema = time.time(), to_arrow_schema(StructType.fromDDL(_CALL))
 
-    def replies(row: dict) -> Iterator[dict]:
-        for attempt in range(limit.attempts):
-            # Pausing first keeps to the limit even when a task is restarted straight away.
-            time.sleep(limit.seconds_between_calls * 2**attempt)
-            try:
-                yield {"body": fetch(row["symbol"]), "error_text": None}
-            except (OSError, HTTPException) as error:
-                log.warning("No reply for %r: %s", row["symbol"], type(error).__name__)
-                yield {"body": None, "error_text": f"{type(error).__name__}: {error}"}
+    def calls(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        connection, free_at = TaskContext.get().partitionId(), 0.0
+        for batch in batches:
+            due = dict.fromkeys(batch["symbol"].to_pylist(), 0.0)
+            for attempt in count(1):
+                for symbol in list(due):
+                    turn = limit.next_turn(connection, max(time.time(), free_at, due.pop(symbol)))
+                    time.sleep(max(turn - time.time(), 0))
+                    now = time.time()
+                    free_at, call = now + limit.seconds_between_calls, _call(fetch, symbol, now)
+                    if call["status"] in REPEATED:
+                        due[symbol] = now + limit.retry_seconds
+                    yield {**call, "attempt": attempt, "call_second": int(now - started)}
+                if not due or attempt == limit.attempts:
+                    break
+
+    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = calls(batches)
+        while some := list(islice(made, _CALLS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     dealt = symbols.select("symbol").repartition(limit.connections, "symbol")
-    _land(dealt, replies, responses, load_id)
+    _land(dealt.mapInArrow(call_all, _CALL), responses, load_id)
 
 
 def land_recorded_series(
     symbols: DataFrame,
     recordings: DataFrame,
+    limit: RateLimit,
     responses: AppendTable,
-    attempts: int = RateLimit.attempts,
     load_id: str | None = None,
 ) -> None:
     """The same from recorded calls, which a symbol gets in the order of their ``reply_id``."""
-    wanted = recordings.join(symbols, "symbol", "left_semi")
-    first_calls = top_per_group(wanted, ["symbol"], ["reply_id"], attempts)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "body", "error_text")))
-    recorded = first_calls.groupBy("symbol").agg(in_order.alias("replies"))
-    _land(recorded, lambda row: row["replies"], responses, load_id)
+    with temporary_folder(symbols.sparkSession) as scratch:
+        _land(played_back(symbols, recordings, limit, scratch), responses, load_id)
 
 
-def _land(
-    symbols: DataFrame,
-    replies: Callable[[dict], Iterable[dict]],
-    responses: AppendTable,
-    load_id: str | None,
-) -> None:
-    """Take each symbol's replies up to the first that is final."""
+def played_back(
+    symbols: DataFrame, recordings: DataFrame, limit: RateLimit, scratch: Folder
+) -> DataFrame:
+    """The calls that the recordings answer, each at a second that keeps to the limit.
 
-    def calls(row: dict) -> Iterator[dict]:
-        for reply in replies(row):
-            yield {**reply, "symbol": row["symbol"], "fetched_at": datetime.now(timezone.utc)}
-            if reply["error_text"] is None and _is_final(reply["body"]):
-                return
-
-    def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(calls(row)), _ARROW_CALL)
+    All first attempts come first, evenly spaced, then after a pause all second ones, and so on.
+    Only symbols and ids are sorted, in blocks, and the bodies are joined on at the end.
+    """
 
+    def counted(rows: DataFrame, key: str, order: list[str], **columns: Running) -> DataFrame:
+        blocked = materialize(with_even_blocks(rows, [key], order), scratch)
+        return with_running(blocked, [key], order, F.col("block"), **columns)
+
+    shape = strict_json.object_shape(SERIES_KEY, THROTTLE_KEY)
+    replies = strict_json.parse(recordings, "body", "reply", shape)
+    status = (
+        F.when(F.col("error_text").isNotNull(), FAILED)
+        .when(F.col("reply")[SERIES_KEY].isNotNull(), ANSWERED)
+        .when(F.col("reply")[THROTTLE_KEY].isNotNull(), THROTTLED)
+        .otherwise(INVALID)
+    )
+    replies = replies.select("symbol", "reply_id", status.alias("status"))
+    symbols = materialize(symbols.select("symbol"), scratch)
+    replies = counted(
+        lookup(replies, symbols, ["symbol"], "left_semi"),
+        "symbol",
+        ["reply_id"],
+        earlier=sum_before(F.lit(1)),
+        final=sum_before((~F.col("status").isin(*REPEATED)).cast("int")),
+    )
+    made = replies.where("final = 0").withColumn("attempt", (F.col("earlier") + 1).cast("int"))
+    if limit.attempts:
+        made = made.where(F.col("attempt") <= limit.attempts)
+    unheard = symbols.join(made.where("attempt = 1"), "symbol", "left_anti")
+    unheard = unheard.withColumns({"attempt": F.lit(1), "status": F.lit(NO_REPLY)})
+
+    calls = union_all([made.select("symbol", "attempt", "status", "reply_id"), unheard])
+    calls = calls.withColumn("run", F.lit(0))
+    calls = counted(calls, "run", ["attempt", "symbol"], place=sum_before(F.lit(1)))
+    pauses = (F.col("attempt") - 1) * math.ceil(limit.retry_seconds)
+    second = F.floor(F.col("place") * 60 / limit.calls_per_minute) + pauses
+    calls = calls.withColumns({"call_second": second, "fetched_at": F.current_timestamp()})
+    recorded = calls.join(recordings.drop("symbol"), "reply_id")
+    return union_all([recorded, calls.where(F.col("status") == NO_REPLY)])
+
+
+def unanswered(calls: DataFrame) -> DataFrame:
+    """The symbols whose last call was not answered, with its attempt, status and error."""
+    last = latest_per_key(
+        calls.select("symbol", "attempt", "status", "error_text"), ["symbol"], ["attempt"]
+    )
+    return last.where(F.col("status") != ANSWERED)
+
+
+def _land(calls: DataFrame, responses: AppendTable, load_id: str | None) -> None:
     last_id = responses.read().agg(F.max("response_id")).first()[0] or 0
     response_id = F.monotonically_increasing_id() + (last_id + 1)
-    landed = symbols.mapInArrow(call_all, _CALL).withColumn("response_id", response_id)
-    responses.append(landed, load_id)
+    responses.append(calls.withColumn("response_id", response_id), load_id)
+
+
+def _call(fetch: Fetch, symbol: str, now: float) -> dict:
+    call = {"symbol": symbol, "fetched_at": datetime.fromtimestamp(now, timezone.utc)}
+    try:
+        body = fetch(symbol)
+    except (OSError, HTTPException) as error:
+        log.warning("No reply for %r: %s", symbol, type(error).__name__)
+        return {**call, "status": FAILED, "error_text": f"{type(error).__name__}: {error}"}
+    return {**call, "status": _status_of(body), "body": body}
 
 
-def _is_final(body: str | None) -> bool:
+def _status_of(body: str | None) -> str:
     try:
         reply = json.loads(body or "")
-    except ValueError:
-        return False
-    if not isinstance(reply, dict):
-        return False
-    return SERIES_KEY in reply or not any(key in reply for key in THROTTLE_KEYS)
+    except (ValueError, RecursionError):
+        return INVALID
+    keys = reply if isinstance(reply, dict) else ()
+    return ANSWERED if SERIES_KEY in keys else THROTTLED if THROTTLE_KEY in keys else INVALID

@@ -11,11 +11,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewire.folders import Folder
+from tapewire.folders import Counter, Folder
 from tapewire.functions.times import instant
 from tapewire.schemas import MESSAGES, TOPIC_CAPTURES
 from tapewire.sinks.tables import AppendTable
-from tapewire.sources.landed import read_parquet, stream_parquet, table_path
+from tapewire.sources.consumed import ConsumedFiles
+from tapewire.sources.landed import Landing, table_path
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -45,17 +46,16 @@ class FolderTopic:
     name: str
     folder: Folder
     files_per_batch: int | None = None
+    consumed: ConsumedFiles | None = None
 
     # Each writing task fills one partition, with a range of offsets of its own for each load.
     _OFFSETS_PER_LOAD = 2**33
 
     def read(self) -> DataFrame:
-        return self._named(read_parquet(self.folder.spark, self.folder.path, MESSAGES))
+        return self._named(self._files().read())
 
     def stream(self, start: Start = EARLIEST, progress: Folder | None = None) -> DataFrame:
-        messages = self._named(
-            stream_parquet(self.folder.spark, self.folder.path, MESSAGES, self.files_per_batch)
-        )
+        messages = self._named(self._files().stream(progress, self.files_per_batch))
         if start == EARLIEST:
             return messages
         if progress is None:
@@ -71,11 +71,13 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         table = AppendTable(self.folder, MESSAGES)
+        if load_id and table.has(load_id):
+            return
         row_in_task = F.monotonically_increasing_id() % self._OFFSETS_PER_LOAD
         stamps = {
             "topic": F.lit(self.name),
             "msg_partition": F.spark_partition_id(),
-            "msg_offset": row_in_task + len(table.load_ids()) * self._OFFSETS_PER_LOAD,
+            "msg_offset": row_in_task + self._next_load_number(table) * self._OFFSETS_PER_LOAD,
             "msg_time": F.timestamp_millis(F.unix_millis(F.current_timestamp())),
             "msg_time_type": F.lit(0),
             "msg_key": F.lit(None),
@@ -86,6 +88,23 @@ class FolderTopic:
         """Add messages from another topic with their positions and times unchanged."""
         AppendTable(self.folder, MESSAGES).append(messages, load_id)
 
+    def _files(self) -> Landing:
+        return Landing(self.folder, MESSAGES, self.consumed)
+
+    def _next_load_number(self, table: AppendTable) -> int:
+        """Loads are listed only by the first publisher, who may find some that were not counted."""
+        numbers = Counter(self.folder / "_load_numbers")
+        if not numbers.folder.exists():
+            taken = len(table.load_ids())
+
+            def count_them(staged: Folder) -> None:
+                staged.create()
+                for number in range(taken):
+                    Counter(staged).entry(number).create()
+
+            numbers.folder.publish(count_them)
+        return numbers.advance()
+
     def _named(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("topic", F.lit(self.name))
 
@@ -173,8 +192,12 @@ def to_kafka(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def captured_topic(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    consumed: ConsumedFiles | None = None,
 ) -> FolderTopic:
     """The topic whose messages have been captured in the data folder."""
     folder = Folder(spark, table_path(data_dir, TOPIC_CAPTURES[name]))
-    return FolderTopic(name, folder, files_per_batch)
+    return FolderTopic(name, folder, files_per_batch, consumed)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tapewire.folders import cached
 from tapewire.operators import articles, messages, quotes
-from tapewire.operators.grouping import lookup
+from tapewire.operators.grouping import lookup, split_total
 from tapewire.operators.responses import rejected
 from tapewire.schemas import NEWS_MESSAGE, QUOTE_MESSAGE
 from tapewire.sentiment.classifiers import Classifier
-from tapewire.sentiment.store import SentimentStore
+from tapewire.sentiment.store import PostStore, SentimentStore
 from tapewire.sinks.database import DatabaseTable
 from tapewire.sinks.documents import DocumentStore, offer_sentiments
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources.topics import Topic
+from tapewire.streaming.ledger import Written
 from tapewire.streaming.runner import BatchWriter, PartlyWritten
 
 QUARANTINED = "topic STRING, msg_partition BIGINT, msg_offset BIGINT, msg_value BINARY"
@@ -52,14 +53,37 @@ def news_publisher(
 
 def price_writer(table: AppendTable | DatabaseTable) -> BatchWriter:
     """Appends a row for every price message. The table's schema says which columns it keeps."""
-    return lambda batch, load_id: table.append(messages.decode_prices(batch), load_id)
+    append = table_writer(table)
+    return lambda batch, load_id: append(messages.decode_prices(batch), load_id)
+
+
+def table_writer(table: AppendTable | DatabaseTable) -> BatchWriter:
+    """Appends every row, and reports how many the table then holds of the batch."""
+
+    def write(rows: DataFrame, load_id: str) -> Written:
+        table.append(rows, load_id)
+        stored = table.rows_in(load_id)
+        # A table cannot tell for a load that it took before a crash, but it took all or nothing.
+        return Written(rows.count() if stored is None else stored)
+
+    return write
 
 
 def sentiment_writer(store: SentimentStore, classifier: Classifier) -> BatchWriter:
     """Labels the headlines of news messages and upserts them."""
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        store.label_and_upsert(messages.decode_headlines(batch), "msg_time", classifier, load_id)
+    def write(batch: DataFrame, load_id: str) -> Written:
+        sightings = messages.decode_headlines(batch)
+        return Written(*store.label_and_upsert(sightings, "msg_time", classifier, load_id))
+
+    return write
+
+
+def post_writer(store: PostStore, classifier: Classifier) -> BatchWriter:
+    """Labels the titles of forum messages and adds them to their counts."""
+
+    def write(batch: DataFrame, load_id: str) -> Written:
+        return Written(*store.label_and_add(messages.decode_posts(batch), classifier, load_id))
 
     return write
 
@@ -71,15 +95,19 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
     messages of the refused ones.
     """
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        with cached(messages.headlined(batch).select("headline").distinct()) as headlines:
-            refused = offer_sentiments(classifier.label(headlines, "headline"), store.writer())
+    def write(batch: DataFrame, load_id: str) -> Written:
+        with cached(messages.decode_headlines(batch).groupBy("headline").count()) as headlines:
+            labels = classifier.label(headlines.dropna(), "headline")
+            refused = offer_sentiments(labels, store.writer())
+            taken = headlines.join(refused, "headline", "left_anti")
+            written = Written(*split_total(taken, "count", F.col("headline").isNotNull()))
         count, error = refused.agg(F.count("*"), F.min("error")).first()
         if count:
             kept = lookup(messages.headlined(batch), refused, ["headline"], "left_semi")
             raise PartlyWritten(
-                f"{count} documents were refused: {error}", kept.select(*batch.columns)
+                f"{count} documents were refused: {error}", kept.select(*batch.columns), written
             )
+        return written
 
     return write
 
@@ -87,11 +115,12 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
 def typed_writer(table: AppendTable, quarantine: AppendTable) -> BatchWriter:
     """Appends decoded messages to a typed table, or to a quarantine if they are not readable."""
 
-    def write(decoded: DataFrame, load_id: str) -> None:
+    def write(decoded: DataFrame, load_id: str) -> Written:
         readable = F.col("readable")
         slim = decoded.withColumn("msg_value", F.when(~readable, F.col("msg_value")))
         with cached(slim):
             quarantine.append(slim.where(~readable), load_id)
             table.append(slim.where(readable), load_id)
+        return Written(table.rows_in(load_id), quarantine.rows_in(load_id))
 
     return write

@@ -1,26 +1,36 @@
 """Publishing each hot list's leading posts once, although its rows may come in many batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder
+from tapewire.folders import Counter, Folder
 from tapewire.operators import messages, posts
 from tapewire.schemas import POST_MESSAGE
 from tapewire.sinks.tables import VersionedTable
 from tapewire.sources.topics import Topic
+from tapewire.streaming.runner import Stream
 
 _POST = f"listing_id BIGINT, hot_rank BIGINT, {POST_MESSAGE}"
 _LIST, _PLACE = list(posts.LIST_KEY), list(posts.POST_KEY)
+_OPEN_LIST = "closes_at BIGINT, read_until BIGINT, ranks ARRAY<BIGINT>, posts ARRAY<BINARY>"
 
 
 class PostPublisher:
     """A sent post cannot be taken back, so a list waits until it is closed and is then sent whole.
 
     In a bounded run every list closes when the run ends. In a stream that keeps running, a list
-    closes as soon as it has all its first places, or else with the first batch that has no row of
-    it. Leading rows that come after that are never sent; they are kept in ``late``.
+    closes a set wait after its first row is read. Leading rows that come after that are never
+    sent; they are kept in ``late``.
+
+    Lists that close together form a numbered closing. Its rows are written down, it is sealed, and
+    only then is it sent, as one load of the topic. So a crash at any point sends nothing twice and
+    loses nothing, and a list that an earlier closing has is known to have been sent.
     """
 
     def __init__(
@@ -31,58 +41,110 @@ class PostPublisher:
         post_count: int = posts.POST_COUNT,
     ):
         self._topic, self._communities, self._post_count = topic, communities, post_count
-        self._waiting = VersionedTable(folder / "waiting", _POST)
-        self._sent = VersionedTable(folder / "sent", _POST)
+        self._leaders = VersionedTable(folder / "sent", f"{_POST}, closing BIGINT")
+        self._sealed, self._sent = Counter(folder / "_sealed"), Counter(folder / "_sent")
         self.late = VersionedTable(folder / "late", _POST)
 
+    def start(self, listings: DataFrame, stream: Stream, wait_seconds: float) -> StreamingQuery:
+        """Take in a stream of listing files. If it is bounded, call ``close_all`` at its end."""
+        if not stream.every:
+            return stream.start(listings, self.stage)
+        closed = closed_lists(listings, wait_seconds, self._communities, self._post_count)
+        return stream.start(closed, self._send_closed, output_mode="update")
+
     def stage(self, listings: DataFrame, load_id: str) -> None:
-        """The batch writer of a bounded run. Call ``close_all`` when that has ended."""
-        if self._sent.has(self._next_load_id()):
-            # A crash came between choosing posts and letting them stop waiting.
-            self.close_all()
-        leaders = posts.posts_to_publish(listings, self._communities, self._post_count)
-        self._waiting.append(leaders, load_id)
+        """Add a batch's leading rows to the closing that is not sealed yet."""
+        self._enter(posts.posts_to_publish(listings, self._communities, self._post_count), load_id)
 
     def close_all(self) -> None:
-        self._close(self._leaders())
-
-    def stage_and_close(self, listings: DataFrame, load_id: str) -> None:
-        """The batch writer of a stream that keeps running."""
-        self.stage(listings, load_id)
-        leaders = self._leaders()
-        first_places = F.count_if(F.col("hot_rank").between(1, self._post_count)).alias("filled")
-        unfilled = leaders.groupBy(*_LIST).agg(first_places).where(
-            F.col("filled") < self._post_count
-        )
-        still_open = unfilled.join(listings, _LIST, "left_semi")
-        self._close(leaders.join(still_open, _LIST, "left_anti"))
-
-    def _leaders(self) -> DataFrame:
-        return posts.hottest(self._waiting.read(), self._post_count).drop("place")
-
-    def _next_load_id(self) -> str:
-        """The same until the waiting rows change, so that a crashed send is taken up again."""
-        newest = max(self._waiting.current().load_ids(), default="")
-        return f"posts-{self._waiting.version()}-{newest}"
-
-    def _close(self, due: DataFrame) -> None:
-        first, last = self._waiting.read().agg(F.min("listing_id"), F.max("listing_id")).first()
-        if first is None:
-            return
-        load_id = self._next_load_id()
-        # Polls are numbered as they happen, so this range skips most of the earlier files.
-        nearby = F.col("listing_id").between(first, last)
-        if not self._sent.has(load_id):
-            if self._sent.current().folder.exists():
-                earlier = self._sent.read().where(nearby)
-                known = earlier.unionByName(self.late.read().where(nearby))
-                overdue = self._leaders().join(earlier, _LIST, "left_semi")
-                self.late.append(overdue.join(known, _PLACE, "left_anti"), load_id)
-                due = due.join(earlier, _LIST, "left_anti")
-            self._sent.append(due, load_id)
-        fresh = self._sent.current().read_load(load_id)
-        self._topic.publish(
-            messages.encode(fresh, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id
-        )
-        sent = self._sent.read().where(nearby)
-        self._waiting.replace(self._waiting.read().join(sent, _LIST, "left_anti"))
+        """Send the lists of any closing that a crash has left unsent, and then all staged ones."""
+        sealed = self._sealed.value()
+        for closing in range(self._sent.value(), sealed + 1):
+            entered = self._leaders.read()
+            own = entered.where(F.col("closing") == closing).drop("closing")
+            first, last = own.agg(F.min("listing_id"), F.max("listing_id")).first()
+            if first is None:
+                return
+            if closing == sealed:
+                self._sealed.advance()
+            # Polls are numbered as they happen, so this range skips most of the earlier files.
+            nearby = entered.where(F.col("listing_id").between(first, last))
+            self._send(own, nearby.where(F.coalesce("closing", F.lit(-1)) < closing), closing)
+            self._sent.advance()
+
+    def _enter(self, leaders: DataFrame, load_id: str) -> None:
+        self._leaders.append(leaders.withColumn("closing", F.lit(self._sealed.value())), load_id)
+
+    def _send_closed(self, leaders: DataFrame, load_id: str) -> None:
+        self._enter(leaders.hint("rebalance"), load_id)
+        self.close_all()
+
+    def _send(self, own: DataFrame, earlier: DataFrame, closing: int) -> None:
+        due, load_id = posts.hottest(own, self._post_count), f"closing-{closing:012d}"
+        if not earlier.isEmpty():
+            overdue = due.join(earlier, _LIST, "left_semi")
+            self.late.append(overdue.join(earlier, _PLACE, "left_anti"), load_id)
+            due = due.join(earlier, _LIST, "left_anti")
+        self._topic.publish(messages.encode(due, POST_MESSAGE, ["listing_id", "hot_rank"]), load_id)
+
+
+def closed_lists(
+    listings: DataFrame,
+    wait_seconds: float,
+    communities: Sequence[str] = posts.COMMUNITIES,
+    post_count: int = posts.POST_COUNT,
+) -> DataFrame:
+    """The leading posts of each list in a stream of files, once the wait for its rows is over.
+
+    Each open list has a timer in Spark's state store, which fires without further input and
+    outlives a restart. The state holds only the leaders so far, and nothing of a closed list.
+
+    A stream that is behind may not have read all that landed in time. Files are taken in the order
+    in which they landed, and the watermark says how far that has got. So a list whose time is up
+    stays open until the watermark passes its deadline, or stands still because no file is waiting.
+    How many files a batch takes then makes no difference to what is sent.
+    """
+    wait_ms = round(1000 * wait_seconds)
+
+    def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ranked = batch.drop_duplicates(_PLACE).sort_values("hot_rank")
+            yield ranked.groupby(_LIST).head(post_count).assign(landed_at=batch["landed_at"].max())
+
+    def hold(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
+        closes_at, read_until, ranks, held = state.getOption or (now + wait_ms, -1, [], [])
+        leaders = dict(zip(ranks, map(bytes, held)))
+        for batch in batches:
+            listed = batch.dropna(subset="post")
+            leaders.update(zip(listed["hot_rank"].tolist(), listed["post"]))
+            leaders = dict(sorted(leaders.items())[:post_count])
+        if now >= closes_at:
+            if watermark >= closes_at or watermark == read_until:
+                state.remove()
+                yield pd.DataFrame({"post": list(leaders.values())}, dtype=object)
+                return
+            read_until = watermark
+        if leaders:
+            state.update((closes_at, read_until, list(leaders), list(leaders.values())))
+            state.setTimeoutDuration(max(closes_at - now, 1))
+
+    landed_at = F.unix_millis("_metadata.file_modification_time").alias("landed_at")
+    rows = posts.normalize(listings, landed_at)
+    # Posts travel as opaque bytes, since pandas would round large integers beside nulls. The rows
+    # of other communities shrink to one blank row, which only tells the watermark of their file.
+    post = F.to_json(F.struct(*StructType.fromDDL(_POST).names)).cast("binary")
+    is_watched = F.col("subreddit").isin(*communities)
+    blanks = zip(_PLACE, (0, "", 0))
+    place = (F.when(is_watched, F.col(name)).otherwise(blank).alias(name) for name, blank in blanks)
+    rows = rows.select(*place, F.when(is_watched, post).alias("post"), "landed_at")
+    timer = GroupStateTimeout.ProcessingTimeTimeout
+    return (
+        rows.mapInPandas(leading, rows.schema)
+        .withColumn("landed_at", F.timestamp_millis("landed_at"))
+        .withWatermark("landed_at", "0 seconds")
+        .groupBy(*_LIST)
+        .applyInPandasWithState(hold, "post BINARY", _OPEN_LIST, "update", timer)
+        .select(F.from_json(F.col("post").cast("string"), _POST).alias("post"))
+        .select("post.*")
+    )

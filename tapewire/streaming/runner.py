@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewire.folders import Folder, cached
-from tapewire.sinks.tables import AppendTable, no_rows
+from tapewire.sinks.tables import AppendTable
+from tapewire.streaming import ledger
+from tapewire.streaming.ledger import Ledger, Written
 
-log = logging.getLogger(__name__)
-
-SAVED = "saved"
-FAILED = "failed"
-_OUTCOMES = "batch_id BIGINT, load_id STRING, status STRING, error STRING, finished_at TIMESTAMP"
-
-# Stores one batch. It is called again, with the same load id, if the stream crashes before it
-# has recorded the batch as done.
-BatchWriter = Callable[[DataFrame, str], None]
+# Stores one batch, reading it once, and may say what became of its rows. It is called again, with
+# the same load id, if the stream crashes before it has recorded the batch as done.
+BatchWriter = Callable[[DataFrame, str], Written | None]
 
 
 class PartlyWritten(Exception):
     """A writer stored a batch except for ``rows``, so only those need to be kept."""
 
-    def __init__(self, message: str, rows: DataFrame):
+    def __init__(self, message: str, rows: DataFrame, written: Written | None = None):
         super().__init__(message)
-        self.rows = rows
+        self.rows, self.written = rows, written
 
 
 @dataclass(frozen=True)
@@ -48,65 +41,91 @@ class Stream:
     dead_letters: AppendTable | None = None
 
     def start(
-        self, rows: DataFrame, write: BatchWriter, output_mode: str = "append"
+        self,
+        rows: DataFrame,
+        write: BatchWriter,
+        output_mode: str = "append",
+        upkeep: Callable[[], None] = lambda: None,
     ) -> StreamingQuery:
-        def write_state_changes(batch: DataFrame, load_id: str) -> None:
-            # State is committed by computing the batch, even one that the table already has.
-            with cached(batch):
-                batch.count()
-                write(batch, load_id)
+        """Start the stream. ``upkeep`` follows each batch, and may rewrite the stream's tables."""
+        checkpoint = self.progress / "checkpoint"
+        begun, done = ((checkpoint / log).matching("[0-9]*") for log in ("offsets", "commits"))
+        unfinished, has_state = set(begun) - set(done), output_mode != "append"
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            if has_state or self.dead_letters or str(batch_id) in unfinished:
+                # The writer might skip such a batch or read it twice, but Spark has to compute it
+                # exactly once, to commit its state and to count its rows.
+                with cached(batch):
+                    if batch.count() or not has_state:
+                        self._write_batch(write, batch, batch_id)
+            else:
+                self._write_batch(write, batch, batch_id)
+            upkeep()
+            self._sweep()
 
-        writer = write if output_mode == "append" else write_state_changes
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, batch_id: self._run_batch(writer, batch, batch_id))
-            .option("checkpointLocation", (self.progress / "checkpoint").path)
+        writer = (
+            ledger.counting(rows)
+            .writeStream.outputMode(output_mode)
+            .foreachBatch(run_batch)
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
-            .start()
         )
+        return ledger.start_recorded(writer, self._ledger)
 
     def outcomes(self) -> DataFrame:
         """One row for every attempt to write a batch, with the error if it failed."""
-        folder = self.progress / "outcomes"
-        if not folder.exists():
-            return no_rows(folder.spark, _OUTCOMES)
-        attempts = folder.spark.read.schema(_OUTCOMES).json(folder.path)
-        return attempts.where("batch_id IS NOT NULL")
+        return self._ledger.attempts()
+
+    def batches(self) -> DataFrame:
+        """One row for every batch: its offsets, and how many rows it read, stored and kept."""
+        return self._ledger.batches(self.dead_letters)
 
     def replay_dead_letters(self, write: BatchWriter) -> None:
-        """Offer each kept batch to the writer again. Loads that it already has are skipped."""
-        for load_id in self.dead_letters.load_ids():
-            write(self.dead_letters.read_load(load_id), load_id)
+        """Offer the writer each kept batch that no replay has stored yet.
 
-    def _run_batch(self, write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers restart with a new checkpoint; the query id is the checkpoint's own.
+        A batch that fails again stays for the next replay. The others are still tried, and then
+        the first error is raised.
+        """
+        errors = []
+        for load_id in self.dead_letters.load_ids():
+            if self._ledger.is_replayed(load_id):
+                continue
+            try:
+                write(self.dead_letters.read_load(load_id), load_id)
+            except Exception as error:
+                errors.append(error)
+            else:
+                self._ledger.record_replay(load_id)
+            self._sweep()
+        if errors:
+            raise errors[0]
+
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.progress)
+
+    def _sweep(self) -> None:
+        if self.progress.reclaimer:
+            self.progress.reclaimer.sweep()
+
+    def _write_batch(self, write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_id = f"{query_id}-{batch_id:012d}"
+        load_id = ledger.load_id_of(query_id, batch_id)
         if self.dead_letters and self.dead_letters.has(load_id):
             return
         try:
-            write(batch, load_id)
+            written = write(batch, load_id)
         except Exception as error:
-            self._report(batch_id, load_id, error)
+            is_partial = isinstance(error, PartlyWritten)
+            unwritten, written = (error.rows, error.written) if is_partial else (batch, Written(0))
+            self._ledger.record_attempt(batch_id, load_id, written, error)
             if self.dead_letters is None:
                 raise
-            unwritten = error.rows if isinstance(error, PartlyWritten) else batch
             self.dead_letters.append(unwritten, load_id)
         else:
-            self._report(batch_id, load_id, None)
-
-    def _report(self, batch_id: int, load_id: str, error: Exception | None) -> None:
-        outcome = {
-            "batch_id": batch_id,
-            "load_id": load_id,
-            "status": FAILED if error else SAVED,
-            "error": f"{type(error).__name__}: {error}" if error else None,
-            "finished_at": datetime.now(timezone.utc).isoformat(),
-        }
-        level = logging.ERROR if error else logging.INFO
-        log.log(level, "%s: batch %d %s", self.progress.path, batch_id, outcome["error"] or SAVED)
-        (self.progress / "outcomes").write_json(f"{batch_id:012d}-{uuid.uuid4().hex}", outcome)
+            self._ledger.record_attempt(batch_id, load_id, written)
 
 
 def run_together(*starters: Callable[[], StreamingQuery]) -> None:
@@ -121,6 +140,8 @@ def run_together(*starters: Callable[[], StreamingQuery]) -> None:
     finally:
         for query in started:
             query.stop()
+        for query in started:
+            ledger.await_records(query)
 
 
 def wait_for(query: StreamingQuery) -> None:

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with what a DuckDB statement gives on the same tables."""
 
 import math
+import time
+from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -39,6 +41,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     assert_rows(actual, rows_of(expected))
 
 
+def eventually(holds: Callable[[], object], seconds: float = 120) -> None:
+    """Wait for something that a running stream is to bring about."""
+    deadline = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < deadline, f"Nothing came of {seconds} seconds of waiting."
+        time.sleep(0.1)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)

@@ -14,7 +14,7 @@ from tapewire.plans.stores import loads, streams
 from tapewire.schemas import NEWS_TOPIC
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
-from tapewire.sinks.documents import FolderDocumentStore, export_sentiments
+from tapewire.sinks.documents import DocumentRefused, FolderDocumentStore, export_sentiments
 from tapewire.streaming.ingest import document_writer
 from tests.builders import START, data_folder, frame, message
 from tests.compare import assert_rows, rows_of
@@ -161,7 +161,7 @@ class ShortHeadlinesOnly(FolderDocumentStore):
 
                 def checked_put(documents):
                     if any(len(document["headline"]) > 3 for document in documents.values()):
-                        raise ValueError("too long")
+                        raise DocumentRefused("too long")
                     put(documents)
 
                 yield checked_put

@@ -26,7 +26,7 @@ from tests.builders import (
     news_body,
     quote_body,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, eventually
 from tests.faults import failing, lose_last_commit
 
 
@@ -124,9 +124,8 @@ def test_a_running_flow_carries_replies_that_land_after_its_start(spark, site, c
             quote = 1, "A", at(), quote_body({"2024-03-08": bar("1.5")})
             land(Path(site.data_dir), "quote_responses", [quote])
             land(Path(site.data_dir), "news_responses", [(1, at(), news_body([article("loss")]))])
-            # Twice, since the stores can only catch up after the publishers have.
-            for query in spark.streams.active * 2:
-                query.processAllAvailable()
+            stores = site.price_table(), site.sentiment_store()
+            eventually(lambda: not any(store.read().isEmpty() for store in stores))
         finally:
             for query in spark.streams.active:
                 query.stop()

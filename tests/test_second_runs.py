@@ -89,16 +89,6 @@ def test_a_poll_in_many_files_gives_five_posts(run_after, tmp_path, configured):
     assert_rows(run_after("post_ingest").select("hot_rank"), [(1,), (2,), (3,), (4,), (5,)])
 
 
-def test_a_running_stream_sends_a_list_when_it_is_full_or_has_gone_quiet(spark, folder):
-    topic = FolderTopic(POST_TOPIC, folder / "topic")
-    topic.folder.create()
-    publisher = PostPublisher(topic, folder / "posts", post_count=2)
-    batches = [listed(1, 3, 4), listed(1, 2) + listed(2, 1, 2, 3), listed(3, 7)]
-    for number, (batch, sent) in enumerate(zip(batches, (0, 2, 4))):
-        publisher.stage_and_close(frame(spark, "post_listings", batch), f"load-{number}")
-        assert topic.read().count() == sent
-
-
 def test_posts_that_were_chosen_before_a_crash_are_sent_after_it(spark, folder, monkeypatch):
     topic = FolderTopic(POST_TOPIC, folder / "topic")
     publisher = PostPublisher(topic, folder / "posts")

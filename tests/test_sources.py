@@ -56,7 +56,7 @@ def test_every_call_is_landed_paced_and_retried(spark, folder):
     names = ["A", "A", "", "B", "BUSY", "DOWN", "UNKNOWN"]
     symbols = provider.known_symbols(frame(spark, "symbol STRING", [(name,) for name in names]))
     landed = AppendTable(folder, LANDED_TABLES["quote_responses"])
-    limit = provider.RateLimit(calls_per_minute=1200, connections=1)
+    limit = provider.RateLimit(calls_per_minute=1200, connections=1, attempts=3, retry_seconds=0)
     for load in ("monday", "monday", "tuesday"):
         provider.land_daily_series(symbols, fetch, limit, landed, load)
 
