@@ -14,12 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire.deployment import Deployment
 from tapewire.folders import Folder
 from tapewire.operators.messages import audit_entries
+from tapewire.operators.schemaless import merged_schemas, with_merged_payload
+from tapewire.operators.search import ArticleIndex
 from tapewire.plans import all_jobs
+from tapewire.plans.news.reports import ARTICLE_INDEX
 from tapewire.plans.stores.streams import EMBEDDED_PRICES, SENTIMENT_DOCUMENTS, database_prices
-from tapewire.schemas import PRICE_TABLE, SENTIMENT_STORE
+from tapewire.schemas import (
+    MESSAGE_ORDER,
+    POST_STORE,
+    PRICE_TABLE,
+    RAW_FEEDS,
+    SENTIMENT_STORE,
+)
 from tapewire.session import build_session
 from tapewire.settings import PREFIX, Settings
+from tapewire.sinks.compaction import superseded_folders
 from tapewire.sinks.tables import AppendTable
+from tapewire.sources.landed import table_path, write_by_day
 from tapewire.sources.listing_files import ListingImport
 from tapewire.sources.provider import (
     LANDED_CALLS,
@@ -55,6 +66,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     keeps_state = "work_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, **({"work_dir": options.work} if keeps_state else {}))
+    _deliver(result, options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -80,6 +95,7 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
         PRICE_TABLE: lambda: ingest.price_writer(site.price_table()),
         EMBEDDED_PRICES: lambda: ingest.price_writer(database_prices(site)[0]),
         SENTIMENT_STORE: lambda: ingest.sentiment_writer(site.sentiment_store(), site.classifier()),
+        POST_STORE: lambda: ingest.post_writer(site.post_store(), site.classifier()),
         SENTIMENT_DOCUMENTS: lambda: ingest.document_writer(
             site.document_store(), site.classifier()
         ),
@@ -87,11 +103,40 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     site.message_stream(options.store).replay_dead_letters(writers[options.store]())
 
 
+def _batches(spark: SparkSession, options: argparse.Namespace) -> None:
+    site = Deployment(spark, options.data, options.work, Settings(keep_failed_batches=True))
+    ledger = site.message_stream(options.stream).batches()
+    _deliver(ledger.orderBy(ledger["batch_id"].desc()), options)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in superseded_folders(Folder(spark, options.work)):
+        print(folder.contents().bytes, folder.uri(), sep="\t")
+
+
+def _split_by_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = Deployment(spark, options.data).landed(options.table)
+    write_by_day(rows, Folder(spark, table_path(options.into, options.table)))
+
+
+def _decode(spark: SparkSession, options: argparse.Namespace) -> None:
+    replayed = Deployment(spark, options.data).replay(options.topic)
+    for merged in merged_schemas(replayed).collect():
+        typed = with_merged_payload(replayed, merged.merged_schema)
+        _deliver(typed.select(*MESSAGE_ORDER, "payload"), options)
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> None:
+    site = Deployment(spark, options.data, options.work)
+    index = ArticleIndex(site.table_folder(ARTICLE_INDEX))
+    _deliver(index.search([options.words], site.settings.search_hits).orderBy("place"), options)
+
+
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     land_daily_series(
         known_symbols(Deployment(spark, options.data).landed("quote_records")),
         HttpProvider(options.url, os.environ[API_KEY_VARIABLE]),
-        RateLimit(options.calls_per_minute, options.connections),
+        RateLimit(options.calls_per_minute, options.connections, options.attempts),
         AppendTable(Folder(spark, options.into), LANDED_CALLS),
     )
 
@@ -99,7 +144,8 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import_listings(spark: SparkSession, options: argparse.Namespace) -> None:
     site = Deployment(spark, options.data, options.work)
     job = ListingImport(site.table_folder("post_listings"))
-    wait_for(job.start(Folder(spark, options.data), site.stream("post_listings")))
+    landing = Folder(spark, options.data)
+    wait_for(job.start(landing, site.stream("post_listings"), site.consumed_files()))
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -119,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name, action, purpose, data="folder of the landed tables", needs_work=False):
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(action=action)
-        added.add_argument("--data", required=True, help=data)
+        added.add_argument("--data", required=bool(data), help=data or argparse.SUPPRESS)
         added.add_argument(
             "--work", required=needs_work, help="folder for tables and progress; reuse it to resume"
         )
@@ -134,15 +180,35 @@ def _parser() -> argparse.ArgumentParser:
         )
         return added
 
-    run = command("run", _run, "run one job")
+    def report(*arguments, **options):
+        added = command(*arguments, **options)
+        added.add_argument("--output", help="write the result to this new Parquet folder")
+        added.add_argument("--rows", type=int, default=20, help="rows to show")
+        return added
+
+    run = report("run", _run, "run one job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    run.add_argument("--output", help="new folder for the result as Parquet, instead of showing it")
-    run.add_argument("--rows", type=int, default=20, help="rows to show")
+
+    decode = report("decode", _decode, "read a topic as typed columns, under its merged schema")
+    decode.add_argument("topic")
+
+    work_only = {"data": None, "needs_work": True}
+    search = report("search", _search, "ask the index that article_search built", **work_only)
+    search.add_argument("words")
+
+    batches = report("batches", _batches, "account for a stream's batches", **work_only)
+    batches.add_argument("stream", help="the name of a folder in the work folder's progress")
+
+    command("superseded", _superseded, "list the folders that no table reads any more", **work_only)
+
+    split = command("split-by-day", _split_by_day, "copy a landed feed into folders by day")
+    split.add_argument("table", choices=RAW_FEEDS)
+    split.add_argument("--into", required=True, help="data folder that takes the copy")
 
     command("tail", _tail, "print every message of the topics as it arrives")
 
     replay = command("replay", _replay, "write a store's failed batches again", needs_work=True)
-    stores = [PRICE_TABLE, EMBEDDED_PRICES, SENTIMENT_STORE, SENTIMENT_DOCUMENTS]
+    stores = [PRICE_TABLE, EMBEDDED_PRICES, SENTIMENT_STORE, SENTIMENT_DOCUMENTS, POST_STORE]
     replay.add_argument("store", choices=stores)
 
     purpose = f"land the provider's reply for every known symbol; needs ${API_KEY_VARIABLE}"
@@ -151,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--into", required=True, help="table folder that takes the replies")
     fetch.add_argument("--calls-per-minute", type=float, required=True)
     fetch.add_argument("--connections", type=int, default=RateLimit.connections)
+    fetch.add_argument("--attempts", type=int, help="most calls for one symbol; else no limit")
 
     purpose = "read hot lists from files of JSON lines, setting torn lines aside"
     command("import-listings", _import_listings, purpose, "folder of the files", needs_work=True)

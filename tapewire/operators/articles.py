@@ -1,4 +1,4 @@
-"""From the news provider's replies to flat articles. Only the archive needs a shuffle."""
+"""From the news provider's replies to flat articles. Only the archives need a shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,21 @@ def archive(responses: DataFrame) -> DataFrame:
     )
 
 
+def latest_texts(responses: DataFrame) -> DataFrame:
+    """Each article ``url`` with its ``title`` and ``description`` in the last reply to list it."""
+    names = "url", "title", "description"
+    elements = strict_json.reshape(F.col("content"), f"array<{strict_json.object_shape(*names)}>")
+    texts = (strict_json.string(F.col("col")[name]).alias(name) for name in names)
+    sightings = (
+        envelope.open_envelope(responses, ARTICLES_KEY)
+        .select("response_id", "fetched_at", F.posexplode(elements))
+        .select("fetched_at", "response_id", (-F.col("pos")).alias("prominence"), *texts)
+        .where(F.col("url").isNotNull())
+    )
+    latest = latest_per_key(sightings, ["url"], ["fetched_at", "response_id", "prominence"])
+    return latest.select(*names)
+
+
 def _elements() -> Column:
     return strict_json.reshape(F.col("content"), f"array<{_ARTICLE}>")
 

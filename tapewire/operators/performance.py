@@ -1,16 +1,17 @@
 """What holding a symbol, or trading on its headlines, would have gained and risked.
 
-Both work on daily bars, so the calendar bounds every window here.
+All work on daily bars, so the calendar bounds every window here.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewire.functions.times import HOUR, slot, utc_day
+from tapewire.folders import materialize
+from tapewire.functions.times import HOUR, micros, slot, utc_day
 from tapewire.operators.bars import BAR_KEY, by_date, with_next_bar, with_returns
 from tapewire.operators.coverage import mentions_symbol, per_mention
-from tapewire.operators.grouping import with_group_totals
-from tapewire.sentiment.classifiers import Classifier, is_positive
+from tapewire.operators.grouping import union_all, with_group_totals
+from tapewire.sentiment.classifiers import NEGATIVE, POSITIVE, Classifier, is_positive
 
 # A close outside this range of the one before is a split or a misprint, not a return.
 MARKET_MOVE = (0.7, 1.4)
@@ -56,6 +57,45 @@ def backtest(held: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def event_study(
+    news_records: DataFrame, bars: DataFrame, classifier: Classifier, reach: int = 5
+) -> DataFrame:
+    """The mean move beyond the market's, from ``reach`` bars before an event to as many after.
+
+    A title belongs to the first bar that closes after it was first fetched. An event is a bar most
+    of whose titles have one sentiment.
+    """
+    until_midnight = micros((24 - CLOSING_HOUR) * HOUR)
+    next_close = F.timestamp_micros(F.unix_micros(F.min("fetched_at")) + until_midnight)
+    titles = news_records.where(mentions_symbol("title")).groupBy("title")
+    titles = titles.agg(utc_day(next_close).alias("trade_date"))
+    tones = (
+        per_mention(classifier.label(titles, "title"), "title")
+        .groupBy(*BAR_KEY)
+        .agg(F.sum(F.when(is_positive(), 1).otherwise(-1)).alias("tone"))
+    )
+    # A bar's titles are those up to its day less those up to the bar before, however far back.
+    calendar = union_all([bars.select(*BAR_KEY, "close_price"), tones])
+    so_far = calendar.withColumn("tone", F.coalesce(F.sum("tone").over(by_date()), F.lit(0)))
+    balance, ratio = F.col("tone") - F.lag("tone", 1, 0).over(by_date()), F.col("price_ratio")
+    moves = with_returns(so_far.dropna(subset="close_price")).withColumn("balance", balance)
+    offsets = range(-reach, reach + 1)
+    events = F.array(*(F.lag("balance", offset).over(by_date()) for offset in offsets))
+    moves = moves.select("trade_date", ratio, events.alias("events"))
+    moves = materialize(moves.where(ratio.between(*MARKET_MOVE)))
+
+    sentiment = F.when(F.col("col") > 0, POSITIVE).otherwise(NEGATIVE).alias("sentiment")
+    means = (
+        with_group_totals(moves, ["trade_date"], F.avg(ratio).alias("market_ratio"))
+        .select((ratio - F.col("market_ratio")).alias("excess"), F.posexplode("events"))
+        .where(F.col("col") != 0)
+        .groupBy(sentiment, (F.col("pos") - reach).alias("bar_offset"))
+        .agg(F.count("*").alias("event_count"), F.avg("excess").alias("mean_excess"))
+    )
+    by_offset = Window.partitionBy("sentiment").orderBy("bar_offset")
+    return means.withColumn("cumulative_excess", F.sum("mean_excess").over(by_offset))
+
+
 def risk_profiles(bars: DataFrame) -> DataFrame:
     """Per symbol: its slope on the market's mean move, its bad day and its deepest fall."""
     ratio, market = F.col("price_ratio"), F.col("market_ratio")

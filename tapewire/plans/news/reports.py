@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire.deployment import Deployment
 from tapewire.folders import materialize
 from tapewire.operators import (
+    articles,
     bars,
     comentions,
     companies,
@@ -14,8 +15,11 @@ from tapewire.operators import (
     spellings,
     stories,
 )
+from tapewire.operators.search import ArticleIndex
 from tapewire.sources.landed import read_table
 
+ARTICLE_INDEX = "article_index"
+
 
 def headline_syndication(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that several outlets ran: who was first and how far they spread.
@@ -114,6 +118,31 @@ def sentiment_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     return performance.backtest(held, bars.daily_bars(site.landed("quote_records")))
 
 
+def headline_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices move against the market in the five bars before and after good and bad news.
+
+    An event is a bar most of whose new titles have one sentiment. Excess that builds up before
+    offset 0 means that headlines follow prices, and excess after it that they lead them. Moves
+    that can only be splits or misprints are left out.
+    """
+    site = Deployment(spark, data_dir)
+    closes = bars.daily_bars(site.landed("quote_records"))
+    return performance.event_study(site.landed("news_records"), closes, site.classifier())
+
+
+def article_search(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Index the titles and descriptions of all landed articles, and answer keyword searches.
+
+    The setting ``searches`` lists them, and ``search_hits`` says how many matches each returns.
+    An article matches any of a search's words, and is ranked by BM25. The index stays in the table
+    ``article_index``, where the command ``search`` asks it more without calling the provider.
+    """
+    site = Deployment(spark, data_dir, work_dir)
+    index = ArticleIndex(site.table_folder(ARTICLE_INDEX))
+    index.rebuild(articles.latest_texts(site.replies("news_responses")))
+    return index.search(site.settings.searches, site.settings.search_hits)
+
+
 def headline_company_tagging(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

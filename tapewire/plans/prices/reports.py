@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewire.operators import adjustments, bars, performance
+from tapewire.operators import adjustments, bars, peers, performance
 from tapewire.sources.landed import read_table
 
 
@@ -45,6 +45,15 @@ def symbol_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.risk_profiles(_daily_bars(spark, data_dir))
 
 
+def symbol_return_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every symbol, the five others whose daily prices move most closely with its own.
+
+    Closeness is the correlation of their moves on the days that both have one. A peer shares ten
+    such days and half of the symbol's own at least, so peers need not be mutual.
+    """
+    return peers.closest_peers(_daily_bars(spark, data_dir))
+
+
 def price_trend_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5- and 20-bar means, 20-bar exponential average and volatility of the closes.
 
