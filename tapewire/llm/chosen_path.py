@@ -8,13 +8,17 @@ pair at the threshold has met with the target chance.
 A bucket that will not shrink, such as a crowd of near copies, is compared in tiles of bounded
 size. Pairs never leave a task: it returns link counts and a spanning forest. A pair is counted
 only in the first run in which it meets, and is checked on its whole shingle sets.
+
+Counting a crowd's links takes all its pairs, but telling its classes does not. For that the crowd
+is first compared in small random groups, which join most of it into one class, and then only
+pairs with a member outside that class are left to check.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +123,7 @@ def one_of_each_class(
     """
     spark, texts = documents.sparkSession, _digested(documents, key, text)
     with passing_scratch(spark) as scratch:
-        nodes = _linked_texts(texts, plan, scratch)
+        nodes = _classed_texts(texts, plan, scratch)
         first = F.min(F.struct(F.isnull("key"), "key", "digest")).alias("first")
         leaders = nodes.groupBy("component").agg(first).select("first.key", "first.digest")
         wordless = texts.where(~F.coalesce("text", F.lit("")).rlike(_WORD)).drop("text")
@@ -143,11 +147,71 @@ def _digested(documents: DataFrame, key: str, text: str) -> DataFrame:
 def _linked_texts(texts: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
     """Each different text that has words: its smallest key, copies, links and ``component``."""
     sets = scratch.write(_distinct_sets(texts, plan))
-    members = scratch.write(_promising_members(_leaves(sets, plan, scratch), sets, plan))
-    found = scratch.write(_checked_links(members, texts, plan))
+    parts = _part_count(F.col("sets"), F.col("load"), plan)
+    leaves = _leaves(sets, plan, scratch).withColumns({"part": _dealt(parts), "reach": parts})
+    found = _links_within(leaves, sets, texts, plan, scratch)
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = sets.select("node", "digest", "key", "copies").join(counts, "node", "left")
-    nodes = nodes.join(components(found.select("node", "other")), "node", "left")
+    return _with_components(sets, found).join(counts, "node", "left")
+
+
+def _classed_texts(texts: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
+    """The same components without the links, in time that is linear in a crowd of one class."""
+    sets = scratch.write(_distinct_sets(texts, plan))
+    leaves = _leaves(sets, plan, scratch)
+    is_crowd = _part_count(F.col("sets"), F.col("load"), plan) > 1
+    groups = _part_count(F.col("sets"), F.col("load"), replace(plan, tile_size=plan.bucket_size))
+    group = F.when(is_crowd, F.xxhash64("bucket", _dealt(groups))).otherwise(F.col("bucket"))
+    grouped = leaves.withColumns({"bucket": group, "part": F.lit(0), "reach": F.lit(1)})
+    nodes = _with_components(sets, _links_within(grouped, sets, texts, plan, scratch))
+
+    crowds = leaves.where(is_crowd).join(nodes.select("node", "component"), "node")
+    unsettled = scratch.write(_against_outsiders(scratch.write(crowds), plan))
+    if unsettled.isEmpty():
+        return nodes
+    known = nodes.select("node", F.col("component").alias("other"))
+    found = _links_within(unsettled, sets, texts, plan, scratch)
+    return _with_components(sets, union_all([known, found]))
+
+
+def _against_outsiders(crowds: DataFrame, plan: JoinPlan) -> DataFrame:
+    """The members of crowds with several components, in parts. The outsiders' parts come first.
+
+    Those are the members beyond the largest component, whose own parts reach no further.
+    """
+    sizes = crowds.groupBy("bucket", "component").agg(
+        F.count("*").alias("sets"), F.sum("size").alias("load")
+    )
+    largest = F.max(F.struct("sets", "load", "component")).alias("main")
+    largest, main = sizes.groupBy("bucket").agg(largest), F.col("main")
+    outer = _part_count(F.col("sets") - main.sets, F.col("load") - main.load, plan)
+    inner, is_inside = _part_count(main.sets, main.load, plan), F.col("component") == main.component
+    mixed = lookup(crowds, largest, ["bucket"], "inner").where(main.sets < F.col("sets"))
+    return mixed.select(
+        *("node", "run", "bucket"),
+        F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer)).alias("part"),
+        F.when(is_inside, outer).otherwise(outer + inner).alias("reach"),
+    )
+
+
+def _part_count(sets: Column, load: Column, plan: JoinPlan) -> Column:
+    parts = F.ceil(F.greatest(sets / plan.tile_size, load / _TILE_SHINGLES))
+    return F.least(parts, sets).cast("int")
+
+
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), parts).cast("int")
+
+
+def _links_within(
+    leaves: DataFrame, sets: DataFrame, texts: DataFrame, plan: JoinPlan, scratch: Scratch
+) -> DataFrame:
+    members = scratch.write(_promising_members(leaves, sets, plan))
+    return scratch.write(_checked_links(members, texts, plan))
+
+
+def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    nodes = sets.select("node", "digest", "key", "copies")
+    nodes = nodes.join(components(links.select("node", "other")), "node", "left")
     return nodes.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -209,7 +273,10 @@ def _distinct_sets(texts: DataFrame, plan: JoinPlan) -> DataFrame:
 
 
 def _leaves(sets: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
-    """For each run, the bucket in which a set stops, unless it is alone there."""
+    """For each run, the bucket in which a set stops, with its ``sets`` and their ``load``.
+
+    A set that is alone in its bucket is left out.
+    """
     run = F.explode(F.sequence(F.lit(0), F.lit(plan.runs - 1))).alias("run")
     splitting = sets.select("node", "size", "tokens", run).select(
         "node",
@@ -230,18 +297,17 @@ def _leaves(sets: DataFrame, plan: JoinPlan, scratch: Scratch) -> DataFrame:
         splitting = shared.where(~stops).drop("sets", "load")
         if splitting.isEmpty():
             break
-    parts = F.ceil(F.greatest(F.col("sets") / plan.tile_size, F.col("load") / _TILE_SHINGLES))
-    parts = F.least(parts, F.col("sets")).cast("int").alias("parts")
-    return union_all(leaves).select("node", "run", "bucket", parts)
+    return union_all(leaves).drop("path")
 
 
 def _promising_members(leaves: DataFrame, sets: DataFrame, plan: JoinPlan) -> DataFrame:
     """The members of each tile that are in a new pair with similar sketches.
 
-    A leaf in ``parts`` parts has a tile for every two of them, and one for each with itself. A
+    A member's ``part`` of its leaf shares a tile with each of the parts below its ``reach``. A
     member's ``history`` holds its buckets of the earlier runs, and zero where it had none.
     """
-    leaf_of_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct("bucket", "parts"))))
+    leaf = F.struct("bucket", "part", "reach")
+    leaf_of_run = F.map_from_entries(F.collect_list(F.struct("run", leaf)))
     stops = leaves.groupBy("node").agg(leaf_of_run.alias("stops"))
     members = stops.join(sets.select("node", "key", "digest", "copies", "sketch"), "node").select(
         "*", F.explode("stops").alias("run", "leaf")
@@ -253,8 +319,8 @@ def _promising_members(leaves: DataFrame, sets: DataFrame, plan: JoinPlan) -> Da
     members = members.select(
         *("node", "key", "digest", "copies", "sketch", "leaf"),
         history.alias("history"),
-        F.pmod(F.xxhash64("digest"), F.col("leaf.parts")).alias("part"),
-    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.parts") - 1)))
+        "leaf.part",
+    ).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.reach") - 1)))
     tile = F.xxhash64("leaf.bucket", F.least("part", "other"), F.greatest("part", "other"))
     members = members.select(
         tile.alias("tile"),

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tapewire.llm import jobs
+from tapewire.llm import chosen_path, jobs
 from tapewire.llm.chosen_path import JoinPlan, one_of_each_class, similarity_classes
 from tests.llm.corpora import ODD_TEXTS, documents, keyed, prose
 
@@ -45,7 +45,29 @@ def test_classes_and_link_counts_match_all_pairs(spark, plan):
     texts += [prose(4, 30_000), edited(prose(4, 30_000), 200, chance)]
     chance.shuffle(texts)
     found = similarity_classes(documents(spark, texts), plan).collect()
-    assert sorted(map(tuple, found)) == all_pairs(dict(enumerate(texts)))
+    expected = all_pairs(dict(enumerate(texts)))
+    assert sorted(map(tuple, found)) == expected
+    kept = one_of_each_class(documents(spark, texts), plan).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _ in expected})
+
+
+def test_a_crowd_is_classed_in_linear_work_and_a_single_link_into_it_is_found(spark, monkeypatch):
+    chance, base, sent = random.Random(0), prose(1, 200), []
+    crowd = [edited(base, 2, chance) for _ in range(600)]
+    # Each of these is near enough to one member of the crowd, and to no other.
+    hangers_on = [f"{crowd[at]} {prose(at + 2, 44)}" for at in range(5)]
+    strangers = [f"{base} {prose(9, 70)}"]
+    promising_members = chosen_path._promising_members
+
+    def counted(leaves, *arguments):
+        sent.append(leaves.agg(F.sum("reach")).first()[0])
+        return promising_members(leaves, *arguments)
+
+    monkeypatch.setattr(chosen_path, "_promising_members", counted)
+    plan = JoinPlan(bucket_size=4, tile_size=8)
+    kept = one_of_each_class(documents(spark, crowd + hangers_on + strangers), plan)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 605]
+    assert len(sent) == 2 and sum(sent) < 3 * plan.runs * len(crowd)
 
 
 def test_more_runs_are_made_for_a_higher_recall():

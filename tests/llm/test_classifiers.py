@@ -125,9 +125,10 @@ def test_log_odds_and_scores_equal_their_formulas(spark):
             words.insert(chance.randrange(0, len(words), 7), insult)
             words.insert(0, f"w{chance.randrange(900)}")
     texts[79].append("zlurp")
+    runs = [[word for word, _ in groupby(words)] for words in texts]
     contexts = [
         {tuple(["", "", *words, "", ""][at : at + 5]) for words in some for at in range(len(words))}
-        for some in ([[w for w, _ in groupby(t)] for t in part] for part in (texts[:20], texts[20:]))
+        for some in (runs[:20], runs[20:])
     ]
     share = len(contexts[0]) / sum(map(len, contexts))
 
@@ -140,7 +141,8 @@ def test_log_odds_and_scores_equal_their_formulas(spark):
     assert model.words == pytest.approx({word: log_odds(word) for word in ("zlurp", "grobnak")})
 
     def score(text: str) -> float:
-        scores = [model.words.get(word, -model.penalty) for word in re.findall(r"\w+", text.lower())]
+        words = re.findall(r"\w+", text.lower())
+        scores = [model.words.get(word, -model.penalty) for word in words]
         ((_, _, total),) = by_definition(scores)
         evidence = max(total - math.log(max(model.scale * len(scores), 1)), 0)
         return 1 / (1 + math.exp(-model.intercept - model.slope * evidence))

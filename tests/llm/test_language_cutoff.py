@@ -35,11 +35,13 @@ def made_up(language: int, seed: int, words: int = 50) -> str:
     sounds = "bcdfghklmnprstvz", "aeiou", ["", "", *"lnrs"]
     syllables = ["".join(map(chance.choice, sounds)) for _ in range(12)]
     chance.seed(f"{language} {seed}")
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    spoken = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, spoken))
 
 
 def random_letters(seed: int) -> str:
-    return "".join(random.Random(seed).choices(string.ascii_lowercase + " " * 5 * (seed % 2), k=300))
+    alphabet = string.ascii_lowercase + " " * 5 * (seed % 2)
+    return "".join(random.Random(seed).choices(alphabet, k=300))
 
 
 def strangers(texts: list[str]) -> list[tuple]:
@@ -61,7 +63,8 @@ def test_known_languages_stay_and_strange_texts_go(spark, small_dir, count):
 def test_the_supplied_languages_stay_and_others_go(spark, data_root):
     folder = str(data_root / "sf0.01")
     supplied = jobs.read(spark, folder, "documents", "doc_id", "text", "lang")
-    strange = frame(spark, ROWS, strangers([*UNSEEN_SCRIPTS, FINNISH, *map(random_letters, (0, 1))]))
+    others = [*UNSEEN_SCRIPTS, FINNISH, random_letters(0), random_letters(1)]
+    strange = frame(spark, ROWS, strangers(others))
     kept = pipeline.drop_unidentified(spark, supplied.union(strange), folder).collect()
     assert [row.text for row in kept if row.doc_id < 0] == []
     assert len(kept) >= 0.99 * supplied.count()
@@ -90,7 +93,8 @@ def plainly_pooled(network: gru.Network, data: bytes) -> np.ndarray:
     def states(stretch: bytes, direction: int) -> list[np.ndarray]:
         state, found = np.zeros(network.readout.shape[-1]), []
         for byte in stretch:
-            given, recalled = network.inputs[direction, :, byte], state @ network.recurrent[direction]
+            given = network.inputs[direction, :, byte]
+            recalled = state @ network.recurrent[direction]
             update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
             state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
             found.append(state)

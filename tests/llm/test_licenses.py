@@ -92,7 +92,8 @@ def test_generated_variants_agree_with_looking_up_every_run_of_lines(spark):
         if chance.random() < 0.3:
             words[chance.randrange(len(words))] = chance.choice(["", "never"])
         text = " ".join(words).replace("icense", chance.choice(["icense", "icence"]))
-        text = chance.choice([str.upper, str])(text.replace(" and ", chance.choice([" and ", " & "])))
+        text = text.replace(" and ", chance.choice([" and ", " & "]))
+        text = chance.choice([text, text.upper()])
         mark = chance.choice(["", "# ", " * "])
         lines = textwrap.wrap(text, chance.choice([12 if len(text) < 200 else 70, 5000]))
         return chance.choice(["\n", "\r\n", "\n\n"]).join(mark + line for line in lines)
@@ -100,7 +101,7 @@ def test_generated_variants_agree_with_looking_up_every_run_of_lines(spark):
     def document(seed: int) -> str:
         parts = [variant(), *chance.sample([variant(), prose(seed, 9, 99)], chance.randrange(3))]
         body = "\n".join(chance.sample(parts, len(parts)))
-        return body + chance.choice(["", "\n© 2021 Ada Example", "\n// Copyright 2019-2024, Example"])
+        return body + chance.choice(["", "\n© 2021 Ada Example", "\n// Copyright 2019-2024, Ada"])
 
     texts, known = list(map(document, range(200))), {plain(text): name for name, text in catalogue}
     expected = {at: plainly_found(text, known) for at, text in enumerate(texts)}

@@ -53,6 +53,23 @@ def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, small_dir, stage
     assert {row[5:] for row in result.collect()} == ({("mine",) * len(CLASHES)} if rows else set())
 
 
+def test_repeated_rows_and_a_very_long_text_in_every_stage(spark, small_dir):
+    long = prose(1, 150_000)
+    docs = corpus(spark, [(1, long), (2, prose(2, 30)), (2, prose(2, 30)), (3, "hi"), (3, "hi")])
+    expected = [1, 2, 2, 3, 3], [1, 2, 2, 3, 3], [1, 2, 3], [1, 2, 3, 3]
+    for (_, stage), kept in zip(pipeline.STAGES, expected):
+        rows = sorted(stage(spark, docs, small_dir).select("doc_id", "text").collect())
+        assert ([row.doc_id for row in rows], rows[0].text) == (kept, long)
+    firsts = pipeline.pack_sequences(spark, docs, small_dir).where("start = 0")
+    assert sorted(row.doc_id for row in firsts.collect()) == [1, 2, 2, 3, 3]
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, small_dir, tmp_path):
+    for table in ("documents", "labels"):
+        jobs.read(spark, small_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_whole_pipeline_keeps_most_documents_whole(
     spark, small_dir, small_texts, tokenizers_ids
 ):
