@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STAGING = "_staging"
+
 
 class Contents(NamedTuple):
     files: int
@@ -84,7 +86,7 @@ class Folder:
         Spark's readers ignore the staging area, because its name starts with an underscore.
         """
         parent = Folder(self.spark, self._location.getParent().toString(), self.reclaimer)
-        staged = parent / "_staging" / uuid.uuid4().hex
+        staged = parent / _STAGING / uuid.uuid4().hex
         try:
             write(staged)
             if self.exists() or not self._file_system.rename(staged._location, self._location):
@@ -133,6 +135,7 @@ class Reclaimer:
     def __init__(self, grace_seconds: float):
         self._grace_seconds = grace_seconds
         self._published: set[str] = set()
+        self._still_staged: set[str] = set()
         self._retired: dict[int, list[Folder]] = {}
         self._due: list[tuple[float, Folder]] = []
         self._lock = threading.Lock()
@@ -140,10 +143,11 @@ class Reclaimer:
     def note_published(self, staged: Folder, folder: Folder) -> None:
         # A folder that holds published ones may gain others later, so it is not claimed whole.
         with self._lock:
-            inner = {path for path in self._published if path.startswith(f"{staged.path}/")}
-            self._published -= inner
+            inner = {path for path in self._still_staged if path.startswith(f"{staged.path}/")}
+            self._still_staged -= inner
             moved = {folder.path + path.removeprefix(staged.path) for path in inner}
-            self._published |= moved or {folder.path}
+            is_staged = f"/{_STAGING}/" in folder.path
+            (self._still_staged if is_staged else self._published).update(moved or {folder.path})
 
     def retire(self, folder: Folder) -> None:
         steps = folder.path.split("/")

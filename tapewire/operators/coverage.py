@@ -9,7 +9,7 @@ from tapewire.functions.times import utc_day
 from tapewire.operators.bars import BAR_KEY, FETCH_ORDER, with_next_bar
 from tapewire.operators.grouping import union_all
 from tapewire.operators.sequences import with_nearest_events
-from tapewire.sentiment.classifiers import Classifier, is_positive
+from tapewire.sentiment.classifiers import Classifier, is_positive, label_distinct
 
 
 def per_mention(rows: DataFrame, text: str) -> DataFrame:
@@ -31,7 +31,7 @@ def outlet_sentiment(news_records: DataFrame, classifier: Classifier) -> DataFra
     )
     # The cube multiplies its input by four, so it gets the counts rather than the articles.
     cells = (
-        classifier.label(articles, "title")
+        label_distinct(classifier, articles, "title")
         .groupBy("source_name", "news_date")
         .agg(F.count("*").alias("articles"), F.count_if(is_positive()).alias("positives"))
     )
@@ -97,7 +97,7 @@ def tone_return_correlation(
 ) -> DataFrame:
     """Per symbol, Pearson's correlation of a day's tone with the return to the next close."""
     tones = (
-        per_mention(classifier.label(daily_titles(news_records), "title"), "title")
+        per_mention(label_distinct(classifier, daily_titles(news_records), "title"), "title")
         .groupBy(*BAR_KEY)
         .agg(F.sum(F.when(is_positive(), 1).otherwise(-1)).alias("tone"))
     )
@@ -135,7 +135,7 @@ def symbol_buzz(
     )
     is_news = F.col("is_news")
     buzz = (
-        per_mention(classifier.label(titles, "title"), "title")
+        per_mention(label_distinct(classifier, titles, "title"), "title")
         .groupBy("symbol", "buzz_date")
         .agg(
             F.count_if(is_news).alias("news_titles"),

@@ -44,7 +44,9 @@ def closest_peers(bars: DataFrame, count: int = 5, block_size: int = 1024) -> Da
     blocks = max(math.ceil(series.count() / block_size), 1)
 
     def tiled(own: str, other: str):
-        dealt = series.withColumn(own, F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
+        # Spark confuses the two sides of a cogroup unless their columns are told apart.
+        side = series.select(*(F.col(name).alias(name) for name in series.columns))
+        dealt = side.withColumn(own, F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
         everywhere = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         return everywhere.repartition(blocks**2, "row", "column").groupBy("row", "column")
 

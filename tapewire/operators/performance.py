@@ -11,7 +11,13 @@ from tapewire.functions.times import HOUR, micros, slot, utc_day
 from tapewire.operators.bars import BAR_KEY, by_date, with_next_bar, with_returns
 from tapewire.operators.coverage import mentions_symbol, per_mention
 from tapewire.operators.grouping import union_all, with_group_totals
-from tapewire.sentiment.classifiers import NEGATIVE, POSITIVE, Classifier, is_positive
+from tapewire.sentiment.classifiers import (
+    NEGATIVE,
+    POSITIVE,
+    Classifier,
+    is_positive,
+    label_distinct,
+)
 
 # A close outside this range of the one before is a split or a misprint, not a return.
 MARKET_MOVE = (0.7, 1.4)
@@ -31,7 +37,7 @@ def positions(news_records: DataFrame, classifier: Classifier) -> DataFrame:
     )
     balance = F.sum(F.when(is_positive(), 1).otherwise(-1))
     return (
-        per_mention(classifier.label(titles, "title"), "title")
+        per_mention(label_distinct(classifier, titles, "title"), "title")
         .groupBy("symbol", utc_day("known_at").alias("trade_date"))
         .agg(F.signum(balance).alias("position"))
         .where(F.col("position") != 0)
@@ -70,7 +76,7 @@ def event_study(
     titles = news_records.where(mentions_symbol("title")).groupBy("title")
     titles = titles.agg(utc_day(next_close).alias("trade_date"))
     tones = (
-        per_mention(classifier.label(titles, "title"), "title")
+        per_mention(label_distinct(classifier, titles, "title"), "title")
         .groupBy(*BAR_KEY)
         .agg(F.sum(F.when(is_positive(), 1).otherwise(-1)).alias("tone"))
     )

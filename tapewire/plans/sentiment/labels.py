@@ -6,7 +6,7 @@ from tapewire.deployment import Deployment
 from tapewire.operators.grouping import latest_per_key
 from tapewire.operators.spellings import store_variants
 from tapewire.sentiment import training
-from tapewire.sentiment.classifiers import AnyClassifier
+from tapewire.sentiment.classifiers import AnyClassifier, label_distinct
 
 
 def headline_sentiment(
@@ -29,7 +29,7 @@ def last_write_wins(
     site = Deployment(spark, data_dir)
     sightings = site.landed("news_records").where("title IS NOT NULL").drop("url", "published_at")
     last = latest_per_key(sightings, ["title"], ["fetched_at", "record_id"])
-    return site.classifier(classifier).label(last, "title")
+    return label_distinct(site.classifier(classifier), last, "title")
 
 
 def keyed_upsert(

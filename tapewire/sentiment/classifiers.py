@@ -34,6 +34,11 @@ def as_classifier(given: AnyClassifier) -> Classifier:
     return given if hasattr(given, "label") else PythonClassifier.of(given)
 
 
+def label_distinct(classifier: Classifier, rows: DataFrame, text: str) -> DataFrame:
+    """Label rows of which no two are equal, in the cheaper way if the classifier has one."""
+    return getattr(classifier, "label_distinct", classifier.label)(rows, text)
+
+
 def is_positive() -> Column:
     return F.col("sentiment") == POSITIVE
 
@@ -48,17 +53,28 @@ class LexiconClassifier:
     def __init__(self, terms: DataFrame):
         self._terms = terms.select("term", "weight").where(F.col("weight") != 0)
 
-    def scored(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add the column ``score``: the sum of the text's word weights."""
+    def scored(self, rows: DataFrame, text: str, into: str = "score") -> DataFrame:
+        """Add a column with the sum of the text's word weights."""
         words = rows.select(text).distinct().withColumn("term", F.explode(ascii_words(text)))
         weighed = lookup(words, self._terms, ["term"], "inner")
-        scores = weighed.groupBy(text).agg(F.sum("weight").alias("score"))
-        score = F.when(F.col(text).isNotNull(), F.coalesce("score", F.lit(0)))
-        return lookup(rows, scores, [text]).withColumn("score", score)
+        scores = weighed.groupBy(text).agg(F.sum("weight").alias(into))
+        score = F.when(F.col(text).isNotNull(), F.coalesce(into, F.lit(0)))
+        return lookup(rows, scores, [text]).withColumn(into, score)
 
     def label(self, rows: DataFrame, text: str) -> DataFrame:
-        sentiment = F.when(F.col("score") >= 0, POSITIVE).when(F.col("score") < 0, NEGATIVE)
-        return self.scored(rows, text).withColumn("sentiment", sentiment).drop("score")
+        sentiment = F.when(F.col("_score") >= 0, POSITIVE).when(F.col("_score") < 0, NEGATIVE)
+        return self.scored(rows, text, "_score").withColumn("sentiment", sentiment).drop("_score")
+
+    def label_distinct(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row travels with its words, so it is read once and nothing is joined back to it.
+
+        Rows that come from an aggregate are not even shuffled again, if the terms are few.
+        """
+        words = rows.select("*", F.posexplode_outer(ascii_words(text)).alias("_place", "_term"))
+        weighed = lookup(words, self._terms.toDF("_term", "_weight"), ["_term"])
+        telling = weighed.where("_weight IS NOT NULL OR _place IS NULL OR _place = 0")
+        sentiment = F.when(F.sum("_weight") < 0, NEGATIVE).when(F.col(text).isNotNull(), POSITIVE)
+        return telling.groupBy(*rows.columns).agg(sentiment.alias("sentiment"))
 
 
 class PythonClassifier:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewire.folders import Folder, cached, materialize
 from tapewire.operators.grouping import split_total, with_group_totals
-from tapewire.sentiment.classifiers import Classifier
+from tapewire.sentiment.classifiers import Classifier, label_distinct
 from tapewire.sinks.tables import KeyedTable, SummaryTable
 
 
@@ -34,14 +34,14 @@ class SentimentStore:
             F.max(time).alias("last_time"), F.count("*").alias("count")
         )
         with cached(headlines):
-            labelled = classifier.label(headlines.dropna(subset="headline"), "headline")
+            labelled = label_distinct(classifier, headlines.dropna(subset="headline"), "headline")
             self.table.upsert(labelled, load_id)
             return split_total(headlines, "count", F.col("headline").isNotNull())
 
     def rescore(self, classifier: Classifier) -> DataFrame:
         """Label everything anew, write only what differs, and return those changes."""
         stored = self.table.read().withColumnRenamed("sentiment", "old_sentiment")
-        relabelled = classifier.label(stored, "headline")
+        relabelled = label_distinct(classifier, stored, "headline")
         changes = materialize(relabelled.where("NOT sentiment <=> old_sentiment"))
         self.table.upsert(changes)
         new_sentiment = F.col("sentiment").alias("new_sentiment")
@@ -61,7 +61,7 @@ class SentimentStore:
                 F.when(F.col("is_stored"), "filled").otherwise("inserted").alias("outcome"),
             )
         )
-        changes = materialize(classifier.label(unlabelled, "headline"))
+        changes = materialize(label_distinct(classifier, unlabelled, "headline"))
         self.table.upsert(changes)
         return changes.select("headline", "outcome")
 
@@ -97,7 +97,7 @@ class PostStore:
             F.max("msg_time").alias("last_time"),
         )
         with cached(titles):
-            labelled = classifier.label(titles.dropna(subset="title"), "title")
+            labelled = label_distinct(classifier, titles.dropna(subset="title"), "title")
             latest = F.struct("last_time", "sentiment")
             self._table.append(labelled.withColumn("latest", latest), load_id)
             return split_total(titles, "message_count", F.col("title").isNotNull())

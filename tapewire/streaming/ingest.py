@@ -12,7 +12,7 @@ from tapewire.operators import articles, messages, quotes
 from tapewire.operators.grouping import lookup, split_total
 from tapewire.operators.responses import rejected
 from tapewire.schemas import NEWS_MESSAGE, QUOTE_MESSAGE
-from tapewire.sentiment.classifiers import Classifier
+from tapewire.sentiment.classifiers import Classifier, label_distinct
 from tapewire.sentiment.store import PostStore, SentimentStore
 from tapewire.sinks.database import DatabaseTable
 from tapewire.sinks.documents import DocumentStore, offer_sentiments
@@ -97,7 +97,7 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
 
     def write(batch: DataFrame, load_id: str) -> Written:
         with cached(messages.decode_headlines(batch).groupBy("headline").count()) as headlines:
-            labels = classifier.label(headlines.dropna(), "headline")
+            labels = label_distinct(classifier, headlines.dropna(), "headline")
             refused = offer_sentiments(labels, store.writer())
             taken = headlines.join(refused, "headline", "left_anti")
             written = Written(*split_total(taken, "count", F.col("headline").isNotNull()))

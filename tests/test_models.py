@@ -14,7 +14,7 @@ from tapewire.plans.sentiment import models
 from tapewire.schemas import NEWS_TOPIC
 from tapewire.sentiment import direction
 from tapewire.sentiment.classifiers import LexiconClassifier
-from tapewire.sentiment.themes import describe_themes
+from tapewire.sentiment.themes import LEAST_COHESION, describe_themes
 from tests.builders import START, TERMS, at, data_folder, frame, land, message
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -138,6 +138,14 @@ def test_planted_themes_are_found_with_their_words_and_tone(spark, tmp_path):
         assert row.cohesion > 0.8
 
 
+def test_mixed_themes_are_split_until_they_are_cohesive(spark, tmp_path):
+    subjects = [f"{letter * 3} {letter * 4} {letter * 5}" for letter in "bcdfghjklmnp"]
+    titles = [f"{subject} {number}" for subject in subjects for number in range(20)]
+    themes = models.headline_topics(spark, data_folder(tmp_path, news_records=titled(titles)), 2)
+    cohesions, counts = zip(*themes.select("cohesion", "title_count").collect())
+    assert min(cohesions) >= LEAST_COHESION - 1e-9 and sum(counts) == len(titles)
+
+
 def test_cohesion_tells_a_mixed_theme_from_a_pure_one(spark, tmp_path):
     rows = [(0, ["court", "fine"]), (0, ["fine", "court"]), (1, ["plant"]), (1, ["pay"]), (-1, [])]
     themed = spark.createDataFrame(

@@ -2,18 +2,20 @@
 
 import io
 import json
+import re
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
 from tapewire.operators import quotes
+from tapewire.plans.ingest.publish import provider_fetch_and_land
 from tapewire.schemas import LANDED_TABLES, MESSAGES
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources import provider
 from tapewire.sources.landed import stream_parquet, table_path
 from tapewire.sources.listing_files import ListingImport
 from tapewire.streaming.runner import Stream, wait_for
-from tests.builders import at, bar, frame, land, message, naive, quote_body
+from tests.builders import at, bar, data_folder, frame, land, message, naive, quote_body
 from tests.compare import assert_rows, rows_of
 
 
@@ -94,3 +96,54 @@ def test_the_http_provider_asks_for_the_series_and_returns_error_pages(monkeypat
     assert fetch("A&B") == "<html>"
     assert asked == [{"function": ["TIME_SERIES_DAILY"], "symbol": ["A&B"], "apikey": ["made-up"]}]
     assert "made-up" not in repr(fetch)
+
+
+RECORDED = [
+    (7, "A", '{"Note": "Slow down."}', None),
+    (8, "A", '{"Time Series', "reset"),
+    (9, "A", '{"Note": null}', None),
+    (20, "A", '{"Note": "x", "Time Series (Daily)": null}', None),
+    (21, "A", "never asked for", None),
+    (1, "B", "<html>", None),
+    (2, "B", quote_body({}), None),
+    (3, "C", None, "timeout"),
+    (4, "UNKNOWN", quote_body({}), None),
+]
+
+
+def recorded_calls(spark, tmp_path, **arguments):
+    symbols = [(n, symbol) for n, symbol in enumerate(["A", "A", "B", "C", "a", ""])]
+    data_dir = data_folder(tmp_path / "data", quote_records=symbols, provider_replies=RECORDED)
+    return provider_fetch_and_land(spark, data_dir, str(tmp_path / "work"), **arguments)
+
+
+def test_recorded_calls_are_repeated_to_the_end_and_keep_to_the_limit(spark, tmp_path, configured):
+    configured({"spark.tapewire.calls_per_minute": "2"})
+    calls = recorded_calls(spark, tmp_path).select("symbol", "attempt", "status", "call_second")
+    firsts = [("A", 1, "throttled", 0), ("B", 1, "invalid", 30), ("C", 1, "failed", 60)]
+    repeats = [("A", 2, "failed", 180), ("A", 3, "throttled", 270), ("A", 4, "answered", 360)]
+    assert_rows(calls, [*firsts, ("a", 1, "no_reply", 90), *repeats])
+    unanswered = spark.read.parquet(f"{tmp_path}/work/tables/unanswered_symbols")
+    assert_rows(unanswered.select("symbol"), [("B",), ("C",), ("a",)])
+
+
+def test_attempts_can_be_limited_and_the_provider_replaced(spark, tmp_path, configured):
+    configured({"spark.tapewire.call_attempts": "1", "spark.tapewire.calls_per_minute": "6000"})
+    assert recorded_calls(spark, tmp_path).count() == 4
+    live = recorded_calls(spark, tmp_path, fetch=lambda symbol: json.dumps({"Note": symbol}))
+    assert_rows(live.select("symbol", "status"), [(symbol, "throttled") for symbol in "ABCa"])
+
+
+def test_playing_back_needs_no_python_and_no_single_task(spark, folder):
+    recordings = frame(spark, "provider_replies", RECORDED)
+    calls = provider.played_back(
+        provider.known_symbols(recordings), recordings, provider.RateLimit(5), folder
+    )
+    plan = calls._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|SinglePartition", plan)
+
+
+def test_connections_never_call_together():
+    limit = provider.RateLimit(calls_per_minute=5, connections=8)
+    turns = sorted({limit.next_turn(number, now) for number in range(8) for now in range(900)})
+    assert min(later - earlier for earlier, later in zip(turns, turns[5:])) > 60
