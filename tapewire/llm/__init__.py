@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models.
 
-Filters (toxicity, language, licences), three kinds of deduplication, tokenising, packing and
-vector search. Each operator is a function of DataFrames; ``jobs`` applies them to stored tables.
-Nothing else in the library depends on this package.
+Filters (toxicity, language, licences), three kinds of deduplication, tokenising, packing, vector
+and keyword search, and the formatting and prefix trie of chats. Each operator is a function of
+DataFrames; ``jobs`` applies them to stored tables. Nothing else in the library depends on this
+package.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder, scratch_folder
+from tapewire.folders import Folder, scratch_folder, temporary_folder
 from tapewire.llm.arrays import run_offsets, single_chunk
 
 # Array code takes this much text at a time, which bounds its memory and keeps it near the cache.
@@ -165,10 +165,5 @@ def lasting_scratch(spark: SparkSession) -> Scratch:
 @contextmanager
 def passing_scratch(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space in a folder that is made for this block and removed at its end."""
-    folder = scratch_folder(spark)
-    folder.create()
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder.path)
-    try:
+    with temporary_folder(spark) as folder:
         yield Scratch(folder)
-    finally:
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

@@ -3,6 +3,9 @@
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``embeddings``
 (vec_id, embedding) and ``benchmark`` (item_id, text). The reports on chats take a DataFrame. Jobs
 report digests in place of whole texts; call an operator for the texts.
+
+The Spark settings ``spark.corpus.block_bytes`` and ``spark.corpus.shard_size`` size the blocks of
+the passage removers and the shards of the vector searches for larger executors.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +40,12 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
     return spark.read.parquet(table_path(data_dir, table)).select(*(columns or "*"))
 
 
+def configured(spark: SparkSession, size: str) -> dict[str, int]:
+    """The setting of that name as an operator's keyword argument, or nothing if it is not set."""
+    value = spark.conf.get(f"spark.corpus.{size}", None)
+    return {} if value is None else {size: int(value)}
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -79,7 +88,8 @@ def bpe_round_trip(
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 20 earlier ones, and a digest of those that stay."""
-    cleaned = substring_dedup.remove_repeated_passages(_texts(spark, data_dir), window=20)
+    texts, sizes = _texts(spark, data_dir), configured(spark, "block_bytes")
+    cleaned = substring_dedup.remove_repeated_passages(texts, window=20, **sizes)
     spaced = F.translate(F.coalesce("kept_text", F.lit("")), "\t\n\x0b\x0c\r", " " * 5)
     words = F.trim(F.regexp_replace(spaced, "  +", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(words).alias("kept_sha256"))
@@ -87,7 +97,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat 50 of an earlier one, and a digest of the rest."""
-    cleaned = suffix_dedup.remove_repeated_bytes(_texts(spark, data_dir), length=50)
+    texts, sizes = _texts(spark, data_dir), configured(spark, "block_bytes")
+    cleaned = suffix_dedup.remove_repeated_bytes(texts, length=50, **sizes)
     return cleaned.select(
         "doc_id",
         "n_bytes",
@@ -130,13 +141,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five nearest others by cosine that the index finds."""
     embeddings, queries = _embeddings_and_queries(spark, data_dir)
-    return nearest_neighbours.search(nearest_neighbours.build_index(embeddings), queries, k=5)
+    index = nearest_neighbours.build_index(embeddings, **configured(spark, "shard_size"))
+    return nearest_neighbours.search(index, queries, k=5)
 
 
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, exactly the five others with the highest quantised product."""
     embeddings, queries = _embeddings_and_queries(spark, data_dir)
-    return threshold_search.top_inner_products(embeddings, queries, k=5, scale=256)
+    sizes = configured(spark, "shard_size")
+    return threshold_search.top_inner_products(embeddings, queries, k=5, scale=256, **sizes)
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NullType
 
 from tapewire.llm.arrays import (
     Ragged,
@@ -123,6 +124,8 @@ def remove_repeats(
     """The documents with the search's columns added."""
     if search.window < 1:
         raise ValueError("A window holds at least one token.")
+    if not isinstance(documents.select(key).schema[0].dataType, IntegralType | NullType):
+        raise ValueError(f"The key {key} must be an integer, since it says which text came first.")
     spark, documents = documents.sparkSession, as_text(documents, text)
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 1
     busy = min(spark.sparkContext.defaultParallelism, total // _LEAST_BLOCK_BYTES)
