@@ -54,7 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     stays exactly as it is. A long text is searched whole. A repeated row of 20 words or more
     repeats itself, so one stays; shorter ones all do.
     """
-    cut = substring_dedup.remove_repeated_passages(_wrapped(docs))
+    sizes = jobs.configured(spark, "block_bytes")
+    cut = substring_dedup.remove_repeated_passages(_wrapped(docs), **sizes)
     changed = F.col("n_removed") > 0
     kept = cut.where(~changed | (F.col("n_removed") < F.col("n_words")))
     new = {"text": F.col("kept_text")}
