@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tapewire.folders import Counter, Folder
 from tapewire.operators import messages, posts
 from tapewire.schemas import POST_MESSAGE
+from tapewire.sinks.compaction import CompactingTable
 from tapewire.sinks.tables import VersionedTable
 from tapewire.sources.topics import Topic
 from tapewire.streaming.runner import Stream
@@ -41,9 +42,13 @@ class PostPublisher:
         post_count: int = posts.POST_COUNT,
     ):
         self._topic, self._communities, self._post_count = topic, communities, post_count
-        self._leaders = VersionedTable(folder / "sent", f"{_POST}, closing BIGINT")
+        self._leaders = CompactingTable(folder / "closed", f"{_POST}, closing BIGINT")
         self._sealed, self._sent = Counter(folder / "_sealed"), Counter(folder / "_sent")
         self.late = VersionedTable(folder / "late", _POST)
+        if (folder / "sent").exists():
+            # Lists that were sent before closings were numbered are taken over, once.
+            sent = VersionedTable(folder / "sent", _POST).read()
+            self._leaders.append(sent.withColumn("closing", F.lit(-1)), "unnumbered")
 
     def start(self, listings: DataFrame, stream: Stream, wait_seconds: float) -> StreamingQuery:
         """Take in a stream of listing files. If it is bounded, call ``close_all`` at its end."""
@@ -69,7 +74,7 @@ class PostPublisher:
                 self._sealed.advance()
             # Polls are numbered as they happen, so this range skips most of the earlier files.
             nearby = entered.where(F.col("listing_id").between(first, last))
-            self._send(own, nearby.where(F.coalesce("closing", F.lit(-1)) < closing), closing)
+            self._send(own, nearby.where(F.col("closing") < closing), closing)
             self._sent.advance()
 
     def _enter(self, leaders: DataFrame, load_id: str) -> None:
