@@ -151,8 +151,9 @@ def convert(
     A record is JSON text, a variant, a struct or a map. One that is null, empty, unreadable or of
     no known layout keeps its row, with a null layout and null turns. A message's role or text is
     empty if it is null or missing, numbers and booleans count as their JSON text, and a long text
-    is kept whole. Repeated rows stay repeated. Other columns and unknown fields are ignored, and an
-    empty table gives an empty one.
+    is kept whole, up to the 20 million characters beyond which Spark cannot read a JSON string.
+    Repeated rows stay repeated. Other columns and unknown fields are ignored, and an empty table
+    gives an empty one.
 
     The fingerprints are written out before they are joined, so Spark knows their size and
     broadcasts them only if they are few. The records are then not shuffled.
@@ -176,7 +177,8 @@ def canonical_turns(converted: DataFrame) -> DataFrame:
     """A row for each turn of converted records: ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``turn`` sorts by the record's position and then by the place within the record. Records of
-    several turns that share a position go by a hash, so that they do not interleave.
+    several turns that share a position go by a hash, so that they do not interleave. A record
+    without a layout gives no turn, so look at those first if a conversation can span records.
     """
     listed = strict_json.computed_once(converted, "turns", F.col("turns"))
     listed = listed.withColumn("tie", F.when(F.size("turns") > 1, F.xxhash64("turns")))
