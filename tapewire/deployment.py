@@ -73,7 +73,7 @@ class Deployment:
         return Folder(self.spark, self.work_dir or scratch_folder(self.spark).path, self.reclaimer)
 
     def consumed_files(self) -> ConsumedFiles | None:
-        """Where streams move the landed files they have taken, if the settings name a place."""
+        """Where streams move the files that they have taken, if the settings name a place."""
         path = self.settings.consumed_dir
         return ConsumedFiles(Folder(self.spark, path)) if path else None
 
@@ -114,7 +114,7 @@ class Deployment:
             return self._kafka_topic(name)
         folder = self.work / "topics" / name
         folder.create()
-        return FolderTopic(name, folder, self.settings.files_per_batch)
+        return FolderTopic(name, folder, self.settings.files_per_batch, self.consumed_files())
 
     def replay(self, *topics: str, to_parse: bool = True) -> DataFrame:
         """All messages of the input topics, as a batch."""

@@ -17,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A glob for the names that Spark's readers do not take for hidden.
+VISIBLE = "[^_.]*"
 
 _STAGING = "_staging"
 
@@ -102,16 +104,20 @@ class Folder:
         if self.reclaimer:
             self.reclaimer.retire(self)
 
-    def write_file(self, name: str, content: bytes) -> None:
+    def write_file(self, name: str, content: bytes) -> Folder:
         """Add a small file to the folder. An existing file is never overwritten."""
         output = self._file_system.create((self / name)._location, False)
         try:
             output.write(bytearray(content))
         finally:
             output.close()
+        if self.reclaimer:
+            self.reclaimer.note_written(self / name)
+        return self / name
 
-    def write_json(self, name: str, record: dict) -> None:
-        self.write_file(f"{name}.json", f"{json.dumps(record)}\n".encode())
+    def write_json(self, name: str, *records: dict) -> Folder:
+        lines = "".join(f"{json.dumps(record)}\n" for record in records)
+        return self.write_file(f"{name}.json", lines.encode())
 
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open((self / f"{name}.json")._location)
@@ -149,6 +155,11 @@ class Reclaimer:
             is_staged = f"/{_STAGING}/" in folder.path
             (self._still_staged if is_staged else self._published).update(moved or {folder.path})
 
+    def note_written(self, file: Folder) -> None:
+        if f"/{_STAGING}/" not in file.path:
+            with self._lock:
+                self._published.add(file.path)
+
     def retire(self, folder: Folder) -> None:
         steps = folder.path.split("/")
         with self._lock:

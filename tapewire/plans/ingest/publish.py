@@ -35,7 +35,7 @@ from tapewire.sinks.tables import new_load_id
 from tapewire.sources import provider
 from tapewire.streaming import ingest
 from tapewire.streaming.polls import PostPublisher
-from tapewire.streaming.runner import Stream, run_together, wait_for
+from tapewire.streaming.runner import BatchWriter, Stream, run_together, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -264,19 +264,21 @@ def start_post_publisher(site: Deployment) -> StreamingQuery:
 
 def start_post_labels(site: Deployment, classifier: AnyClassifier | None = None) -> StreamingQuery:
     write = ingest.post_writer(site.post_store(), site.classifier(classifier))
-    return site.message_stream(POST_STORE).start(site.output_topic(POST_TOPIC).stream(), write)
+    return _store(site, POST_TOPIC, POST_STORE, write)
 
 
 def _store_prices(site: Deployment) -> StreamingQuery:
-    published = site.output_topic(PRICE_TOPIC).stream()
-    write = ingest.price_writer(site.price_table())
-    return site.message_stream(PRICE_TABLE).start(published, write)
+    return _store(site, PRICE_TOPIC, PRICE_TABLE, ingest.price_writer(site.price_table()))
 
 
 def _store_sentiments(site: Deployment) -> StreamingQuery:
-    published = site.output_topic(NEWS_TOPIC).stream()
     write = ingest.sentiment_writer(site.sentiment_store(), site.classifier())
-    return site.message_stream(SENTIMENT_STORE).start(published, write)
+    return _store(site, NEWS_TOPIC, SENTIMENT_STORE, write)
+
+
+def _store(site: Deployment, topic: str, name: str, write: BatchWriter) -> StreamingQuery:
+    stream = site.message_stream(name)
+    return stream.start(site.output_topic(topic).stream(progress=stream.progress), write)
 
 
 def _run(site: Deployment, *stages: list[Callable[[Deployment], StreamingQuery]]) -> None:

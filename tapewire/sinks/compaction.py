@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder
+from tapewire.folders import VISIBLE, Folder
 from tapewire.sinks.tables import LOAD_ID, AppendTable, no_rows, receipt
 
 _REWRITE = "rewrite-"
@@ -40,12 +40,6 @@ class CompactingTable(AppendTable):
         super().__init__(folder, schema, split_by, sort_by)
         self._sizes: dict[str, int] = {}
 
-    def has(self, load_id: str) -> bool:
-        return super().has(load_id) or receipt(self.folder, load_id).exists()
-
-    def rows_in(self, load_id: str) -> int | None:
-        return None if receipt(self.folder, load_id).exists() else super().rows_in(load_id)
-
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         # Merging comes first, so that its failure cannot make a stored load look refused.
         self.rewrite(self._mergeable(self.merge_count, self._order_of_size))
@@ -137,7 +131,7 @@ def superseded_folders(root: Folder) -> Iterator[Folder]:
 
     A run frees only what it has written itself. What earlier runs wrote is for the owner to remove.
     """
-    names = root.matching("[^_.]*")
+    names = root.matching(VISIBLE)
     versions = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
     if any(name.startswith(("version=", f"{LOAD_ID}=")) for name in names):
         for version in sorted(versions)[:-1]:

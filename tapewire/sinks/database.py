@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
@@ -199,16 +200,17 @@ class DatabaseTable:
                 statement.executeUpdate(f"DROP TABLE {staging}")
 
     def _commit(self, staging: str, load_id: str, parts: int) -> None:
-        """Copy a range of buckets at a time. The last part is entered under the load's own id."""
+        """Copy ranges of buckets side by side, and then the last under the load's own id."""
         columns = ", ".join(map(self.database.quoted, self._stored.names))
         bucket = self.database.quoted(BUCKET)
         if parts > 1:
             with self.database.transaction() as statement:
                 statement.executeUpdate(f"CREATE INDEX {staging}_parts ON {staging} ({bucket})")
-        for part in range(parts):
+
+        def copy(part: int) -> None:
             part_id = load_id if part == parts - 1 else f"{load_id}-part-{part}-of-{parts}"
             if self.has(part_id):
-                continue
+                return
             low, high = (_BUCKETS * edge // parts for edge in (part, part + 1))
             with self.database.transaction() as statement:
                 statement.executeLargeUpdate(
@@ -216,3 +218,7 @@ class DatabaseTable:
                     f"WHERE {bucket} >= {low} AND {bucket} < {high}"
                 )
                 statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{part_id}')")
+
+        with ThreadPoolExecutor(self.database.connections) as connections:
+            list(connections.map(copy, range(parts - 1)))
+        copy(parts - 1)

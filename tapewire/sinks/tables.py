@@ -45,7 +45,7 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 def receipt(table_folder: Folder, load_id: str) -> Folder:
-    """An empty folder that remembers a load after its rows have moved elsewhere in the table."""
+    """An empty folder that remembers a load after its rows have moved elsewhere."""
     return table_folder / "_earlier_loads" / checked_load_id(load_id)
 
 
@@ -74,11 +74,11 @@ class AppendTable:
         return self.folder / f"{LOAD_ID}={checked_load_id(load_id)}"
 
     def has(self, load_id: str) -> bool:
-        return self.load_folder(load_id).exists()
+        return self.load_folder(load_id).exists() or receipt(self.folder, load_id).exists()
 
     def rows_in(self, load_id: str) -> int | None:
         """How many rows a load has on disk, if it is still there as a load of its own."""
-        return self.read_load(load_id).count() if self.load_folder(load_id).exists() else None
+        return None if receipt(self.folder, load_id).exists() else self.read_load(load_id).count()
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add the table's columns of the rows, unless this load is already there."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tapewire.folders import Folder
+from tapewire.folders import VISIBLE, Folder
 from tapewire.functions.times import instant, utc_day
 from tapewire.operators.grouping import union_all
 from tapewire.schemas import LANDED_TABLES
@@ -75,16 +75,20 @@ class Landing:
 
     def stream(self, progress: Folder | None, files_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive, for the stream that records its progress in that folder."""
-        options = self.consumed.claim(self.folder, progress) if self.consumed else {}
-        folder = self.folder
-        return stream_parquet(folder.spark, folder.path, self.schema, files_per_batch, **options)
+        spark = self.folder.spark
+        if not self.consumed:
+            return stream_parquet(spark, self.folder.path, self.schema, files_per_batch)
+        options = self.consumed.claim(self.folder, progress)
+        # Spark overlooks a subfolder that vanishes while it is listing only if a glob matched it.
+        reader = file_stream(spark, files_per_batch).schema(self.schema).options(**options)
+        return reader.parquet((self.folder / VISIBLE).path)
 
     def _roots(self) -> list[Folder]:
         moved = self.consumed and self.consumed.of(self.folder)
         return [self.folder, moved] if moved and moved.exists() else [self.folder]
 
     def _parts(self, root: Folder, days: Days, dated_schema: str) -> list[DataFrame]:
-        entries = {name: _day_of(name) for name in root.matching("[^_.]*")}
+        entries = {name: _day_of(name) for name in root.matching(VISIBLE)}
         dated = [(root / name).path for name, day in entries.items() if day and days.holds(day)]
         undated = [(root / name).path for name, day in entries.items() if not day]
         if len(undated) == len(entries):
@@ -148,10 +152,9 @@ def stream_parquet(
     schema: str,
     files_per_batch: int | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
-    **options: str,
 ) -> DataFrame:
     """Stream the files at or below a path, including those that arrive later."""
     # Spark insists on a folder unless the path is a glob, so write it as one.
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(schema).options(**options)
+    reader = file_stream(spark, files_per_batch, bytes_per_batch).schema(schema)
     return reader.parquet(f"{parent or '.'}/{{{name}}}")

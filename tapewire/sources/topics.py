@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewire.folders import Counter, Folder
+from tapewire.folders import VISIBLE, Counter, Folder
 from tapewire.functions.times import instant
 from tapewire.schemas import MESSAGES, TOPIC_CAPTURES
-from tapewire.sinks.tables import AppendTable
+from tapewire.sinks.tables import AppendTable, new_load_id, receipt
 from tapewire.sources.consumed import ConsumedFiles
 from tapewire.sources.landed import Landing, table_path
 
@@ -41,12 +42,17 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing is all or nothing, and happens once per load."""
+    """A topic kept as Parquet files. Publishing is all or nothing, and happens once per load.
+
+    With ``consumed``, its one subscriber moves the files that it has taken, and the publisher
+    retires the folders that this leaves empty. A trigger then lists only what is still unread.
+    """
 
     name: str
     folder: Folder
     files_per_batch: int | None = None
     consumed: ConsumedFiles | None = None
+    _unconsumed_loads: deque[str] = field(default_factory=deque, init=False, compare=False)
 
     # Each writing task fills one partition, with a range of offsets of its own for each load.
     _OFFSETS_PER_LOAD = 2**33
@@ -70,8 +76,8 @@ class FolderTopic:
         )
 
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
-        table = AppendTable(self.folder, MESSAGES)
-        if load_id and table.has(load_id):
+        table, load_id = AppendTable(self.folder, MESSAGES), load_id or new_load_id()
+        if table.has(load_id):
             return
         row_in_task = F.monotonically_increasing_id() % self._OFFSETS_PER_LOAD
         stamps = {
@@ -82,11 +88,18 @@ class FolderTopic:
             "msg_time_type": F.lit(0),
             "msg_key": F.lit(None),
         }
-        table.append(messages.withColumns(stamps), load_id)
+        self.mirror(messages.withColumns(stamps), load_id)
 
     def mirror(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Add messages from another topic with their positions and times unchanged."""
-        AppendTable(self.folder, MESSAGES).append(messages, load_id)
+        table, load_id = AppendTable(self.folder, MESSAGES), load_id or new_load_id()
+        waiting = self._unconsumed_loads
+        while waiting and not table.load_folder(waiting[0]).matching(VISIBLE):
+            receipt(self.folder, waiting[0]).create()
+            table.load_folder(waiting.popleft()).retire()
+        table.append(messages, load_id)
+        if self.consumed:
+            waiting.append(load_id)
 
     def _files(self) -> Landing:
         return Landing(self.folder, MESSAGES, self.consumed)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from dataclasses import dataclass
+from collections import defaultdict
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -57,11 +57,17 @@ def load_id_of(query_id: object, batch_id: int) -> str:
     return f"{query_id}-{batch_id:012d}"
 
 
-@dataclass(frozen=True)
 class Ledger:
-    """Each record is a small file of its own, so that writing one never reads or lists another."""
+    """A record is a small file of its own at first, so that writing it reads and lists no other.
 
-    folder: Folder
+    A run gathers its records into one file whenever it has written so many, and retires theirs.
+    """
+
+    records_per_file = 500
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._loose: dict[str, dict[Folder, dict]] = defaultdict(dict)
 
     def record_attempt(
         self, batch_id: int, load_id: str, written: Written | None, error: Exception | None = None
@@ -140,13 +146,19 @@ class Ledger:
         )
 
     def _record(self, kind: str, record: dict) -> None:
-        (self.folder / kind).write_json(f"{record['batch_id']:012d}-{uuid.uuid4().hex}", record)
+        name, loose = f"{record['batch_id']:012d}-{uuid.uuid4().hex}", self._loose[kind]
+        loose[(self.folder / kind).write_json(name, record)] = record
+        if len(loose) == self.records_per_file:
+            (self.folder / kind).write_json(f"{name}-and-before", *loose.values())
+            for file in self._loose.pop(kind):
+                file.retire()
 
     def _read(self, kind: str) -> DataFrame:
         folder = self.folder / kind
         if not folder.exists():
             return no_rows(folder.spark, _RECORDS[kind])
-        return folder.spark.read.schema(_RECORDS[kind]).json(folder.path).dropna(subset=LOAD_ID)
+        records = folder.spark.read.schema(_RECORDS[kind]).json(folder.path)
+        return records.dropna(subset=LOAD_ID).distinct()
 
 
 def counting(rows: DataFrame) -> DataFrame:

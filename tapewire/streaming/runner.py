@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -102,7 +103,7 @@ class Stream:
         if errors:
             raise errors[0]
 
-    @property
+    @cached_property
     def _ledger(self) -> Ledger:
         return Ledger(self.progress)
 

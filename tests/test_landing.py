@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tapewire import cli
 from tapewire.deployment import Deployment
-from tapewire.folders import Folder
+from tapewire.folders import VISIBLE, Folder
 from tapewire.plans import all_jobs
 from tapewire.schemas import NEWS_TOPIC, PRICE_TOPIC, RAW_FEEDS
 from tapewire.settings import Settings
 from tapewire.sinks.tables import AppendTable
 from tapewire.sources.landed import Days
 from tapewire.sources.topics import FolderTopic
+from tapewire.streaming.ingest import price_writer
+from tapewire.streaming.runner import wait_for
 from tests.builders import TABLE_SCHEMAS, arrow_table, at, data_folder, frame, land, message
 from tests.compare import assert_rows, rows_of
 from tests.faults import lose_last_commit
@@ -122,6 +124,20 @@ def test_consumed_files_leave_the_listing_and_nothing_is_lost(spark, tmp_path, c
         JOBS["latest_price_stream"](spark, data_dir, str(work))
 
 
+def test_a_topics_listing_does_not_grow_with_the_loads_it_has_carried(spark, tmp_path):
+    settings = Settings(consumed_dir=str(tmp_path / "consumed"))
+    site = Deployment(spark, str(tmp_path / "data"), str(tmp_path / "work"), settings)
+    topic, stream, table = site.output_topic(PRICE_TOPIC), site.stream("store"), site.price_table()
+    for number in (0, 1, 2, 3, 0, 4, 5):
+        sent = frame(spark, "price_messages", [message(0, {"price": number})])
+        topic.publish(sent, f"load-{number}")
+        site.reclaimer.sweep()
+        wait_for(stream.start(topic.stream(progress=stream.progress), price_writer(table)))
+        assert len(topic.folder.matching(VISIBLE)) <= 2
+    assert_rows(table.read().select("price"), [(float(number),) for number in range(6)])
+    assert topic.read().select("msg_offset").distinct().count() == 6
+
+
 def test_consumed_files_cannot_stay_inside_their_landing_folder(spark, tmp_path, configured):
     configured({"spark.tapewire.consumed_dir": f"{tmp_path}/price_messages.parquet/done"})
     with pytest.raises(ValueError, match="land again"):

@@ -1,6 +1,7 @@
 """Upkeep keeps tables small on disk, and removes nothing that the same run has not written."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -13,13 +14,15 @@ from tapewire.deployment import Deployment
 from tapewire.folders import Counter, Folder, Reclaimer
 from tapewire.operators.stories import components
 from tapewire.plans.stores import streams
+from tapewire.schemas import PRICE_TABLE
 from tapewire.settings import Settings
 from tapewire.sinks.compaction import CompactingTable
 from tapewire.sinks.retention import RetainedPrices
 from tapewire.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from tapewire.streaming.ledger import Ledger
 from tapewire.streaming.runner import wait_for
 from tests.builders import at, data_folder, frame, land, message
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, eventually, rows_of
 
 IDS = "id BIGINT"
 
@@ -46,17 +49,25 @@ def prices(spark, *days: float):
     return frame(spark, streams.TRACED_PRICE_ROWS, rows)
 
 
-def test_the_price_table_keeps_few_files_over_many_batches(spark, tmp_path):
+def test_the_price_table_keeps_few_files_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Ledger, "records_per_file", 10)
     data_dir, work = data_folder(tmp_path / "data"), tmp_path / "work"
     for offset in range(20):
         land(Path(data_dir), "price_messages", [price(offset)])
     site, counts = Deployment(spark, data_dir, str(work), Settings(files_per_batch=1)), []
     table = site.price_table()
-    query = streams.start_price_stream(site, table, upkeep=lambda: counts.append(len(files(work))))
-    wait_for(query)
+
+    def count_files() -> None:
+        site.reclaimer.sweep()
+        counts.append(len(files(work)))
+
+    wait_for(streams.start_price_stream(site, table, upkeep=count_files))
     assert len(counts) == 21 and max(counts) <= table.merge_count + 2
     assert_rows(table.read(), [("A", float(offset)) for offset in range(20)])
     assert rows_on_disk(work) == 20
+    assert len(list(work.glob("progress/*/*/*.json"))) == 2 * 3
+    totals = site.stream(PRICE_TABLE).batches().groupBy().sum("attempts", "rows_read")
+    assert_rows(totals, [(21, 20)])
 
 
 def test_merged_loads_stay_known_and_full_ones_are_left_alone(spark, folder, monkeypatch):
@@ -152,6 +163,24 @@ def test_an_interrupted_upkeep_loses_and_repeats_nothing(spark, folder, monkeypa
     assert_rows(table.read().select("tier", "message_count"), [("daily", 2), ("raw", 1)])
 
 
+def test_a_running_job_folds_and_frees_as_it_goes(spark, tmp_path, configured):
+    configured({"spark.tapewire.every": "0 seconds", "spark.tapewire.reclaim_after_seconds": "0"})
+    data_dir, work = data_folder(tmp_path / "data"), tmp_path / "work"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.retained_prices, spark, data_dir, str(work))
+        try:
+            eventually(lambda: spark.streams.active or job.done())
+            for batch in range(3):
+                land(Path(data_dir), "price_messages", [price(50 * batch + n) for n in range(50)])
+                for query in spark.streams.active * 2:
+                    query.processAllAvailable()
+                assert rows_on_disk(work) == 1
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result().select("last_price", "message_count"), [(149.0, 150)])
+
+
 def test_prices_can_be_kept_for_a_number_of_days(spark, tmp_path, configured):
     configured({"spark.tapewire.keep_price_days": "7"})
     now = datetime.now(timezone.utc)
