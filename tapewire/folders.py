@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,12 @@ VISIBLE = "[^_.]*"
 _STAGING = "_staging"
 
 
+@cache
+def _java_class(jvm, name: str):
+    """Looking a class up, package by package, takes longer than most calls to a file system."""
+    return getattr(jvm, name)
+
+
 class Contents(NamedTuple):
     files: int
     bytes: int
@@ -41,7 +47,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -78,8 +84,8 @@ class Folder:
             return []
         # Joined on Java's side, since each call from Python costs more than listing an entry.
         jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-        paths = jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        paths = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        paths = _java_class(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def publish(self, write: Callable[[Folder], None]) -> None:
@@ -104,6 +110,11 @@ class Folder:
         if self.reclaimer:
             self.reclaimer.retire(self)
 
+    def sweep(self) -> None:
+        """Say that this thread is done with all it has retired, and let the reclaimer act."""
+        if self.reclaimer:
+            self.reclaimer.sweep()
+
     def write_file(self, name: str, content: bytes) -> Folder:
         """Add a small file to the folder. An existing file is never overwritten."""
         output = self._file_system.create((self / name)._location, False)

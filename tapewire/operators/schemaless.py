@@ -23,17 +23,24 @@ def leaves(messages: DataFrame) -> DataFrame:
     ``path`` reads like ``$.quotes[0]["1. open"]``, ``depth`` counts its steps, and ``field_name``
     is the top-level member that it lies in. A message that is a bare value has the path ``$``.
     """
-    # No document is deeper than it has opening brackets.
-    levels = F.regexp_count(F.col("msg_value").cast("string"), F.lit(r"[\[{]"))
-    found = F.when(F.col("document").isNotNull(), _walk(F.col("document"), levels))
-    rows = decode_any(messages).select(*messages.columns, F.inline_outer(found))
+    # Most messages are flat objects, so their members are taken out in generated code first, and
+    # only those that hold further values are walked.
+    document, members = F.col("document"), F.col("members")
+    opened = decode_any(messages).where(document.isNotNull())
+    opened = opened.withColumn("members", strict_json.members(document))
+    unopened = F.when(F.size(members) > 0, None).otherwise(document)
+    rows = opened.withColumn("document", unopened).select("*", F.explode_outer(members))
+    root = _node(F.lit(None).cast("string"), F.lit("$"), F.lit(0), document)
+    start = F.when(document.isNull(), _member(root, F.col("key"), F.col("value"))).otherwise(root)
+    rows = strict_json.computed_once(rows, "start", start).select(*messages.columns, "start")
+    rows = rows.select(*messages.columns, F.inline_outer(_walk(F.col("start"))))
     value, kind = F.col("value"), F.col("json_type")
     typed = {
         "string_value": strict_json.string(value),
         "number_value": strict_json.number(value),
         "boolean_value": F.when(kind == "boolean", value.try_cast("boolean")),
     }
-    rows = rows.dropna(subset="path").withColumn("json_type", strict_json.json_type(value))
+    rows = rows.withColumn("json_type", strict_json.json_type(value))
     return rows.withColumns(typed).drop("value")
 
 
@@ -60,8 +67,8 @@ def with_merged_payload(messages: DataFrame, merged_schema: str) -> DataFrame:
     return strict_json.parse(messages, "msg_value", "payload", table_type)
 
 
-def _walk(document: Column, levels: Column) -> Column:
-    """The leaves of a document, found a level at a time. Levels beyond its depth cost nothing."""
+def _walk(top: Column) -> Column:
+    """The leaves at or below a node, a level at a time. Levels beyond its depth cost nothing."""
     none = F.array().cast(_NODES)
 
     def sorted_out(opened: Column, settled: Column) -> Column:
@@ -78,8 +85,11 @@ def _walk(document: Column, levels: Column) -> Column:
         after = F.transform(level, lambda entries: sorted_out(entries, state["leaves"]))[0]
         return F.when(F.size(state["open"]) > 0, after).otherwise(state)
 
-    root = F.array(_node(F.lit(None), F.lit("$"), F.lit(0), document)).cast(_NODES)
-    return F.aggregate(F.sequence(F.lit(0), levels), _walk_state(root, none), descend)["leaves"]
+    # No value is deeper than it has opening brackets.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(top["value"]), F.lit(r"[\[{]")))
+    alone = F.array(top).cast(_NODES)
+    below = F.aggregate(levels, _walk_state(alone, none), descend)["leaves"]
+    return F.when(_children(top).isNull(), alone).otherwise(below)
 
 
 def _walk_state(still_open: Column, found: Column) -> Column:
@@ -88,18 +98,13 @@ def _walk_state(still_open: Column, found: Column) -> Column:
 
 def _children(node: Column) -> Column:
     """Null for a node that is neither an object nor an array."""
-    path, depth, field_name = node["path"], node["depth"] + 1, node["field_name"]
 
     def member(entry: Column) -> Column:
-        name = entry["key"]
-        quoted = F.concat(F.lit('["'), F.regexp_replace(name, r'["\\]', r"\\$0"), F.lit('"]'))
-        step = F.when(name.rlike(r"\A[A-Za-z_]\w*\z"), F.concat(F.lit("."), name)).otherwise(quoted)
-        top = F.when(depth == 1, name).otherwise(field_name)
-        return _node(top, F.concat(path, step), depth, entry["value"])
+        return _member(node, entry["key"], entry["value"])
 
     def element(value: Column, index: Column) -> Column:
-        step = F.concat(F.lit("["), index.cast("string"), F.lit("]"))
-        return _node(field_name, F.concat(path, step), depth, value)
+        path = F.concat(node["path"], F.lit("["), index.cast("string"), F.lit("]"))
+        return _node(node["field_name"], path, node["depth"] + 1, value)
 
     return F.coalesce(
         F.transform(F.map_entries(strict_json.members(node["value"])), member),
@@ -107,6 +112,13 @@ def _children(node: Column) -> Column:
     )
 
 
+def _member(parent: Column, name: Column, value: Column) -> Column:
+    quoted = F.concat(F.lit('["'), F.regexp_replace(name, r'["\\]', r"\\$0"), F.lit('"]'))
+    step = F.when(name.rlike(r"\A[A-Za-z_]\w*\z"), F.concat(F.lit("."), name)).otherwise(quoted)
+    field_name = F.when(parent["depth"] == 0, name).otherwise(parent["field_name"])
+    return _node(field_name, F.concat(parent["path"], step), parent["depth"] + 1, value)
+
+
 def _node(field_name: Column, path: Column, depth: Column, value: Column) -> Column:
     columns = {"field_name": field_name, "path": path, "depth": depth, "value": value}
     return F.struct(*(column.alias(name) for name, column in columns.items()))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -117,13 +117,15 @@ class CompactingTable(AppendTable):
 
     def _mergeable(self, least: int, kind: Callable[[int], int]) -> list[str]:
         """The small pieces of which a subfolder has at least so many of one kind of size."""
-        known = self._sizes
-        self._sizes = {p: known.get(p) or (self.folder / p).contents().bytes for p in self.pieces()}
+        pieces, known = self.pieces(), self._sizes
+        counts = Counter(map(_subfolder_of, pieces))
+        pieces = (piece for piece in pieces if counts[_subfolder_of(piece)] >= least)
+        self._sizes = {p: known.get(p) or (self.folder / p).contents().bytes for p in pieces}
         alike = defaultdict(list)
         for piece, size in self._sizes.items():
             if size < self.full_bytes:
-                alike[piece.partition("/")[2], kind(size)].append(piece)
-        return [piece for pieces in alike.values() if len(pieces) >= least for piece in pieces]
+                alike[_subfolder_of(piece), kind(size)].append(piece)
+        return [piece for some in alike.values() if len(some) >= least for piece in some]
 
 
 def superseded_folders(root: Folder) -> Iterator[Folder]:
@@ -148,6 +150,10 @@ def _load_of(piece: str) -> str:
     return piece.partition("/")[0].partition("=")[2]
 
 
+def _subfolder_of(piece: str) -> str:
+    return piece.partition("/")[2]
+
+
 def _newest_rewrite(table: Folder) -> str | None:
     return max(table.matching(f"{LOAD_ID}={_REWRITE}*"), default=None)
 

@@ -152,6 +152,7 @@ class Ledger:
             (self.folder / kind).write_json(f"{name}-and-before", *loose.values())
             for file in self._loose.pop(kind):
                 file.retire()
+            self.folder.sweep()
 
     def _read(self, kind: str) -> DataFrame:
         folder = self.folder / kind

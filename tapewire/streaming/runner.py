@@ -63,7 +63,7 @@ class Stream:
             else:
                 self._write_batch(write, batch, batch_id)
             upkeep()
-            self._sweep()
+            self.progress.sweep()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
@@ -99,7 +99,7 @@ class Stream:
                 errors.append(error)
             else:
                 self._ledger.record_replay(load_id)
-            self._sweep()
+            self.progress.sweep()
         if errors:
             raise errors[0]
 
@@ -107,10 +107,6 @@ class Stream:
     def _ledger(self) -> Ledger:
         return Ledger(self.progress)
 
-    def _sweep(self) -> None:
-        if self.progress.reclaimer:
-            self.progress.reclaimer.sweep()
-
     def _write_batch(self, write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load_id = ledger.load_id_of(query_id, batch_id)
