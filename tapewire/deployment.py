@@ -214,3 +214,8 @@ class Deployment:
     def _kafka_topic(self, name: str) -> KafkaTopic:
         settings = self.settings
         return KafkaTopic(name, self.spark, settings.kafka_servers, settings.messages_per_batch)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table under the session's settings, for a job that needs nothing else."""
+    return Deployment(spark, data_dir).landed(name)

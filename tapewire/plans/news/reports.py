@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewire.deployment import Deployment
+from tapewire.deployment import Deployment, read_table
 from tapewire.folders import materialize
 from tapewire.operators import (
     articles,
@@ -16,7 +16,6 @@ from tapewire.operators import (
     stories,
 )
 from tapewire.operators.search import ArticleIndex
-from tapewire.sources.landed import read_table
 
 ARTICLE_INDEX = "article_index"
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapewire.deployment import read_table
 from tapewire.operators import adjustments, bars, peers, performance
-from tapewire.sources.landed import read_table
 
 
 def latest_quote_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A table's files may lie anywhere below its folder. Those in a subfolder ``fetched_date=yyyy-MM-dd``
 must hold only rows that were fetched on that UTC day, and a scan of other days never lists them.
+If day folders are split further by ``name=value``, all must be split alike.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 from tapewire.folders import VISIBLE, Folder
 from tapewire.functions.times import instant, utc_day
 from tapewire.operators.grouping import union_all
-from tapewire.schemas import LANDED_TABLES
 from tapewire.sinks.tables import no_rows
 from tapewire.sources.consumed import ConsumedFiles
 
@@ -124,10 +124,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), LANDED_TABLES[name])
-
-
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
