@@ -21,12 +21,13 @@ class TopicArchive:
     def store(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Add the messages that are not there yet. Only the folders of their days are opened."""
         dated = messages.withColumn("msg_date", utc_day("msg_time")).dropDuplicates(_MESSAGE_KEY)
-        if self._days.current().folder.exists():
+        if not self._days.current().folder.exists():
+            return self._days.append(dated, load_id)
+        with cached(dated):
             # The calendar bounds this list, not the data.
-            days = [day for (day,) in messages.select(utc_day("msg_time")).distinct().collect()]
+            days = [day for (day,) in dated.select("msg_date").distinct().collect()]
             stored = self.read().where(F.col("msg_date").isin(days))
-            dated = dated.join(stored, _MESSAGE_KEY, "left_anti")
-        self._days.append(dated, load_id)
+            self._days.append(dated.join(stored, _MESSAGE_KEY, "left_anti"), load_id)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -12,6 +12,7 @@ import pytest
 from tapewire import cli
 from tapewire.deployment import Deployment
 from tapewire.plans.stores import streams
+from tapewire.plans.topics.replays import topic_archive
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
 from tapewire.sentiment.classifiers import PythonClassifier
 from tapewire.settings import Settings
@@ -107,6 +108,13 @@ def test_rows_before_the_start_and_rows_without_a_headline_are_told_apart(site):
         lose_last_commit(Path(site.work_dir))
 
 
+def test_a_writer_that_looks_at_its_batch_twice_reads_it_once(spark, site):
+    for offsets in ((1, 2), (2, 3, 4)):
+        land_prices(site, *offsets)
+        topic_archive(spark, site.data_dir, site.work_dir)
+    assert_rows(site.stream("archive").batches().select("rows_read"), [(2,), (3,)])
+
+
 def test_a_writer_that_loses_rows_shows(site):
     write, stream = ingest.price_writer(site.price_table()), site.stream("lossy")
     land_prices(site, 1, 2, 3)
