@@ -13,18 +13,25 @@ grams (Roberts et al., 2004), which equal windows share and neighbours usually d
 
 Two things keep a hot passage from crowding a shard. A block sends equal passages only once. And
 the windows of an anchor that is frequent in the corpus are routed singly, each by its own hash.
+
+A very long text makes its block larger than the others. The first two passes then take that block
+in overlapping stretches of the usual size, and the third works on spans rather than on tokens.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NullType
 
@@ -42,24 +49,29 @@ from tapewire.llm.arrays import (
     sliding_minimum,
 )
 from tapewire.llm.counters import COUNTS_SCHEMA, CounterTable, from_varints, to_varints
-from tapewire.llm.frames import Carried, Output, as_text
+from tapewire.llm.exchange import Exchange, Network
+from tapewire.llm.frames import Carried, as_text
 
-# A task needs some fifty times a block's size in memory. Every block may write a row to every
-# shard, so for many terabytes raise this until it is a few hundred times the number of blocks.
+# A task needs some fifty times a block's size in memory.
 BLOCK_BYTES = 2**22
 
 _LEAST_BLOCK_BYTES = 2**18
 _CELLS_PER_BYTE = 4
 _BYTES_PER_PASSAGE = 128
+# A shuffled row that stood for less text than this would cost more than a relay does.
+_BYTES_PER_ROW = 256
+# Beyond so many tasks, blocks begin to share them.
+_MANY_TASKS = 1024
+_BLOCKS_PER_TASK = 32
 _HASHED_AT_ONCE = 2**15
 _LAST_ID = np.iinfo(np.int64).max
 
-# A row without ``text`` carries windows that its block has already found to be late.
+_STRETCH_COUNTS_SCHEMA = f"{COUNTS_SCHEMA}, stretch long"
+# A row with an empty ``text`` carries windows that its block has already found to be late.
 _PASSAGES_SCHEMA = (
-    "shard long, block long, starts binary, windows binary, "
-    "ids array<long>, sizes binary, text binary"
+    "shard long, block long, starts binary, windows binary, ids binary, sizes binary, text binary"
 )
-_LATE_SCHEMA = "block long, starts binary, windows binary"
+_LATE_SCHEMA = "shard long, block long, starts binary, windows binary"
 
 
 class Tokens(NamedTuple):
@@ -84,6 +96,42 @@ class Runs(NamedTuple):
         return Runs(*(column[chosen] for column in self))
 
 
+class Spans(NamedTuple):
+    """Sorted ranges of positions that neither overlap nor reach from one row into the next."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    row_offsets: np.ndarray
+
+    @classmethod
+    def covering(cls, starts: np.ndarray, ends: np.ndarray, row_offsets: np.ndarray) -> Spans:
+        """The maximal runs that some ranges cover, each range lying within one row."""
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        opens = changes(np.searchsorted(row_offsets, starts, "right"))
+        opens[1:] |= starts[1:] > ends[:-1]
+        return cls(starts[opens], ends[np.roll(opens, -1)], row_offsets)
+
+    def totals(self) -> np.ndarray:
+        """How many positions are covered in each row."""
+        return np.diff(offsets_of(self.ends - self.starts)[self._by_row()])
+
+    def cut_from(self, values: np.ndarray) -> Ragged:
+        """The rows' values that no span covers."""
+        kept = values[~covered(self.starts, self.ends, len(values))]
+        return Ragged(kept, self.row_offsets - offsets_of(self.totals()))
+
+    def to_lists(self) -> pa.Array:
+        """A list of ``start`` and ``end`` for each row, counted from its own start."""
+        by_row = self._by_row()
+        origins = np.repeat(self.row_offsets[:-1], np.diff(by_row))
+        edges = [self.starts - origins, self.ends - origins]
+        return as_lists(pa.StructArray.from_arrays(edges, ["start", "end"]), by_row)
+
+    def _by_row(self) -> np.ndarray:
+        return np.searchsorted(self.starts, self.row_offsets)
+
+
 @dataclass(frozen=True)
 class RepeatSearch(ABC):
     """One way of finding the windows of ``window`` tokens that occurred earlier."""
@@ -97,6 +145,10 @@ class RepeatSearch(ABC):
     def tokens(self, texts: Ragged) -> Tokens:
         """The tokens of these texts. Equal tokens get equal values in every task."""
 
+    @abstractmethod
+    def token_starts(self, texts: Ragged) -> Sequence[int]:
+        """The byte at which each token starts, found with far less memory than the tokens."""
+
     @abstractmethod
     def counted_cells(self, tokens: Tokens, anchored: Runs, table: CounterTable) -> np.ndarray:
         """The cells that a block adds one to. They include the cell of each run's anchor."""
@@ -117,6 +169,24 @@ class RepeatSearch(ABC):
         """The positions at which a whole window of one text starts."""
         return ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.window + 1, 0))
 
+    def stretches(self, texts: Ragged, size: int) -> Iterator[tuple[int, Ragged]]:
+        """The texts in stretches of about ``size`` bytes, each with the count of tokens before it.
+
+        A stretch reaches one token less than a window into the next, so every window lies in
+        exactly one. It has a row for each text, which is empty if the text lies elsewhere.
+        """
+        total = len(texts.values)
+        count = round(total / size)
+        if count < 2:
+            yield 0, texts
+            return
+        starts = self.token_starts(texts)
+        firsts = {bisect_left(starts, total * at // count) for at in range(count + 1)}
+        for first, following in pairwise(sorted(firsts)):
+            stop = following + self.window - 1
+            start, end = starts[first], starts[stop] if stop < len(starts) else total
+            yield first, Ragged(texts.values[start:end], texts.offsets.clip(start, end) - start)
+
 
 def remove_repeats(
     documents: DataFrame, search: RepeatSearch, key: str, text: str, block_bytes: int
@@ -126,68 +196,125 @@ def remove_repeats(
         raise ValueError("A window holds at least one token.")
     if not isinstance(documents.select(key).schema[0].dataType, IntegralType | NullType):
         raise ValueError(f"The key {key} must be an integer, since it says which text came first.")
-    spark, documents = documents.sparkSession, as_text(documents, text)
+    documents = as_text(documents, text)
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 1
-    busy = min(spark.sparkContext.defaultParallelism, total // _LEAST_BLOCK_BYTES)
-    count = max(ceil(total / block_bytes), busy)
-
-    carried = Carried(documents, search.added_columns)
-    key, text, schema = carried.name_of(key), carried.name_of(text), carried.output.schema
-    passes = _Passes(
-        search,
-        CounterTable(count, _CELLS_PER_BYTE * ceil(total / count)),
-        max(2, block_bytes // _BYTES_PER_PASSAGE),
-        carried,
-        key,
-        text,
-        *(Output(spark, schema) for schema in (COUNTS_SCHEMA, _PASSAGES_SCHEMA, _LATE_SCHEMA)),
-    )
-
-    def by(rows: DataFrame, column: str):
-        return rows.repartition(count, column).groupBy(column)
-
-    def blocks():
-        spread = F.coalesce(F.col(key).cast("long"), F.xxhash64(text))
-        dealt = carried.renamed(documents).withColumn("block", F.pmod(F.xxhash64(spread), count))
-        return by(dealt, "block")
+    passes = Passes(documents, search, key, text, total, block_bytes)
+
+    def run(groups, step, exchange: Exchange) -> GroupedData:
+        return exchange.delivered(groups.applyInArrow(step, exchange.schema))
 
     # Spark would count ``self`` among a method's arguments, hence the lambdas.
-    counts = blocks().applyInArrow(lambda block: passes.count(block), COUNTS_SCHEMA)
-    totals = by(counts, "shard").applyInArrow(lambda parts: passes.merge(parts), COUNTS_SCHEMA)
-    counted = blocks().cogroup(by(totals, "block"))
-    passages = counted.applyInArrow(lambda block, rows: passes.send(block, rows), _PASSAGES_SCHEMA)
-    late = by(passages, "shard").applyInArrow(lambda rows: passes.settle(rows), _LATE_SCHEMA)
-    settled = blocks().cogroup(by(late, "block"))
+    counts = run(passes.blocks(documents), lambda block: passes.count(block), passes.counts)
+    totals = run(counts, lambda parts: passes.merge(parts), passes.totals)
+    counted = passes.blocks(documents).cogroup(totals)
+    passages = run(counted, lambda block, rows: passes.send(block, rows), passes.passages)
+    late = run(passages, lambda rows: passes.settle(rows), passes.late)
+    settled, schema = passes.blocks(documents).cogroup(late), passes.carried.output.schema
     result = settled.applyInArrow(lambda block, rows: passes.cut(block, rows), schema)
-    return carried.restored(result)
+    return passes.carried.restored(result)
+
+
+class Passes:
+    """What the tasks do for a corpus of ``total`` bytes. Each call takes one block or one shard."""
+
+    def __init__(
+        self,
+        documents: DataFrame,
+        search: RepeatSearch,
+        key: str,
+        text: str,
+        total: int,
+        block_bytes: int,
+    ):
+        spark = documents.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        count = max(ceil(total / block_bytes), min(cores, total // _LEAST_BLOCK_BYTES))
+        tasks = min(count, max(_MANY_TASKS, 2 * cores, count // _BLOCKS_PER_TASK))
+        self.network = network = Network(count, block_bytes // _BYTES_PER_ROW, tasks)
+        self.counts = Exchange(spark, network, _STRETCH_COUNTS_SCHEMA, "block", "shard")
+        self.totals = Exchange(spark, network, _STRETCH_COUNTS_SCHEMA, "shard", "block")
+        self.passages = Exchange(spark, network, _PASSAGES_SCHEMA, "block", "shard")
+        self.late = Exchange(spark, network, _LATE_SCHEMA, "shard", "block")
+
+        self.search, self.block_bytes = search, block_bytes
+        self.table = CounterTable(count, _CELLS_PER_BYTE * ceil(total / count))
+        self.crowd = max(2, block_bytes // _BYTES_PER_PASSAGE)
+        self.carried = Carried(documents, search.added_columns)
+        self.key, self.text = self.carried.name_of(key), self.carried.name_of(text)
+
+    def blocks(self, documents: DataFrame) -> GroupedData:
+        spread = F.coalesce(F.col(self.key).cast("long"), F.xxhash64(self.text))
+        block = F.pmod(F.xxhash64(spread), self.network.peers)
+        dealt = self.carried.renamed(documents).withColumn("block", block)
+        return self.network.grouped(dealt, "block")
 
+    def count(self, block: pa.Table) -> pa.Table:
+        number, parts = block["block"][0].as_py(), []
+        for stretch, (_, texts) in enumerate(self._stretches(self._ordered(block))):
+            tokens = self.search.tokens(texts)
+            cells = self.search.counted_cells(tokens, self._anchored(tokens.values), self.table)
+            columns = self.table.parts(number, cells)
+            parts.append(self.counts.rows(*columns, np.full(len(columns[0]), stretch)))
+        return self.counts.posted(*parts)
+
+    def merge(self, counts: pa.Table) -> pa.Table:
+        parts = self.counts.opened(counts)
+        return self.totals.posted(self.totals.rows(*self.table.merged(parts), parts["stretch"]))
+
+    def send(self, block: pa.Table, totals: pa.Table) -> pa.Table:
+        block, answers = self._ordered(block), self.totals.opened(totals)
+        number, asker = block["block"][0].as_py(), answers["stretch"].to_numpy()
+        ids = block[self.key].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
+        sent = []
+        for stretch, (before, texts) in enumerate(self._stretches(block)):
+            sent += self._passages(number, before, texts, ids, answers.filter(asker == stretch))
+        return self.passages.posted(*sent)
+
+    def settle(self, passages: pa.Table) -> pa.Table:
+        rows = self.passages.opened(passages)
+        shard, has_text = rows["shard"][0].as_py(), pc.binary_length(rows["text"]).to_numpy() > 0
+        settled, rows = rows.filter(~has_text), rows.filter(has_text)
+        starts, windows = from_varints(rows["starts"]), from_varints(rows["windows"]).values
+        blocks = np.repeat(rows["block"].to_numpy(), starts.lengths)
+        ids = Ragged.of_bytes(rows["ids"], np.int64).values
+        sizes = from_varints(rows["sizes"]).values
+        texts = Ragged(Ragged.of_bytes(rows["text"]).values, offsets_of(sizes))
 
-@dataclass(frozen=True)
-class _Passes:
-    """What the tasks do. Each call takes one block or one shard."""
-
-    search: RepeatSearch
-    table: CounterTable
-    crowd: int
-    carried: Carried
-    key: str
-    text: str
-    counts: Output
-    passages: Output
-    late: Output
+        order = np.lexsort((starts.values, blocks, ids))
+        starts, windows, blocks, ids = (c[order] for c in (starts.values, windows, blocks, ids))
+        late = self._late(self._groups(texts.take(order), windows), np.repeat(ids, windows))
 
-    def count(self, block: pa.Table) -> pa.Table:
-        tokens = self.search.tokens(Ragged.of_bytes(self._ordered(block)[self.text]))
-        cells = self.search.counted_cells(tokens, self._anchored(tokens.values), self.table)
-        return self.counts.table(*self.table.parts(block["block"][0].as_py(), cells))
+        offsets = offsets_of(windows)
+        first, stop = marked_runs(late, offsets)
+        passage = np.searchsorted(offsets, first, "right") - 1
+        order = np.argsort(blocks[passage], kind="stable")
+        first, stop, passage = first[order], stop[order], passage[order]
+        by_block = run_offsets(blocks[passage])
+        found = _packed_runs(starts[passage] + first - offsets[passage], stop - first, by_block)
+        receivers = blocks[passage][by_block[:-1]]
+        return self.late.posted(
+            self.late.rows(np.full(len(receivers), shard), receivers, *found),
+            self.late.rows(*(settled[name] for name in self.late.rows.schema.names)),
+        )
 
-    def merge(self, parts: pa.Table) -> pa.Table:
-        return self.counts.table(*self.table.merged(parts))
+    def cut(self, block: pa.Table, late: pa.Table) -> pa.Table:
+        block, late = self._ordered(block), self.late.opened(late)
+        starts, windows = (from_varints(late[name]).values for name in ("starts", "windows"))
+        removed = starts, starts + windows + self.search.window - 1
+        added = self.search.results(Ragged.of_bytes(block[self.text]), block[self.text], removed)
+        return pa.Table.from_batches([self.carried.batch(block, added)])
 
-    def send(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        block = self._ordered(block)
-        number, texts = block["block"][0].as_py(), Ragged.of_bytes(block[self.text])
-        ids = block[self.key].cast(pa.int64()).fill_null(_LAST_ID).to_numpy()
+    def _ordered(self, block: pa.Table) -> pa.Table:
+        """The same order in every pass, so that a position in the block names a token."""
+        return block.sort_by([(self.key, "ascending"), (self.text, "ascending")])
+
+    def _stretches(self, block: pa.Table) -> Iterator[tuple[int, Ragged]]:
+        return self.search.stretches(Ragged.of_bytes(block[self.text]), self.block_bytes)
+
+    def _passages(
+        self, block: int, before: int, texts: Ragged, ids: np.ndarray, answers: pa.Table
+    ) -> list[pa.RecordBatch]:
+        """What one stretch of a block sends, given how many of its tokens come before it."""
         tokens = self.search.tokens(texts)
 
         def totals(cells: np.ndarray) -> np.ndarray:
@@ -215,56 +342,17 @@ class _Passes:
         order = np.argsort(shards, kind="stable")
         runs, rows = runs.take(order), run_offsets(shards[order])
         text = text_of(runs)
-        sent = self.passages(
+        sent = self.passages.rows(
             shards[order][rows[:-1]],
-            np.full(len(rows) - 1, number),
-            *_packed_runs(runs.starts, runs.windows, rows),
-            Ragged(ids_of(runs), rows).to_lists(),
+            np.full(len(rows) - 1, block),
+            *_packed_runs(before + runs.starts, runs.windows, rows),
+            Ragged(ids_of(runs), rows).to_binary(),
             to_varints(Ragged(text.lengths, rows)),
             Ragged(text.values, text.offsets[rows]).to_binary(),
         )
-        settled = _packed_runs(copies.starts, copies.windows, np.array([0, len(copies.starts)]))
-        return pa.Table.from_batches(
-            [sent, self.passages([number], [number], *settled, [None], [None], [None])]
-        )
-
-    def settle(self, rows: pa.Table) -> pa.Table:
-        settled = rows.filter(rows["text"].is_null())
-        rows = rows.filter(rows["text"].is_valid())
-        starts, windows = from_varints(rows["starts"]), from_varints(rows["windows"]).values
-        blocks = np.repeat(rows["block"].to_numpy(), starts.lengths)
-        ids = Ragged.of_lists(rows["ids"]).values
-        sizes = from_varints(rows["sizes"]).values
-        passages = Ragged(Ragged.of_bytes(rows["text"]).values, offsets_of(sizes))
-
-        order = np.lexsort((starts.values, blocks, ids))
-        starts, windows, blocks, ids = (c[order] for c in (starts.values, windows, blocks, ids))
-        late = self._late(self._groups(passages.take(order), windows), np.repeat(ids, windows))
-
-        offsets = offsets_of(windows)
-        first, stop = marked_runs(late, offsets)
-        passage = np.searchsorted(offsets, first, "right") - 1
-        order = np.argsort(blocks[passage], kind="stable")
-        first, stop, passage = first[order], stop[order], passage[order]
-        by_block = run_offsets(blocks[passage])
-        found = _packed_runs(starts[passage] + first - offsets[passage], stop - first, by_block)
-        return pa.Table.from_batches(
-            [
-                self.late(blocks[passage][by_block[:-1]], *found),
-                self.late(settled["block"], settled["starts"], settled["windows"]),
-            ]
-        )
-
-    def cut(self, block: pa.Table, late: pa.Table) -> pa.Table:
-        block = self._ordered(block)
-        starts, windows = (from_varints(late[name]).values for name in ("starts", "windows"))
-        removed = starts, starts + windows + self.search.window - 1
-        added = self.search.results(Ragged.of_bytes(block[self.text]), block[self.text], removed)
-        return pa.Table.from_batches([self.carried.batch(block, added)])
-
-    def _ordered(self, block: pa.Table) -> pa.Table:
-        """The same order in every pass, so that a position in the block names a token."""
-        return block.sort_by([(self.key, "ascending"), (self.text, "ascending")])
+        one_row = np.array([0, len(copies.starts)])
+        settled = _packed_runs(before + copies.starts, copies.windows, one_row)
+        return [sent, self.passages.rows([block], [block], *settled, [b""], [b""], [b""])]
 
     def _groups(self, passages: Ragged, windows: np.ndarray) -> np.ndarray:
         """The group of every window. A passage that several blocks sent is worked on once."""
@@ -326,11 +414,3 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
         for at in range(0, len(starts), step)
     ]
     return Ragged(np.concatenate([data[:0], *parts]), offsets_of(lengths))
-
-
-def span_lists(starts: np.ndarray, ends: np.ndarray, row_offsets: np.ndarray) -> pa.Array:
-    """Sorted ranges as a list of ``start`` and ``end`` for each row, counted from its start."""
-    by_row = np.searchsorted(starts, row_offsets)
-    origins = np.repeat(row_offsets[:-1], np.diff(by_row))
-    spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-    return as_lists(spans, by_row)

@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tapewire.llm.arrays import Ragged, covered, gram_hashes, marked_runs, mix, single_chunk
+from tapewire.llm.arrays import Ragged, gram_hashes, marked_runs, mix, single_chunk
 from tapewire.llm.counters import CounterTable
-from tapewire.llm.repeats import BLOCK_BYTES, RepeatSearch, Runs, Tokens, remove_repeats, span_lists
-from tapewire.llm.words import Words
+from tapewire.llm.repeats import BLOCK_BYTES, RepeatSearch, Runs, Spans, Tokens, remove_repeats
+from tapewire.llm.words import Words, not_blank
 
 
 def remove_repeated_passages(
@@ -38,9 +38,9 @@ def remove_repeated_passages(
     Adds ``kept_text`` (a removed word takes the blanks after it along), ``n_words``,
     ``n_removed`` and ``removed_spans`` (in words, the end excluded), replacing any columns of
     these names. A null text has no words and stays null. Texts shorter than a window stay as they
-    are, and long ones are searched whole. Rows with the same key count in the order of their
-    texts, so a repeated row loses what it repeats; rows without a key count last. An empty table
-    gives an empty one.
+    are, and long ones are searched whole, in overlapping stretches of about ``block_bytes``. Rows
+    with the same key count in the order of their texts, so a repeated row loses what it repeats;
+    rows without a key count last. An empty table gives an empty one.
     """
     return remove_repeats(documents, _SketchedWords(window, depth), key, text, block_bytes)
 
@@ -59,6 +59,9 @@ class _SketchedWords(RepeatSearch):
         words = Words.between_blanks(texts)
         return Tokens(words.hashes(), words.starts, words.ends)
 
+    def token_starts(self, texts: Ragged) -> np.ndarray:
+        return marked_runs(not_blank(texts.values), texts.offsets)[0]
+
     def counted_cells(self, tokens: Tokens, anchored: Runs, table: CounterTable) -> np.ndarray:
         _, cells = self._sketch_cells(tokens.values, table)
         return np.concatenate([cells.ravel(), table.cells(anchored.routes)])
@@ -89,16 +92,15 @@ class _SketchedWords(RepeatSearch):
         return spelt.to_binary().dictionary_encode().indices.to_numpy()
 
     def results(self, texts: Ragged, column: pa.ChunkedArray, late: tuple) -> list:
-        words = Words.between_blanks(texts)
-        removed = covered(*late, len(words.starts))
-        first, stop = marked_runs(removed, words.offsets)
-        text_ends = texts.offsets[np.searchsorted(words.offsets, first, "right")]
-        next_words = np.append(words.starts, len(texts.values))[stop]
-        cut = covered(words.starts[first], np.minimum(next_words, text_ends), len(texts.values))
-        kept = texts.where(~cut).to_binary().view(pa.large_string())
+        starts = np.append(self.token_starts(texts), len(texts.values))
+        removed = Spans.covering(*late, np.searchsorted(starts, texts.offsets))
+        text_ends = texts.offsets[np.searchsorted(removed.row_offsets, removed.starts, "right")]
+        cut_ends = np.minimum(starts[removed.ends], text_ends)
+        kept = Spans(starts[removed.starts], cut_ends, texts.offsets).cut_from(texts.values)
+        kept = kept.to_binary().view(pa.large_string())
         return [
             pc.if_else(single_chunk(column).is_valid(), kept, None),
-            np.diff(words.offsets),
-            Ragged(removed, words.offsets).where(removed).lengths,
-            span_lists(first, stop, words.offsets),
+            np.diff(removed.row_offsets),
+            removed.totals(),
+            removed.to_lists(),
         ]

@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tapewire.llm.arrays import Ragged, changes, covered, marked_runs
+from tapewire.llm.arrays import Ragged, changes
 from tapewire.llm.counters import CounterTable
-from tapewire.llm.repeats import BLOCK_BYTES, RepeatSearch, Runs, Tokens, remove_repeats, span_lists
+from tapewire.llm.repeats import BLOCK_BYTES, RepeatSearch, Runs, Spans, Tokens, remove_repeats
 
 
 def remove_repeated_bytes(
@@ -33,8 +33,9 @@ def remove_repeated_bytes(
     columns of these names.
 
     A null text is empty. Texts shorter than ``length`` stay as they are, and long ones are
-    searched whole. Repeats within a document, or between rows with the same integer key, stay.
-    Rows without a key share the largest one. An empty table gives an empty one.
+    searched whole, in overlapping stretches of about ``block_bytes``. Repeats within a document,
+    or between rows with the same integer key, stay. Rows without a key share the largest one. An
+    empty table gives an empty one.
     """
     return remove_repeats(documents, _SortedSuffixes(length), key, text, block_bytes)
 
@@ -83,6 +84,9 @@ class _SortedSuffixes(RepeatSearch):
     def tokens(self, texts: Ragged) -> Tokens:
         return Tokens(texts)
 
+    def token_starts(self, texts: Ragged) -> range:
+        return range(len(texts.values))
+
     def counted_cells(self, tokens: Tokens, anchored: Runs, table: CounterTable) -> np.ndarray:
         return table.cells(anchored.routes)
 
@@ -97,7 +101,6 @@ class _SortedSuffixes(RepeatSearch):
         return groups
 
     def results(self, texts: Ragged, column: pa.ChunkedArray, late: tuple) -> list:
-        removed = covered(*late, len(texts.values))
-        kept = texts.where(~removed)
-        spans = span_lists(*marked_runs(removed, texts.offsets), texts.offsets)
-        return [kept.to_binary(), texts.lengths, texts.lengths - kept.lengths, spans]
+        removed = Spans.covering(*late, texts.offsets)
+        kept = removed.cut_from(texts.values).to_binary()
+        return [kept, texts.lengths, removed.totals(), removed.to_lists()]

@@ -11,6 +11,11 @@ import xxhash
 from tapewire.llm.arrays import Ragged, marked_runs, offsets_of, python_values
 
 
+def not_blank(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes that are no space, tab, line break or page break."""
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
 class Words(NamedTuple):
     """Word ``i`` is ``texts.values[starts[i]:ends[i]]``; ``offsets`` deals the words to texts."""
 
@@ -32,8 +37,7 @@ class Words(NamedTuple):
     @classmethod
     def between_blanks(cls, texts: Ragged) -> Words:
         """Words are whatever lies between spaces, tabs and line or page breaks."""
-        data = texts.values
-        return cls.where(texts, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+        return cls.where(texts, not_blank(texts.values))
 
     def lowered(self) -> list[str]:
         """The dictionary in lower case."""
