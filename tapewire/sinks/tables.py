@@ -205,7 +205,8 @@ class SummaryTable(VersionedTable):
 
     ``merge`` names each column's aggregate, which must not care how its input is grouped
     (sum, min, max). Adding a batch then costs only that batch, however late its rows are. A
-    filter on the keys in ``split_by`` opens only those keys' folders.
+    filter on the keys in ``split_by`` opens only those keys' folders, and one on the keys in
+    ``sort_by`` skips most of each file.
     """
 
     def __init__(
@@ -215,8 +216,9 @@ class SummaryTable(VersionedTable):
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]],
         split_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        super().__init__(folder, schema, split_by, sort_by=split_by)
+        super().__init__(folder, schema, split_by, sort_by or split_by)
         self.keys = tuple(keys)
         self.merge = merge
 

@@ -1,6 +1,6 @@
 """What a live table remembers so that a late message can correct it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,13 @@ class History:
 
     A watermark would bound a stream's state by dropping late messages. Keeping the facts in a
     table instead accepts any lateness, and a batch still reads only the days that it touches:
-    folders narrow the scan to their weeks, and Parquet statistics to the days.
+    folders narrow the scan to their weeks, and Parquet statistics to the days. They narrow it
+    further for a filter on the columns by which each day is sorted.
     """
 
-    def __init__(self, folder: Folder, schema: str):
+    def __init__(self, folder: Folder, schema: str, sort_by: Sequence[str] = ()):
         dated = f"{schema}, day INT, week INT"
-        self._facts = VersionedTable(folder, dated, split_by=["week"], sort_by=["day"])
+        self._facts = VersionedTable(folder, dated, split_by=["week"], sort_by=["day", *sort_by])
 
     def record(self, facts: DataFrame, load_id: str) -> DataFrame:
         """Add a batch's facts and return them as stored, so they are not computed again."""
@@ -30,6 +31,9 @@ class History:
         self._facts.append(facts.withColumn("week", week), load_id)
         return self._facts.current().read_load(load_id).drop("week")
 
+    def holds_only(self, load_id: str) -> bool:
+        return self._facts.current().load_ids() == [load_id]
+
     def read(self, days: Iterable[int]) -> DataFrame:
         """The facts of the given days, each with the ``load_id`` that brought it."""
         days = sorted(set(days))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewire.folders import Folder, cached
 from tapewire.functions.numbers import floor_div
 from tapewire.functions.text import digest
-from tapewire.functions.times import HOUR, day_number, slot_start
+from tapewire.functions.times import HOUR, MINUTE, day_number, slot, slot_start
 from tapewire.operators import quotes
 from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.messages import priced, with_payload
@@ -155,17 +155,33 @@ class JumpAlerts:
     """The messages whose price is far from that of the symbol's message before.
 
     A new message changes at most two verdicts: its own and that of the message after it. Its
-    neighbours are either of the same day or the first or last of another period. So a batch reads
-    the days it touches, the ends of the other days in the same 32, the ends of the other such
-    months in the same 32, and the ends of what lies beyond: a fixed amount for each symbol.
+    neighbours are either of the same minute or the first or last of another period. So a batch
+    reads the minutes it touches and the ends of the other minutes of their hours, of the other
+    hours of their days, of the other days in the same 32, and so on: a fixed amount for each
+    symbol. A batch that touches very many minutes reads its days whole, with the same result.
     """
 
+    most_minutes = 1000
     # Each length of period in days, and the span of days within which such periods are read.
     _SPANS = {1: 32, 32: 1024, 1024: 2**30}
+    # The same in minutes, for the periods within a day.
+    _SHORT_SPANS = {1: 60, 60: 1440}
+    _MINUTES_PER_FOLDER = 32 * 1440
 
     def __init__(self, folder: Folder, rise: float = 1.05, fall: float = 0.95):
         self._rise, self._fall = rise, fall
-        self._ticks = History(folder / "ticks", f"symbol STRING, {TICK_COLUMNS}")
+        self._ticks = History(
+            folder / "ticks", f"symbol STRING, {TICK_COLUMNS}, minute BIGINT", sort_by=["minute"]
+        )
+        self._short_ends = SummaryTable(
+            folder / "short_period_ends",
+            "month INT, minutes INT, span BIGINT, symbol STRING, period BIGINT, "
+            f"first {_TICK}, last {_TICK}",
+            keys=["month", "minutes", "span", "symbol", "period"],
+            merge={"first": F.min, "last": F.max},
+            split_by=["month", "minutes"],
+            sort_by=["span"],
+        )
         self._ends = SummaryTable(
             folder / "period_ends",
             f"days INT, span INT, symbol STRING, period INT, first {_TICK}, last {_TICK}",
@@ -181,7 +197,9 @@ class JumpAlerts:
 
     def start(self, messages: DataFrame, stream: Stream) -> StreamingQuery:
         ticks = priced(messages).where(F.col("price") > 0)
-        facts = ticks.select("symbol", *MESSAGE_ORDER, "price", day_number("msg_time").alias("day"))
+        facts = ticks.select("symbol", *MESSAGE_ORDER, "price").withColumns(
+            {"day": day_number("msg_time"), "minute": slot("msg_time", MINUTE)}
+        )
         return stream.start(facts, self._update)
 
     def read(self) -> DataFrame:
@@ -189,17 +207,13 @@ class JumpAlerts:
 
     def _update(self, batch: DataFrame, load_id: str) -> None:
         arrived = self._ticks.record(batch, load_id)
-        periods = [
-            F.struct(
-                F.lit(days).alias("days"),
-                floor_div(F.col("day"), span).alias("span"),
-                floor_div(F.col("day"), days).alias("period"),
-            )
-            for days, span in self._SPANS.items()
-        ]
-        ends = arrived.withColumns({"first": tick(), "last": tick()})
-        self._ends.append(ends.select("*", F.inline(F.array(*periods))), load_id)
-        ticks = self._with_neighbours(arrived, load_id)
+        self._ends.append(_as_period_ends(arrived, "day", self._SPANS), load_id)
+        by_month = arrived.withColumn("month", floor_div(F.col("minute"), self._MINUTES_PER_FOLDER))
+        self._short_ends.append(_as_period_ends(by_month, "minute", self._SHORT_SPANS), load_id)
+        ticks = arrived.select("symbol", *MESSAGE_ORDER, "price", F.lit(True).alias("is_new"))
+        if not self._ticks.holds_only(load_id):
+            earlier = self._possible_neighbours(arrived, load_id)
+            ticks = ticks.unionByName(earlier.withColumn("is_new", F.lit(False)))
         with cached(with_even_blocks(ticks, ["symbol"], MESSAGE_ORDER)) as blocked:
             self._alerts.upsert(self._verdicts(blocked), load_id, delete_if=~F.col("is_alert"))
 
@@ -215,24 +229,48 @@ class JumpAlerts:
             .where(F.when(F.col("is_new"), F.col("is_alert")).otherwise(F.col("previous.is_new")))
         )
 
-    def _with_neighbours(self, arrived: DataFrame, load_id: str) -> DataFrame:
-        days = days_of(arrived)
-        same_days = self._ticks.read(days).where(F.col(LOAD_ID) != load_id)
-        around = (
-            (F.col("days") == length) & F.col("span").isin({day // span for day in days})
-            for length, span in self._SPANS.items()
-        )
-        other_days = (
-            self._ends.read()
-            .where(reduce(or_, around))
-            .select("symbol", F.inline(F.array("first", "last")))
-            .where(~day_number("msg_time").isin(days))
-            .distinct()
-        )
+    def _possible_neighbours(self, arrived: DataFrame, load_id: str) -> DataFrame:
+        """Messages of earlier batches, among them all that are next to one of this batch."""
+        days, touched = days_of(arrived), arrived.select("minute").distinct()
+        minutes = [row.minute for row in touched.take(self.most_minutes + 1)]
+        near = self._ticks.read(days).where(F.col(LOAD_ID) != load_id)
+        ends = [self._ends.read().where(_is_around(days, "day", self._SPANS))]
+        if len(minutes) > self.most_minutes:
+            is_near = day_number("msg_time").isin(days)
+        else:
+            is_near = slot("msg_time", MINUTE).isin(minutes)
+            # Messages that were stored without their minute are in no short period either.
+            near = near.where(F.col("minute").isin(minutes) | F.col("minute").isNull())
+            months = F.col("month").isin({minute // self._MINUTES_PER_FOLDER for minute in minutes})
+            around = _is_around(minutes, "minute", self._SHORT_SPANS)
+            ends.append(self._short_ends.read().where(months & around))
+        far = union_all(ends).select("symbol", F.inline(F.array("first", "last"))).where(~is_near)
+        earlier = union_all([near, far]).select("symbol", *MESSAGE_ORDER, "price")
         symbols = arrived.select("symbol").distinct()
-        earlier = lookup(union_all([same_days, other_days]), symbols, ["symbol"], "left_semi")
-        ticks = union_all([arrived.withColumn("is_new", F.lit(True)), earlier])
-        return ticks.fillna(False, "is_new").select("symbol", *MESSAGE_ORDER, "price", "is_new")
+        return lookup(earlier, symbols, ["symbol"], "left_semi").distinct()
+
+
+def _as_period_ends(ticks: DataFrame, unit: str, spans: dict[int, int]) -> DataFrame:
+    """Each tick as the first and last of one period of every length, counted in column ``unit``."""
+    periods = (
+        F.struct(
+            F.lit(length).alias(f"{unit}s"),
+            floor_div(F.col(unit), span).alias("span"),
+            floor_div(F.col(unit), length).alias("period"),
+        )
+        for length, span in spans.items()
+    )
+    ends = ticks.withColumns({"first": tick(), "last": tick()})
+    return ends.select("*", F.inline(F.array(*periods)))
+
+
+def _is_around(numbers: list[int], unit: str, spans: dict[int, int]) -> Column:
+    """Whether a period shares its span with any of these days or minutes."""
+    around = (
+        (F.col(f"{unit}s") == length) & F.col("span").isin({number // span for number in numbers})
+        for length, span in spans.items()
+    )
+    return reduce(or_, around)
 
 
 class BusiestSymbols:

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from tapewire.plans.statements import job_statements
 from tapewire.schemas import NEWS_TOPIC, PRICE_TOPIC
 from tapewire.sinks.tables import VersionedTable
 from tapewire.sources.topics import captured_topic
-from tapewire.streaming.prices import BusiestSymbols
+from tapewire.streaming import prices as price_tables
+from tapewire.streaming.history import History
+from tapewire.streaming.prices import BusiestSymbols, JumpAlerts
 from tapewire.streaming.runner import Stream, wait_for
 from tests.awkward import awkward_tables
 from tests.builders import at, data_folder, land, message, naive
@@ -71,6 +75,43 @@ def test_a_late_price_changes_and_withdraws_an_alert_weeks_away(run_after):
     assert_rows(alerts_after(price(4, 104, days=40)), [(3, 100.0), (4, 90.0)])
 
 
+@pytest.mark.parametrize("most_minutes", [1000, 0])
+def test_late_prices_find_their_neighbours_at_every_distance(run_after, monkeypatch, most_minutes):
+    monkeypatch.setattr(JumpAlerts, "most_minutes", most_minutes)
+    chance, second, ticks = random.Random(6), 0, []
+    for offset in range(150):
+        second += chance.choice([0, 5, 50, 600, 4000, 30_000, 200_000])
+        ticks.append((offset, chance.choice([100.0, 102.0, 110.0]), second))
+    shuffled = [price(n, value, seconds=second) for n, value, second in chance.sample(ticks, 150)]
+    for batch in (shuffled[:110], shuffled[110:135], shuffled[135:]):
+        alerts = run_after("price_jump_alert_stream", price_messages=batch)
+    expected = [(b[0], a[1]) for a, b in pairwise(ticks) if not 0.95 < b[1] / a[1] < 1.05]
+    assert_rows(alerts.select("msg_offset", "previous_price"), expected)
+
+
+def test_a_late_price_is_not_compared_with_its_whole_day(run_after, monkeypatch):
+    job, day = "price_jump_alert_stream", [price(n, 100, seconds=10 * n) for n in range(8640)]
+    assert run_after(job, price_messages=day).isEmpty()
+    sorter = Mock(wraps=price_tables.with_even_blocks)
+    monkeypatch.setattr(price_tables, "with_even_blocks", sorter)
+    alerts = run_after(job, price_messages=[price(9000, 50, hours=13, seconds=-1)])
+    assert_rows(alerts.select("msg_offset", "previous_price"), [(9000, 100.0), (4680, 50.0)])
+    assert sorter.call_args.args[0].count() == 7 + 2 * 59 + 2 * 23
+
+
+def test_prices_that_were_stored_without_their_minutes_are_still_found(run_after, monkeypatch):
+    job, record = "price_jump_alert_stream", History.record
+
+    def without_minutes(history, facts, load_id):
+        return record(history, facts.withColumn("minute", F.lit(None)), load_id)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(History, "record", without_minutes)
+        run_after(job, price_messages=[price(n, 100 + n, hours=n) for n in range(4)])
+    alerts = run_after(job, price_messages=[price(9, 50, hours=1.5)])
+    assert_rows(alerts.select("msg_offset", "previous_price"), [(9, 101.0), (2, 50.0)])
+
+
 def test_a_late_headline_joins_two_bursts(run_after):
     apart = [headline(1, "$A up", hours=17), headline(2, "$A up", hours=29)]
     assert run_after("news_bursts_stream", news_messages=apart).count() == 2
