@@ -33,3 +33,9 @@ def accepted(verdicts: DataFrame) -> DataFrame:
 
 def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("reason").isNotNull())
+
+
+def verdict_counts(verdicts: DataFrame) -> tuple[int, int]:
+    """How many replies are accepted, and how many rejected."""
+    total, with_reason = verdicts.agg(F.count("*"), F.count("reason")).first()
+    return total - with_reason, with_reason

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewire.folders import cached
 from tapewire.operators import articles, messages, quotes
 from tapewire.operators.grouping import lookup, split_total
-from tapewire.operators.responses import rejected
+from tapewire.operators.responses import rejected, verdict_counts
 from tapewire.schemas import NEWS_MESSAGE, QUOTE_MESSAGE
 from tapewire.sentiment.classifiers import Classifier, label_distinct
 from tapewire.sentiment.store import PostStore, SentimentStore
@@ -25,13 +25,14 @@ QUARANTINED = "topic STRING, msg_partition BIGINT, msg_offset BIGINT, msg_value
 
 
 def quote_publisher(topic: Topic, rejects: AppendTable) -> BatchWriter:
-    """Publishes each quote reply's latest bar, or records why it cannot."""
+    """Publishes each quote reply's latest bar, or records why it cannot and counts it skipped."""
 
-    def write(responses: DataFrame, load_id: str) -> None:
+    def write(responses: DataFrame, load_id: str) -> Written:
         with cached(quotes.judge_responses(responses)) as verdicts:
             rejects.append(rejected(verdicts), load_id)
             sound = quotes.accepted_quotes(verdicts)
             topic.publish(messages.encode(sound, QUOTE_MESSAGE, ["response_id"]), load_id)
+            return Written(*verdict_counts(verdicts))
 
     return write
 
@@ -39,14 +40,18 @@ def quote_publisher(topic: Topic, rejects: AppendTable) -> BatchWriter:
 def news_publisher(
     topic: Topic, rejects: AppendTable, article_count: int = articles.ARTICLE_COUNT
 ) -> BatchWriter:
-    """Publishes each news reply's leading articles, or records why it publishes none."""
+    """Publishes each news reply's leading articles, or records why it publishes none.
 
-    def write(responses: DataFrame, load_id: str) -> None:
+    It counts replies, not articles: a sound one as stored and a rejected one as skipped.
+    """
+
+    def write(responses: DataFrame, load_id: str) -> Written:
         with cached(articles.judge_responses(responses, article_count)) as verdicts:
             rejects.append(rejected(verdicts), load_id)
             sound = articles.accepted_articles(verdicts)
             origin = ["response_id", "article_number"]
             topic.publish(messages.encode(sound, NEWS_MESSAGE, origin), load_id)
+            return Written(*verdict_counts(verdicts))
 
     return write
 

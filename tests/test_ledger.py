@@ -11,6 +11,7 @@ import pytest
 
 from tapewire import cli
 from tapewire.deployment import Deployment
+from tapewire.plans.ingest import publish
 from tapewire.plans.stores import streams
 from tapewire.plans.topics.replays import topic_archive
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
@@ -19,7 +20,7 @@ from tapewire.settings import Settings
 from tapewire.sinks.documents import DocumentRefused
 from tapewire.streaming import ingest
 from tapewire.streaming.runner import PartlyWritten, wait_for
-from tests.builders import data_folder, land, message
+from tests.builders import START, article, bar, data_folder, land, message, news_body, quote_body
 from tests.compare import assert_rows
 from tests.faults import failing, lose_last_commit
 
@@ -98,6 +99,24 @@ def test_stored_and_kept_rows_equal_those_read_across_restarts_and_crashes(spark
     assert "OSError: disk full" in capsys.readouterr().out
 
 
+def test_publishers_account_for_every_reply_also_after_a_crash(spark, site):
+    quotes = [quote_body({"2024-03-08": bar()}), quote_body({}), None]
+    news = [news_body([article(), article()]), news_body([]), news_body([article(), 7])]
+    data_dir = Path(site.data_dir)
+    land(data_dir, "quote_responses", [(n, "A", START, body) for n, body in enumerate(quotes)])
+    land(data_dir, "news_responses", [(n, START, body) for n, body in enumerate(news)])
+    publishers = (
+        (publish.quote_ingest, "publish_quotes", (3, 1, 2, 0, 0)),
+        (publish.news_ingest, "publish_news", (3, 2, 1, 0, 0)),
+    )
+    for attempts in (1, 2):
+        for job, stream, counts in publishers:
+            job(spark, site.data_dir, site.work_dir)
+            batches = site.stream(stream).batches()
+            assert_rows(batches.select("attempts", *COUNTS), [(attempts, *counts)])
+        lose_last_commit(Path(site.work_dir))
+
+
 def test_rows_before_the_start_and_rows_without_a_headline_are_told_apart(site):
     site = with_settings(site, keep_failed_batches=False, start={0: 1})
     land_news(site, "too early", "loss", "loss", None, "surge")
