@@ -5,18 +5,15 @@ is kept as groups of symbols, and a symbol's sum over its neighbours is each of
 less its own share.
 """
 
-import math
-
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tapewire.folders import materialize
+from tapewire.folders import materialize, temporary_folder
 from tapewire.functions.text import digest, mentioned_symbols
 from tapewire.operators.coverage import mentions_symbol
-from tapewire.operators.grouping import lookup
+from tapewire.operators.grouping import lookup, union_all
 
 _MAX_PASSES = 400
-_PASSES_PER_JOB = 4
 # A residual of this share of a centrality is rounding noise, which no further pass removes.
 _ROUNDING = 1e-12
 
@@ -94,50 +91,67 @@ def _neighbours_beyond_home(members: DataFrame) -> DataFrame:
 def _page_rank(
     symbols: DataFrame, members: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
-    """Solve the PageRank equations by power iteration with momentum (Golub and Varga, 1961).
+    """Solve the PageRank equations by conjugate gradients, with one pass over the groups a step.
 
     With x = centrality / edge_weight they read (D - damping * A) x = base, where A holds the
-    edge weights and D their row sums. A is symmetric, so the best momentum follows from the
-    damping alone. No pass then waits for a total of the one before, and several run as one job
-    before their result goes to shared storage. A residual that is everywhere below
-    ``tolerance * base`` bounds every centrality's relative error by ``tolerance``.
+    edge weights and D their row sums. That matrix is symmetric and positive definite, and D
+    preconditions it. In the form of Chronopoulos and Gear (1989) a step needs only two totals,
+    which are taken while the step before is written to shared storage. A residual that is
+    everywhere below ``tolerance * base`` bounds every centrality's relative error by ``tolerance``.
     """
     symbol_count, total_weight = symbols.agg(F.count("*"), F.sum("edge_weight")).first()
     if not symbol_count:
         return symbols.select("id", F.lit(0.0).alias("centrality"))
-    base, boost = (1 - damping) / symbol_count, 2 / (1 + math.sqrt(1 - damping**2))
-    weight, x, previous = F.col("edge_weight"), F.col("x"), F.col("previous")
-    residual = base + damping * F.col("neighbour_sum") - weight * x
-    stepped = [
-        F.col("id"),
-        weight,
-        (previous + boost * (x + residual / weight - previous)).alias("x"),
-        x.alias("previous"),
-        (F.abs(residual) - _ROUNDING * weight * x).alias("error"),
+    base = (1 - damping) / symbol_count
+    weight, x, residual = F.col("edge_weight"), F.col("x"), F.col("residual")
+    # A vector's effect is the matrix times that vector.
+    correction, effect = residual / weight, residual - damping * F.col("neighbour_sum")
+    totals = [
+        F.sum(correction * residual).alias("size"),
+        F.sum(correction * effect).alias("curvature"),
+        F.max(F.abs(residual) - _ROUNDING * weight * x).alias("worst"),
     ]
-    state = symbols.withColumns(dict.fromkeys(("x", "previous"), F.lit(1 / total_weight)))
-    for _ in range(0, _MAX_PASSES, _PASSES_PER_JOB):
-        for _ in range(_PASSES_PER_JOB):
-            state = _with_neighbour_sums(state, members).select(*stepped)
-        errors = Observation()
-        state = materialize(state.observe(errors, F.max("error").alias("worst")))
-        if errors.get["worst"] <= tolerance * base:
-            return state.select("id", (previous * weight).alias("centrality"))
+    state = symbols.withColumns(
+        {
+            "x": F.lit(1 / total_weight),
+            "residual": base - (1 - damping) * weight / total_weight,
+            "direction": F.lit(0.0),
+            "direction_effect": F.lit(0.0),
+        }
+    )
+    size_before, step = float("inf"), 1.0
+    with temporary_folder(symbols.sparkSession) as passes:
+        for _ in range(_MAX_PASSES):
+            seen = Observation()
+            summed = _with_neighbour_sums(state, members, correction)
+            state = materialize(summed.observe(seen, *totals), passes)
+            size, curvature, worst = (seen.get[name] for name in ("size", "curvature", "worst"))
+            if worst <= tolerance * base:
+                return materialize(state.select("id", (x * weight).alias("centrality")))
+            kept = size / size_before
+            size_before, step = size, size / (curvature - kept * size / step)
+            direction = correction + kept * F.col("direction")
+            direction_effect = effect + kept * F.col("direction_effect")
+            state = state.select(
+                "id",
+                weight,
+                (x + step * direction).alias("x"),
+                (residual - step * direction_effect).alias("residual"),
+                direction.alias("direction"),
+                direction_effect.alias("direction_effect"),
+            )
     raise RuntimeError(f"PageRank is not within {tolerance} after {_MAX_PASSES} passes.")
 
 
-def _with_neighbour_sums(state: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``neighbour_sum``: the neighbours' ``x``, each times the weight of its edge.
+def _with_neighbour_sums(state: DataFrame, members: DataFrame, value: Column) -> DataFrame:
+    """Add ``neighbour_sum``: the neighbours' values, each times the weight of its edge.
 
-    The state travels with the members and is read only once, so chained passes make a plan that
-    grows in a line.
+    Only the value travels with the members. The rest of the state rejoins in the last shuffle.
     """
-    carried = ["edge_weight", "x", "previous"]
     # A group is no larger than the title that names it, so its members fit in one window.
-    total = F.sum("x").over(Window.partitionBy("group"))
-    return (
-        lookup(members, state.select("id", *carried), ["id"], "inner")
-        .select("id", *carried, (F.col("titles") * (total - F.col("x"))).alias("share"))
-        .groupBy("id", *carried)
-        .agg(F.sum("share").alias("neighbour_sum"))
+    others = F.sum("value").over(Window.partitionBy("group")) - F.col("value")
+    shares = lookup(members, state.select("id", value.alias("value")), ["id"], "inner").select(
+        "id", (F.col("titles") * others).alias("neighbour_sum")
     )
+    rows = union_all([state, shares])
+    return rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in rows.drop("id").columns))

@@ -4,10 +4,13 @@ import random
 import re
 from collections import Counter
 from itertools import permutations, product
+from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from tapewire.operators import comentions
 from tapewire.operators.comentions import comention_rank
 from tapewire.operators.stories import story_groups
 from tests.builders import START, frame
@@ -79,6 +82,18 @@ def test_a_tolerance_below_rounding_noise_still_ends(spark):
     assert_matches_linear_solution(ranks, titles)
 
 
+def test_a_well_connected_market_takes_few_passes_and_keeps_none(spark, monkeypatch):
+    chance, market = random.Random(5), ["$" + "".join(s) for s in product("ABCDEFG", repeat=2)]
+    titles = [" ".join(chance.sample(market, 2) + ["$HOT"] * (n % 3 == 0)) for n in range(900)]
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("tapewire-*"))
+    one_pass = Mock(wraps=comentions._with_neighbour_sums)
+    monkeypatch.setattr(comentions, "_with_neighbour_sums", one_pass)
+    ranks = comention_rank(records(spark, [(title, None) for title in titles]))
+    assert_matches_linear_solution(ranks, titles)
+    assert len(set(scratch.glob("tapewire-*")) - before) == 4 < one_pass.call_count <= 15
+
+
 def test_centrality_on_the_supplied_records(spark, data_root):
     news = spark.read.parquet(str(data_root / "sf0.01" / "news_records.parquet"))
     assert_matches_linear_solution(comention_rank(news), [row.title for row in news.collect()])
