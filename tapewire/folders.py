@@ -130,13 +130,16 @@ class Folder:
         lines = "".join(f"{json.dumps(record)}\n" for record in records)
         return self.write_file(f"{name}.json", lines.encode())
 
-    def read_json(self, name: str) -> dict:
-        stream = self._file_system.open((self / f"{name}.json")._location)
+    def read_file(self, name: str) -> bytes:
+        stream = self._file_system.open((self / name)._location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> dict:
+        return json.loads(self.read_file(f"{name}.json"))
+
     def _delete(self) -> None:
         self._file_system.delete(self._location, True)
 

@@ -3,6 +3,9 @@
 Three witnesses are kept apart and only joined when the account is read. Spark tells a listener
 which offsets and how many rows a batch took. The batch's writer says what its store holds of them.
 Dead letters are counted in their table.
+
+The listener hears of a batch only after its commit, and the process can die in between. So each
+attempt also notes what is known of its input by then, which stands in for a missing report.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tapewire.folders import Folder
 from tapewire.operators.grouping import latest_per_key
 from tapewire.sinks.tables import LOAD_ID, AppendTable, no_rows
+from tapewire.streaming.checkpoints import PlannedBatch
 
 log = logging.getLogger(__name__)
 
@@ -31,16 +35,18 @@ FAILED = "failed"
 _PASSED = "tapewire_rows_passed"
 _LONGEST_WAIT_SECONDS = 60
 _BATCH = "batch_id BIGINT, load_id STRING"
+_READ = (
+    "started_at TIMESTAMP, duration_ms BIGINT, rows_read BIGINT, "
+    "rows_passed BIGINT, state_rows BIGINT, sources ARRAY<STRUCT<"
+    "source: STRING, start_offset: STRING, end_offset: STRING, rows_read: BIGINT>>"
+)
+_KNOWN_EARLY = ("started_at", "rows_passed", "sources")
 _RECORDS = {
     "outcomes": (
         f"{_BATCH}, status STRING, error STRING, finished_at TIMESTAMP, "
-        "stored_rows BIGINT, skipped_rows BIGINT"
-    ),
-    "reads": (
-        f"{_BATCH}, started_at TIMESTAMP, duration_ms BIGINT, rows_read BIGINT, "
-        "rows_passed BIGINT, state_rows BIGINT, sources ARRAY<STRUCT<"
-        "source: STRING, start_offset: STRING, end_offset: STRING, rows_read: BIGINT>>"
+        f"stored_rows BIGINT, skipped_rows BIGINT, input STRUCT<{_READ}>"
     ),
+    "reads": f"{_BATCH}, {_READ}",
     "replays": "load_id STRING, replayed_at TIMESTAMP",
 }
 
@@ -52,6 +58,14 @@ class Written(NamedTuple):
     skipped: int = 0
 
 
+class Attempt(NamedTuple):
+    """A batch as it is handed to its writer. ``rows`` is known if it was cached and counted."""
+
+    batch: PlannedBatch
+    load_id: str
+    rows: int | None = None
+
+
 def load_id_of(query_id: object, batch_id: int) -> str:
     """Batch numbers restart with a new checkpoint; the query id is the checkpoint's own."""
     return f"{query_id}-{batch_id:012d}"
@@ -70,16 +84,20 @@ class Ledger:
         self._loose: dict[str, dict[Folder, dict]] = defaultdict(dict)
 
     def record_attempt(
-        self, batch_id: int, load_id: str, written: Written | None, error: Exception | None = None
+        self, attempt: Attempt, written: Written | None, error: Exception | None = None
     ) -> None:
+        batch_id, at_ms, offsets, _ = attempt.batch
+        started_at = datetime.fromtimestamp(at_ms / 1000, timezone.utc).isoformat()
+        sources = [{"start_offset": start, "end_offset": end} for start, end in offsets]
         outcome = {
             "batch_id": batch_id,
-            "load_id": load_id,
+            "load_id": attempt.load_id,
             "status": FAILED if error else SAVED,
             "error": f"{type(error).__name__}: {error}" if error else None,
             "finished_at": _now(),
             "stored_rows": written and written.stored,
             "skipped_rows": written and written.skipped,
+            "input": dict(zip(_KNOWN_EARLY, (started_at, attempt.rows, sources))),
         }
         level = logging.ERROR if error else logging.INFO
         log.log(level, "%s: batch %d %s", self.folder.path, batch_id, outcome["error"] or SAVED)
@@ -119,18 +137,19 @@ class Ledger:
         return (self.folder / "replays" / f"{load_id}.json").exists()
 
     def attempts(self) -> DataFrame:
-        return self._read("outcomes")
+        return self._read("outcomes").drop("input")
 
     def batches(self, dead_letters: AppendTable | None) -> DataFrame:
         """One row for each batch, however often it was attempted and the stream was restarted.
 
         Of the ``rows_read`` from the ``sources``, the ``rows_passed`` reached the writer. If that
         counts its rows, ``unaccounted_rows`` is what is left of them after the stored, the skipped
-        and the dead letters, and is 0. What was read is null for a batch that Spark has not
-        finished, or if the process died in the instant between its commit and this record.
+        and the dead letters, and is 0. A batch that Spark has not reported, being unfinished or
+        the last before a crash, has no ``rows_read``. It still has its offsets and, in a stream
+        with dead letters or state, its ``rows_passed``.
         """
         last_attempts = latest_per_key(
-            self.attempts(), [LOAD_ID], ["finished_at"], F.count("*").alias("attempts")
+            self._read("outcomes"), [LOAD_ID], ["finished_at"], F.count("*").alias("attempts")
         )
         kept = no_rows(self.folder.spark, f"{LOAD_ID} STRING")
         kept = dead_letters.read_with_load_ids() if dead_letters else kept
@@ -141,6 +160,8 @@ class Ledger:
             .join(last_attempts, ["batch_id", LOAD_ID], "full")
             .join(kept.groupBy(LOAD_ID).agg(F.count("*").alias("dead_letters")), LOAD_ID, "left")
             .join(self._read("replays"), LOAD_ID, "left")
+            .withColumns({name: F.coalesce(name, F.col("input")[name]) for name in _KNOWN_EARLY})
+            .drop("input")
             .fillna({"status": SAVED, "attempts": 0, "dead_letters": 0})
             .withColumn("unaccounted_rows", F.col("rows_passed") - accounted)
         )

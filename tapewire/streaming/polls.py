@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,11 +16,13 @@ from tapewire.schemas import POST_MESSAGE
 from tapewire.sinks.compaction import CompactingTable
 from tapewire.sinks.tables import VersionedTable
 from tapewire.sources.topics import Topic
+from tapewire.streaming.checkpoints import CAUGHT_UP_PROPERTY
+from tapewire.streaming.ledger import Written
 from tapewire.streaming.runner import Stream
 
 _POST = f"listing_id BIGINT, hot_rank BIGINT, {POST_MESSAGE}"
 _LIST, _PLACE = list(posts.LIST_KEY), list(posts.POST_KEY)
-_OPEN_LIST = "closes_at BIGINT, read_until BIGINT, ranks ARRAY<BIGINT>, posts ARRAY<BINARY>"
+_OPEN_LIST = "closes_at BIGINT, ranks ARRAY<BIGINT>, posts ARRAY<BINARY>"
 
 
 class PostPublisher:
@@ -65,24 +68,34 @@ class PostPublisher:
         """Send the lists of any closing that a crash has left unsent, and then all staged ones."""
         sealed = self._sealed.value()
         for closing in range(self._sent.value(), sealed + 1):
-            entered = self._leaders.read()
-            own = entered.where(F.col("closing") == closing).drop("closing")
-            first, last = own.agg(F.min("listing_id"), F.max("listing_id")).first()
-            if first is None:
+            own = self._leaders.read().where(F.col("closing") == closing).drop("closing")
+            earlier = self._closed_before(closing, own)
+            if earlier is None:
                 return
             if closing == sealed:
                 self._sealed.advance()
-            # Polls are numbered as they happen, so this range skips most of the earlier files.
-            nearby = entered.where(F.col("listing_id").between(first, last))
-            self._send(own, nearby.where(F.col("closing") < closing), closing)
+            self._send(own, earlier, closing)
             self._sent.advance()
 
+    def _closed_before(self, closing: int, own: DataFrame) -> DataFrame | None:
+        """The rows of earlier closings that may share a list with its own, unless it has none."""
+        first, last = own.agg(F.min("listing_id"), F.max("listing_id")).first()
+        if first is None:
+            return None
+        # Polls are numbered as they happen, so this range skips most of the earlier files.
+        nearby = self._leaders.read().where(F.col("listing_id").between(first, last))
+        return nearby.where(F.col("closing") < closing)
+
     def _enter(self, leaders: DataFrame, load_id: str) -> None:
         self._leaders.append(leaders.withColumn("closing", F.lit(self._sealed.value())), load_id)
 
-    def _send_closed(self, leaders: DataFrame, load_id: str) -> None:
+    def _send_closed(self, leaders: DataFrame, load_id: str) -> Written:
+        """Sent posts count as stored, and those of a list that had closed before as skipped."""
         self._enter(leaders.hint("rebalance"), load_id)
         self.close_all()
+        earlier = self._closed_before(self._sealed.value() - 1, leaders)
+        overdue = leaders.join(earlier, _LIST, "left_semi").count()
+        return Written(leaders.count() - overdue, overdue)
 
     def _send(self, own: DataFrame, earlier: DataFrame, closing: int) -> None:
         due, load_id = posts.hottest(own, self._post_count), f"closing-{closing:012d}"
@@ -106,8 +119,10 @@ def closed_lists(
 
     A stream that is behind may not have read all that landed in time. Files are taken in the order
     in which they landed, and the watermark says how far that has got. So a list whose time is up
-    stays open until the watermark passes its deadline, or stands still because no file is waiting.
-    How many files a batch takes then makes no difference to what is sent.
+    stays open until the watermark passes its deadline, or a batch after it finds no file waiting.
+    The watermark cannot tell the latter, since it also stands still for empty files and for files
+    with one modification time, so run the result by a ``Stream``, which tells the tasks. How many
+    files a batch takes then makes no difference to what is sent.
     """
     wait_ms = round(1000 * wait_seconds)
 
@@ -118,24 +133,23 @@ def closed_lists(
 
     def hold(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
-        closes_at, read_until, ranks, held = state.getOption or (now + wait_ms, -1, [], [])
+        read_until = max(watermark, int(TaskContext.get().getLocalProperty(CAUGHT_UP_PROPERTY)))
+        closes_at, ranks, held = state.getOption or (now + wait_ms, [], [])
         leaders = dict(zip(ranks, map(bytes, held)))
         for batch in batches:
             listed = batch.dropna(subset="post")
             leaders.update(zip(listed["hot_rank"].tolist(), listed["post"]))
             leaders = dict(sorted(leaders.items())[:post_count])
-        if now >= closes_at:
-            if watermark >= closes_at or watermark == read_until:
-                state.remove()
-                yield pd.DataFrame({"post": list(leaders.values())}, dtype=object)
-                return
-            read_until = watermark
-        if leaders:
-            state.update((closes_at, read_until, list(leaders), list(leaders.values())))
+        if read_until > closes_at:
+            state.remove()
+            yield pd.DataFrame({"post": list(leaders.values())}, dtype=object)
+        elif leaders:
+            state.update((closes_at, list(leaders), list(leaders.values())))
             state.setTimeoutDuration(max(closes_at - now, 1))
 
-    landed_at = F.unix_millis("_metadata.file_modification_time").alias("landed_at")
-    rows = posts.normalize(listings, landed_at)
+    # One file from a clock that is ahead would otherwise carry the watermark past later deadlines.
+    landed_at = F.least("_metadata.file_modification_time", F.current_timestamp())
+    rows = posts.normalize(listings, F.unix_millis(landed_at).alias("landed_at"))
     # Posts travel as opaque bytes, since pandas would round large integers beside nulls. The rows
     # of other communities shrink to one blank row, which only tells the watermark of their file.
     post = F.to_json(F.struct(*StructType.fromDDL(_POST).names)).cast("binary")

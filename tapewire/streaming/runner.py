@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewire.folders import Folder, cached
 from tapewire.sinks.tables import AppendTable
 from tapewire.streaming import ledger
-from tapewire.streaming.ledger import Ledger, Written
+from tapewire.streaming.checkpoints import CAUGHT_UP_PROPERTY, Checkpoint
+from tapewire.streaming.ledger import Attempt, Ledger, Written
 
 # Stores one batch, reading it once, and may say what became of its rows. It is called again, with
 # the same load id, if the stream crashes before it has recorded the batch as done.
@@ -49,19 +50,21 @@ class Stream:
         upkeep: Callable[[], None] = lambda: None,
     ) -> StreamingQuery:
         """Start the stream. ``upkeep`` follows each batch, and may rewrite the stream's tables."""
-        checkpoint = self.progress / "checkpoint"
-        begun, done = ((checkpoint / log).matching("[0-9]*") for log in ("offsets", "commits"))
-        unfinished, has_state = set(begun) - set(done), output_mode != "append"
+        checkpoint = Checkpoint(self.progress / "checkpoint")
+        unfinished, has_state = checkpoint.unfinished(), output_mode != "append"
 
         def run_batch(batch: DataFrame, batch_id: int) -> None:
-            if has_state or self.dead_letters or str(batch_id) in unfinished:
+            context, planned = batch.sparkSession.sparkContext, checkpoint.planned(batch_id)
+            context.setLocalProperty(CAUGHT_UP_PROPERTY, str(planned.caught_up_ms))
+            load_id = ledger.load_id_of(context.getLocalProperty("sql.streaming.queryId"), batch_id)
+            if has_state or self.dead_letters or batch_id in unfinished:
                 # The writer might skip such a batch or read it twice, but Spark has to compute it
                 # exactly once, to commit its state and to count its rows.
                 with cached(batch):
-                    if batch.count() or not has_state:
-                        self._write_batch(write, batch, batch_id)
+                    if (count := batch.count()) or not has_state:
+                        self._write_batch(write, batch, Attempt(planned, load_id, count))
             else:
-                self._write_batch(write, batch, batch_id)
+                self._write_batch(write, batch, Attempt(planned, load_id))
             upkeep()
             self.progress.sweep()
 
@@ -70,7 +73,7 @@ class Stream:
             ledger.counting(rows)
             .writeStream.outputMode(output_mode)
             .foreachBatch(run_batch)
-            .option("checkpointLocation", checkpoint.path)
+            .option("checkpointLocation", checkpoint.folder.path)
             .trigger(**trigger)
         )
         return ledger.start_recorded(writer, self._ledger)
@@ -107,9 +110,8 @@ class Stream:
     def _ledger(self) -> Ledger:
         return Ledger(self.progress)
 
-    def _write_batch(self, write: BatchWriter, batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_id = ledger.load_id_of(query_id, batch_id)
+    def _write_batch(self, write: BatchWriter, batch: DataFrame, attempt: Attempt) -> None:
+        load_id = attempt.load_id
         if self.dead_letters and self.dead_letters.has(load_id):
             return
         try:
@@ -117,12 +119,12 @@ class Stream:
         except Exception as error:
             is_partial = isinstance(error, PartlyWritten)
             unwritten, written = (error.rows, error.written) if is_partial else (batch, Written(0))
-            self._ledger.record_attempt(batch_id, load_id, written, error)
+            self._ledger.record_attempt(attempt, written, error)
             if self.dead_letters is None:
                 raise
             self.dead_letters.append(unwritten, load_id)
         else:
-            self._ledger.record_attempt(batch_id, load_id, written)
+            self._ledger.record_attempt(attempt, written)
 
 
 def run_together(*starters: Callable[[], StreamingQuery]) -> None:

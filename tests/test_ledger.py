@@ -19,6 +19,7 @@ from tapewire.sentiment.classifiers import PythonClassifier
 from tapewire.settings import Settings
 from tapewire.sinks.documents import DocumentRefused
 from tapewire.streaming import ingest
+from tapewire.streaming.ledger import Ledger
 from tapewire.streaming.runner import PartlyWritten, wait_for
 from tests.builders import START, article, bar, data_folder, land, message, news_body, quote_body
 from tests.compare import assert_rows
@@ -99,6 +100,23 @@ def test_stored_and_kept_rows_equal_those_read_across_restarts_and_crashes(spark
     assert "OSError: disk full" in capsys.readouterr().out
 
 
+def test_a_batch_whose_report_is_lost_in_a_crash_still_adds_up(site, monkeypatch):
+    stream, good = site.message_stream(PRICE_TABLE), ingest.price_writer(site.price_table())
+    monkeypatch.setattr(Ledger, "record_read", lambda *_: None)
+    for offsets, write in (((1, 2, 3), good), ((4, 5), failing)):
+        land_prices(site, *offsets)
+        wait_for(stream.start(site.subscribe(stream, PRICE_TOPIC), write))
+    timed = stream.batches().where("started_at <= finished_at")
+    span = "sources[0].start_offset", "sources[0].end_offset"
+    assert_rows(
+        timed.selectExpr("rows_passed", *COUNTS, *span),
+        [
+            (3, None, 3, 0, 0, 0, None, '{"logOffset":0}'),
+            (2, None, 0, 0, 2, 0, '{"logOffset":0}', '{"logOffset":1}'),
+        ],
+    )
+
+
 def test_publishers_account_for_every_reply_also_after_a_crash(spark, site):
     quotes = [quote_body({"2024-03-08": bar()}), quote_body({}), None]
     news = [news_body([article(), article()]), news_body([]), news_body([article(), 7])]

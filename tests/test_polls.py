@@ -1,5 +1,6 @@
 """Hot lists in streams that really keep running: they close by the clock, and are sent once."""
 
+import os
 import time
 from contextlib import contextmanager
 from dataclasses import replace
@@ -36,6 +37,14 @@ def deliver(site: Deployment, *files: list[tuple]) -> None:
         time.sleep(0.02)
 
 
+def deliver_dated(site: Deployment, rows: list[tuple], modified_at: float) -> None:
+    waiting = Path(site.work_dir) / "waiting"
+    land(waiting, "post_listings", rows)
+    for file in waiting.glob("*/*"):
+        os.utime(file, (modified_at, modified_at))
+        file.rename(site.data_dir / file.relative_to(waiting))
+
+
 def sent(site: Deployment):
     published = messages.as_published(site.output_topic(POST_TOPIC).read(), POST_MESSAGE)
     return published.select(messages.origin("listing_id"), messages.origin("hot_rank"), *COLUMNS)
@@ -82,6 +91,45 @@ def test_interleaved_files_give_the_bounded_runs_posts_although_the_stream_is_be
     assert_rows(sent(site), expected)
 
 
+def test_files_with_one_modification_time_are_all_read_before_their_list_closes(site):
+    moment = int(time.time())
+    for rank in (1, 2, 3, 4, 5):
+        deliver_dated(site, listed(1, rank, rank + 5), moment)
+    with running(site, poll_wait_seconds=0.001):
+        eventually(lambda: sent_places(site))
+    assert sent_places(site) == [(1, rank) for rank in (1, 2, 3, 4, 5)]
+
+
+def test_empty_files_do_not_pass_for_the_end_of_a_backlog(site):
+    deliver(site, listed(1, 6, 7), [], [], [], listed(1, 1))
+    with running(site, poll_wait_seconds=0.001):
+        eventually(lambda: sent_places(site))
+    assert sent_places(site) == [(1, 1), (1, 6), (1, 7)]
+
+
+def test_a_file_from_a_clock_that_is_ahead_does_not_hurry_later_lists(site):
+    deliver_dated(site, listed(1, 1), time.time() + 86400)
+    with running(site, poll_wait_seconds=0.001):
+        eventually(lambda: sent_places(site))
+    deliver(site, listed(2, 3), listed(2, 2), listed(2, 1))
+    with running(site, poll_wait_seconds=0.001):
+        eventually(lambda: len(sent_places(site)) > 1)
+    assert sent_places(site) == [(1, 1), (2, 1), (2, 2), (2, 3)]
+
+
+def test_the_ledger_tells_sent_posts_from_those_that_came_too_late(site):
+    def account() -> list[tuple]:
+        batches = publish.post_publisher_stream(site).batches().where("attempts > 0")
+        return sorted(rows_of(batches.select("stored_rows", "skipped_rows", "unaccounted_rows")))
+
+    with running(site, poll_wait_seconds=0.001):
+        deliver(site, listed(1, 2, 3, 4))
+        eventually(account)
+        deliver(site, listed(1, 1, 2) + listed(2, 1))
+        eventually(lambda: len(account()) == 2)
+    assert account() == [(1, 2, 0), (3, 0, 0)]
+
+
 def test_a_list_is_not_sent_before_its_time_and_stays_open_over_a_restart(site):
     with running(site, poll_wait_seconds=8) as query:
         deliver(site, listed(1, 2, 3, 4, 5, 6))
