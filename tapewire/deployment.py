@@ -142,14 +142,18 @@ class Deployment:
     ) -> AppendTable:
         return AppendTable(self.table_folder(name), schema, split_by)
 
+    def streamed_table(self, name: str, schema: StructType | str) -> CompactingTable:
+        """A table that gains a small load with every batch, and merges them to keep few files."""
+        return CompactingTable(self.table_folder(name), schema)
+
     def save(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's content with the rows, and read it back."""
         table = VersionedTable(self.table_folder(name), rows.schema, split_by)
         table.replace(rows)
         return table.read()
 
-    def rejects(self, feed: str) -> AppendTable:
-        return self.table(f"{feed}_rejects", REJECTS)
+    def rejects(self, feed: str) -> CompactingTable:
+        return self.streamed_table(f"{feed}_rejects", REJECTS)
 
     def price_table(
         self, schema: str = PRICE_ROWS, name: str = PRICE_TABLE
@@ -157,7 +161,7 @@ class Deployment:
         """A price table: in the configured database if there is one, else in Parquet."""
         if self.settings.database_url:
             return DatabaseTable(self.database(), name, schema)
-        return CompactingTable(self.table_folder(name), schema)
+        return self.streamed_table(name, schema)
 
     def database(self) -> Database:
         """The configured database, or else one that lives inside this process."""

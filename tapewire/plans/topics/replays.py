@@ -120,7 +120,7 @@ def topic_audit_log(spark: SparkSession, data_dir: str, work_dir: str | None = N
     site = Deployment(spark, data_dir, work_dir)
     stream = site.stream("audit_log")
     entries = messages.audit_entries(site.subscribe(stream, *TOPICS))
-    log = site.table("audit_log", entries.schema)
+    log = site.streamed_table("audit_log", entries.schema)
     wait_for(stream.start(entries, ingest.table_writer(log)))
     return log.read()
 
@@ -162,7 +162,7 @@ def _keep_typed(
 ) -> DataFrame:
     stream = site.stream(name)
     decoded = decode(site.subscribe(stream, topic))
-    table = site.table(name, decoded.select(*MESSAGE_POSITION, *columns).schema)
-    quarantine = site.table(f"{name}_quarantine", ingest.QUARANTINED)
+    table = site.streamed_table(name, decoded.select(*MESSAGE_POSITION, *columns).schema)
+    quarantine = site.streamed_table(f"{name}_quarantine", ingest.QUARANTINED)
     wait_for(stream.start(decoded, ingest.typed_writer(table, quarantine)))
     return table.read()

@@ -13,7 +13,9 @@ from tapewire import cli
 from tapewire.deployment import Deployment
 from tapewire.folders import Counter, Folder, Reclaimer
 from tapewire.operators.stories import components
+from tapewire.plans.ingest import publish
 from tapewire.plans.stores import streams
+from tapewire.plans.topics import replays
 from tapewire.schemas import PRICE_TABLE
 from tapewire.settings import Settings
 from tapewire.sinks.compaction import CompactingTable
@@ -70,6 +72,38 @@ def test_the_price_table_keeps_few_files_over_many_batches(spark, tmp_path, monk
     assert_rows(totals, [(21, 20)])
 
 
+@pytest.mark.parametrize(
+    ("job", "returned", "stored"),
+    [
+        (replays.topic_audit_log, 10, 10),
+        (replays.quote_messages_decode, 5, 10),
+        (publish.quote_rejects, 5, 5),
+    ],
+)
+def test_logs_typed_tables_and_rejects_merge_their_loads(
+    spark, tmp_path, monkeypatch, configured, job, returned, stored
+):
+    monkeypatch.setattr(CompactingTable, "merge_count", 2)
+    monkeypatch.setattr(CompactingTable, "_order_of_size", lambda *_: 0)
+    configured({"spark.tapewire.files_per_batch": "1"})
+    data_dir, work = Path(data_folder(tmp_path / "data")), tmp_path / "work"
+    for number in range(5):
+        # The cut-off message and reply are made up for this test.
+        land(data_dir, "price_messages", [price(2 * number), message(2 * number + 1, b"{")])
+        land(data_dir, "quote_responses", [(number, "A", at(), "{")])
+    assert job(spark, str(data_dir), str(work)).count() == returned
+    assert rows_on_disk(work / "tables") == stored
+    assert max(len(files(table)) for table in work.glob("tables/*")) <= 2
+
+
+def test_a_repeated_load_is_not_merged_away_before_it_is_counted(spark, folder, monkeypatch):
+    monkeypatch.setattr(CompactingTable, "merge_count", 2)
+    table = CompactingTable(folder, IDS)
+    for load_id in ("first", "second", "second"):
+        table.append(spark.range(0, 3, 1, 1), load_id)
+    assert table.rows_in("second") == 3
+
+
 def test_merged_loads_stay_known_and_full_ones_are_left_alone(spark, folder, monkeypatch):
     monkeypatch.setattr(CompactingTable, "merge_count", 2)
     monkeypatch.setattr(CompactingTable, "full_bytes", 10_000)
