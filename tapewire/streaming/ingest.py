@@ -16,7 +16,7 @@ from tapewire.sentiment.classifiers import Classifier, label_distinct
 from tapewire.sentiment.store import PostStore, SentimentStore
 from tapewire.sinks.database import DatabaseTable
 from tapewire.sinks.documents import DocumentStore, offer_sentiments
-from tapewire.sinks.tables import AppendTable
+from tapewire.sinks.tables import AppendTable, SummaryTable
 from tapewire.sources.topics import Topic
 from tapewire.streaming.ledger import Written
 from tapewire.streaming.runner import BatchWriter, PartlyWritten
@@ -74,6 +74,16 @@ def table_writer(table: AppendTable | DatabaseTable) -> BatchWriter:
     return write
 
 
+def summary_writer(table: SummaryTable, count: str) -> BatchWriter:
+    """Adds rows to running totals, and reports how many the stored ones stand for, by ``count``."""
+
+    def write(rows: DataFrame, load_id: str) -> Written:
+        table.append(rows, load_id)
+        return Written(table.current().read_load(load_id).agg(F.sum(count)).first()[0] or 0)
+
+    return write
+
+
 def sentiment_writer(store: SentimentStore, classifier: Classifier) -> BatchWriter:
     """Labels the headlines of news messages and upserts them."""
 

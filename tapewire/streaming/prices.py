@@ -17,11 +17,13 @@ from tapewire.functions.times import HOUR, MINUTE, day_number, slot, slot_start
 from tapewire.operators import quotes
 from tapewire.operators.grouping import latest_per_key, lookup, union_all
 from tapewire.operators.messages import priced, with_payload
-from tapewire.operators.responses import rejected
+from tapewire.operators.responses import rejected, verdict_counts
 from tapewire.operators.sequences import max_before, with_even_blocks, with_running
 from tapewire.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from tapewire.sinks.tables import LOAD_ID, AppendTable, KeyedTable, SummaryTable, VersionedTable
 from tapewire.streaming.history import History, days_of
+from tapewire.streaming.ingest import summary_writer
+from tapewire.streaming.ledger import Written
 from tapewire.streaming.runner import Stream
 
 TICK_COLUMNS = "msg_time TIMESTAMP, msg_partition BIGINT, msg_offset BIGINT, price DOUBLE"
@@ -73,11 +75,12 @@ class LatestQuotes:
     def read(self) -> DataFrame:
         return self._quotes.read().drop("fetched_at")
 
-    def _update(self, verdicts: DataFrame, load_id: str) -> None:
+    def _update(self, verdicts: DataFrame, load_id: str) -> Written:
         with cached(verdicts):
             self._rejects.append(rejected(verdicts), load_id)
             newest = latest_per_key(quotes.accepted_quotes(verdicts), ["symbol"], self._ORDER)
             self._quotes.upsert(newest, load_id)
+            return Written(*verdict_counts(verdicts))
 
 
 class DistinctQuotes:
@@ -103,7 +106,7 @@ class DistinctQuotes:
             tick().alias("first"),
             F.lit(1).alias("copy_count"),
         )
-        return stream.start(copies, self._copies.append)
+        return stream.start(copies, summary_writer(self._copies, "copy_count"))
 
     def read(self) -> DataFrame:
         rows = self._copies.read().select("first.*", "symbol", "copy_count")
@@ -137,7 +140,7 @@ class HourlyBars:
             F.col("price").alias("low_price"),
             F.lit(1).alias("message_count"),
         )
-        return stream.start(bars_of_one, self._bars.append)
+        return stream.start(bars_of_one, summary_writer(self._bars, "message_count"))
 
     def read(self) -> DataFrame:
         return self._bars.read().select(

@@ -12,6 +12,7 @@ import pytest
 from tapewire import cli
 from tapewire.deployment import Deployment
 from tapewire.plans.ingest import publish
+from tapewire.plans.live import tables as live
 from tapewire.plans.stores import streams
 from tapewire.plans.topics.replays import topic_archive
 from tapewire.schemas import NEWS_TOPIC, PRICE_TABLE, PRICE_TOPIC, SENTIMENT_STORE
@@ -126,6 +127,7 @@ def test_publishers_account_for_every_reply_also_after_a_crash(spark, site):
     publishers = (
         (publish.quote_ingest, "publish_quotes", (3, 1, 2, 0, 0)),
         (publish.news_ingest, "publish_news", (3, 2, 1, 0, 0)),
+        (live.latest_quote_response_stream, "latest_quotes", (3, 1, 2, 0, 0)),
     )
     for attempts in (1, 2):
         for job, stream, counts in publishers:
@@ -135,6 +137,18 @@ def test_publishers_account_for_every_reply_also_after_a_crash(spark, site):
         lose_last_commit(Path(site.work_dir))
 
 
+def test_running_totals_account_for_the_messages_that_they_stand_for(spark, site):
+    values = [{"symbol": "A", "price": 1}] * 2 + [{"symbol": "B", "price": 2}, None]
+    land(Path(site.data_dir), "price_messages", [message(*sent) for sent in enumerate(values)])
+    jobs = dict(hourly_bars=live.hourly_price_bars_stream, distinct_quotes=live.price_dedup_stream)
+    for attempts in (1, 2):
+        for stream, job in jobs.items():
+            job(spark, site.data_dir, site.work_dir)
+            batches = site.stream(stream).batches().select("attempts", "rows_passed", *COUNTS)
+            assert_rows(batches, [(attempts, 3, 4, 3, 0, 0, 0)])
+        lose_last_commit(Path(site.work_dir))
+
+
 def test_rows_before_the_start_and_rows_without_a_headline_are_told_apart(site):
     site = with_settings(site, keep_failed_batches=False, start={0: 1})
     land_news(site, "too early", "loss", "loss", None, "surge")
