@@ -1,12 +1,15 @@
 """The trie of conversations' openings, which shows what sharing or caching prefixes would save.
 
-A turn's id is a 128-bit digest of its role and text, so texts are never shuffled. A conversation's
-path is its turn ids, big-endian and end to end. Equal paths are counted first. The distinct ones
-are sorted into ranges of even size, which splits a popular opening over as many tasks as it
-needs, and each task puts its range into an adaptive radix tree.
+A conversation is a path of fixed-width turn ids (see ``turn_paths``). Equal paths are counted
+first. The distinct ones are sorted into ranges of even size, which splits a popular opening over as
+many tasks as it needs, and each task puts its range into an adaptive radix tree.
 
 A task also knows the path just before its range and the one just after. They tell it which of its
 nodes go on in other ranges, and who counts them first, so that those few merge by plain sums.
+
+A very long conversation comes in segments. The trees of the later ones are built first, only for
+their totals. Any one member then carries those totals up to its earlier segments, since it is a
+member of every node above. That takes two passes, however many segments there are.
 """
 
 from __future__ import annotations
@@ -16,16 +19,17 @@ from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewire.llm.frames import Output, lasting_scratch, passing_scratch
+from tapewire.llm import turn_paths
+from tapewire.llm.frames import Output, Scratch, lasting_scratch, passing_scratch
 from tapewire.llm.radix_tree import RadixTree, common_length
+from tapewire.llm.turn_paths import NODE_ID_BYTES, TURN_ID_BYTES
 from tapewire.operators.grouping import lookup, union_all
 
-TURN_ID_BYTES = 16
-
-_SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_CARRIED = ("n_children", "n_leaves", "saved_tokens")
+_SUMS = ("n_convs", *_CARRIED)
 _PARTS = (
     "node_id binary, parent_id binary, depth long, conv_id long, parent_conv_id long, "
     "n_convs long, n_children long, n_leaves long, saved_tokens long, is_part boolean"
@@ -55,6 +59,7 @@ def build(
     role: str = "role",
     text: str = "text",
     range_turns: int = 2**18,
+    segment_turns: int = 2**14,
 ) -> Trie:
     """The trie of a table of turns. Keys that only ``conversations`` has end at the root.
 
@@ -63,30 +68,37 @@ def build(
     a repeated row is a turn each time. Words lie between spaces, tabs and line or page breaks.
     Other columns are ignored. Without any conversation there is no node, not even the root.
 
-    A task's tree holds about ``range_turns`` turns, which never changes the result. One
-    conversation's path, 20 bytes a turn, has to fit in a task.
+    A task's tree holds about ``range_turns`` turns, and no group more than ``segment_turns`` of one
+    conversation, even if that has most of the table's rows. Neither changes any count, though the
+    ids of the nodes deeper than ``segment_turns`` depend on it.
     """
-    spark = turns.sparkSession
-    described = _described(turns, key, order, role, text)
+    if min(range_turns, segment_turns) < 1:
+        raise ValueError("Ranges and segments must hold at least one turn.")
+    spark, conv_id = turns.sparkSession, F.col(key).cast("long").alias("conv_id")
+    described = turns.select(conv_id, turn_paths.described_turn(order, role, text).alias("turn"))
     if conversations is not None:
-        described = union_all([described, conversations.select(_as_id(key))])
+        described = union_all([described, conversations.select(conv_id)])
     lasting = lasting_scratch(spark)
     with passing_scratch(spark) as scratch:
-        paths = scratch.write(_paths(described.where(F.col("conv_id").isNotNull())))
-        ends = lasting.write(paths.select(_sha256("path").alias("node_id"), "conv_id"))
-        total = paths.agg(F.sum(F.size("words") + 1)).first()[0] or 0
-        ranges = max(ceil(total / range_turns), spark.sparkContext.defaultParallelism)
-        distinct = paths.groupBy("path", "words").agg(
-            F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-        )
-        ranged = distinct.repartitionByRange(ranges, "path")
-        ranged = scratch.write(ranged.withColumn("range", F.spark_partition_id()))
-        found = lasting.write(_nodes_by_range(ranged, ranges))
-
+        segments = turn_paths.segments(described.dropna(subset="conv_id"), segment_turns, scratch)
+        segments = scratch.write(segments).withColumns(dict.fromkeys(_CARRIED, F.lit(0)))
+        ends = segments.where("NOT goes_on").select(F.col("end_id").alias("node_id"), "conv_id")
+        ends = lasting.write(ends)
+        later = segments.where("top > 0")
+        if later.isEmpty():
+            found = _parts(segments, range_turns, scratch)
+        else:
+            carrying = _with_totals_below(segments, _parts(later, range_turns, scratch), scratch)
+            # Later segments are far longer than most first ones, so they get ranges of their own.
+            kinds = (carrying.where(kind) for kind in ("top = 0", "top > 0"))
+            found = union_all([_parts(kind, range_turns, scratch) for kind in kinds])
+        found = lasting.write(found.where("parent_id IS NOT NULL OR depth = 0"))
+
+    smallest = (F.min(name).alias(name) for name in ("conv_id", "parent_conv_id"))
     merged = (
         found.where("is_part")
         .groupBy("node_id", "parent_id", "depth")
-        .agg(F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in _SUMS))
+        .agg(*smallest, *(F.sum(name).alias(name) for name in _SUMS))
     )
     merged = lasting.write(merged)
     nodes = union_all([found.where("NOT is_part").drop("is_part"), merged])
@@ -96,39 +108,41 @@ def build(
     return Trie(nodes.where(knows_parent).unionByName(informed), ends)
 
 
-def _as_id(key: str) -> Column:
-    return F.col(key).cast("long").alias("conv_id")
-
-
-def _sha256(value: Column | str) -> Column:
-    return F.unhex(F.sha2(value, 256))
-
-
-def _described(turns: DataFrame, key: str, order: str, role: str, text: str) -> DataFrame:
-    speaker, said = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (role, text))
-    # The role's length keeps any role and text from passing for another pair.
-    spelt = F.concat(F.length(speaker).cast("string"), F.lit(":"), speaker, said)
-    turn = F.struct(
-        F.col(order).alias("order"),
-        F.substring(_sha256(spelt), 1, TURN_ID_BYTES).alias("id"),
-        F.regexp_count(said, F.lit(r"[^\x20\x09-\x0D]+")).alias("words"),
+def _with_totals_below(segments: DataFrame, later_parts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each segment the totals of the later trees whose smallest member is its conversation."""
+    place = ["conv_id", "top"]
+    tops = later_parts.where("parent_id IS NULL").withColumnRenamed("depth", "top")
+    totals = (
+        union_all([rows.select(*place, *_CARRIED) for rows in (tops, segments.where("goes_on"))])
+        .groupBy(*place)
+        .agg(*(F.sum(name).alias(name) for name in _CARRIED))
     )
-    return turns.select(_as_id(key), turn.alias("turn"))
-
-
-def _paths(described: DataFrame) -> DataFrame:
-    gathered = described.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    path = F.unhex(F.array_join(F.transform("turns", lambda turn: F.hex(turn["id"])), ""))
-    return gathered.select("conv_id", path.alias("path"), F.col("turns.words").alias("words"))
-
-
-def _nodes_by_range(ranged: DataFrame, ranges: int) -> DataFrame:
-    output = Output(ranged.sparkSession, _PARTS)
+    deepest_first = Window.partitionBy("conv_id").orderBy(F.desc("top"))
+    below = {name: F.sum(name).over(deepest_first) - F.col(name) for name in _CARRIED}
+    below["n_children"] = F.lag("n_children").over(deepest_first)
+    totals = scratch.write(totals.withColumns(below))
+    return segments.drop(*_CARRIED).join(totals, place, "left").fillna(0, list(_CARRIED))
+
+
+def _parts(segments: DataFrame, range_turns: int, scratch: Scratch) -> DataFrame:
+    """The nodes of the segments' trees, some in parts. Each tree's top has no parent here."""
+    spark = segments.sparkSession
+    output = Output(spark, _PARTS)
+    total = segments.agg(F.sum(F.size("words") + 1)).first()[0] or 0
+    ranges = max(ceil(total / range_turns), spark.sparkContext.defaultParallelism)
+    distinct = segments.groupBy("key", "top", "words").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.max("goes_on").alias("goes_on"),
+        F.count("*").alias("n_convs"),
+        *(F.sum(name).alias(name) for name in _CARRIED),
+    )
+    ranged = distinct.repartitionByRange(ranges, "key")
+    ranged = scratch.write(ranged.withColumn("range", F.spark_partition_id()))
     # One row for each range, so this window stays small.
     in_order = Window.partitionBy(F.lit(0)).orderBy("range")
     neighbours = (
         ranged.groupBy("range")
-        .agg(F.min("path").alias("first"), F.max("path").alias("last"))
+        .agg(F.min("key").alias("first"), F.max("key").alias("last"))
         .select(
             F.col("range").alias("of_range"),
             F.lag("last").over(in_order).alias("before"),
@@ -138,40 +152,50 @@ def _nodes_by_range(ranged: DataFrame, ranges: int) -> DataFrame:
 
     def nodes(paths: pa.Table, around: pa.Table) -> pa.Table:
         before, after = around["before"][0].as_py(), around["after"][0].as_py()
-        return output.table(*_range_nodes(paths.sort_by("path"), before, after))
+        return output.table(*_range_nodes(paths.sort_by("key"), before, after))
 
     paths = ranged.repartition(ranges, "range").groupBy("range")
     around = neighbours.repartition(ranges, "of_range").groupBy("of_range")
     return paths.cogroup(around).applyInArrow(nodes, output.schema)
 
 
-def _range_nodes(paths: pa.Table, before: bytes | None, after: bytes | None) -> list[list]:
+def _range_nodes(segments: pa.Table, before: bytes | None, after: bytes | None) -> list[list]:
     """The nodes of one sorted range, with this range's share of those that others have too."""
-    tree = RadixTree(paths["path"].to_pylist())
-    words, conv_ids, counts = (paths[name].to_pylist() for name in ("words", "conv_id", "n_convs"))
+    paths = segments.to_pydict()
+    tree = RadixTree(paths["key"])
 
-    def turns_shared(path: bytes, other: bytes | None) -> int:
-        return -1 if other is None else common_length(path, other) // TURN_ID_BYTES
+    def nodes_shared(key: bytes, other: bytes | None) -> int:
+        return max((common_length(key, other or b"") - NODE_ID_BYTES) // TURN_ID_BYTES + 1, 0)
 
     nodes: list[_Tally] = []
     trail: list[_Tally] = []
-    hashes = [hashlib.sha256()]
-    for depth, number, is_end in tree.prefixes(TURN_ID_BYTES):
-        if depth:
-            del trail[depth:], hashes[depth:]
+    for units, number, is_end in tree.prefixes(TURN_ID_BYTES):
+        key, end, member = tree.keys[number], units * TURN_ID_BYTES, paths["conv_id"][number]
+        turns = (end - NODE_ID_BYTES) // TURN_ID_BYTES
+        if turns < 0:
+            continue
+        if turns == 0:
+            trail, hashes = [], [hashlib.sha256()]
+            node = _Tally(key[:end], None, paths["top"][number], 0, member)
+        else:
+            del trail[turns:], hashes[turns:]
             hashes.append(hashes[-1].copy())
-            end = depth * TURN_ID_BYTES
-            hashes[-1].update(tree.keys[number][end - TURN_ID_BYTES : end])
-        parent, last_words = (trail[-1], words[number][depth - 1]) if depth else (None, 0)
-        node = _Tally(hashes[-1].digest(), parent, depth, last_words, conv_ids[number])
-        node.n_convs = counts[number] if is_end else 0
+            hashes[-1].update(key[end - TURN_ID_BYTES : end])
+            node_id = hashlib.sha256(trail[0].id + hashes[-1].digest()).digest()
+            words = paths["words"][number][turns - 1]
+            node = _Tally(node_id, trail[-1], trail[0].depth + turns, words, member)
+        if is_end:
+            for name in _SUMS:
+                setattr(node, name, paths[name][number])
+        # Where one segment ends and the next begins, a node lies in two trees.
+        node.is_part = (is_end and paths["goes_on"][number]) or (turns == 0 and node.depth > 0)
         nodes.append(node)
         trail.append(node)
 
     # The walk begins along the first path and ends along the last.
-    for node in nodes[: turns_shared(tree.keys[0], before) + 1]:
+    for node in nodes[: nodes_shared(tree.keys[0], before)]:
         node.is_part, node.is_new = True, False
-    for node in trail[: turns_shared(tree.keys[-1], after) + 1]:
+    for node in trail[: nodes_shared(tree.keys[-1], after)]:
         node.is_part = True
     for node in reversed(nodes):
         node.finish()

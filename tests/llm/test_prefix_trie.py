@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tapewire.llm import jobs, prefix_trie
+from tapewire.llm import jobs, prefix_trie, turn_paths
+from tapewire.llm.frames import lasting_scratch
 from tapewire.llm.id_digests import id_digests
 from tapewire.llm.radix_tree import RadixTree
 from tests.builders import frame
@@ -58,6 +59,33 @@ def test_nodes_do_not_depend_on_where_ranges_end(spark, range_turns):
     assert_rows(depths, [(key, len(turns)) for key, turns in gathered(rows).items()])
 
 
+@pytest.mark.parametrize(("segment_turns", "range_turns"), [(1, 2**18), (3, 20)])
+def test_nodes_do_not_depend_on_where_segments_end(spark, segment_turns, range_turns):
+    chance, rows = random.Random(segment_turns), []
+    for key in chance.sample(range(-50, 50), 16):
+        length = chance.choice([1, 2, 3, 3, 4, 6, 6, 7, 10])
+        said = chance.choices(["a b", "c"], [5, 1], k=length)
+        rows += [(key, at, "user", text) for at, text in enumerate(said)]
+    turns = frame(spark, TURN_ROWS, chance.sample(rows, len(rows)))
+    chats = {**gathered(rows), 77: []}
+    listed = frame(spark, "conv_id long", [(key,) for key in chats])
+    sizes = {"segment_turns": segment_turns, "range_turns": range_turns}
+    nodes, ends = prefix_trie.build(turns, listed, **sizes)
+    assert_rows(nodes.select(*COUNTS), [node[:-1] for node in trie_report(chats)])
+    depths = ends.join(nodes.drop("conv_id"), "node_id").select("conv_id", "depth")
+    assert_rows(depths, [(key, len(turns)) for key, turns in chats.items()])
+
+
+def test_a_conversation_of_one_repeated_row_is_cut_into_full_segments(spark):
+    turns = frame(spark, TURN_ROWS, [(1, None, "user", "again")] * 2500 + [(2, 0, "user", "x")])
+    turn = turn_paths.described_turn("turn", "role", "text").alias("turn")
+    segments = turn_paths.segments(turns.select("conv_id", turn), 1000, lasting_scratch(spark))
+    assert_rows(
+        segments.select("conv_id", "top", F.size("words"), "goes_on"),
+        [(1, 0, 1000, True), (1, 1000, 1000, True), (1, 2000, 500, False), (2, 0, 1, False)],
+    )
+
+
 def test_odd_rows_and_conversations_without_turns(spark):
     rows = [(key, 1, "user", text) for key, text in enumerate(ODD_TEXTS * 2)]
     rows += [(20, None, None, "first"), (20, -1, "user", "x"), (21, 0, "", "first")]
@@ -75,9 +103,10 @@ def test_tied_turns_go_the_same_way_in_every_conversation(spark):
     assert_rows(nodes.select("depth", "n_convs"), [(0, 2), (1, 2), (2, 2)])
 
 
-def test_very_long_conversations(spark):
+@pytest.mark.parametrize("segment_turns", [2**14, 1000])
+def test_very_long_conversations(spark, segment_turns):
     rows = [(key, at, "user", "a b") for key, size in ((1, 5000), (2, 4000)) for at in range(size)]
-    nodes = prefix_trie.build(frame(spark, TURN_ROWS, rows)).nodes
+    nodes = prefix_trie.build(frame(spark, TURN_ROWS, rows), segment_turns=segment_turns).nodes
     expected = [(d, 1 + (d <= 4000), 1, 2 * max(4001 - max(d, 1), 0)) for d in range(5001)]
     assert_rows(nodes.select("depth", "n_convs", "n_leaves", "saved_tokens"), expected)
 
