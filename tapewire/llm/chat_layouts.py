@@ -25,6 +25,7 @@ from tapewire.operators.grouping import lookup
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
 _EACH = "[]"
+_NAME = r"[^.\[\]]+"
 _TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -38,6 +39,9 @@ class Fixed:
     role: str
     texts: tuple[str, ...]
 
+    def reads(self) -> list[str]:
+        return list(self.texts)
+
     def turns(self, record: Column) -> Column:
         present = F.concat(*(_texts_at(record, path) for path in self.texts))
         text = F.array_join(F.array_remove(present, ""), "\n\n")
@@ -48,13 +52,19 @@ class Fixed:
 class Messages:
     """A turn for each object ``at`` a path, with its ``role`` and ``texts`` at paths within it.
 
-    The texts are run together. A role that ``aliases`` does not name stays as it is.
+    The texts are run together. A role that ``aliases`` does not name stays as it is. The objects at
+    the paths in ``calls``, which are tool calls and their results, follow as a line of JSON each,
+    with their fields in order of name.
     """
 
     at: str
     role: str
     texts: tuple[str, ...]
     aliases: Mapping[str, str] = field(default_factory=dict)
+    calls: tuple[str, ...] = ()
+
+    def reads(self) -> list[str]:
+        return [f"{self.at}.{path}".lstrip(".") for path in (self.role, *self.texts, *self.calls)]
 
     def turns(self, record: Column) -> Column:
         def turn(message: Column) -> Column:
@@ -63,10 +73,13 @@ class Messages:
                 aliases = F.create_map(*(F.lit(x) for pair in self.aliases.items() for x in pair))
                 role = F.coalesce(F.try_element_at(aliases, role), role)
             parts = F.concat(*(_texts_at(message, path) for path in self.texts))
-            return _turn(role, F.array_join(parts, ""))
+            text = F.array_join(parts, "")
+            if self.calls:
+                calls = (F.transform(_objects_at(message, path), _as_json) for path in self.calls)
+                text = F.array_join(F.array_remove(F.concat(F.array(text), *calls), ""), "\n")
+            return _turn(role, text)
 
-        found = _values_at(record, self.at)
-        return F.transform(F.filter(found, lambda x: strict_json.members(x).isNotNull()), turn)
+        return F.transform(_objects_at(record, self.at), turn)
 
 
 @dataclass(frozen=True)
@@ -77,6 +90,11 @@ class Layout:
     paths: tuple[str, ...]
     rules: tuple[Fixed | Messages, ...]
 
+    def reads(self) -> list[str]:
+        """The paths that the rules take values from, and those of the fields on the way there."""
+        paths = [path for rule in self.rules for path in rule.reads()]
+        return sorted({path[: name.end()] for path in paths for name in re.finditer(_NAME, path)})
+
     def turns(self, record: Column) -> Column:
         return F.flatten(F.array_compact(F.array(*(rule.turns(record) for rule in self.rules))))
 
@@ -94,7 +112,12 @@ LAYOUTS = (
         ("messages[].role",),
         (
             Fixed(SYSTEM, ("system",)),
-            Messages("messages[]", "role", ("content", "content[].text")),
+            Messages(
+                "messages[]",
+                "role",
+                ("content", "content[].text"),
+                calls=("function_call", "tool_calls[].function"),
+            ),
         ),
     ),
     Layout(
@@ -108,7 +131,15 @@ LAYOUTS = (
     Layout(
         "parts",
         ("contents[].role", "contents[].parts"),
-        (Messages("contents[]", "role", ("parts[].text",), {"model": ASSISTANT}),),
+        (
+            Messages(
+                "contents[]",
+                "role",
+                ("parts[].text",),
+                {"model": ASSISTANT},
+                calls=("parts[].functionCall", "parts[].functionResponse"),
+            ),
+        ),
     ),
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
@@ -138,6 +169,26 @@ def census(
     )
 
 
+def unread_fields(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, *, record: str = "record"
+) -> DataFrame:
+    """Each ``path`` that its records' ``layout`` ignores, and in how many (``n_records``) it lies.
+
+    A layout can fit and still leave content behind, such as a field of reasoning beside each
+    answer, so read this before training on a new corpus. Paths go as deep as in the ``census``.
+    All those of records that no layout fits are listed, under a null layout. Records that are null,
+    empty or unreadable have none, repeated rows count each time, and an empty table gives no row.
+    """
+    read = [F.when(F.col("layout") == one.name, F.lit(one.reads())) for one in layouts]
+    unread = F.coalesce(F.array_except("paths", F.coalesce(*read)), "paths")
+    return (
+        census(records, layouts, record=record)
+        .withColumn("path", F.explode(unread))
+        .groupBy("layout", "path")
+        .agg(F.sum("n_records").alias("n_records"))
+    )
+
+
 def convert(
     records: DataFrame,
     layouts: Sequence[Layout] = LAYOUTS,
@@ -244,6 +295,14 @@ def _values_at(value: Column, path: str) -> Column:
     return values
 
 
+def _objects_at(value: Column, path: str) -> Column:
+    return F.filter(_values_at(value, path), lambda x: strict_json.members(x).isNotNull())
+
+
+def _as_json(value: Column) -> Column:
+    return F.to_json(value)
+
+
 def _texts_at(value: Column, path: str) -> Column:
     """The values at a path that are neither null, objects nor lists, as text."""
 

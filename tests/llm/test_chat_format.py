@@ -19,7 +19,21 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 SPEAKERS = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
 BLOCKS = [{"type": "text", "text": "a"}, {"type": "image"}, {"text": "b"}]
+CALL = {"name": "price", "args": {"symbol": "A"}}
+CALL_LINE = '{"args":{"symbol":"A"},"name":"price"}'
+CALLERS = [
+    {"role": "assistant", "content": None, "tool_calls": [{"function": CALL}] * 2},
+    {"role": "assistant", "content": "A", "function_call": CALL},
+    {"role": "assistant", "content": "A", "function_call": None, "tool_calls": []},
+]
+CALLED = [("assistant", text) for text in (f"{CALL_LINE}\n{CALL_LINE}", f"A\n{CALL_LINE}", "A")]
 CASES = [
+    ({"messages": CALLERS}, "messages", CALLED),
+    (
+        {"contents": [{"role": "model", "parts": [{"text": "A"}, {"functionCall": CALL}]}]},
+        "parts",
+        CALLED[1:2],
+    ),
     ({"messages": MESSAGES}, "messages", EXCHANGE),
     ({"system": "S", "messages": MESSAGES}, "messages", [("system", "S"), *EXCHANGE]),
     ({"prompt": "x", "completion": "y", "messages": MESSAGES}, "messages", EXCHANGE),
@@ -66,6 +80,17 @@ def test_a_fingerprint_depends_on_the_paths_alone(spark):
     assert_rows(counted.drop("fingerprint"), expected)
 
 
+def test_fields_that_no_rule_reads_are_reported(spark):
+    reasoned = {"messages": [{"role": "assistant", "content": "A", "reasoning": "R"}]}
+    records = [reasoned, reasoned, {**reasoned, "id": 1}, {"messages": CALLERS}, {"chosen": "A"}]
+    rows = [(0, json.dumps(record)) for record in [*records, {"role": "user", "text": "Q"}]]
+    assert_rows(
+        chat_layouts.unread_fields(frame(spark, RECORDS, [*rows, (1, None), (2, "")])),
+        [("messages", "messages[].reasoning", 3), ("messages", "id", 1), (None, "chosen", 1)],
+    )
+    assert chat_layouts.unread_fields(frame(spark, RECORDS, [])).collect() == []
+
+
 def test_a_new_layout_is_declared_and_records_may_be_structs_or_variants(spark):
     rule = Messages("log.lines[]", "who.kind", ("says",), {"bot": "assistant"})
     layouts = [Layout("log", ("log.lines[].who.kind",), (rule,))]
