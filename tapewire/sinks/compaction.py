@@ -41,8 +41,6 @@ class CompactingTable(AppendTable):
         self._sizes: dict[str, int] = {}
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        if load_id and self.has(load_id):
-            return
         # Merging comes first, so that its failure cannot make a stored load look refused.
         self.rewrite(self._mergeable(self.merge_count, self._order_of_size))
         super().append(rows, load_id)

@@ -129,13 +129,13 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
 
 def typed_writer(table: AppendTable, quarantine: AppendTable) -> BatchWriter:
     """Appends decoded messages to a typed table, or to a quarantine if they are not readable."""
+    store, set_aside = table_writer(table), table_writer(quarantine)
 
     def write(decoded: DataFrame, load_id: str) -> Written:
         readable = F.col("readable")
         slim = decoded.withColumn("msg_value", F.when(~readable, F.col("msg_value")))
         with cached(slim):
-            quarantine.append(slim.where(~readable), load_id)
-            table.append(slim.where(readable), load_id)
-        return Written(table.rows_in(load_id), quarantine.rows_in(load_id))
+            unreadable = set_aside(slim.where(~readable), load_id).stored
+            return Written(store(slim.where(readable), load_id).stored, unreadable)
 
     return write

@@ -21,6 +21,7 @@ from tapewire.settings import Settings
 from tapewire.sinks.compaction import CompactingTable
 from tapewire.sinks.retention import RetainedPrices
 from tapewire.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from tapewire.streaming.ingest import typed_writer
 from tapewire.streaming.ledger import Ledger
 from tapewire.streaming.runner import wait_for
 from tests.builders import at, data_folder, frame, land, message
@@ -96,12 +97,13 @@ def test_logs_typed_tables_and_rejects_merge_their_loads(
     assert max(len(files(table)) for table in work.glob("tables/*")) <= 2
 
 
-def test_a_repeated_load_is_not_merged_away_before_it_is_counted(spark, folder, monkeypatch):
+def test_a_repeated_batch_is_counted_although_its_loads_are_merged(spark, folder, monkeypatch):
     monkeypatch.setattr(CompactingTable, "merge_count", 2)
-    table = CompactingTable(folder, IDS)
+    tables = [CompactingTable(folder / name, IDS) for name in ("typed", "quarantine")]
+    decoded = spark.range(0, 3, 1, 1).selectExpr("id", "id > 0 AS readable", "'' AS msg_value")
     for load_id in ("first", "second", "second"):
-        table.append(spark.range(0, 3, 1, 1), load_id)
-    assert table.rows_in("second") == 3
+        assert typed_writer(*tables)(decoded, load_id) == (2, 1)
+    assert [(table.read().count(), len(table.pieces())) for table in tables] == [(4, 1), (2, 1)]
 
 
 def test_merged_loads_stay_known_and_full_ones_are_left_alone(spark, folder, monkeypatch):
