@@ -1,11 +1,15 @@
 """For each symbol, the others whose daily prices move most closely with its own.
 
 Every symbol has to meet every other, but no pair ever becomes a row. A symbol's moves are one
-row, which the calendar bounds. Symbols are dealt into blocks, one task correlates two blocks by a
-few matrix products, and only each symbol's best of that tile leave it.
+row, which the calendar bounds. Symbols are dealt into blocks, and each block is stored once. The
+blocks meet in a cross join that reads them from there, so no copy is shuffled. A task correlates
+two blocks at a time by a few matrix products, and only each symbol's best of all its tiles leave
+it. The arithmetic grows with the square of the symbols, but what is shuffled or written does not.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,19 @@ _PEERS = "symbol STRING, peer STRING, shared_days BIGINT, correlation DOUBLE"
 _DECIMALS = 9
 # A variance that is a smaller share of the squares it is taken from may be rounding alone.
 _DOUBTFUL_VARIANCE = 1e-4
+# At most so many tasks share the search for one symbol's peers, and each passes on its own best.
+_LANES = 8
+# A tile is worked through in strips of so many symbols, which fit in a processor's cache.
+_STRIP = 128
+
+
+class _Moves(NamedTuple):
+    """A row for each symbol and a column for each day. Without a move: NaN, 0, 0 and 0."""
+
+    ratios: np.ndarray
+    has: np.ndarray
+    centred: np.ndarray
+    squares: np.ndarray
 
 
 def closest_peers(bars: DataFrame, count: int = 5, block_size: int = 1024) -> DataFrame:
@@ -42,62 +59,95 @@ def closest_peers(bars: DataFrame, count: int = 5, block_size: int = 1024) -> Da
         .where((F.size("day") >= LEAST_SHARED_DAYS) & (F.array_min(ratio) < F.array_max(ratio)))
     )
     blocks = max(math.ceil(series.count() / block_size), 1)
-
-    def tiled(own: str, other: str):
-        # Spark confuses the two sides of a cogroup unless their columns are told apart.
-        side = series.select(*(F.col(name).alias(name) for name in series.columns))
-        dealt = side.withColumn(own, F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
-        everywhere = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        return everywhere.repartition(blocks**2, "row", "column").groupBy("row", "column")
-
-    def best_of_tile(symbols: pa.Table, peers: pa.Table) -> pa.Table:
-        return _best_peers(symbols, peers.sort_by("symbol"), count)
-
-    tiles = tiled("row", "column").cogroup(tiled("column", "row"))
+    dealt = series.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int"))
+    grouped = dealt.repartitionById(blocks, "block").groupBy("block")
+    packed = materialize(grouped.applyInArrow(_pack, "block INT, series BINARY"))
+
+    # Spark streams the left side past the few blocks that a task holds of the right one.
+    theirs = packed.toDF("peer_block", "peer_series").coalesce(_LANES)
+    tiles = theirs.crossJoin(packed.hint("shuffle_replicate_nl"))
+    found = tiles.mapInArrow(lambda batches: _best_of_tiles(batches, count), _PEERS)
     best_first = [F.round("correlation", _DECIMALS).desc(), "peer"]
-    best = top_per_group(tiles.applyInArrow(best_of_tile, _PEERS), ["symbol"], best_first, count)
+    best = top_per_group(found, ["symbol"], best_first, count)
     return best.select("symbol", "place", "peer", "shared_days", "correlation")
 
 
-def _best_peers(symbols: pa.Table, peers: pa.Table, count: int) -> pa.Table:
-    days = np.union1d(*(_flat(side, "day") for side in (symbols, peers)))
-    ours, theirs = _by_day(symbols, days), _by_day(peers, days)
-    shared = np.isfinite(ours).astype(float) @ np.isfinite(theirs).T
-    needed = np.maximum(np.isfinite(ours).sum(axis=1, keepdims=True) / 2, LEAST_SHARED_DAYS)
-    differ = symbols["symbol"].to_numpy()[:, None] != peers["symbol"].to_numpy()
-    correlations = _correlations(ours, theirs, shared, (shared >= needed) & differ)
-
-    best = np.argsort(-correlations.round(_DECIMALS), axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(correlations, best, axis=1)))
-    columns = best[rows, places]
-    return pa.table(
-        {
-            "symbol": symbols["symbol"].take(rows),
-            "peer": peers["symbol"].take(columns),
-            "shared_days": shared[rows, columns].astype(np.int64),
-            "correlation": correlations[rows, columns],
-        }
-    )
+def _pack(block: pa.Table) -> pa.Table:
+    """A block as one row, with its symbols in ascending order."""
+    series, packed = block.drop_columns("block").sort_by("symbol"), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, series.schema) as writer:
+        writer.write_table(series)
+    return pa.table({"block": block["block"][:1], "series": [packed.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_py()).read_all()
+
+
+def _best_of_tiles(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    best: dict[int, pa.Table] = {}
+    for batch in batches:
+        for peer_block, peers, block, symbols in zip(*batch.columns):
+            found = _best_peers(_unpack(symbols), _unpack(peers), block == peer_block, count)
+            known = best.get(block.as_py(), found[:0])
+            best[block.as_py()] = _leading(pa.concat_tables([known, found]), count)
+    for found in best.values():
+        yield from found.drop_columns(["row", "rounded"]).to_batches()
+
+
+def _leading(found: pa.Table, count: int) -> pa.Table:
+    order = [("row", "ascending"), ("rounded", "descending"), ("peer", "ascending")]
+    ranked = found.sort_by(order)
+    rows = ranked["row"].to_numpy()
+    return ranked.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < count)
+
+
+def _best_peers(symbols: pa.Table, peers: pa.Table, same_block: bool, count: int) -> pa.Table:
+    days = np.union1d(*(np.unique(_flat(side, "day")) for side in (symbols, peers)))
+    all_ours, theirs = _by_day(symbols, days), _by_day(peers, days)
+    picked = []
+    for first in range(0, len(symbols), _STRIP):
+        ours = _Moves(*(matrix[first : first + _STRIP] for matrix in all_ours))
+        rows, shared = np.arange(len(ours.has)), ours.has @ theirs.has.T
+        wanted = shared >= np.maximum(ours.has.sum(axis=1, keepdims=True) / 2, LEAST_SHARED_DAYS)
+        if same_block:
+            wanted[rows, first + rows] = False
+        correlations = _correlations(ours, theirs, shared, wanted)
+        ranking = np.fmax(correlations.round(_DECIMALS), -np.inf)
+        for _ in range(count):
+            # Of equal values this finds the first, which is that of the smallest peer.
+            best = rows, ranking.argmax(axis=1)
+            picked.append((first + rows, best[1], ranking[best], shared[best], correlations[best]))
+            ranking[best] = -np.inf
+
+    rows, columns, rounded, shared, correlations = map(np.concatenate, zip(*picked))
+    found = {
+        "row": rows,
+        "rounded": rounded,
+        "symbol": symbols["symbol"].take(rows),
+        "peer": peers["symbol"].take(columns),
+        "shared_days": shared.astype(np.int64),
+        "correlation": correlations,
+    }
+    return pa.table(found).filter(np.isfinite(rounded))
 
 
 def _correlations(
-    ours: np.ndarray, theirs: np.ndarray, shared: np.ndarray, wanted: np.ndarray
+    ours: _Moves, theirs: _Moves, shared: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
     """For each wanted pair, the correlation over the days that both have; NaN for the rest."""
-    has_x, has_y = np.isfinite(ours), np.isfinite(theirs)
-    x, y = (np.nan_to_num(side - np.nanmean(side, 1, keepdims=True)) for side in (ours, theirs))
     days = np.maximum(shared, 1)
-    sum_x, squares_x = x @ has_y.T, x**2 @ has_y.T
-    sum_y, squares_y = has_x @ y.T, has_x @ (y**2).T
+    sum_x, squares_x = ours.centred @ theirs.has.T, ours.squares @ theirs.has.T
+    sum_y, squares_y = ours.has @ theirs.centred.T, ours.has @ theirs.squares.T
     spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
     is_sure = spread_x > _DOUBTFUL_VARIANCE * squares_x
     is_sure &= spread_y > _DOUBTFUL_VARIANCE * squares_y
     spread = np.sqrt(np.where(wanted & is_sure, spread_x * spread_y, np.nan))
-    correlations = (x @ y.T - sum_x * sum_y / days) / spread
+    correlations = (ours.centred @ theirs.centred.T - sum_x * sum_y / days) / spread
 
     for row, column in zip(*np.nonzero(wanted & ~is_sure)):
-        both = has_x[row] & has_y[column]
-        left, right = ours[row, both], theirs[column, both]
+        both = ours.has[row] * theirs.has[column] > 0
+        left, right = ours.ratios[row, both], theirs.ratios[column, both]
         if np.ptp(left) and np.ptp(right):
             correlations[row, column] = np.corrcoef(left - left[0], right - right[0])[0, 1]
     return correlations.clip(-1, 1)
@@ -107,9 +157,10 @@ def _flat(series: pa.Table, column: str) -> np.ndarray:
     return series[column].combine_chunks().flatten().to_numpy()
 
 
-def _by_day(series: pa.Table, days: np.ndarray) -> np.ndarray:
-    """A row for each symbol and a column for each day, with NaN where it has no move."""
-    matrix = np.full((len(series), len(days)), np.nan)
+def _by_day(series: pa.Table, days: np.ndarray) -> _Moves:
+    ratios = np.full((len(series), len(days)), np.nan)
     rows = series["day"].combine_chunks().value_parent_indices().to_numpy()
-    matrix[rows, np.searchsorted(days, _flat(series, "day"))] = _flat(series, "price_ratio")
-    return matrix
+    ratios[rows, np.searchsorted(days, _flat(series, "day"))] = _flat(series, "price_ratio")
+    has = np.isfinite(ratios)
+    centred = np.where(has, ratios - np.nanmean(ratios, 1, keepdims=True), 0)
+    return _Moves(ratios, has.astype(float), centred, centred**2)

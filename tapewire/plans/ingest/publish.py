@@ -253,7 +253,7 @@ def _post_publisher(site: Deployment) -> PostPublisher:
 
 def post_publisher_stream(site: Deployment) -> Stream:
     """Spark keeps a stream with timers apart from one without. Both know what either has sent."""
-    return site.stream("publish_posts_on_time" if site.settings.every else "publish_posts")
+    return site.stream("publish_posts_when_due" if site.settings.every else "publish_posts")
 
 
 def start_post_publisher(site: Deployment) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Publishing each hot list's leading posts once, although its rows may come in many batches."""
 
 from collections.abc import Iterator, Sequence
+from io import BytesIO
 
 import pandas as pd
 from pyspark import TaskContext
@@ -22,7 +23,8 @@ from tapewire.streaming.runner import Stream
 
 _POST = f"listing_id BIGINT, hot_rank BIGINT, {POST_MESSAGE}"
 _LIST, _PLACE = list(posts.LIST_KEY), list(posts.POST_KEY)
-_OPEN_LIST = "closes_at BIGINT, ranks ARRAY<BIGINT>, posts ARRAY<BINARY>"
+# Checkpoints depend on this number, since it says in which entry of the state a list is kept.
+STATE_SHARDS = 512
 
 
 class PostPublisher:
@@ -114,8 +116,10 @@ def closed_lists(
 ) -> DataFrame:
     """The leading posts of each list in a stream of files, once the wait for its rows is over.
 
-    Each open list has a timer in Spark's state store, which fires without further input and
+    Each open list has a deadline in Spark's state store, which is met without further input and
     outlives a restart. The state holds only the leaders so far, and nothing of a closed list.
+    Calling Python for an entry of the state costs far more than a list's few rows do, so lists are
+    dealt into shards. A shard is one entry, with a timer for the first of its deadlines.
 
     A stream that is behind may not have read all that landed in time. Files are taken in the order
     in which they landed, and the watermark says how far that has got. So a list whose time is up
@@ -126,26 +130,32 @@ def closed_lists(
     """
     wait_ms = round(1000 * wait_seconds)
 
+    def leaders_of(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.drop_duplicates(_PLACE).sort_values("hot_rank").groupby(_LIST).head(post_count)
+
     def leading(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ranked = batch.drop_duplicates(_PLACE).sort_values("hot_rank")
-            yield ranked.groupby(_LIST).head(post_count).assign(landed_at=batch["landed_at"].max())
+            yield leaders_of(batch).assign(landed_at=batch["landed_at"].max())
 
     def hold(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
         read_until = max(watermark, int(TaskContext.get().getLocalProperty(CAUGHT_UP_PROPERTY)))
-        closes_at, ranks, held = state.getOption or (now + wait_ms, [], [])
-        leaders = dict(zip(ranks, map(bytes, held)))
-        for batch in batches:
-            listed = batch.dropna(subset="post")
-            leaders.update(zip(listed["hot_rank"].tolist(), listed["post"]))
-            leaders = dict(sorted(leaders.items())[:post_count])
-        if read_until > closes_at:
+        held = pd.read_feather(BytesIO(state.get[0]), use_threads=False) if state.exists else None
+        for batch in () if state.hasTimedOut else batches:
+            listed = batch.loc[batch["post"].notna(), [*_PLACE, "post"]]
+            rows = pd.concat([held, listed.assign(closes_at=now + wait_ms)], ignore_index=True)
+            # The held rows come first, so a list that is open already keeps its deadline.
+            rows["closes_at"] = rows.groupby(_LIST)["closes_at"].transform("first")
+            held = leaders_of(rows)
+        is_closed = held["closes_at"] < read_until
+        yield held.loc[is_closed, ["post"]]
+        if is_closed.all():
             state.remove()
-            yield pd.DataFrame({"post": list(leaders.values())}, dtype=object)
-        elif leaders:
-            state.update((closes_at, list(leaders), list(leaders.values())))
-            state.setTimeoutDuration(max(closes_at - now, 1))
+        else:
+            still_open, packed = held[~is_closed].reset_index(drop=True), BytesIO()
+            still_open.to_feather(packed, compression="zstd")
+            state.update((packed.getvalue(),))
+            state.setTimeoutDuration(max(int(still_open["closes_at"].min()) - now, 1))
 
     # One file from a clock that is ahead would otherwise carry the watermark past later deadlines.
     landed_at = F.least("_metadata.file_modification_time", F.current_timestamp())
@@ -162,8 +172,9 @@ def closed_lists(
         rows.mapInPandas(leading, rows.schema)
         .withColumn("landed_at", F.timestamp_millis("landed_at"))
         .withWatermark("landed_at", "0 seconds")
-        .groupBy(*_LIST)
-        .applyInPandasWithState(hold, "post BINARY", _OPEN_LIST, "update", timer)
+        .withColumn("shard", F.pmod(F.xxhash64(*_LIST), F.lit(STATE_SHARDS)))
+        .groupBy("shard")
+        .applyInPandasWithState(hold, "post BINARY", "open_lists BINARY", "update", timer)
         .select(F.from_json(F.col("post").cast("string"), _POST).alias("post"))
         .select("post.*")
     )

@@ -141,6 +141,22 @@ def test_a_list_is_not_sent_before_its_time_and_stays_open_over_a_restart(site):
     assert sent_places(site) == [(1, rank) for rank in (1, 2, 3, 4, 5)]
 
 
+def test_many_lists_share_few_entries_of_the_state_and_keep_their_own_deadlines(site):
+    def lists(polls: range, *ranks: int) -> list[tuple]:
+        return [row for poll in polls for row in listed(poll, *ranks)]
+
+    early, late = range(1500), range(1500, 2000)
+    with running(site, poll_wait_seconds=3600) as query:
+        deliver(site, lists(late, 1))
+        eventually(lambda: open_lists(query))
+    deliver(site, lists(early, 7, 5, 3, 1), lists(early, 2, 3, 4, 6) + lists(late, 2))
+    with running(site) as query:
+        eventually(lambda: sent_places(site))
+        entries = [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress]
+    assert 0 < max(entries) <= 512
+    assert sent_places(site) == [(poll, rank) for poll in early for rank in (1, 2, 3, 4, 5)]
+
+
 def test_a_crash_right_after_sending_sends_nothing_twice(spark, site, monkeypatch):
     send = FolderTopic.publish
 

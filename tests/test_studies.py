@@ -56,6 +56,31 @@ def test_peers_with_ties_gaps_splits_and_stretches_without_change(spark, block_s
     assert_rows(found, peers_directly(closes))
 
 
+def rows_shuffled(rows) -> int:
+    """How many rows the shuffles of a query take, once it has been run."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_the_rows_shuffled_for_a_symbol_do_not_grow_with_the_blocks(spark):
+    chance = random.Random(1)
+    closes = {f"S{n}": {d: chance.uniform(9, 11) for d in range(14)} for n in range(160)}
+    rows = [(symbol, day(d), close) for symbol, some in closes.items() for d, close in some.items()]
+    for block_size in (1024, 8):
+        found = closest_peers(frame(spark, BARS, rows), block_size=block_size)
+        assert_rows(found, peers_directly(closes))
+        found.collect()
+        # Five peers from each of at most eight tasks, although there may be twenty blocks.
+        assert 0 < rows_shuffled(found) <= 5 * 8 * len(closes)
+
+
 def test_a_title_belongs_to_the_first_close_after_it_and_ties_are_no_event(spark, tmp_path):
     closes = {"A": {0: 100, 1: 110, 4: 121, 5: 60}, "B": {0: 100, 1: 100, 4: 90, 5: 90}}
     quotes = [
