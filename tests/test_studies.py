@@ -56,6 +56,15 @@ def test_peers_with_ties_gaps_splits_and_stretches_without_change(spark, block_s
     assert_rows(found, peers_directly(closes))
 
 
+@pytest.mark.parametrize("symbols", [0, 1, 3])
+def test_peers_of_fewer_symbols_than_places_in_blocks_that_may_be_empty(spark, symbols):
+    chance = random.Random(2)
+    closes = {f"S{n}": {d: chance.uniform(9, 11) for d in range(14)} for n in range(symbols)}
+    closes["BRIEF"] = {0: 9.0, 1: 10.0}
+    rows = [(symbol, day(d), close) for symbol, some in closes.items() for d, close in some.items()]
+    assert_rows(closest_peers(frame(spark, BARS, rows), block_size=1), peers_directly(closes))
+
+
 def rows_shuffled(rows) -> int:
     """How many rows the shuffles of a query take, once it has been run."""
 
