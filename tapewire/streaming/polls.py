@@ -141,8 +141,10 @@ def closed_lists(
         now, watermark = state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs()
         read_until = max(watermark, int(TaskContext.get().getLocalProperty(CAUGHT_UP_PROPERTY)))
         held = pd.read_feather(BytesIO(state.get[0]), use_threads=False) if state.exists else None
-        for batch in () if state.hasTimedOut else batches:
-            listed = batch.loc[batch["post"].notna(), [*_PLACE, "post"]]
+        if not state.hasTimedOut:
+            # Merged in one go, or the open lists would be sorted again for every Arrow batch.
+            arrived = pd.concat(batches, ignore_index=True)
+            listed = arrived.loc[arrived["post"].notna(), [*_PLACE, "post"]]
             rows = pd.concat([held, listed.assign(closes_at=now + wait_ms)], ignore_index=True)
             # The held rows come first, so a list that is open already keeps its deadline.
             rows["closes_at"] = rows.groupby(_LIST)["closes_at"].transform("first")

@@ -157,6 +157,15 @@ def test_many_lists_share_few_entries_of_the_state_and_keep_their_own_deadlines(
     assert sent_places(site) == [(poll, rank) for poll in early for rank in (1, 2, 3, 4, 5)]
 
 
+def test_lists_that_reach_the_state_in_many_arrow_batches_are_sent_whole(site, configured):
+    configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    polls = range(60)
+    deliver(site, [row for rank in (7, 2, 6, 4, 2, 1, 5) for n in polls for row in listed(n, rank)])
+    with running(site):
+        eventually(lambda: sent_places(site))
+    assert sent_places(site) == [(poll, rank) for poll in polls for rank in (1, 2, 4, 5, 6)]
+
+
 def test_a_crash_right_after_sending_sends_nothing_twice(spark, site, monkeypatch):
     send = FolderTopic.publish
 
