@@ -5,6 +5,9 @@ row, which the calendar bounds. Symbols are dealt into blocks, and each block is
 blocks meet in a cross join that reads them from there, so no copy is shuffled. A task correlates
 two blocks at a time by a few matrix products, and only each symbol's best of all its tiles leave
 it. The arithmetic grows with the square of the symbols, but what is shuffled or written does not.
+
+Few pairs can displace the peers that a task has found so far. Every pair is therefore first taken
+in single precision, and passed over only if it falls short by more than rounding could explain.
 """
 
 import math
@@ -32,6 +35,12 @@ _DOUBTFUL_VARIANCE = 1e-4
 _LANES = 8
 # A tile is worked through in strips of so many symbols, which fit in a processor's cache.
 _STRIP = 128
+# Single precision is trusted with a variance above this share of its squares, and far from
+# underflow. A correlation is then off by less than the error below for each day that is summed.
+_ROUGH_VARIANCE, _ROUGH_UNDERFLOW = 1 / 8, 1e-15
+_ROUGH_ERROR = 64 * float(np.finfo(np.float32).eps)
+# Below every correlation, so that any peer is taken while a symbol has places free.
+_NO_FLOOR = -2.0
 
 
 class _Moves(NamedTuple):
@@ -42,6 +51,13 @@ class _Moves(NamedTuple):
     centred: np.ndarray
     squares: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "_Moves":
+        return _Moves(*(matrix[rows] for matrix in self))
+
+    def rough(self, days: np.ndarray) -> list[np.ndarray]:
+        """``has``, ``centred`` and ``squares`` on some of the days, in single precision."""
+        return [matrix.astype(np.float32).take(days, axis=1) for matrix in self[1:]]
+
 
 def closest_peers(bars: DataFrame, count: int = 5, block_size: int = 1024) -> DataFrame:
     """Each symbol's ``count`` peers by Pearson's correlation over the days that both have moved.
@@ -88,9 +104,12 @@ def _best_of_tiles(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa
     best: dict[int, pa.Table] = {}
     for batch in batches:
         for peer_block, peers, block, symbols in zip(*batch.columns):
-            found = _best_peers(_unpack(symbols), _unpack(peers), block == peer_block, count)
-            known = best.get(block.as_py(), found[:0])
-            best[block.as_py()] = _leading(pa.concat_tables([known, found]), count)
+            ours, known = _unpack(symbols), best.get(block.as_py())
+            floors = _floors(known, len(ours), count)
+            found = _best_peers(ours, _unpack(peers), block == peer_block, count, floors)
+            if found:
+                both = found if known is None else pa.concat_tables([known, found])
+                best[block.as_py()] = _leading(both, count)
     for found in best.values():
         yield from found.drop_columns(["row", "rounded"]).to_batches()
 
@@ -102,23 +121,38 @@ def _leading(found: pa.Table, count: int) -> pa.Table:
     return ranked.filter(np.arange(len(rows)) - np.searchsorted(rows, rows) < count)
 
 
-def _best_peers(symbols: pa.Table, peers: pa.Table, same_block: bool, count: int) -> pa.Table:
-    days = np.union1d(*(np.unique(_flat(side, "day")) for side in (symbols, peers)))
-    all_ours, theirs = _by_day(symbols, days), _by_day(peers, days)
+def _floors(known: pa.Table | None, symbols: int, count: int) -> np.ndarray:
+    """For each symbol, the correlation that a further peer has to reach: that of its last place."""
+    floors = np.full(symbols, _NO_FLOOR)
+    if known is not None:
+        rows = known["row"].to_numpy()
+        is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == count - 1
+        floors[rows[is_last]] = known["rounded"].to_numpy()[is_last]
+    return floors
+
+
+def _best_peers(
+    symbols: pa.Table, peers: pa.Table, same_block: bool, count: int, floors: np.ndarray
+) -> pa.Table | None:
+    days = np.union1d(*(pa.array(_flat(side, "day")).unique() for side in (symbols, peers)))
+    all_ours, all_theirs = _by_day(symbols, days), _by_day(peers, days)
+    least_shared = np.maximum(all_ours.has.sum(axis=1, keepdims=True) / 2, LEAST_SHARED_DAYS)
     picked = []
-    for first in range(0, len(symbols), _STRIP):
-        ours = _Moves(*(matrix[first : first + _STRIP] for matrix in all_ours))
-        rows, shared = np.arange(len(ours.has)), ours.has @ theirs.has.T
-        wanted = shared >= np.maximum(ours.has.sum(axis=1, keepdims=True) / 2, LEAST_SHARED_DAYS)
+    for rows, columns in _contenders(all_ours, all_theirs, least_shared, floors):
+        ours, theirs = all_ours.take(rows), all_theirs.take(columns)
+        shared = ours.has @ theirs.has.T
+        wanted = shared >= least_shared[rows]
         if same_block:
-            wanted[rows, first + rows] = False
+            wanted &= rows[:, None] != columns
         correlations = _correlations(ours, theirs, shared, wanted)
         ranking = np.fmax(correlations.round(_DECIMALS), -np.inf)
         for _ in range(count):
             # Of equal values this finds the first, which is that of the smallest peer.
-            best = rows, ranking.argmax(axis=1)
-            picked.append((first + rows, best[1], ranking[best], shared[best], correlations[best]))
+            best = np.arange(len(rows)), ranking.argmax(axis=1)
+            picked.append((rows, columns[best[1]], ranking[best], shared[best], correlations[best]))
             ranking[best] = -np.inf
+    if not picked:
+        return None
 
     rows, columns, rounded, shared, correlations = map(np.concatenate, zip(*picked))
     found = {
@@ -129,7 +163,41 @@ def _best_peers(symbols: pa.Table, peers: pa.Table, same_block: bool, count: int
         "shared_days": shared.astype(np.int64),
         "correlation": correlations,
     }
-    return pa.table(found).filter(np.isfinite(rounded))
+    return pa.table(found).filter(rounded >= floors[rows])
+
+
+def _contenders(
+    ours: _Moves, theirs: _Moves, least_shared: np.ndarray, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each strip, the rows and columns of all pairs that may reach their symbol's floor."""
+    days = np.flatnonzero(ours.has.any(axis=0) & theirs.has.any(axis=0))
+    (has_x, x, squares_x), (has_y, y, squares_y) = ours.rough(days), theirs.rough(days)
+    shared, products = has_x @ has_y.T, x @ y.T
+    sum_x, spread_x = x @ has_y.T, squares_x @ has_y.T
+    sum_y, spread_y = has_x @ y.T, has_x @ squares_y.T
+    needed = (floors[:, None] - _ROUGH_ERROR * (len(days) + 4)).astype(np.float32)
+    for first in range(0, len(floors), _STRIP):
+        strip = slice(first, first + _STRIP)
+        sums = (matrix[strip] for matrix in (shared, products, sum_x, spread_x, sum_y, spread_y))
+        contends = shared[strip] >= least_shared[strip].astype(np.float32)
+        contends &= ~_surely_below(needed[strip], *sums)
+        if contends.any():
+            yield first + np.flatnonzero(contends.any(axis=1)), np.flatnonzero(contends.any(axis=0))
+
+
+def _surely_below(needed: np.ndarray, *sums: np.ndarray) -> np.ndarray:
+    """Where sums in single precision can be trusted and give less. The sums are overwritten."""
+    shared, products, sum_x, spread_x, sum_y, spread_y = sums
+    is_sure, spare = np.ones(shared.shape, bool), np.empty_like(shared)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        products -= np.divide(np.multiply(sum_x, sum_y, out=spare), shared, out=spare)
+        for total, spread in ((sum_x, spread_x), (sum_y, spread_y)):
+            np.multiply(spread, _ROUGH_VARIANCE, out=spare)
+            spare += _ROUGH_UNDERFLOW
+            spread -= np.divide(np.square(total, out=total), shared, out=total)
+            is_sure &= spread > spare
+        np.sqrt(np.multiply(spread_x, spread_y, out=spare), out=spare)
+        return is_sure & (products < np.multiply(spare, needed, out=spare))
 
 
 def _correlations(
@@ -162,5 +230,5 @@ def _by_day(series: pa.Table, days: np.ndarray) -> _Moves:
     rows = series["day"].combine_chunks().value_parent_indices().to_numpy()
     ratios[rows, np.searchsorted(days, _flat(series, "day"))] = _flat(series, "price_ratio")
     has = np.isfinite(ratios)
-    centred = np.where(has, ratios - np.nanmean(ratios, 1, keepdims=True), 0)
+    centred = np.where(has, ratios - ratios.mean(axis=1, keepdims=True, where=has), 0)
     return _Moves(ratios, has.astype(float), centred, centred**2)

@@ -5,9 +5,12 @@ import random
 import statistics
 from datetime import date, datetime, timedelta, timezone
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tapewire import cli
+from tapewire.operators import peers
 from tapewire.operators.peers import closest_peers
 from tapewire.plans.news.reports import article_search, headline_event_study
 from tapewire.sentiment.classifiers import LexiconClassifier, label_distinct
@@ -90,6 +93,49 @@ def test_the_rows_shuffled_for_a_symbol_do_not_grow_with_the_blocks(spark):
         assert 0 < rows_shuffled(found) <= 5 * 8 * len(closes)
 
 
+def test_peers_that_single_precision_cannot_tell_apart(spark):
+    chance = np.random.default_rng(3)
+    move = chance.normal(0, 0.02, 30)
+    ratios = {f"TWIN{n}": 1 + move + chance.normal(0, 1e-5, 30) for n in range(40)}
+    ratios |= {f"FAINT{n}": 1 + 1e-7 * (move + chance.normal(0, 0.02, 30)) for n in range(8)}
+    ratios["CONTRARY"] = 1 - move
+    # These vary by almost nothing on the days that they share with the others, but much later on.
+    for n in range(12):
+        quiet = 1.3 + 1e-5 * (move + chance.normal(0, 0.02, 30))
+        ratios[f"STEADY{n}"] = np.concatenate([quiet, chance.uniform(0.7, 0.8, 20)])
+    closes = {name: dict(enumerate(np.cumprod(some).tolist())) for name, some in ratios.items()}
+    rows = [(symbol, day(d), close) for symbol, some in closes.items() for d, close in some.items()]
+    assert_rows(closest_peers(frame(spark, BARS, rows), block_size=1), peers_directly(closes))
+
+
+def test_few_pairs_need_double_precision_once_a_task_knows_some_peers(monkeypatch):
+    size, blocks, days = 16, 100, 40
+    ratios = np.random.default_rng(4).uniform(0.9, 1.1, (size * blocks, days))
+    series = {
+        "block": np.arange(len(ratios)) // size,
+        "symbol": [f"S{n:04}" for n in range(len(ratios))],
+        "day": [list(range(days))] * len(ratios),
+        "price_ratio": list(ratios),
+    }
+    packed = [peers._pack(pa.table(series).slice(n * size, size)) for n in range(blocks)]
+    tiles = [pa.table([*theirs.columns, *packed[0].columns], list("abcd")) for theirs in packed]
+    exact, pairs = peers._correlations, []
+
+    def counted(ours, theirs, shared, wanted):
+        pairs.append(shared.size)
+        return exact(ours, theirs, shared, wanted)
+
+    monkeypatch.setattr(peers, "_correlations", counted)
+    found = pa.Table.from_batches(peers._best_of_tiles(pa.concat_tables(tiles).to_batches(), 5))
+    expected = [
+        (f"S{row:04}", f"S{column:04}", days, float(correlations[column]))
+        for row, correlations in enumerate(np.corrcoef(ratios)[:size])
+        for column in np.argsort(-correlations)[1:6]
+    ]
+    assert_rows(found, expected)
+    assert sum(pairs) < size * len(ratios) / 5
+
+
 def test_a_title_belongs_to_the_first_close_after_it_and_ties_are_no_event(spark, tmp_path):
     closes = {"A": {0: 100, 1: 110, 4: 121, 5: 60}, "B": {0: 100, 1: 100, 4: 90, 5: 90}}
     quotes = [
