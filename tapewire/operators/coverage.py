Shuffle quotes less often in price_at_headline

Symptom: price_at_headline shuffled about eight times the size of its input.
Evidence: Both tables were scanned and grouped by instant twice, hour summaries had a shuffle of their own, and totals went back to 1,262,998 hours of which 105,832 held a headline.
Fix: The as-of join gathers narrower instants by hour once, for windows and summaries alike, and sends totals only to hours that were asked about. Groups are as large as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 758 -> 606 s, shuffle 3.57 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 419 -> 336 MB; at 6 GB of input CPU 2705 -> 1831 s, shuffle 21.51 -> 8.55 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 652 -> 570 s, shuffle 3.14 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 453 -> 336 MB.

@@ -73,7 +73,9 @@ def prices_around_headlines(news_records: DataFrame, quote_records: DataFrame) -
     mentions = per_mention(dated, "title").select("record_id", "symbol", "published_at").distinct()
     quotes = quote_records.where(is_usable_price(F.col("close_price")))
     events = quotes.select("symbol", *FETCH_ORDER, "close_price")
-    return with_nearest_events(mentions, events, "symbol", "published_at", FETCH_ORDER).select(
+    return with_nearest_events(
+        mentions, events, "symbol", "published_at", FETCH_ORDER, omit=["record_id"]
+    ).select(
         "record_id",
         "symbol",
         F.col("before.close_price").alias("price_before"),

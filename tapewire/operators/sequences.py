@@ -16,6 +16,9 @@ from tapewire.folders import materialize
 from tapewire.functions.times import HOUR, slot
 from tapewire.operators.grouping import lookup, union_all
 
+# The block of a null time, which sorts before all others.
+_FIRST_BLOCK = -(2**63)
+
 
 class Running(NamedTuple):
     """An aggregate over the rows strictly before, or strictly after, the current one."""
@@ -74,21 +77,32 @@ def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    only: Column | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running columns to rows that are unique on ``keys`` and ``order``.
 
     ``block`` must never be null nor decrease along ``order``. No task sees more than one block
-    of a group's rows, or one row for each of its blocks. The rows are read twice.
+    of a group's rows, or one row for each of its blocks. The rows are read twice, but
+    not shuffled if they come partitioned by a struct of the keys and by ``block``.
+
+    With ``only``, all rows count but just those that meet it are returned. Unlike a later filter,
+    that spares sending totals back to the blocks that have no such row.
     """
     # As a struct, keys that hold nulls still join, on the partitioning that the window left.
     blocked = rows.withColumns({"_group": F.struct(*keys), "_block": block})
     summaries = blocked.groupBy("_group", "_block").agg(
-        *(column.aggregate(column.value).alias(name) for name, column in columns.items())
+        F.bool_or(F.lit(True) if only is None else only).alias("_wanted"),
+        *(column.aggregate(column.value).alias(name) for name, column in columns.items()),
     )
     across_blocks = summaries.select(
         "_group",
         "_block",
+        "_wanted",
         *(
             column.aggregate(F.col(name))
             .over(rows_beyond(["_group"], ["_block"], column.looks_ahead))
@@ -104,6 +118,8 @@ def with_running(
             for name, column in columns.items()
         }
     )
+    if only is not None:
+        within_block, across_blocks = within_block.where(only), across_blocks.where("_wanted")
     return within_block.join(across_blocks, ["_group", "_block"]).select(
         *rows.columns,
         *(
@@ -114,36 +130,58 @@ def with_running(
 
 
 def with_nearest_events(
-    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_order: Sequence[str]
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_time: str,
+    event_order: Sequence[str],
+    omit: Sequence[str] = (),
 ) -> DataFrame:
     """An as-of join in both directions, at any distance, without forming pairs.
 
     Adds the structs ``before``, the key's last event at or before the probe's time, and
-    ``after``, its first event strictly later. ``event_order`` starts with the event's time.
+    ``after``, its first event strictly later. ``event_order`` starts with the event's time. Its
+    columns in ``omit`` only break ties, and are dropped as soon as they have.
     """
+    event_time, *ties = event_order
     payload = [name for name in events.columns if name != key and name not in event_order]
+    kept = [name for name in (*ties, *payload) if name not in omit]
+
+    def trimmed(event: Column, *leading: Column) -> Column:
+        fields = (event[name].alias(name) for name in kept)
+        return F.when(event.isNotNull(), F.struct(*leading, *fields))
+
     marks = union_all(
         [
-            probes.select(key, probe_time, F.lit(True).alias("asked")),
+            probes.select(key, probe_time, F.col(probe_time).isNotNull().alias("asked")),
             events.select(
-                key,
-                F.col(event_order[0]).alias(probe_time),
-                F.struct(*event_order, *payload).alias("event"),
+                key, F.col(event_time).alias(probe_time), F.struct(*ties, *payload).alias("event")
             ),
         ]
     )
+    # Any number of rows may share an instant, and this shrinks them before they are shuffled.
     instants = marks.groupBy(key, probe_time).agg(
-        F.min("event").alias("first"), F.max("event").alias("last"), F.max("asked").alias("asked")
+        trimmed(F.min("event")).alias("first"),
+        trimmed(F.max("event")).alias("last"),
+        F.max("asked").alias("asked"),
     )
+    hour = F.coalesce(slot(probe_time, HOUR), F.lit(_FIRST_BLOCK))
+    # One shuffle serves both the windows within hours and the hours' summaries. Without a count,
+    # Spark would merge partitions by their compressed size, and each task would sort more rows.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_hour = instants.repartition(tasks, F.struct(key), hour)
+    time = F.col(probe_time).alias(event_time)
+    first, last = trimmed(F.col("first"), time), trimmed(F.col("last"), time)
     answers = with_running(
-        instants,
+        by_hour,
         [key],
         [probe_time],
-        slot(probe_time, HOUR),
-        earlier=max_before(F.col("last")),
-        after=min_after(F.col("first")),
-    ).where("asked")
-    before = F.coalesce("last", "earlier").alias("before")
+        hour,
+        only=F.col("asked"),
+        earlier=max_before(last),
+        after=min_after(first),
+    )
+    before = F.coalesce(last, "earlier").alias("before")
     return lookup(probes, answers.select(key, probe_time, before, "after"), [key, probe_time])
 
 

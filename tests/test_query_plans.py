@@ -75,6 +75,15 @@ def test_ordered_work_forms_no_pairs_and_uses_no_single_partition(planned, name)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", planned(name))
 
 
+def test_prices_at_headlines_scan_each_table_once_and_share_their_shuffle_by_hour(spark, data_root):
+    prices = JOBS["price_at_headline"](spark, str(data_root / "sf0.001"))
+    prices.collect()
+    final_plan = plan_of(prices).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2
+    assert "hashpartitioning(_group" in final_plan
+    assert not re.search(r"hashpartitioning\(_group#\d+, _block", final_plan)
+
+
 @pytest.mark.parametrize("how", ["totals", "left", "inner"])
 def test_a_key_with_a_third_of_the_rows_is_split_in_a_lookup(spark, configured, how):
     configured(

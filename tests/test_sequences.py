@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapewire.folders import cached
 from tapewire.functions.numbers import floor_div
 from tapewire.operators import bars, sequences
-from tests.builders import at, frame
+from tests.builders import at, frame, naive
 from tests.compare import assert_rows
 
 
@@ -83,6 +83,40 @@ def test_nearest_events_at_any_distance(spark):
     assert_rows(picked, [expected(*probe) for probe in probes])
 
 
+def test_nearest_events_with_ties_copies_and_nulls(spark):
+    events = [
+        ("A", at(hours=1), 2, 10.0),
+        ("A", at(hours=1), 2, 11.0),
+        ("A", at(hours=1), 1, 20.0),
+        ("A", at(hours=1), 1, 20.0),
+        ("A", None, 3, 30.0),
+        (None, at(hours=2), 4, None),
+    ]
+    early, on_time = ("A", at(days=-20_000), "early"), ("A", at(hours=1), "on time")
+    probes = [early, early, on_time, ("A", None, "no time"), (None, at(), "no key"), ("", at(), "")]
+
+    def nearest(probes, events):
+        return sequences.with_nearest_events(
+            frame(spark, "key STRING, asked_at TIMESTAMP, probe STRING", probes),
+            frame(spark, "key STRING, time TIMESTAMP, id INT, price DOUBLE", events),
+            "key",
+            "asked_at",
+            ["time", "id"],
+            omit=["id"],
+        ).select("probe", "before.*", "after.*")
+
+    expected = [
+        *[("early", None, 30.0, naive(at(hours=1)), 20.0)] * 2,
+        ("on time", naive(at(hours=1)), 11.0, None, None),
+        ("no time", None, None, None, None),
+        ("no key", None, None, naive(at(hours=2)), None),
+        ("", None, None, None, None),
+    ]
+    assert_rows(nearest(probes, events), expected)
+    assert_rows(nearest([on_time], []), [("on time", None, None, None, None)])
+    assert_rows(nearest([], events), [])
+
+
 def test_exact_medians(spark):
     chance = random.Random(3)
     groups = {"one": [7], "even": [-100, 1, 2, 100], "tied": [1, 5, 5, 9], "halves": [1, 1, 9, 9]}
