@@ -4,7 +4,7 @@ Each function returns a ``BatchWriter``. Hand it to a stream, which calls it for
 newly arrived, or call it yourself with any DataFrame and a load id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tapewire.folders import cached
@@ -111,12 +111,13 @@ def document_writer(store: DocumentStore, classifier: Classifier) -> BatchWriter
     """
 
     def write(batch: DataFrame, load_id: str) -> Written:
+        totals = Observation()
         with cached(messages.decode_headlines(batch).groupBy("headline").count()) as headlines:
             labels = label_distinct(classifier, headlines.dropna(), "headline")
-            refused = offer_sentiments(labels, store.writer())
-            taken = headlines.join(refused, "headline", "left_anti")
-            written = Written(*split_total(taken, "count", F.col("headline").isNotNull()))
-        count, error = refused.agg(F.count("*"), F.min("error")).first()
+            refused = offer_sentiments(labels, store.writer(), totals=totals)
+            offered, skipped = split_total(headlines, "count", F.col("headline").isNotNull())
+        count, unwritten, error = (totals.get[name] for name in ("documents", "messages", "error"))
+        written = Written(offered - unwritten, skipped)
         if count:
             kept = lookup(messages.headlined(batch), refused, ["headline"], "left_semi")
             raise PartlyWritten(

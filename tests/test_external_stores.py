@@ -10,12 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tapewire.deployment import Deployment
+from tapewire.folders import materialize
 from tapewire.plans.stores import loads, streams
-from tapewire.schemas import NEWS_TOPIC
+from tapewire.schemas import MESSAGES, NEWS_TOPIC
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
 from tapewire.sinks.documents import DocumentRefused, FolderDocumentStore, export_sentiments
 from tapewire.streaming.ingest import document_writer
+from tapewire.streaming.runner import PartlyWritten
 from tests.builders import START, data_folder, frame, message
 from tests.compare import assert_rows, rows_of
 
@@ -185,3 +187,33 @@ def test_only_the_messages_of_refused_documents_are_kept_and_replayed(spark, tmp
     stream.replay_dead_letters(document_writer(store, site.classifier(own_label)))
     counts = streams.market_streams_run(spark, *folders, own_label, store)
     assert_rows(counts, [("stock_news_sentiment", "MINE", 4)])
+
+
+@pytest.fixture
+def write_short_headlines(spark, tmp_path, folder):
+    classifier = Deployment(spark, data_folder(tmp_path / "data")).classifier()
+    write = document_writer(ShortHeadlinesOnly(folder), classifier)
+
+    def write_values(*values):
+        news = [message(1, value, topic=NEWS_TOPIC) for value in values]
+        return write(frame(spark, MESSAGES, news), "load")
+
+    return write_values
+
+
+def test_refusals_are_counted_without_reading_them_back(write_short_headlines, monkeypatch):
+    def unreadable(rows):
+        return materialize(rows).where(F.assert_true(F.col("headline").isNull()).isNull())
+
+    monkeypatch.setattr("tapewire.sinks.documents.materialize", unreadable)
+    titles = ["a", "a", "", "refused", "refused", "refused too", None]
+    with pytest.raises(PartlyWritten, match="2 documents were refused: .*too long") as failure:
+        write_short_headlines(*({"title": title} for title in titles))
+    assert failure.value.written == (3, 1)
+
+
+def test_batches_without_a_headline_write_no_document(write_short_headlines, folder):
+    assert write_short_headlines() == (0, 0)
+    # The last value is made up for the test, and deliberately not UTF-8.
+    assert write_short_headlines(None, None, {"title": 7}, b"\xff") == (0, 4)
+    assert FolderDocumentStore(folder).read().isEmpty()
