@@ -15,7 +15,12 @@ from tapewire.plans.stores import loads, streams
 from tapewire.schemas import MESSAGES, NEWS_TOPIC
 from tapewire.settings import Settings
 from tapewire.sinks.database import Database, DatabaseTable
-from tapewire.sinks.documents import DocumentRefused, FolderDocumentStore, export_sentiments
+from tapewire.sinks.documents import (
+    DocumentRefused,
+    FolderDocumentStore,
+    export_sentiments,
+    offer_sentiments,
+)
 from tapewire.streaming.ingest import document_writer
 from tapewire.streaming.runner import PartlyWritten
 from tests.builders import START, data_folder, frame, message
@@ -217,3 +222,27 @@ def test_batches_without_a_headline_write_no_document(write_short_headlines, fol
     # The last value is made up for the test, and deliberately not UTF-8.
     assert write_short_headlines(None, None, {"title": 7}, b"\xff") == (0, 4)
     assert FolderDocumentStore(folder).read().isEmpty()
+
+
+def test_calls_shrink_while_refusals_are_frequent_and_then_grow_back(spark, tmp_path):
+    headlines, log = [str(number) for number in range(1280)], tmp_path / "call sizes"
+    unwelcome = set(headlines[:640:3])
+
+    @contextmanager
+    def open_writer():
+        with log.open("a") as sizes:
+
+            def put(documents):
+                print(len(documents), file=sizes)
+                if any(document["headline"] in unwelcome for document in documents.values()):
+                    raise DocumentRefused("made up for this test")
+
+            yield put
+
+    labels = frame(spark, LABELS, [(headline, "POSITIVE") for headline in headlines]).coalesce(1)
+    refused = offer_sentiments(labels, open_writer, documents_per_call=32)
+    error = "DocumentRefused('made up for this test')"
+    assert_rows(refused, [(headline, error) for headline in unwelcome])
+    sizes = [int(size) for size in log.read_text().split()]
+    assert len(headlines) <= sum(sizes) < 1.5 * len(headlines)
+    assert max(sizes) == sizes[-1] == 32
