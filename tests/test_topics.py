@@ -186,3 +186,48 @@ def test_archiving_again_replaces_its_days_and_keeps_the_others(spark, folder):
         archive.store(frame(spark, MESSAGES, messages))
     expected = rows_of(frame(spark, MESSAGES, [expired, kept, other_topic, late]))
     assert_rows(archive.read().drop("msg_date"), expected)
+
+
+def test_opening_an_archive_of_many_days_starts_no_job(spark, folder, configured):
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    archive, context = TopicArchive(folder), spark.sparkContext
+    archive.store(frame(spark, MESSAGES, [message(n, b"x", at(days=n)) for n in range(40)]))
+
+    def jobs_to_open(group: str) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            opened = archive.read()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert opened.count() == 40
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_to_open("archive by default") == 0
+    assert spark.conf.get(threshold, None) is None
+    configured({threshold: "8"})
+    assert jobs_to_open("archive with a threshold") == 1
+    assert spark.conf.get(threshold) == "8"
+
+
+def test_archiving_lists_only_the_days_of_its_messages(spark, folder):
+    old, kept, new = message(1, b"", at(days=-1)), message(2, b"x"), message(3, b"y")
+    archive = TopicArchive(folder)
+    archive.store(frame(spark, MESSAGES, [old, kept]), "first")
+    # Spark refuses a table as soon as it lists such a stray subfolder.
+    (old_day,) = folder.matching("*/*/*/msg_date=2024-03-08")
+    (folder / old_day / "stray=1").write_file("part.parquet", b"made up for this test")
+    archive.store(frame(spark, MESSAGES, [kept, new]))
+    assert_rows(archive.read([START.date()]).select("msg_offset"), [(2,), (3,)])
+
+
+def test_archiving_copies_nulls_and_empty_batches(spark, folder):
+    ancient, untimed = message(1, None, at(days=-20_000)), message(2, b"", None)
+    unnamed, odd_name = message(3, b"x", topic=None), message(3, b"x", topic="a/b*{c}")
+    batch = [ancient, untimed, unnamed, odd_name]
+    archive = TopicArchive(folder)
+    for messages in ([], batch * 2, [], batch):
+        archive.store(frame(spark, MESSAGES, messages))
+    # Without a topic or a time, a message is not recognised in a later batch.
+    expected = rows_of(frame(spark, MESSAGES, [*batch, untimed, unnamed]))
+    assert_rows(archive.read().drop("msg_date"), expected)
